@@ -116,19 +116,19 @@ class FeatureEncoder:
             return F.lit(None).cast("double")
         return (F.coalesce(F.col(name).cast("double"), F.lit(median)) - low) / ((high - low) or 1.0)
 
-    def with_indicators(self, rows: DataFrame, output: str, categories: Sequence[str]) -> DataFrame:
-        """Add the active one-hot features as an array of 'column=value'. Unseen values give no entry."""
-        columns, entries = rows.columns, []
-        for name in categories:
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        """Add `level_NAME` for each category: the value whose one-hot slot is set, null if unseen in training."""
+        columns, levels = rows.columns, []
+        for name, listed in self.levels.items():
             value = self._category(name)
-            if len(self.levels[name]) < LISTED_VALUES:
-                is_known = value.isin(self.levels[name])
+            if len(listed) < LISTED_VALUES:
+                is_known = value.isin(listed)
             else:
                 key, flag = f"_{name}_value", f"_{name}_known"
                 known = self.known.where(F.col("feature") == name).select("value", F.lit(True)).toDF(key, flag)
                 rows, is_known = lookup(rows.withColumn(key, value), known, [key]), F.col(flag)
-            entries.append(F.when(is_known, F.concat(F.lit(f"{name}="), value)).otherwise(""))
-        return rows.select(*columns, F.array_remove(F.array(*entries), "").alias(output))
+            levels.append(F.when(is_known, value).alias(f"level_{name}"))
+        return rows.select(*columns, *levels)
 
     def with_vector(self, rows: DataFrame, one_hot: bool = False) -> DataFrame:
         """Add the model input `features`: the scaled numbers, then the categories.

@@ -13,11 +13,13 @@ from cratecast.features.matrix import NUMERIC_FEATURES, TEXT_FEATURES
 from cratecast.features.statistics import training_statistics
 from cratecast.functions.weeks import running_week
 from cratecast.operators.dimensions import Dimensions
+from cratecast.operators.skew import colocate
 from cratecast.prepare.attributes import attributes_of
 from cratecast.prepare.cell_panel import CELL_KEY, RHYTHM_COLUMNS, CellPanel
-from cratecast.prepare.cleaning import clean_lines
+from cratecast.prepare.cleaning import clean_lines, with_purchase_date
 from cratecast.prepare.holdout import WEEKLY_POLICY, Holdout, HoldoutPolicy, TemporalSplit
 from cratecast.session import in_parallel
+from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
 
 # The week itself is left out: a model is only ever asked about weeks that it has not seen.
@@ -47,8 +49,8 @@ class ForecastData:
         """Clean the three raw inputs; fails if a cleaned outlet or product id repeats."""
 
         def lines_and_panel() -> tuple[DataFrame, CellPanel]:
-            lines = materialize(clean_lines(purchases, running_week).drop("order_id", "payment"))
-            return lines, CellPanel.of(lines, all_pairs)
+            lines = materialize(with_purchase_date(clean_lines(purchases, running_week)).drop("order_id", "payment"))
+            return lines, CellPanel.of(colocate(lines, PAIR), all_pairs)
 
         (lines, panel), attributes = in_parallel(
             purchases.sparkSession,

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.features.calendar import CALENDAR_COLUMNS, with_drawn_dates
@@ -17,8 +17,8 @@ from cratecast.operators.dimensions import Dimensions
 from cratecast.operators.imputation import impute
 from cratecast.operators.joins import complete_grid
 from cratecast.prepare.attributes import attributes_of
-from cratecast.prepare.cleaning import clean_lines
-from cratecast.prepare.holdout import TemporalSplit
+from cratecast.prepare.cleaning import with_purchase_date
+from cratecast.prepare.holdout import Holdout, TemporalSplit
 from cratecast.prepare.line_panel import HISTORY_COLUMNS, LinePanel
 from cratecast.session import in_parallel
 from cratecast.sources.schemas import PAIR
@@ -42,14 +42,12 @@ class ProcessedData:
     @classmethod
     def of(cls, purchases: DataFrame, outlets: DataFrame, products: DataFrame, zones: bool = True) -> ProcessedData:
         """Clean the three raw inputs; fails if a cleaned outlet or product id repeats."""
-        lines, attributes = in_parallel(
+        panel, attributes = in_parallel(
             purchases.sparkSession,
-            lambda: materialize(clean_lines(purchases)),
+            lambda: LinePanel.of(purchases).stored(),
             lambda: attributes_of(outlets, products, zones),
         )
-        if "purchase_date" not in lines.columns:
-            lines = lines.withColumn("purchase_date", F.lit(None).cast("timestamp_ntz"))
-        return cls(LinePanel(lines), attributes)
+        return cls(replace(panel, lines=with_purchase_date(panel.lines)), attributes)
 
     @cached_property
     def split(self) -> TemporalSplit:
@@ -71,20 +69,12 @@ class ProcessedData:
         dimensions = self.attributes + self.statistics if needs_statistics else self.attributes
         return dimensions.value_counts(with_drawn_dates(self.panel.rows()).where(self.split.is_train), features)
 
-    def feature_matrix(self, encoder: FeatureEncoder) -> DataFrame:
-        """Every row with its split, label, scaled numbers and active indicators."""
-        rows = with_drawn_dates(self.panel.rows(self.attributes + self.statistics))
-        rows = encoder.with_indicators(rows, "indicators", CATEGORICAL_FEATURES)
-        rows = encoder.with_indicators(rows, "date_indicators", CALENDAR_COLUMNS)
-        return rows.select(
-            *PAIR,
-            "row_no",
-            self.split.name.alias("split"),
-            "label",
-            *(encoder.scaled(name).alias(f"scaled_{name}") for name in NUMERIC_FEATURES),
-            "indicators",
-            "date_indicators",
-        )
+    def encoded_sets(self, encoder: FeatureEncoder) -> Holdout:
+        """All rows of the three sets, with `scaled_NAME` for each number and `level_NAME` for each category."""
+        rows = encoder.with_levels(with_drawn_dates(self.panel.rows(self.attributes + self.statistics)))
+        features = [encoder.scaled(name).alias(f"scaled_{name}") for name in encoder.scales]
+        features += [F.col(f"level_{name}") for name in encoder.levels]
+        return Holdout(*(part.select(*PAIR, "row_no", "label", *features) for part in self.split.cut(rows)))
 
     def candidates(self, with_statistics: bool = False) -> DataFrame:
         """Every customer with every product for the week after the latest, with its recent history.
@@ -94,7 +84,7 @@ class ProcessedData:
         """
 
         def described(key: str) -> DataFrame:
-            rows = self.attributes.attach(materialize(self.panel.lines.select(key).distinct()))
+            rows = self.attributes.attach(materialize(self.panel.pairs.select(key).distinct()))
             medians = [name for name in rows.columns if name in MEASURED_ATTRIBUTES]
             return impute(rows, medians, modes=[name for name in rows.columns if name not in (key, *medians)])
 
@@ -112,3 +102,18 @@ class ProcessedData:
             or_zero("recent_lag_mean").alias("items_roll4_mean"),
             *(self.attributes + statistics).columns,
         )
+
+
+def as_feature_matrix(sets: Holdout) -> DataFrame:
+    """Encoded sets as one table, with each row's active one-hot features listed as 'column=value'."""
+
+    def indicators(categories: Sequence[str]) -> Column:
+        entries = (F.coalesce(F.concat(F.lit(f"{name}="), f"level_{name}"), F.lit("")) for name in categories)
+        return F.array_remove(F.array(*entries), "")
+
+    return sets.combined().select(
+        *(*PAIR, "row_no", "split", "label"),
+        *(f"scaled_{name}" for name in NUMERIC_FEATURES),
+        indicators(CATEGORICAL_FEATURES).alias("indicators"),
+        indicators(CALENDAR_COLUMNS).alias("date_indicators"),
+    )

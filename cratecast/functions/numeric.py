@@ -1,5 +1,7 @@
 """Arithmetic with defined answers at the edges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,16 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def count_known(values: Sequence[Column]) -> Column:
+    """How many of the values are not null."""
+    return sum(value.isNotNull().cast("int") for value in values)
+
+
+def mean_of_known(values: Sequence[Column]) -> Column:
+    """The mean of the values that are not null; null if none is."""
+    return F.try_divide(sum(map(or_zero, values)), count_known(values))
+
+
 def round_half_even(value: Column, decimals: int) -> Column:
     """Banker's rounding that counts near-halves as halves, so the order of a float sum cannot tip it."""
     scale = 10.0**decimals

@@ -38,7 +38,7 @@ def monday_of(week: Column) -> Column:
 
 def week_array(weeks: Iterable[int]) -> Column:
     """The weeks as an array literal."""
-    return F.lit(list(weeks)).cast("array<int>")
+    return F.expr(f"array({', '.join(f'{week:d}' for week in weeks)})").cast("array<int>")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

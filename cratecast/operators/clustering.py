@@ -47,26 +47,30 @@ def density_clusters(points: DataFrame, id_column: str, radius: float, min_rows:
     cells = core.groupBy(*CELL).agg(F.min("site").alias("node"))
     clusters = _numbered(materialize(connected_components(cells, _cell_links(core, radius, side))))
     clustered = lookup(core, clusters, CELL)
-    reached = (
-        within_radius(others.select("site", "x", "y"), clustered.select("x", "y", "cluster"), radius)
-        .groupBy(F.col("a.site").alias("site"))
-        .agg(F.min("b.cluster").alias("cluster"))
+    fringe = (
+        others.select("x", "y", "is_core", F.explode("neighbours").alias("site"))
+        .join(clustered.select("site", "cluster"), "site", "left")
+        .groupBy("x", "y", "is_core")
+        .agg(F.coalesce(F.min("cluster"), F.lit(NOISE)).alias("cluster"))
     )
-    fringe = others.join(reached, "site", "left").fillna({"cluster": NOISE})
-    return clustered.unionByName(fringe).select("x", "y", "is_core", "cluster")
+    return fringe.unionByName(clustered.select(*fringe.columns))
 
 
 def _with_core_flag(sites: DataFrame, radius: float, min_rows: int) -> DataFrame:
-    # A cell that has more sites than these already weighs enough.
+    """Add `is_core`, and for the other sites all their `neighbours`, themselves included.
+
+    Any `min_rows` sites weigh enough, so neither a cell nor a neighbourhood is followed beyond that many.
+    """
     sparse = (
         top_k(sites, CELL, ["site"], min_rows)
         .withColumn("cell_weight", F.sum("weight").over(Window.partitionBy(*CELL)))
         .where(F.col("cell_weight") < min_rows)
     )
+    near = within_radius(sparse.select("site", "x", "y"), sites.select("site", "x", "y", "weight"), radius)
     counted = (
-        within_radius(sparse.select("site", "x", "y"), sites.select("x", "y", "weight"), radius)
-        .groupBy(F.col("a.site").alias("site"))
-        .agg((F.sum("b.weight") >= min_rows).alias("is_core"))
+        top_k(near.select("a.site", "b"), ["site"], ["b.site"], min_rows)
+        .groupBy("site")
+        .agg((F.sum("b.weight") >= min_rows).alias("is_core"), F.collect_list("b.site").alias("neighbours"))
     )
     return sites.join(counted, "site", "left").fillna({"is_core": True})
 

@@ -1,46 +1,59 @@
 """Connected components by repeated contraction.
 
-Every node takes the node of lowest random priority within a few hops as its leader, and the graph of the
-leaders replaces the graph. It shrinks by a constant factor each time, whatever its diameter (Lacki,
-Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+Each task merges the edges that it holds and names every piece after its node of lowest random priority. A
+node follows the best leader that any task found for it, and the graph of the leaders replaces the graph.
+That shrinks it by a constant factor or more each time, whatever its diameter (Lacki, Mirrokni and
+Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 """
 
+from collections.abc import Iterator
+from itertools import count, islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.operators.joins import lookup
 from cratecast.sources.scratch import materialize
 
-HOPS = 3
+# Bounds a task's memory: about a million edges with Spark's default batch size.
+BATCHES_PER_MERGE = 100
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to `nodes` (column `node`): an id shared by all nodes that edges (`a`, `b`) link."""
     labelled = nodes.withColumn("component", F.col("node"))
-    edges = _both_ways(edges)
-    contractions = 0
+    seeds = count()
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, contractions))
+        leaders = materialize(_leaders(edges, next(seeds)))
         labelled = _follow(labelled, "component", leaders)
-        edges = _both_ways(_follow(_follow(edges, "a", leaders), "b", leaders))
-        contractions += 1
+        contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+        edges = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return labelled
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.inline(F.array(F.struct("a", "b"), reverse))).distinct())
-
-
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader, as the columns `node` and `leader`."""
-    reach = edges.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("via"))
-    best = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
-    leaders = reach.withColumnRenamed("via", "leader").groupBy("node").agg(best)
-    for _ in range(HOPS - 1):
-        leaders = reach.join(leaders.withColumnRenamed("node", "via"), "via").groupBy("node").agg(best)
-    return leaders
+    """Each linked node's leader, as the columns `node` and `leader`."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_PER_MERGE)):
+            a, b, a_priority, b_priority = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+            ids, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            by_priority = np.argsort(np.concatenate([a_priority, b_priority])[first])
+            ids, ends = ids[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
+            root = np.arange(len(ids))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+                ends = root[ends]
+            yield pa.record_batch({"node": ids, "leader": ids[root]})
+
+    a, b = F.col("a").cast("long"), F.col("b").cast("long")
+    prioritised = edges.select(a, b, F.xxhash64(a, F.lit(seed)), F.xxhash64(b, F.lit(seed)))
+    candidates = prioritised.mapInArrow(merge, "node bigint, leader bigint")
+    return candidates.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratecast.functions.draws import SEED
 from cratecast.operators.skew import find_heavy_groups
 from cratecast.session import broadcast_bytes, task_count
 from cratecast.sources.scratch import materialize
@@ -37,7 +36,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    heavy = find_heavy_groups(facts.select(*keys), keys, F.rand(SEED))
+    heavy = find_heavy_groups(facts.select(*keys), keys)
     if heavy is None:
         return facts.join(table, list(keys), how)
     salts = F.when(heavy.contains, task_count(facts.sparkSession)).otherwise(1)
@@ -52,11 +51,10 @@ def absent_from(arrivals: DataFrame, stored: DataFrame, columns: Sequence[str])
 
     The stored side is taken to be far larger, so small arrivals are used to sift it before any shuffle.
     """
-    keyed = arrivals.withColumn("_row", F.struct(*columns))
-    held = stored.select(F.struct(*columns).alias("_row"))
+    row, fingerprint = F.struct(*columns).alias("_row"), F.xxhash64(*columns).alias("_fingerprint")
     if fits_broadcast(arrivals):
-        held = held.join(F.broadcast(keyed.select("_row")), "_row", "left_semi")
-    return keyed.join(held, "_row", "left_anti").drop("_row")
+        stored = stored.select("*", fingerprint).join(F.broadcast(arrivals.select(fingerprint)), "_fingerprint", "semi")
+    return arrivals.select("*", row).join(stored.select(row), "_row", "left_anti").drop("_row")
 
 
 def require_unique(table: DataFrame, key: str) -> DataFrame:

@@ -64,6 +64,10 @@ class OrderedGroups:
         """The rows with all columns added so far."""
         return self.frame.drop(SLICE)
 
+    def with_column(self, name: str, value: Column) -> OrderedGroups:
+        """Add a column that depends on its own row only."""
+        return replace(self, frame=self.frame.withColumn(name, value))
+
     def with_position(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
         numbered = self.with_running_sums(**{name: F.lit(1)})
@@ -142,7 +146,7 @@ class OrderedGroups:
     ) -> DataFrame:
         """Correct per-slice results with `carry`, which is evaluated on the table of slices.
 
-        That table has at most one row per range and one more per tracked group, so it can be broadcast.
+        That table has at most one row per range and one more per heavy group, so it can be broadcast.
         """
         part = F.struct(*self.keys, SLICE)
         carries = F.broadcast(slices.select(part.alias("_part"), carry.alias("_carry")))

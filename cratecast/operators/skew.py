@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratecast.functions.draws import SEED
 from cratecast.session import heavy_group_rows, task_count
 
 SAMPLED_ROWS_AT_LIMIT = 200
-MIN_TRACKED_GROUPS = 128
 
 
 @dataclass(frozen=True)
@@ -20,28 +20,36 @@ class HeavyGroups:
     rows: int
 
 
-def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column) -> HeavyGroups | None:
-    """Estimate group sizes from the rows with a low `draw` (uniform in [0, 1)); None if all are modest.
+def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column | None = None) -> HeavyGroups | None:
+    """The groups above both the configured size and half a task's fair share; None if there are none.
 
-    The estimate decides only how work is spread, never what it returns. At least as many groups are
-    tracked as there are tasks, so a group that is left out is no larger than a task's fair share.
+    Sizes are estimated from the rows with a low `draw`, by default a random number. The estimate decides
+    only how work is spread, never what it returns. Fewer than two such groups per task can exist.
     """
     spark = rows.sparkSession
-    limit = heavy_group_rows(spark)
-    rate = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+    floor, most_groups = heavy_group_rows(spark), 2 * task_count(spark)
+    rate = min(1.0, SAMPLED_ROWS_AT_LIMIT / floor)
     fingerprint = F.xxhash64(F.lit(0), *keys)
-    heaviest = (
-        rows.where(draw < rate)
-        .groupBy(fingerprint.alias("fingerprint"))
+    largest = (
+        rows.where((F.rand(SEED) if draw is None else draw) < rate)
+        .select(fingerprint.alias("fingerprint"))
+        .rollup("fingerprint")
         .agg((F.count("*") / rate).alias("size"))
-        .where(F.col("size") > limit)
         .orderBy(F.desc("size"))
-        .limit(max(MIN_TRACKED_GROUPS, task_count(spark)))
-        .collect()
-    )
-    if not heaviest:
-        return None
-    return HeavyGroups(
-        contains=fingerprint.isin([group.fingerprint for group in heaviest]),
-        rows=int(sum(group.size for group in heaviest)),
+        .limit(most_groups + 1)
     )
+    sizes = dict(largest.collect())
+    limit = max(floor, sizes.pop(None, 0) / most_groups)
+    heavy = {group: size for group, size in sizes.items() if size > limit}
+    return HeavyGroups(fingerprint.isin(*heavy), int(sum(heavy.values()))) if heavy else None
+
+
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by `keys` unless some key is heavy.
+
+    All following aggregations and windows whose keys include these then share the one shuffle. With a heavy
+    key the rows stay as they are, and each of those steps pre-aggregates and shuffles by its own finer key.
+    """
+    if find_heavy_groups(rows.select(*keys), keys):
+        return rows
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -2,38 +2,42 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cratecast.features import encoding, statistics
 from cratecast.features.calendar import CALENDAR_COLUMNS, with_drawn_dates
 from cratecast.features.encoding import FeatureEncoder
-from cratecast.features.matrix import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ProcessedData
-from cratecast.plans.preparation import clean_purchases
+from cratecast.features.matrix import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ProcessedData, as_feature_matrix
+from cratecast.prepare.cleaning import clean_lines
 from cratecast.prepare.holdout import TemporalSplit
-from cratecast.prepare.line_panel import LinePanel
+from cratecast.prepare.line_panel import LinePanel, count_panel_rows
 from cratecast.session import in_parallel
 from cratecast.sources import runs
 from cratecast.sources.runs import RunFolder
 from cratecast.sources.schemas import PAIR
-from cratecast.sources.tables import read_inputs, write_table
+from cratecast.sources.tables import read_inputs, read_table
+
+
+def _in_training_weeks(purchases: DataFrame) -> Column:
+    return TemporalSplit(count_panel_rows(clean_lines(purchases, together=PAIR))).is_train
 
 
 def train_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each customer's activity in the training weeks."""
-    lines = clean_purchases(spark, data_dir)
-    return statistics.customer_activity(lines.where(TemporalSplit(LinePanel(lines).week_sizes).is_train))
+    purchases = read_table(spark, data_dir, "purchases")
+    return statistics.customer_activity(clean_lines(purchases).where(_in_training_weeks(purchases)))
 
 
 def train_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each product's time between sales in the training weeks."""
-    lines = clean_purchases(spark, data_dir)
-    periods = statistics.repurchase_periods(lines, counted=TemporalSplit(LinePanel(lines).week_sizes).is_train)
+    purchases = read_table(spark, data_dir, "purchases")
+    periods = statistics.repurchase_periods(clean_lines(purchases), counted=_in_training_weeks(purchases))
     return periods.withColumnRenamed("n_lines", "train_lines")
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each panel row a month and day: those of its purchase, or of a random day in its week."""
-    rows = LinePanel(clean_purchases(spark, data_dir)).rows()
+    rows = LinePanel.of(read_table(spark, data_dir, "purchases")).rows()
     return with_drawn_dates(rows).select(*PAIR, "row_no", "week", "label", "week_start", "feature_date", *CALENDAR_COLUMNS)
 
 
@@ -65,5 +69,5 @@ def build_feature_matrix(
         lambda: FeatureEncoder.fit(counts, NUMERIC_FEATURES, categories).save(run / runs.ENCODER),
         lambda: statistics.save_statistics(data.statistics, run / runs.STATISTICS),
     )
-    matrix = data.feature_matrix(FeatureEncoder.load(spark, run / runs.ENCODER))
-    return write_table(matrix, run / runs.FEATURE_MATRIX, partition_by=["split"])
+    sets = data.encoded_sets(FeatureEncoder.load(spark, run / runs.ENCODER))
+    return as_feature_matrix(sets.write(run / runs.FEATURES))

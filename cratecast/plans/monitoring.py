@@ -9,11 +9,10 @@ from cratecast.features.matrix import ProcessedData
 from cratecast.monitoring import batch_drift, drift, registry
 from cratecast.operators.dimensions import Dimensions
 from cratecast.operators.two_sample import value_shares
-from cratecast.plans.preparation import clean_purchases
 from cratecast.prepare.attributes import product_attributes
 from cratecast.prepare.line_panel import LinePanel
 from cratecast.sources.runs import RunFolder
-from cratecast.sources.scratch import materialize, output_folder
+from cratecast.sources.scratch import output_folder
 from cratecast.sources.tables import read_inputs, read_table, read_tables, small_table, write_table
 
 VERDICT_SCHEMA = """
@@ -28,7 +27,7 @@ def _training_against_recent(data: ProcessedData, features: list[str]) -> DataFr
 
 def _product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     products = Dimensions.of(product_attributes(read_table(spark, data_dir, "products")))
-    data = ProcessedData(LinePanel(materialize(clean_purchases(spark, data_dir))), products)
+    data = ProcessedData(LinePanel.of(read_table(spark, data_dir, "purchases")).stored(), products)
     return _training_against_recent(data, drift.CATEGORICAL_FEATURES)
 
 

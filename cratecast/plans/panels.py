@@ -21,27 +21,26 @@ from cratecast.sources.scratch import materialize, output_folder
 from cratecast.sources.tables import read_delivery, read_inputs, read_table, read_tables, write_table
 
 
-def _stored_panel(spark: SparkSession, data_dir: str) -> LinePanel:
-    """The line panel over stored lines, for queries that pass over it several times."""
-    return LinePanel(materialize(clean_lines(read_table(spark, data_dir, "purchases"))))
+def _panel(spark: SparkSession, data_dir: str) -> LinePanel:
+    return LinePanel.of(read_table(spark, data_dir, "purchases"))
 
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the bought pairs over all weeks, with a label, the previous quantity and a rolling mean."""
-    return LinePanel(clean_lines(read_table(spark, data_dir, "purchases"))).rows().drop("order_id")
+    return _panel(spark, data_dir).rows().drop("order_id")
 
 
 def undated_weekly_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Build and store the weekly panel of the purchases that have a week number but no date."""
-    panel = LinePanel(clean_lines(read_delivery(spark, f"{data_dir}/undated_purchases.parquet")))
+    panel = LinePanel.of(read_delivery(spark, f"{data_dir}/undated_purchases.parquet"))
     return write_table(panel.rows(), RunFolder.at(spark, output_dir, run_date) / runs.PROCESSED_ROWS)
 
 
 def full_grid_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weekly panel for every customer with every product, bought together or not."""
-    rows = _stored_panel(spark, data_dir).rows_of_all_pairs()
+    rows = _panel(spark, data_dir).stored().rows_of_all_pairs()
     return rows.select(*PAIR, "row_no", "week", *HISTORY_COLUMNS, "label")
 
 
@@ -55,12 +54,12 @@ def build_processed_dataset(
 
 def last_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each bought pair the last known values of its history in the weekly panel."""
-    return LinePanel(clean_lines(read_table(spark, data_dir, "purchases"))).last_features()
+    return _panel(spark, data_dir).last_features()
 
 
 def leak_free_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one example per bought pair and week, whose features come from earlier weeks only."""
-    lines = clean_lines(read_table(spark, data_dir, "purchases"), running_week)
+    lines = clean_lines(read_table(spark, data_dir, "purchases"), running_week, together=PAIR)
     return CellPanel.of(lines).rows().select(*CELL_KEY, *CELL_VALUES)
 
 
@@ -82,7 +81,7 @@ def temporal_holdout(
 
     The training set is thinned to two non-purchases per purchase, and shuffled.
     """
-    panel = _stored_panel(spark, data_dir)
+    panel = _panel(spark, data_dir).stored()
     split = TemporalSplit(panel.week_sizes)
     sets = split.apply(panel.rows())
     folder = RunFolder.at(spark, output_dir, run_date) / runs.HOLDOUT
@@ -91,13 +90,13 @@ def temporal_holdout(
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each set's weeks and share of purchases under the offline study's split, before and after thinning."""
-    panel = _stored_panel(spark, data_dir)
+    panel = _panel(spark, data_dir).stored()
     split = TemporalSplit(panel.week_sizes, STUDY_POLICY)
     return split.balance_report(split.apply(panel.rows()))
 
 
 def undersample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every purchase in the panel and, week by week, four random non-purchases for each."""
-    panel = _stored_panel(spark, data_dir)
+    panel = _panel(spark, data_dir).stored()
     rows = panel.rows().select(*PAIR, "week", "order_id", "label")
     return undersample(rows, panel.week_sizes, STUDY_POLICY.negatives_per_positive)

@@ -13,12 +13,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratecast.functions.numeric import or_zero
+from cratecast.functions.numeric import count_known, mean_of_known, or_zero
 from cratecast.functions.weeks import week_array
 from cratecast.operators.dimensions import NO_DIMENSIONS, Dimensions
 from cratecast.operators.joins import complete_grid
 from cratecast.prepare.holdout import MAX_WEEKS, WeekSize
-from cratecast.session import task_count
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
 from cratecast.sources.tables import collect_at_most
@@ -35,26 +34,22 @@ def sales_map(items: str = "items") -> Column:
 
 
 def pair_histories(lines: DataFrame) -> DataFrame:
-    """Each pair's `sales`, spread over all tasks because every row will later become many."""
+    """Each pair's `sales`. Lines that are already partitioned by pair need no further shuffle."""
     totals = lines.groupBy(*CELL_KEY).agg(F.sum("items").alias("items"))
-    return totals.repartition(task_count(lines.sparkSession), *PAIR).groupBy(*PAIR).agg(sales_map().alias("sales"))
+    return totals.groupBy(*PAIR).agg(sales_map().alias("sales"))
 
 
 def _recent_items(sales: Column, week: Column) -> list[Column]:
     return [F.try_element_at(sales, week - back) for back in range(1, ROLLING_WEEKS + 1)]
 
 
-def _count_known(values: list[Column]) -> Column:
-    return sum(value.isNotNull().cast("int") for value in values)
-
-
 def cell_values(sales: Column, week: Column) -> dict[str, Column]:
     """A cell's quantity, last week's quantity, the mean over bought weeks among the last four, and label."""
     items, recent = F.try_element_at(sales, week), _recent_items(sales, week)
     return {
         "items": items,
         "items_last_week": or_zero(recent[0]),
-        "items_roll4_mean": F.try_divide(sum(map(or_zero, recent)), _count_known(recent)),
+        "items_roll4_mean": mean_of_known(recent),
         "label": items.isNotNull().cast("int"),
     }
 
@@ -63,7 +58,7 @@ def _rhythm_values(sales: Column, week: Column, first_week: int) -> dict[str, Co
     """How regularly and how lately a pair was bought before a week."""
     earlier = F.filter(F.map_keys(sales), lambda bought: bought < week)
     return {
-        "recent_weeks_bought": _count_known(_recent_items(sales, week)),
+        "recent_weeks_bought": count_known(_recent_items(sales, week)),
         "weeks_since_purchase": week - F.array_max(earlier),
         "purchase_rate": F.try_divide(or_zero(F.array_size(earlier)), week - first_week),
     }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratecast.functions.weeks import running_week, week_array
+from cratecast.operators.skew import colocate
 from cratecast.prepare.cell_panel import CELL_KEY, CELL_VALUES, ROLLING_WEEKS, CellPanel, cell_values, sales_map
 from cratecast.prepare.cleaning import as_lines, real_sales
 from cratecast.prepare.holdout import distinct_weeks
@@ -38,7 +39,10 @@ class CellStore:
         if latest == seen:
             return
         lines = as_lines(real_sales(history.added(after=seen)), running_week)
-        cells = self._changed_cells(lines) if seen else CellPanel.of(lines).rows().withColumn("replaced", F.lit(None))
+        if seen:
+            cells = self._changed_cells(lines)
+        else:
+            cells = CellPanel.of(colocate(lines, PAIR)).rows().withColumn("replaced", F.lit(None))
         self.table.append(cells, source_version=latest)
 
     def changes(self, after: int) -> DataFrame:
@@ -57,14 +61,13 @@ class CellStore:
         if touched_weeks <= old_weeks:
             bought = bought.join(lines.select(*PAIR).distinct(), PAIR, "left_semi")
 
-        totals = (
-            bought.unionByName(lines.select(*CELL_KEY, F.col("items").alias("added")), allowMissingColumns=True)
+        added = lines.groupBy(*CELL_KEY).agg(F.sum("items").alias("added"))
+        pairs = (
+            bought.unionByName(added, allowMissingColumns=True)
+            .repartition(task_count(lines.sparkSession), *PAIR)
             .groupBy(*CELL_KEY)
             .agg(F.max("held").alias("held"), F.sum("added").alias("added"))
             .withColumn("items", F.coalesce(F.col("held") + F.col("added"), "held", "added"))
-        )
-        pairs = (
-            totals.repartition(task_count(lines.sparkSession), *PAIR)
             .groupBy(*PAIR)
             .agg(*(sales_map(name).alias(f"{name}_by_week") for name in ("held", "added", "items")))
         )

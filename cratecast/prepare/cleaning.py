@@ -1,11 +1,12 @@
 """Cleaning rules for purchases and products."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.functions.weeks import calendar_week
+from cratecast.operators.skew import colocate
 from cratecast.sources.tables import purchase_layout
 
 WeekRule = Callable[[Column], Column]
@@ -27,24 +28,31 @@ def as_lines(sales: DataFrame, week: WeekRule = calendar_week) -> DataFrame:
     return lines.withColumn("week", week(F.col("purchase_date")))
 
 
-def clean_lines(purchases: DataFrame, week: WeekRule = calendar_week) -> DataFrame:
+def clean_lines(purchases: DataFrame, week: WeekRule = calendar_week, together: Sequence[str] = ()) -> DataFrame:
     """The distinct real sales of either layout, with whole `items` and a `week`.
 
-    Repeats go before the truncation, so rows that differ only in a fraction stay apart.
+    Repeats go before the truncation, so rows that differ only in a fraction stay apart. A caller that
+    goes on to group by some columns names them in `together`, so that one shuffle can serve both steps.
     """
-    return as_lines(real_sales(purchases).distinct(), week)
+    sales = real_sales(purchases)
+    return as_lines((colocate(sales, together) if together else sales).distinct(), week)
+
+
+def with_purchase_date(lines: DataFrame) -> DataFrame:
+    """Give undated lines a null `purchase_date`, so that later steps need not tell the layouts apart."""
+    if purchase_layout(lines.columns) == "dated":
+        return lines
+    return lines.withColumn("purchase_date", F.lit(None).cast("timestamp_ntz"))
 
 
 def in_common_layout(lines: DataFrame) -> DataFrame:
     """Clean lines of either layout in the columns that both share, marked with their `layout`."""
-    layout = purchase_layout(lines.columns)
-    time = F.col("purchase_date") if layout == "dated" else F.lit(None).cast("timestamp_ntz")
-    return lines.select(
-        F.lit(layout).alias("layout"),
+    return with_purchase_date(lines).select(
+        F.lit(purchase_layout(lines.columns)).alias("layout"),
         "customer_id",
         "product_id",
         F.col("order_id").cast("string"),
-        time.alias("purchase_date"),
+        "purchase_date",
         "week",
         "items",
     )

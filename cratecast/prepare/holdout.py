@@ -50,6 +50,10 @@ class Holdout(NamedTuple):
     val: DataFrame
     test: DataFrame
 
+    def combined(self) -> DataFrame:
+        """The rows of all sets, with the name of theirs in `split`."""
+        return reduce(DataFrame.union, (rows.withColumn("split", F.lit(name)) for name, rows in self._asdict().items()))
+
     def write(self, folder: str) -> Holdout:
         """Store the three sets and return the stored tables."""
         writes = [partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in self._asdict().items()]
@@ -121,27 +125,21 @@ class TemporalSplit:
         """Whether a row's week is a validation week."""
         return ~self.is_train & ~self.is_test
 
-    @property
-    def name(self) -> Column:
-        """'train', 'val' or 'test', by a row's week."""
-        return F.when(self.is_train, "train").when(self.is_test, "test").otherwise("val")
+    def cut(self, rows: DataFrame) -> Holdout:
+        """Divide panel rows into the three sets."""
+        return Holdout(rows.where(self.is_train), rows.where(self.is_val), rows.where(self.is_test))
 
     def apply(self, rows: DataFrame, seed: int = SEED) -> Holdout:
-        """Cut panel rows into the three sets; only the training set is undersampled."""
-        train_cut = self.train_cut
+        """`cut`, with the training set undersampled."""
+        sets, train_cut = self.cut(rows), self.train_cut
         train_sizes = [size for size in self.sizes if size.week <= train_cut]
-        train = undersample(rows.where(self.is_train), train_sizes, self.policy.negatives_per_positive, seed)
-        return Holdout(train, rows.where(self.is_val), rows.where(self.is_test))
+        return sets._replace(train=undersample(sets.train, train_sizes, self.policy.negatives_per_positive, seed))
 
     def weekly_report(self, sets: Holdout) -> DataFrame:
         """Per week: its set, the panel's rows of each class, the negatives that `sets` hold, and both cuts."""
-        held = reduce(
-            DataFrame.union,
-            (rows.select("week", F.lit(name).alias("split"), "label") for name, rows in sets._asdict().items()),
-        )
-        kept = held.groupBy("week", "split").agg(F.count_if(F.col("label") == 0).alias("negatives_kept"))
+        kept = sets.combined().groupBy("week", "split").agg(F.count_if(F.col("label") == 0).alias("negatives_kept"))
         records = (size._asdict() for size in self.sizes)
-        sizes = small_table(held.sparkSession, records, "week int, positives bigint, negatives bigint")
+        sizes = small_table(kept.sparkSession, records, "week int, positives bigint, negatives bigint")
         return sizes.join(kept, "week").select(
             *("week", "split", "positives", "negatives", "negatives_kept"),
             F.lit(self.train_cut).alias("train_cut"),

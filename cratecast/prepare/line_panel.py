@@ -4,51 +4,103 @@ Its history features count rows rather than weeks, and the rolling mean includes
 That suits profiling and drift checks. Models learn from `cell_panel`, which cannot see its own label.
 """
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratecast.functions.numeric import or_zero
+from cratecast.functions.numeric import mean_of_known, or_zero
 from cratecast.functions.weeks import week_array
 from cratecast.operators.dimensions import NO_DIMENSIONS, Dimensions
 from cratecast.operators.joins import complete_grid
-from cratecast.operators.ordering import OrderedGroups, top_k
+from cratecast.operators.ordering import OrderedGroups
+from cratecast.prepare.cleaning import as_lines, clean_lines, real_sales
 from cratecast.prepare.holdout import MAX_WEEKS, WeekSize, distinct_weeks
+from cratecast.session import in_parallel
 from cratecast.sources.schemas import PAIR
+from cratecast.sources.scratch import materialize
 from cratecast.sources.tables import collect_at_most
 
 ROLLING_ROWS = 4
 HISTORY_COLUMNS = ["items_last_week", "items_roll4_mean"]
 
+# These order the lines of one cell, as far as the layout has them.
+LINE_COLUMNS = ("purchase_date", "order_id", "items")
+
+
+def count_panel_rows(lines: DataFrame) -> list[WeekSize]:
+    """The rows per week and label that the panel of these lines would have."""
+    opens_pair = F.col("week") == F.min("week").over(Window.partitionBy(*PAIR))
+    cells = lines.groupBy(*PAIR, "week").count().withColumn("opens_pair", opens_pair)
+    return _week_sizes(cells, lines=F.sum("count"), cells=F.count("*"))
+
+
+def _week_sizes(rows: DataFrame, lines: Column, cells: Column) -> list[WeekSize]:
+    per_week = rows.groupBy("week").agg(lines.alias("lines"), cells.alias("cells"), F.count_if("opens_pair").alias("new"))
+    weeks = sorted(collect_at_most(per_week, MAX_WEEKS, "weeks"))
+    pairs = sum(week.new for week in weeks)
+    return [WeekSize(week.week, week.lines, pairs - week.cells) for week in weeks]
+
 
 @dataclass(frozen=True)
 class LinePanel:
-    """The panel of clean lines of either layout, over the weeks in which anyone bought.
+    """The panel over the `weeks` in which anyone bought, held as its lines alone.
 
-    Only the lines are sorted and shuffled. Each line then produces the empty rows next to it.
+    Each line knows its `slot` (the place of its week, from 1), its row number, and the quantities of the
+    four lines before it with their distance in rows. From these it produces the empty rows next to it, so
+    only lines are ever sorted, shuffled or joined.
     """
 
     lines: DataFrame
+    weeks: list[int]
+
+    @classmethod
+    def of(cls, purchases: DataFrame) -> LinePanel:
+        """The panel of raw purchases of either layout."""
+        order = ["week", *(name for name in LINE_COLUMNS if name in purchases.columns)]
+        # Further columns do not change the result; they let a long run of tied lines be sliced.
+        tie_breakers = [name for name in purchases.columns if name not in (*PAIR, *order)]
+        weeks, groups = in_parallel(
+            purchases.sparkSession,
+            lambda: distinct_weeks(as_lines(real_sales(purchases))),
+            lambda: OrderedGroups.of(clean_lines(purchases, together=PAIR), PAIR, [*order, *tie_breakers]),
+        )
 
-    @cached_property
-    def weeks(self) -> list[int]:
-        """The weeks that have a line, ascending."""
-        return distinct_weeks(self.lines)
+        earlier = range(1, ROLLING_ROWS + 1)
+        slots = [F.col("slot"), *(or_zero(f"before_{k}.slot") for k in earlier)]
+        spacings = [F.greatest(later - sooner, F.lit(1)) for later, sooner in pairwise(slots)]
+        placed = (
+            groups.with_column("slot", F.array_position(week_array(weeks), F.col("week")).cast("int"))
+            .with_previous("before", F.struct("slot", "items"), ROLLING_ROWS)
+            .with_running_sums(line_row=spacings[0])
+            .rows.select(
+                *(*PAIR, *order, "slot", "line_row"),
+                (slots[1] == 0).alias("opens_pair"),
+                (slots[1] < slots[0]).alias("opens_cell"),
+                (F.col("line_row") == F.col("line_row_total")).alias("closes_pair"),
+                *(distance.alias(f"distance_{k}") for k, distance in enumerate(accumulate(spacings), 1)),
+                *(F.col(f"before_{k}.items").alias(f"items_{k}") for k in earlier),
+            )
+        )
+        return cls(placed, weeks)
+
+    def stored(self) -> LinePanel:
+        """The same panel with its lines computed once, for jobs that pass over it several times."""
+        return replace(self, lines=materialize(self.lines))
 
     @cached_property
     def week_sizes(self) -> list[WeekSize]:
-        """The panel's rows per week and label, counted without building it."""
-        is_first = F.col("week") == F.min("week").over(Window.partitionBy(*PAIR))
-        cells = self.lines.groupBy(*PAIR, "week").count().withColumn("is_first", is_first)
-        per_week = cells.groupBy("week").agg(
-            F.sum("count").alias("lines"), F.count("*").alias("cells"), F.count_if("is_first").alias("new_pairs")
-        )
-        weeks = sorted(collect_at_most(per_week, MAX_WEEKS, "weeks"))
-        pairs = sum(week.new_pairs for week in weeks)
-        return [WeekSize(week.week, week.lines, pairs - week.cells) for week in weeks]
+        """The panel's rows per week and label."""
+        return _week_sizes(self.lines, lines=F.count("*"), cells=F.count_if("opens_cell"))
+
+    @property
+    def pairs(self) -> DataFrame:
+        """The distinct bought pairs."""
+        return self.lines.where("opens_pair").select(*PAIR)
 
     def rows(self, dimensions: Dimensions = NO_DIMENSIONS) -> DataFrame:
         """The pair, row_no, week, the line's own columns, both history features, the dimensions and label.
@@ -57,36 +109,25 @@ class LinePanel:
         the lines in this and the three previous rows.
         """
         step = F.col("step")
-        is_last = F.col("line_row") == F.col("line_row_total")
-        first_step = 1 + F.col("offset_1")
-        last_step = F.when(is_last, len(self.weeks) - F.col("slot")).otherwise(0)
-        stepped = dimensions.attach(self._placed_lines).withColumn("step", F.explode(F.sequence(first_step, last_step)))
-
-        # The lines that a row can see, as (rows back from it, quantity).
-        near = [(step, F.col("items"))]
-        near += [(step - F.col(f"offset_{k}"), F.col(f"before_{k}.items")) for k in range(1, ROLLING_ROWS)]
-        in_window = [F.when(back.between(0, ROLLING_ROWS - 1), items) for back, items in near]
-        mean = F.try_divide(sum(map(or_zero, in_window)), sum(items.isNotNull().cast("int") for items in in_window))
+        steps = F.sequence(1 - F.col("distance_1"), F.when(F.col("closes_pair"), self._weeks_left).otherwise(0))
+        stepped = dimensions.attach(self.lines).withColumn("step", F.explode(steps))
         return stepped.select(
             *PAIR,
             (F.col("line_row") + step).alias("row_no"),
-            F.element_at(self._week_array, F.col("slot") + step).alias("week"),
-            *(F.when(step == 0, F.col(name)).alias(name) for name in self._line_columns),
-            F.coalesce(*(F.when(back == 1, items) for back, items in near[:2]), F.lit(0)).alias("items_last_week"),
-            mean.alias("items_roll4_mean"),
+            F.element_at(week_array(self.weeks), F.col("slot") + step).alias("week"),
+            *(F.when(step == 0, F.col(name)).alias(name) for name in LINE_COLUMNS if name in self.lines.columns),
+            F.coalesce(*_items_between(step, 1, 1), F.lit(0)).alias("items_last_week"),
+            mean_of_known(_items_between(step, 0, ROLLING_ROWS - 1)).alias("items_roll4_mean"),
             *dimensions.columns,
             (step == 0).cast("int").alias("label"),
         )
 
     def rows_of_all_pairs(self) -> DataFrame:
         """`rows`, and the empty weeks of every customer with every product that it never bought."""
-        pairs = self.lines.select(*PAIR).distinct()
-        customers, products = (self.lines.select(key).distinct() for key in PAIR)
-        grid = complete_grid(customers, products, pairs.withColumn("bought", F.lit(True)))
-        never_bought = grid.where(F.col("bought").isNull()).select(
-            *PAIR, F.posexplode(self._week_array).alias("index", "week")
-        )
-        empty_rows = never_bought.select(
+        customers, products = (self.pairs.select(key).distinct() for key in PAIR)
+        grid = complete_grid(customers, products, self.pairs.withColumn("bought", F.lit(True)))
+        never_bought = grid.where(F.col("bought").isNull())
+        empty_rows = never_bought.select(*PAIR, F.posexplode(week_array(self.weeks)).alias("index", "week")).select(
             *PAIR,
             (F.col("index") + 1).cast("long").alias("row_no"),
             "week",
@@ -96,54 +137,29 @@ class LinePanel:
         return self.rows().unionByName(empty_rows, allowMissingColumns=True)
 
     def last_features(self) -> DataFrame:
-        """Per pair, each history column's last known value and the mean lag of its last four rows.
+        """Per pair, each history column's last known value, and the mean lag of its last four rows.
 
-        These depend only on the pair's last five lines, so the panel is not built.
+        All of it can be seen from the pair's last line.
         """
-        newest_first = [F.desc(name) for name in ("week", *self._line_columns)]
-        backwards = Window.partitionBy(*PAIR).orderBy("position")
-        following_slot = F.lag("slot", default=len(self.weeks) + 1).over(backwards)
-        tail = (
-            top_k(self._with_slot(self.lines), PAIR, newest_first, ROLLING_ROWS + 1)
-            .withColumn("rows_to_next", F.greatest(following_slot - F.col("slot"), F.lit(1)))
-            .withColumn("rows_after", F.sum("rows_to_next").over(backwards) - 1)
-            .withColumn("idle_rows", F.min("rows_after").over(backwards))
-        )
-        after, items = F.col("rows_after"), F.col("items")
-        in_last_window = after <= F.greatest("idle_rows", F.lit(ROLLING_ROWS - 1))
-        recent_lags = or_zero(F.sum(F.when(after.between(1, ROLLING_ROWS), items)))
-        recent_rows = F.least(F.max(after + F.col("slot")), F.lit(ROLLING_ROWS))
-        times = [name for name in self._line_columns if name == "purchase_date"]
-        return tail.groupBy(*PAIR).agg(
-            *(F.min_by(name, "position").alias(f"last_{name}") for name in times),
-            or_zero(F.max(F.when(after == 1, items))).alias("last_items_last_week"),
-            F.avg(F.when(in_last_window, items)).alias("last_items_roll4_mean"),
+        last_step = self._weeks_left
+        last_mean_step = F.least(last_step, F.lit(ROLLING_ROWS - 1))
+        recent_lags = sum(map(or_zero, _items_between(last_step, 1, ROLLING_ROWS)))
+        recent_rows = F.least(F.col("line_row") + last_step, F.lit(ROLLING_ROWS))
+        return self.lines.where("closes_pair").select(
+            *PAIR,
+            *(F.col(name).alias(f"last_{name}") for name in self.lines.columns if name == "purchase_date"),
+            F.coalesce(*_items_between(last_step, 1, 1), F.lit(0)).alias("last_items_last_week"),
+            mean_of_known(_items_between(last_mean_step, 0, ROLLING_ROWS - 1)).alias("last_items_roll4_mean"),
             (recent_lags / recent_rows).alias("recent_lag_mean"),
         )
 
     @property
-    def _line_columns(self) -> list[str]:
-        """The columns that order the lines of one cell."""
-        return [name for name in ("purchase_date", "order_id", "items") if name in self.lines.columns]
-
-    @cached_property
-    def _week_array(self) -> Column:
-        return week_array(self.weeks)
+    def _weeks_left(self) -> Column:
+        return len(self.weeks) - F.col("slot")
 
-    def _with_slot(self, lines: DataFrame) -> DataFrame:
-        """Add `slot`, the place of the line's week among the panel's weeks, from 1."""
-        return lines.withColumn("slot", F.array_position(self._week_array, F.col("week")).cast("int"))
 
-    @cached_property
-    def _placed_lines(self) -> DataFrame:
-        """Each line with its row number, the three lines before it and their (negative) row offsets."""
-        order = ["week", *self._line_columns]
-        # Further columns do not change the result; they let a large run of tied lines be sliced.
-        tie_breakers = [name for name in self.lines.columns if name not in (*PAIR, *order)]
-        groups = OrderedGroups.of(self._with_slot(self.lines), PAIR, [*order, *tie_breakers])
-        slots = [F.col("slot"), *(or_zero(f"before_{k}.slot") for k in range(1, ROLLING_ROWS))]
-        spacings = [F.greatest(later - earlier, F.lit(1)) for later, earlier in pairwise(slots)]
-        placed = groups.with_previous("before", F.struct("slot", "items"), ROLLING_ROWS - 1).with_running_sums(
-            line_row=spacings[0]
-        )
-        return placed.rows.withColumns({f"offset_{k}": -rows for k, rows in enumerate(accumulate(spacings), 1)})
+def _items_between(step: Column, nearest: int, farthest: int) -> list[Column]:
+    """Seen from the row `step` rows after a line: the quantities `nearest` to `farthest` rows back, else nulls."""
+    lines = [(step, F.col("items"))]
+    lines += [(step + F.col(f"distance_{k}"), F.col(f"items_{k}")) for k in range(1, farthest + 1)]
+    return [F.when(back.between(nearest, farthest), items) for back, items in lines]

@@ -21,7 +21,6 @@ PROCESSED_ROWS = "data_processed/rows.parquet"
 HOLDOUT = "holdout"
 STATISTICS = "feature_stats"
 FEATURES = "features"
-FEATURE_MATRIX = "features/matrix.parquet"
 ENCODER = "features/features.bin"
 DRIFT_PROFILE = "drift_detection/profile.parquet"
 DRIFT_REPORT = "drift_detection/report.json"
