@@ -12,11 +12,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratecast.functions.draws import SEED
+from cratecast.functions.draws import SEED, uniform_draw
+from cratecast.prepare.cell_panel import CELL_KEY
 from cratecast.prepare.holdout import Holdout
 
 # Boosting stops once a tree lowers the validation loss by less than this share.
-STOPPING_TOLERANCE = 0.002
+STOPPING_TOLERANCE = 0.001
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,22 @@ class BoostingSettings:
         return cls(**{field.name: document[field.name] for field in fields(cls) if field.name in document})
 
 
-def fit_boosted_trees(sets: Holdout, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
-    """Learn from the training set. The validation set, if it has rows, only decides when to stop."""
+def learning_rows(sets: Holdout, seed: int = SEED) -> DataFrame:
+    """The training rows, followed by validation rows (`is_val`) whose loss decides when boosting stops.
+
+    Those get the class balance of the training set; otherwise their loss would mostly reward trees for
+    undoing the undersampling. Without both classes in validation there are none, and all trees are grown.
+    """
+    train, val = (dict(rows.groupBy("label").count().collect()) for rows in (sets.train, sets.val))
+    if len(train) < 2 or len(val) < 2:
+        return sets.train
+    kept_share = (train[0] / train[1]) / (val[0] / val[1])
+    watched = sets.val.where((F.col("label") == 1) | (uniform_draw("stopping", *CELL_KEY, seed=seed) < kept_share))
+    return sets.train.withColumn("is_val", F.lit(False)).unionByName(watched.withColumn("is_val", F.lit(True)))
+
+
+def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
+    """Learn from `learning_rows`."""
     learner = GBTClassifier(
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
@@ -50,10 +65,9 @@ def fit_boosted_trees(sets: Holdout, settings: BoostingSettings, seed: int = SEE
         validationTol=STOPPING_TOLERANCE,
         seed=seed,
     )
-    if sets.val.isEmpty():
-        return learner.fit(sets.train)
-    rows = sets.train.withColumn("is_val", F.lit(False)).unionByName(sets.val.withColumn("is_val", F.lit(True)))
-    return learner.setValidationIndicatorCol("is_val").fit(rows)
+    if "is_val" in rows.columns:
+        learner.setValidationIndicatorCol("is_val")
+    return learner.fit(rows)
 
 
 def with_probability(model: Model, examples: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratecast.operators.skew import find_heavy_groups
+from cratecast.operators.skew import estimated_bytes, find_heavy_groups
 from cratecast.session import broadcast_bytes, task_count
 from cratecast.sources.scratch import materialize
 
@@ -18,9 +18,8 @@ class DuplicateKeyError(ValueError):
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which is the file size for a stored table, is within the limit."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_bytes(table.sparkSession)
+    """Whether a table is small enough to be sent to every executor."""
+    return estimated_bytes(table) <= broadcast_bytes(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from cratecast.session import task_count
 
 CELL = ["cell_x", "cell_y"]
 SHARD_POINTS = 256
+SHARDS_PER_TASK = 16
 
 # Widens distance bounds that are derived from cell numbers, so float error cannot lose a pair.
 FLOAT_SLACK = 1 + 1e-9
@@ -46,24 +47,22 @@ def within_radius(left: DataFrame, right: DataFrame, radius: float) -> DataFrame
     The right points of a crowded cell are dealt into shards, and the left points visit each shard, so
     even a single address with many points is compared across the cluster.
     """
-    side = radius * FLOAT_SLACK
-    visitors = with_cell(left, side).select(*CELL, F.struct(*left.columns).alias("a"))
-    residents = with_cell(right, side).select(*CELL, F.struct(*right.columns).alias("b"))
+    side, tasks = radius * FLOAT_SLACK, task_count(left.sparkSession)
+    # Spark re-keys a join on doubles, which would undo the partitioning below, so cells go by a hash.
+    cell = F.xxhash64(*CELL).alias("cell")
+    visitors = to_nearby_cells(with_cell(left, side), reach=1).select(cell, F.struct(*left.columns).alias("a"))
+    residents = with_cell(right, side).select(cell, F.struct(*right.columns).alias("b"))
     crowded = (
-        residents.groupBy(*CELL)
-        .agg(F.ceil(F.count("*") / SHARD_POINTS).cast("int").alias("shards"))
+        residents.groupBy("cell")
+        .agg(F.least(F.ceil(F.count("*") / SHARD_POINTS), F.lit(SHARDS_PER_TASK * tasks)).cast("int").alias("shards"))
         .where(F.col("shards") > 1)
     )
-    tasks = task_count(left.sparkSession)
-    shards = F.least(F.coalesce("shards", F.lit(1)), F.lit(4 * tasks))
-    place = [*CELL, "shard"]
-    residents = lookup(residents, crowded, CELL).select(*CELL, F.pmod(F.hash("b"), shards).alias("shard"), "b")
-    visitors = lookup(to_nearby_cells(visitors, 1), crowded, CELL).select(
-        *CELL, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), "a"
-    )
+    shards = F.coalesce("shards", F.lit(1))
+    residents = lookup(residents, crowded, ["cell"]).withColumn("shard", F.pmod(F.hash("b"), shards))
+    visitors = lookup(visitors, crowded, ["cell"]).withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return (
-        visitors.repartition(tasks, *place)
-        .join(residents.repartition(tasks, *place).hint("merge"), place)
+        visitors.repartition(tasks, "cell", "shard")
+        .join(residents.repartition(tasks, "cell", "shard").hint("merge"), ["cell", "shard"])
         .select("a", "b", distance(F.col("a"), F.col("b")).alias("distance"))
         .where(F.col("distance") <= radius)
     )

@@ -20,6 +20,11 @@ class HeavyGroups:
     rows: int
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a plan's size, which for a stored table is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column | None = None) -> HeavyGroups | None:
     """The groups above both the configured size and half a task's fair share; None if there are none.
 
@@ -28,6 +33,8 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column | None
     """
     spark = rows.sparkSession
     floor, most_groups = heavy_group_rows(spark), 2 * task_count(spark)
+    if estimated_bytes(rows) <= floor:
+        return None
     rate = min(1.0, SAMPLED_ROWS_AT_LIMIT / floor)
     fingerprint = F.xxhash64(F.lit(0), *keys)
     largest = (

@@ -12,7 +12,7 @@ from cratecast.streaming.sales import DailyCategoryTotals, WeeklyPairTotals
 
 
 def _replay_batches(job: StreamJob, data_dir: str) -> None:
-    inbox = f"{job.root}/inbox"
+    inbox = f"{job.folder}/inbox"
     drop_batch_files(read_table(job.spark, data_dir, "purchase_batches"), inbox)
     job.catch_up(inbox)
 

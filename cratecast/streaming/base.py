@@ -19,11 +19,13 @@ BYTES_PER_TRIGGER = 256 * 1024**3
 
 
 class StreamJob(ABC):
-    """A job that takes in batch files as they arrive and keeps its tables and progress under `root`."""
+    """A job that takes in batch files as they arrive and keeps its progress in `<root>/streams/<NAME>`."""
+
+    NAME: str
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root
+        self.folder = f"{root}/streams/{self.NAME}"
 
     @abstractmethod
     def process(self, arrivals: DataFrame) -> None:
@@ -38,7 +40,7 @@ class StreamJob(ABC):
             .options(**limit)
             .parquet(inbox)
             .writeStream.foreachBatch(lambda arrivals, _: self.process(arrivals))
-            .option("checkpointLocation", f"{self.root}/progress")
+            .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
         )

@@ -15,13 +15,15 @@ from cratecast.streaming.base import RunningTotals
 class PredictionHits(RunningTotals):
     """Counts, per batch date, the pairs bought so far and those of them that had been predicted."""
 
+    NAME = "prediction-hits"
+
     def __init__(self, spark: SparkSession, root: str, predictions: DataFrame) -> None:
         super().__init__(spark, root)
         self._predictions = predictions
         pairs = StructType.fromDDL("batch_date date, customer_id bigint, product_id bigint")
         figures = StructType.fromDDL("batch_date date, bought_pairs bigint, predictions bigint, hits bigint")
-        self.seen = IncrementalTable(spark, f"{root}/bought_pairs", pairs, partition_by=["batch_date"])
-        self.totals = IncrementalTable(spark, f"{root}/totals", figures, keys=["batch_date"])
+        self.seen = IncrementalTable(spark, f"{self.folder}/bought_pairs", pairs, partition_by=["batch_date"])
+        self.totals = IncrementalTable(spark, f"{self.folder}/totals", figures, keys=["batch_date"])
 
     def remember(self, arrivals: DataFrame) -> None:
         self.seen.append_unseen(bought_pairs(arrivals))

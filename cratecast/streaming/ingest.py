@@ -9,6 +9,8 @@ from cratecast.streaming.base import StreamJob
 class HistoryIngest(StreamJob):
     """Appends each distinct arriving line to the history once, uncleaned and however late."""
 
+    NAME = "history"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.history = PurchaseHistory(spark, root)

@@ -21,9 +21,9 @@ class SalesTotals(RunningTotals):
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]) -> None:
         super().__init__(spark, root)
-        self._sales = PurchaseHistory(spark, root)
+        self._sales = PurchaseHistory(spark, self.folder)
         self.seen = self._sales.table
-        self.totals = IncrementalTable(spark, f"{root}/totals", StructType.fromDDL(schema), keys)
+        self.totals = IncrementalTable(spark, f"{self.folder}/totals", StructType.fromDDL(schema), keys)
 
     @abstractmethod
     def keyed(self, lines: DataFrame) -> DataFrame:
@@ -42,6 +42,7 @@ class SalesTotals(RunningTotals):
 class WeeklyPairTotals(SalesTotals):
     """Each pair's lines, items and latest purchase per running week."""
 
+    NAME = "weekly-totals"
     SCHEMA = """
         customer_id bigint, product_id bigint, week int, n_lines bigint, items bigint, last_purchase timestamp_ntz
     """
@@ -59,6 +60,7 @@ class WeeklyPairTotals(SalesTotals):
 class DailyCategoryTotals(SalesTotals):
     """Lines and items per day and product category."""
 
+    NAME = "daily-categories"
     SCHEMA = "purchase_day date, category string, n_lines bigint, items bigint"
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame) -> None:
