@@ -12,6 +12,9 @@ from cratecast.sources.scratch import materialize
 
 TILE_ROWS = 256
 
+# Pieces are hashed onto tasks, so it takes several per task to fill them evenly.
+PIECES_PER_TASK = 8
+
 
 class DuplicateKeyError(ValueError):
     """A table that must have one row per key has more."""
@@ -38,7 +41,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     heavy = find_heavy_groups(facts.select(*keys), keys)
     if heavy is None:
         return facts.join(table, list(keys), how)
-    salts = F.when(heavy.contains, task_count(facts.sparkSession)).otherwise(1)
+    salts = F.when(heavy.contains, PIECES_PER_TASK * task_count(facts.sparkSession)).otherwise(1)
     hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -88,7 +91,7 @@ def complete_grid(left: DataFrame, right: DataFrame, known: DataFrame | None = N
     if fits_broadcast(right):
         met = strips.join(F.broadcast(packed), "_tile")
     else:
-        lanes = math.ceil(4 * tasks / tiles)
+        lanes = math.ceil(PIECES_PER_TASK * tasks / tiles)
         strips = strips.withColumn("_lane", F.pmod(F.xxhash64(left_key), F.lit(lanes)).cast("int"))
         packed = packed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         met = strips.repartition(tasks, "_tile", "_lane").join(packed.hint("merge"), ["_tile", "_lane"])

@@ -37,7 +37,8 @@ def to_nearby_cells(rows: DataFrame, reach: int) -> DataFrame:
         cell, step = F.col(axis), F.col("_step")
         stepped = rows.withColumn("_step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         # Beyond 2^53 a step may not change the cell number, which would give the same cell twice.
-        rows = stepped.where(cell + step - cell == step).withColumn(axis, cell + step).drop("_step")
+        is_distinct = (step == 0) | (cell + step - cell == step)
+        rows = stepped.where(is_distinct).withColumn(axis, cell + step).drop("_step")
     return rows
 
 

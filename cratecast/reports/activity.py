@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratecast.features.statistics import customer_activity, repurchase_periods
-from cratecast.functions.numeric import or_zero, ratio
+from cratecast.functions.numeric import ratio
 from cratecast.functions.weeks import calendar_week, iso_year_week
 from cratecast.operators.distributions import describe, value_counts
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
-from cratecast.sources.tables import name_table
+from cratecast.sources.tables import name_table, small_table
 
 GRAINS = ("day", "week", "month")
 CUSTOMER_SERIES = ["lines_per_customer", "avg_items_per_week", "avg_products_per_week"]
@@ -104,11 +104,14 @@ def estimated_reach(lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
         *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
+    # The blank row gives the overall week a place even when there are no lines.
+    blank = small_table(lines.sparkSession, [{"week": ALL_WEEKS, "n_lines": 0}], "week int, n_lines bigint")
     return (
-        weekly.rollup("week")
+        weekly.withColumn("week", F.explode(F.array("week", F.lit(ALL_WEEKS))))
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("week")
         .agg(
             F.sum("n_lines").alias("n_lines"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted),
         )
-        .fillna({"week": ALL_WEEKS})
     )

@@ -45,6 +45,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths meant for huge ones: nothing is broadcast and groups are sliced."""

@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cratecast.plans import catalog
+from cratecast.sources import files
 from cratecast.sources.schemas import TABLES
 from cratecast.sources.tables import small_table
 
@@ -41,13 +44,34 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at(place: str) -> Iterator[None]:
+    """Act as if the process were stopped just before it writes a marker whose path contains `place`."""
+    write_text = files.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
+        if place in path:
+            raise InterruptedError(path)
+        write_text(spark, path, text, overwrite)
+
+    with mock.patch.object(files, "write_text", write_or_stop):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of a DataFrame's plan, with nothing abbreviated."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}), redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def duck(data_dir: str, statement: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a folder."""
     connection = duckdb.connect()
