@@ -109,26 +109,24 @@ class FeatureEncoder:
         """The columns behind the slots of `with_vector`, in order."""
         return [*self.scales, *self.levels]
 
-    def scaled(self, name: str) -> Column:
-        """A numeric column with nulls at the median, mapped so that the training range is 0 to 1."""
-        median, low, high = self.scales[name]
-        if median is None:
-            return F.lit(None).cast("double")
-        return (F.coalesce(F.col(name).cast("double"), F.lit(median)) - low) / ((high - low) or 1.0)
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace those features that the rows have by their encoded form.
 
-    def with_levels(self, rows: DataFrame) -> DataFrame:
-        """Add `level_NAME` for each category: the value whose one-hot slot is set, null if unseen in training."""
-        columns, levels = rows.columns, []
-        for name, listed in self.levels.items():
-            value = self._category(name)
-            if len(listed) < LISTED_VALUES:
-                is_known = value.isin(listed)
+        A number becomes `scaled_NAME`. A category becomes `level_NAME`: the value whose one-hot slot is set,
+        or null if training never saw it.
+        """
+        columns = [F.col(name) for name in rows.columns if name not in self.feature_names]
+        columns += [self._scaled(name).alias(f"scaled_{name}") for name in self.scales if name in rows.columns]
+        for name in [name for name in self.levels if name in rows.columns]:
+            value, flag = f"_{name}_value", f"_{name}_known"
+            rows = rows.withColumn(value, self._category(name))
+            if len(self.levels[name]) < LISTED_VALUES:
+                is_known = F.col(value).isin(self.levels[name])
             else:
-                key, flag = f"_{name}_value", f"_{name}_known"
-                known = self.known.where(F.col("feature") == name).select("value", F.lit(True)).toDF(key, flag)
-                rows, is_known = lookup(rows.withColumn(key, value), known, [key]), F.col(flag)
-            levels.append(F.when(is_known, value).alias(f"level_{name}"))
-        return rows.select(*columns, *levels)
+                known = self.known.where(F.col("feature") == name).select("value", F.lit(True)).toDF(value, flag)
+                rows, is_known = lookup(rows, known, [value]), F.col(flag)
+            columns.append(F.when(is_known, F.col(value)).alias(f"level_{name}"))
+        return rows.select(*columns)
 
     def with_vector(self, rows: DataFrame, one_hot: bool = False) -> DataFrame:
         """Add the model input `features`: the scaled numbers, then the categories.
@@ -136,7 +134,7 @@ class FeatureEncoder:
         A category is one coded slot, which Spark's trees split by subsets, or with `one_hot` a 0/1 slot per
         value. Rare and unseen values share the last code, which is all zeros when one-hot.
         """
-        inputs = {f"scaled_{name}": or_zero(self.scaled(name)).alias(f"scaled_{name}") for name in self.scales}
+        inputs = {f"scaled_{name}": or_zero(self._scaled(name)).alias(f"scaled_{name}") for name in self.scales}
         codes = {f"{name}_code": self._code(name) for name in self.levels}
         encoded = rows.select("*", *inputs.values(), *codes.values())
         slots = list(codes)
@@ -146,6 +144,13 @@ class FeatureEncoder:
         assembler = VectorAssembler(inputCols=[*inputs, *slots], outputCol="features")
         return assembler.transform(encoded).select(*rows.columns, "features")
 
+    def _scaled(self, name: str) -> Column:
+        """A number with nulls at the median, mapped so that the training range is 0 to 1."""
+        median, low, high = self.scales[name]
+        if median is None:
+            return F.lit(None).cast("double")
+        return (F.coalesce(F.col(name).cast("double"), F.lit(median)) - low) / ((high - low) or 1.0)
+
     def _category(self, name: str) -> Column:
         """A category as text, with nulls at the commonest training value."""
         return F.coalesce(F.col(name).cast("string"), *map(F.lit, self.levels[name][:1]))

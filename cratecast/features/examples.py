@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -73,20 +73,16 @@ class ForecastData:
         return training_statistics(self.lines.where(self.split.is_train))
 
     def examples(self, one_hot: bool = False) -> Examples:
-        """Encoded sets; those that a learner reads repeatedly are stored."""
+        """The encoded sets. Thinning takes two passes, so the training cells are stored."""
         if not self.split.sizes:
             raise ValueError("there are no clean purchase lines to learn from")
-        spark = self.lines.sparkSession
 
         def stored_cells() -> Holdout:
             cells = self.holdout()
             return cells._replace(train=materialize(cells.train))
 
-        cells, statistics = in_parallel(spark, stored_cells, self.statistics)
-        encoded = Examples.encode(cells, self.attributes, statistics, one_hot)
-        train, val, test = encoded.sets
-        train, val = in_parallel(spark, lambda: materialize(train), lambda: materialize(val))
-        return replace(encoded, sets=Holdout(train, val, test))
+        cells, statistics = in_parallel(self.lines.sparkSession, stored_cells, self.statistics)
+        return Examples.encode(cells, self.attributes, statistics, one_hot)
 
 
 @dataclass(frozen=True)

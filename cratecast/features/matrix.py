@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,11 +70,18 @@ class ProcessedData:
         return dimensions.value_counts(with_drawn_dates(self.panel.rows()).where(self.split.is_train), features)
 
     def encoded_sets(self, encoder: FeatureEncoder) -> Holdout:
-        """All rows of the three sets, with `scaled_NAME` for each number and `level_NAME` for each category."""
-        rows = encoder.with_levels(with_drawn_dates(self.panel.rows(self.attributes + self.statistics)))
-        features = [encoder.scaled(name).alias(f"scaled_{name}") for name in encoder.scales]
-        features += [F.col(f"level_{name}") for name in encoder.levels]
-        return Holdout(*(part.select(*PAIR, "row_no", "label", *features) for part in self.split.cut(rows)))
+        """All rows of the three sets with their encoded features. Each customer and product is encoded once."""
+        dimensions = self.attributes + self.statistics
+
+        def encoded(key: str) -> DataFrame:
+            return materialize(encoder.encode(dimensions.attach(self.panel.pairs.select(key).distinct())))
+
+        tables = in_parallel(self.panel.lines.sparkSession, *(partial(encoded, key) for key in PAIR))
+        described = Dimensions.of(*tables)
+        rows = with_drawn_dates(self.panel.rows(described)).select(
+            *PAIR, "row_no", "label", *described.columns, *HISTORY_COLUMNS, "week", *CALENDAR_COLUMNS
+        )
+        return Holdout(*map(encoder.encode, self.split.cut(rows)))
 
     def candidates(self, with_statistics: bool = False) -> DataFrame:
         """Every customer with every product for the week after the latest, with its recent history.
@@ -104,14 +111,14 @@ class ProcessedData:
         )
 
 
-def as_feature_matrix(sets: Holdout) -> DataFrame:
-    """Encoded sets as one table, with each row's active one-hot features listed as 'column=value'."""
+def with_indicator_lists(encoded: DataFrame) -> DataFrame:
+    """Replace the levels of encoded rows by lists of their active one-hot features, as 'column=value'."""
 
     def indicators(categories: Sequence[str]) -> Column:
         entries = (F.coalesce(F.concat(F.lit(f"{name}="), f"level_{name}"), F.lit("")) for name in categories)
         return F.array_remove(F.array(*entries), "")
 
-    return sets.combined().select(
+    return encoded.select(
         *(*PAIR, "row_no", "split", "label"),
         *(f"scaled_{name}" for name in NUMERIC_FEATURES),
         indicators(CATEGORICAL_FEATURES).alias("indicators"),

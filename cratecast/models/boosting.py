@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cratecast.functions.draws import SEED, uniform_draw
 from cratecast.prepare.cell_panel import CELL_KEY
-from cratecast.prepare.holdout import Holdout
+from cratecast.prepare.holdout import Holdout, shuffled
+from cratecast.sources.scratch import checkpoint
 
 # Boosting stops once a tree lowers the validation loss by less than this share.
 STOPPING_TOLERANCE = 0.001
@@ -38,18 +39,27 @@ class BoostingSettings:
         return cls(**{field.name: document[field.name] for field in fields(cls) if field.name in document})
 
 
+def in_learning_order(examples: DataFrame, seed: int = SEED) -> DataFrame:
+    """Examples in even partitions and an order that depends only on their keys.
+
+    Tree learners sample rows by position, so this is what makes a fit repeat.
+    """
+    return checkpoint(shuffled(examples, seed).drop(*CELL_KEY))
+
+
 def learning_rows(sets: Holdout, seed: int = SEED) -> DataFrame:
-    """The training rows, followed by validation rows (`is_val`) whose loss decides when boosting stops.
+    """The training rows, mixed with validation rows (`is_val`) whose loss decides when boosting stops.
 
     Those get the class balance of the training set; otherwise their loss would mostly reward trees for
     undoing the undersampling. Without both classes in validation there are none, and all trees are grown.
     """
     train, val = (dict(rows.groupBy("label").count().collect()) for rows in (sets.train, sets.val))
     if len(train) < 2 or len(val) < 2:
-        return sets.train
+        return in_learning_order(sets.train, seed)
     kept_share = (train[0] / train[1]) / (val[0] / val[1])
     watched = sets.val.where((F.col("label") == 1) | (uniform_draw("stopping", *CELL_KEY, seed=seed) < kept_share))
-    return sets.train.withColumn("is_val", F.lit(False)).unionByName(watched.withColumn("is_val", F.lit(True)))
+    marked = sets.train.withColumn("is_val", F.lit(False)).unionByName(watched.withColumn("is_val", F.lit(True)))
+    return in_learning_order(marked, seed)
 
 
 def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:

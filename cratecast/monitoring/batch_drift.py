@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratecast.functions.numeric import or_zero
@@ -113,12 +113,11 @@ def _test_runs(
         or_zero(F.sum(F.when(is_recent, F.col("n")))).alias("recent"),
     )
     tests = kolmogorov_smirnov(materialize(sides), ["run", "feature"])
-    listed = _runs_and_features(counts.sparkSession, dates, features).join(tests, ["run", "feature"], "left")
-    return listed.fillna(0, ["n_baseline", "n_recent"]).select(
-        "batch_date", "feature", "n_baseline", "n_recent", "statistic", "drift"
+    runs = ({"run": run, "batch_date": day} for run, day in enumerate(dates, 1))
+    return (
+        small_table(counts.sparkSession, runs, "run int, batch_date date")
+        .withColumn("feature", F.explode(F.lit(list(features))))
+        .join(tests, ["run", "feature"], "left")
+        .fillna(0, ["n_baseline", "n_recent"])
+        .select("batch_date", "feature", "n_baseline", "n_recent", "statistic", "drift")
     )
-
-
-def _runs_and_features(spark: SparkSession, dates: Sequence[date], features: Sequence[str]) -> DataFrame:
-    records = ({"run": run, "batch_date": day, "feature": name} for run, day in enumerate(dates, 1) for name in features)
-    return small_table(spark, records, "run int, batch_date date, feature string")

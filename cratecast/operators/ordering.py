@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cratecast.functions.draws import uniform_draw
 from cratecast.functions.numeric import or_zero
-from cratecast.operators.skew import find_heavy_groups
+from cratecast.operators.skew import HeavyGroups, find_heavy_groups
 from cratecast.session import heavy_group_rows, task_count
 from cratecast.sources.scratch import materialize
 
@@ -46,7 +46,14 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Prepare rows for ordered calculations, slicing the groups that need it."""
-        heavy = find_heavy_groups(rows, keys, uniform_draw("slicing", *keys, *order))
+        # A draw made from the row lets Spark take the sample before an upstream de-duplication.
+        return cls.slicing(rows, keys, order, find_heavy_groups(rows, keys, uniform_draw("slicing", *keys, *order)))
+
+    @classmethod
+    def slicing(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups | None
+    ) -> OrderedGroups:
+        """`of`, for a caller that has already looked for heavy groups."""
         if heavy is None:
             return cls(rows, keys, order)
         spark = rows.sparkSession

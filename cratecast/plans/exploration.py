@@ -12,7 +12,8 @@ from cratecast.sources.tables import read_inputs, read_table, read_tables
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw purchases, outlets and products."""
-    return quality.profile_tables({name: read_table(spark, data_dir, name) for name in ("purchases", "outlets", "products")})
+    names = ("purchases", "outlets", "products")
+    return quality.profile_tables({name: read_table(spark, data_dir, name) for name in names})
 
 
 def processed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cratecast.features import encoding, statistics
 from cratecast.features.calendar import CALENDAR_COLUMNS, with_drawn_dates
 from cratecast.features.encoding import FeatureEncoder
-from cratecast.features.matrix import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ProcessedData, as_feature_matrix
+from cratecast.features.matrix import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ProcessedData, with_indicator_lists
 from cratecast.prepare.cleaning import clean_lines
 from cratecast.prepare.holdout import TemporalSplit
 from cratecast.prepare.line_panel import LinePanel, count_panel_rows
@@ -37,8 +37,8 @@ def train_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each panel row a month and day: those of its purchase, or of a random day in its week."""
-    rows = LinePanel.of(read_table(spark, data_dir, "purchases")).rows()
-    return with_drawn_dates(rows).select(*PAIR, "row_no", "week", "label", "week_start", "feature_date", *CALENDAR_COLUMNS)
+    rows = with_drawn_dates(LinePanel.of(read_table(spark, data_dir, "purchases")).rows())
+    return rows.select(*PAIR, "row_no", "week", "label", "week_start", "feature_date", *CALENDAR_COLUMNS)
 
 
 def numeric_scaling_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +69,5 @@ def build_feature_matrix(
         lambda: FeatureEncoder.fit(counts, NUMERIC_FEATURES, categories).save(run / runs.ENCODER),
         lambda: statistics.save_statistics(data.statistics, run / runs.STATISTICS),
     )
-    sets = data.encoded_sets(FeatureEncoder.load(spark, run / runs.ENCODER))
-    return as_feature_matrix(sets.write(run / runs.FEATURES))
+    data.encoded_sets(FeatureEncoder.load(spark, run / runs.ENCODER)).write(run / runs.FEATURES)
+    return with_indicator_lists(spark.read.parquet(run / runs.FEATURES))

@@ -81,7 +81,8 @@ def reuse_previous_model(spark: SparkSession, data_dir: str, output_dir: str | N
     artifacts = read_table(spark, data_dir, "run_artifacts")
     root = output_folder(spark, output_dir)
     records = write_table(registry.reuse_records(artifacts), f"{root}/model_provenance.parquet")
-    return write_table(registry.reused_files(artifacts, records), f"{root}/reused_artifacts.parquet")
+    bundles = registry.reused_files(artifacts, records)
+    return write_table(bundles, f"{root}/reused_artifacts.parquet", partition_by=["run_date"])
 
 
 def run_metrics_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,8 +36,9 @@ def score_next_week(
     """
     run = RunFolder.at(spark, output_dir, run_date)
     data = ForecastData.of(*read_inputs(spark, data_dir))
-    bundle = ModelBundle.load(spark, run) if runs.has_bundle(spark, run) else training.train_and_export(spark, run, data.examples())
-    stored = write_table(bundle.score_coming_week(data), run / runs.PREDICTIONS)
+    if not runs.has_bundle(spark, run):
+        training.train_and_export(spark, run, data.examples())
+    stored = write_table(ModelBundle.load(spark, run).score_coming_week(data), run / runs.PREDICTIONS)
     return stored.select(*PAIR, "week", "probability", "threshold", "prediction")
 
 

@@ -6,4 +6,5 @@ SELECT (SELECT count(*) FROM drift_rows WHERE is_baseline) AS baseline_rows,
        coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (drift), '') AS drifted_features,
        coalesce(sum(points) FILTER (drift), 0)::DOUBLE AS drift_score,
        drift_score >= 2 AS drift_detected
-FROM (SELECT feature, drift, 1.0 AS points FROM numeric_drift UNION ALL SELECT feature, drift, 0.5 FROM categorical_drift)
+FROM (SELECT feature, drift, 1.0 AS points FROM numeric_drift
+      UNION ALL SELECT feature, drift, 0.5 FROM categorical_drift)

@@ -3,7 +3,8 @@
 WITH profiled AS (
     SELECT * EXCLUDE (row_no) FROM build_processed_dataset
 ), cells AS (
-    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM profiled) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM profiled)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), typed AS (
     SELECT *, CASE WHEN is_numeric THEN try_cast(cell AS DOUBLE) END AS v
     FROM cells JOIN column_types USING (column_name)

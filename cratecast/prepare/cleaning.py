@@ -34,8 +34,8 @@ def clean_lines(purchases: DataFrame, week: WeekRule = calendar_week, together:
     Repeats go before the truncation, so rows that differ only in a fraction stay apart. A caller that
     goes on to group by some columns names them in `together`, so that one shuffle can serve both steps.
     """
-    sales = real_sales(purchases)
-    return as_lines((colocate(sales, together) if together else sales).distinct(), week)
+    sales = real_sales(colocate(purchases, together) if together else purchases)
+    return as_lines(sales.distinct(), week)
 
 
 def with_purchase_date(lines: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratecast.functions.draws import SEED, uniform_draw
+from cratecast.functions.weeks import week_array
 from cratecast.operators.sampling import Quota, thin_strata
 from cratecast.session import in_parallel, task_count
 from cratecast.sources.schemas import PAIR
@@ -55,14 +56,14 @@ class Holdout(NamedTuple):
         return reduce(DataFrame.union, (rows.withColumn("split", F.lit(name)) for name, rows in self._asdict().items()))
 
     def write(self, folder: str) -> Holdout:
-        """Store the three sets and return the stored tables."""
-        writes = [partial(write_table, rows, f"{folder}/{name}.parquet") for name, rows in self._asdict().items()]
+        """Store the sets and return the stored ones. The folder also reads as one table with a `split`."""
+        writes = [partial(write_table, rows, f"{folder}/split={name}") for name, rows in self._asdict().items()]
         return Holdout(*in_parallel(self.train.sparkSession, *writes))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Holdout:
         """Open sets stored by `write`."""
-        return cls(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in cls._fields))
+        return cls(*(spark.read.parquet(f"{folder}/split={name}") for name in cls._fields))
 
 
 def distinct_weeks(rows: DataFrame) -> list[int]:
@@ -127,7 +128,10 @@ class TemporalSplit:
 
     def cut(self, rows: DataFrame) -> Holdout:
         """Divide panel rows into the three sets."""
-        return Holdout(rows.where(self.is_train), rows.where(self.is_val), rows.where(self.is_test))
+        cuts = pairwise([-math.inf, self.train_cut, self.val_cut, math.inf])
+        weeks = ([size.week for size in self.sizes if after < size.week <= upto] for after, upto in cuts)
+        # Filters that differ only in an array let the three plans share their compiled code.
+        return Holdout(*(rows.where(F.array_contains(week_array(own), F.col("week"))) for own in weeks))
 
     def apply(self, rows: DataFrame, seed: int = SEED) -> Holdout:
         """`cut`, with the training set undersampled."""

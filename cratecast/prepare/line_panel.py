@@ -18,9 +18,10 @@ from cratecast.functions.weeks import week_array
 from cratecast.operators.dimensions import NO_DIMENSIONS, Dimensions
 from cratecast.operators.joins import complete_grid
 from cratecast.operators.ordering import OrderedGroups
+from cratecast.operators.skew import find_heavy_groups
 from cratecast.prepare.cleaning import as_lines, clean_lines, real_sales
 from cratecast.prepare.holdout import MAX_WEEKS, WeekSize, distinct_weeks
-from cratecast.session import in_parallel
+from cratecast.session import in_parallel, task_count
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
 from cratecast.sources.tables import collect_at_most
@@ -40,9 +41,11 @@ def count_panel_rows(lines: DataFrame) -> list[WeekSize]:
 
 
 def _week_sizes(rows: DataFrame, lines: Column, cells: Column) -> list[WeekSize]:
-    per_week = rows.groupBy("week").agg(lines.alias("lines"), cells.alias("cells"), F.count_if("opens_pair").alias("new"))
+    per_week = rows.groupBy("week").agg(
+        lines.alias("lines"), cells.alias("cells"), F.count_if("opens_pair").alias("new_pairs")
+    )
     weeks = sorted(collect_at_most(per_week, MAX_WEEKS, "weeks"))
-    pairs = sum(week.new for week in weeks)
+    pairs = sum(week.new_pairs for week in weeks)
     return [WeekSize(week.week, week.lines, pairs - week.cells) for week in weeks]
 
 
@@ -61,14 +64,18 @@ class LinePanel:
     @classmethod
     def of(cls, purchases: DataFrame) -> LinePanel:
         """The panel of raw purchases of either layout."""
-        order = ["week", *(name for name in LINE_COLUMNS if name in purchases.columns)]
-        # Further columns do not change the result; they let a long run of tied lines be sliced.
-        tie_breakers = [name for name in purchases.columns if name not in (*PAIR, *order)]
-        weeks, groups = in_parallel(
-            purchases.sparkSession,
+        spark = purchases.sparkSession
+        weeks, heavy = in_parallel(
+            spark,
             lambda: distinct_weeks(as_lines(real_sales(purchases))),
-            lambda: OrderedGroups.of(clean_lines(purchases, together=PAIR), PAIR, [*order, *tie_breakers]),
+            lambda: find_heavy_groups(purchases.select(*PAIR), PAIR),
         )
+        # Without a heavy pair, one shuffle by pair serves both the de-duplication and the windows.
+        lines = clean_lines(purchases if heavy else purchases.repartition(task_count(spark), *PAIR))
+        order = ["week", *(name for name in LINE_COLUMNS if name in lines.columns)]
+        # Further columns do not change the result; they let a long run of tied lines be sliced.
+        tie_breakers = [name for name in lines.columns if name not in (*PAIR, *order)]
+        groups = OrderedGroups.slicing(lines, PAIR, [*order, *tie_breakers], heavy)
 
         earlier = range(1, ROLLING_ROWS + 1)
         slots = [F.col("slot"), *(or_zero(f"before_{k}.slot") for k in earlier)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratecast.features.statistics import customer_activity, repurchase_periods
-from cratecast.functions.numeric import ratio
+from cratecast.functions.numeric import or_zero, ratio
 from cratecast.functions.weeks import calendar_week, iso_year_week
 from cratecast.operators.distributions import describe, value_counts
 from cratecast.sources.schemas import PAIR
@@ -24,21 +24,29 @@ SKETCH_BITS = 14
 
 def overview(lines: DataFrame, outlets: DataFrame, products: DataFrame) -> DataFrame:
     """One row of exact sizes: lines, orders, active and listed ids, the period covered, and density."""
-    sold = lines.agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct("order_id").alias("n_orders"),
+
+    def distinct_ids(rows: DataFrame, key: str) -> Column:
+        return rows.select(key).distinct().agg(F.count(key)).scalar()
+
+    pairs = lines.groupBy(*PAIR).agg(
+        F.count("*").alias("lines"), F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last")
+    )
+    sold = pairs.agg(
+        or_zero(F.sum("lines")).alias("n_lines"),
         F.count_distinct("customer_id").alias("buying_customers"),
         F.count_distinct("product_id").alias("sold_products"),
-        F.count_distinct(*PAIR).alias("bought_pairs"),
-        F.min("purchase_date").alias("first_purchase"),
-        F.max("purchase_date").alias("last_purchase"),
+        F.count("*").alias("bought_pairs"),
+        F.min("first").alias("first_purchase"),
+        F.max("last").alias("last_purchase"),
     )
-    listed = {
-        "listed_customers": outlets.agg(F.count_distinct("customer_id")).scalar(),
-        "listed_products": products.agg(F.count_distinct("product_id")).scalar(),
-    }
     grid_size = F.col("listed_customers").cast("double") * F.col("listed_products")
-    return sold.withColumns(listed).withColumn("density", ratio("n_lines", grid_size))
+    return sold.select(
+        "n_lines",
+        distinct_ids(lines, "order_id").alias("n_orders"),
+        *sold.columns[1:],
+        distinct_ids(outlets, "customer_id").alias("listed_customers"),
+        distinct_ids(products, "product_id").alias("listed_products"),
+    ).withColumn("density", ratio("n_lines", grid_size))
 
 
 def lines_per_period(lines: DataFrame) -> DataFrame:
@@ -72,7 +80,8 @@ def activity_summaries(lines: DataFrame) -> DataFrame:
         F.lit(1).alias("n"),
     )
     customers = customer_activity(lines).withColumnRenamed("total_transactions", "lines_per_customer")
-    counts = [per_period, value_counts(customers, CUSTOMER_SERIES), value_counts(repurchase_periods(lines), PRODUCT_SERIES)]
+    products = repurchase_periods(lines)
+    counts = [per_period, value_counts(customers, CUSTOMER_SERIES), value_counts(products, PRODUCT_SERIES)]
     series = [*(f"lines_per_{grain}" for grain in GRAINS), *CUSTOMER_SERIES, *PRODUCT_SERIES]
     summaries = describe(materialize(reduce(DataFrame.unionByName, counts)))
     listed = name_table(lines.sparkSession, "feature", series).join(summaries, "feature", "left")
@@ -88,6 +97,7 @@ def week_keys(purchases: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .withColumn("year_week", iso_year_week(F.col("purchase_day")))
     )
+    # The calendar bounds this table: at most two rows a day.
     week_index = F.dense_rank().over(Window.orderBy("year_week"))
     return days.select("purchase_day", "week", "year_week", week_index.alias("week_index"), "n_rows")
 

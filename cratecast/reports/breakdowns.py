@@ -46,7 +46,8 @@ def precision_bins(customers: DataFrame, bins: int = 20) -> DataFrame:
         hits, low_hits = value["hits"].cast("decimal(19)"), low["hits"].cast("decimal(19)")
         return hits * low["recommended"] - low_hits * value["recommended"]
 
-    full_bins = F.call_function("div", bins * excess(fraction) * high["recommended"], excess(high) * F.col("recommended"))
+    reached, whole_range = excess(fraction) * high["recommended"], excess(high) * F.col("recommended")
+    full_bins = F.call_function("div", bins * reached, whole_range)
     place = F.least(F.when(is_flat, bins // 2).otherwise(full_bins) + 1, F.lit(bins)).cast("int")
     # The ranges have one row per batch date.
     counts = customers.join(F.broadcast(ranges), "batch_date").groupBy("batch_date", place.alias("bin")).count()

@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.cratecast.broadcastBytes"
 HEAVY_GROUP_ROWS = "spark.cratecast.heavyGroupRows"
 
-# Results never depend on these; they only help speed.
+# Results never depend on these; they save time and space.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

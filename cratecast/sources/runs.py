@@ -20,7 +20,7 @@ PRODUCT_ATTRIBUTES = "data_processed/products.parquet"
 PROCESSED_ROWS = "data_processed/rows.parquet"
 HOLDOUT = "holdout"
 STATISTICS = "feature_stats"
-FEATURES = "features"
+FEATURES = "features/sets"
 ENCODER = "features/features.bin"
 DRIFT_PROFILE = "drift_detection/profile.parquet"
 DRIFT_REPORT = "drift_detection/report.json"

@@ -39,3 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = files.make_temporary_folder(spark, shared_folder(spark))
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint, which unlike a stored table keeps the rows' partitions and order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

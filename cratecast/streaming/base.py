@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cratecast.operators.joins import broadcast_if_small
 from cratecast.sources.increments import IncrementalTable
 from cratecast.sources.schemas import PURCHASE_BATCHES
-from cratecast.sources.scratch import materialize
 
 BYTES_PER_TRIGGER = 256 * 1024**3
 
@@ -33,12 +32,14 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
         """Watch a folder `every` interval, such as '1 minute', or without one only until it is caught up."""
-        limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": BYTES_PER_TRIGGER}
+        reader = self.spark.readStream.schema(PURCHASE_BATCHES)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.spark.readStream.schema(PURCHASE_BATCHES)
-            .options(**limit)
-            .parquet(inbox)
+            reader.parquet(inbox)
             .writeStream.foreachBatch(lambda arrivals, _: self.process(arrivals))
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
@@ -74,7 +75,6 @@ class RunningTotals(StreamJob):
         new_rows = self.seen.added(after=self.totals.source_version)
         changed = self.contributions(new_rows).groupBy(*keys).agg(*self.aggregates())
         if self.totals.version:
-            changed = materialize(changed)
             earlier = self.totals.stored().join(broadcast_if_small(changed.select(*keys)), keys, "left_semi")
             changed = self.totals.latest(earlier).unionByName(changed).groupBy(*keys).agg(*self.aggregates())
         self.totals.append(changed, source_version=latest)

@@ -40,9 +40,9 @@ def _batches(dice: random.Random, purchases: list[tuple]) -> list[tuple]:
     rows = []
     for day in BATCH_DATES[:3]:
         for _ in range(25):
-            age = timedelta(days=dice.choice([1, 2, 3, 4, 30, 200]))
+            time = datetime(day.year, day.month, day.day) - timedelta(days=dice.choice([1, 2, 3, 4, 30, 200]))
             line = (dice.randint(1, 11), dice.randint(1, 9), dice.randint(1000, 1050))
-            rows.append((day, *line, datetime(day.year, day.month, day.day) - age, dice.choice([0.5, 1.0, 6.0, -1.0]), 2.0))
+            rows.append((day, *line, time, dice.choice([0.5, 1.0, 6.0, -1.0]), 2.0))
     rows += [(BATCH_DATES[1], *line) for line in purchases[-40:]]
     rows += [(BATCH_DATES[2], *row[1:]) for row in rows[:10]] + rows[:3]
     return [*rows, (BATCH_DATES[3], 4, 4, None, None, None, None), (BATCH_DATES[3], *(None,) * 6)]
@@ -50,8 +50,9 @@ def _batches(dice: random.Random, purchases: list[tuple]) -> list[tuple]:
 
 def _undated(dice: random.Random) -> list[tuple]:
     orders = ["WK_1", "wk_1", "WK_10", "WK_2", "é", "", None]
+    weeks = [1, 2, 9, 53, None]
     rows = [
-        (dice.randint(1, 3), dice.randint(1, 3), dice.choice(orders), dice.choice([1, 2, 9, 53, None]), dice.randint(-1, 9))
+        (dice.randint(1, 3), dice.randint(1, 3), dice.choice(orders), dice.choice(weeks), dice.randint(-1, 9))
         for _ in range(80)
     ]
     return [*rows, *rows[:5], (8, 8, "WK_9", 30, 1)]

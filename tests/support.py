@@ -67,7 +67,8 @@ def stopping_at(place: str) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     """The text of a DataFrame's plan, with nothing abbreviated."""
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}), redirect_stdout(StringIO()) as text:
+    text = StringIO()
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}), redirect_stdout(text):
         rows.explain()
     return text.getvalue()
 

@@ -30,7 +30,8 @@ def test_feature_matrix_follows_from_the_fitted_tables(spark, any_dir, tmp_path)
     defaults = {row["feature"]: row["value"] for row in vocabulary if row["is_default"]}
     dates = {row_key(row): row for row in records(features.date_features(spark, any_dir))}
     known = {f"{row['feature']}={row['value']}" for row in vocabulary}
-    known |= {f"{name}={row[name]}" for row in dates.values() if splits[row["week"]] == "train" for name in ("month", "day")}
+    train_dates = [row for row in dates.values() if splits[row["week"]] == "train"]
+    known |= {f"{name}={row[name]}" for row in train_dates for name in ("month", "day")}
 
     matrix = records(features.build_feature_matrix(spark, any_dir, str(tmp_path), date(2025, 1, 6)))
     processed = stated(any_dir, "build_processed_dataset")
@@ -44,7 +45,7 @@ def test_feature_matrix_follows_from_the_fitted_tables(spark, any_dir, tmp_path)
         for column, names in (("indicators", CATEGORICAL_FEATURES), ("date_indicators", ("month", "day"))):
             entries = (f"{name}={defaults[name] if source[name] is None else source[name]}" for name in names)
             assert found[column] == [entry for entry in entries if entry in known]
-    for stored in ("feature_stats/customers.parquet", "feature_stats/products.parquet", "features/val.parquet"):
+    for stored in ("feature_stats/customers.parquet", "feature_stats/products.parquet", "features/sets/split=val"):
         assert (tmp_path / "2025-01-06" / stored).exists()
 
 
@@ -64,14 +65,14 @@ def later_rows(spark):
 def test_encoder_edge_cases_survive_saving(spark, encoder, later_rows, tmp_path):
     encoder.save(str(tmp_path))
     for fitted in (encoder, FeatureEncoder.load(spark, str(tmp_path))):
-        encoded = fitted.with_levels(later_rows).select(*map(fitted.scaled, fitted.scales), "level_kind", "level_unknown")
         expected = [(2.0, 2.0, None, None, None), (0.25, 0.0, None, "a", None), (-0.25, 0.0, None, "b", None)]
-        assert list(map(tuple, encoded.collect())) == expected
+        assert list(map(tuple, fitted.encode(later_rows).collect())) == expected
 
 
 def test_vectors_give_unseen_values_the_last_code_or_all_zeros(encoder, later_rows):
     def kind_slots(one_hot, width):
-        return [list(row.features.toArray()[3 : 3 + width]) for row in encoder.with_vector(later_rows, one_hot).collect()]
+        encoded = encoder.with_vector(later_rows, one_hot).collect()
+        return [list(row.features.toArray()[3 : 3 + width]) for row in encoded]
 
     assert kind_slots(one_hot=False, width=1) == [[2], [0], [1]]
     assert kind_slots(one_hot=True, width=2) == [[0, 0], [1, 0], [0, 1]]
@@ -80,8 +81,8 @@ def test_vectors_give_unseen_values_the_last_code_or_all_zeros(encoder, later_ro
 def test_a_category_too_large_to_list_is_still_encoded_exactly(spark):
     size = 3 * LISTED_VALUES
     encoder = FeatureEncoder.fit(value_counts(spark.range(size).toDF("zone"), ["zone"]), [], ["zone"])
-    rows = spark.range(size + 10).toDF("zone")
-    assert dict(encoder.with_levels(rows).collect()) == {n: str(n) if n < size else None for n in range(size + 10)}
+    rows = spark.range(size + 10).withColumn("zone", F.col("id"))
+    assert dict(encoder.encode(rows).collect()) == {n: str(n) if n < size else None for n in range(size + 10)}
     assert encoder.with_vector(rows, one_hot=True).first().features.size == MODEL_LEVELS
 
 

@@ -50,12 +50,15 @@ def test_ratio_is_zero_without_a_denominator(spark):
 
 def test_draws_are_uniform_and_independent(spark):
     draws = spark.range(100_000).select(
-        uniform_draw("one", "id").alias("a"), uniform_draw("two", "id").alias("b"), uniform_draw("one", "id", seed=1).alias("c")
+        uniform_draw("one", "id").alias("a"),
+        uniform_draw("two", "id").alias("b"),
+        uniform_draw("one", "id", seed=1).alias("c"),
     )
-    low, high, mean, *correlations = draws.agg(F.min("a"), F.max("a"), F.avg("a"), F.corr("a", "b"), F.corr("a", "c")).first()
+    low, high, mean = draws.agg(F.min("a"), F.max("a"), F.avg("a")).first()
+    correlations = draws.agg(F.corr("a", "b"), F.corr("a", "c")).first()
     assert 0 <= low < high < 1
     assert mean == pytest.approx(0.5, abs=0.005)
-    assert correlations == pytest.approx([0, 0], abs=0.015)
+    assert list(correlations) == pytest.approx([0, 0], abs=0.015)
 
 
 def test_kolmogorov_tail_equals_the_long_series(spark):
@@ -71,6 +74,7 @@ def test_chi_square_tail_equals_the_closed_form(spark):
         terms = (math.exp((start + k) * math.log(x) - x - math.lgamma(start + k + 1)) for k in range(degrees // 2))
         return sum(terms) + (math.erfc(math.sqrt(x)) if start else 0)
 
-    cases = [(degrees * factor, degrees) for degrees in (1, 2, 3, 10, 41, 2000) for factor in (1e-4, 0.9, 1.0, 1.2, 6.0)]
+    factors = (1e-4, 0.9, 1.0, 1.2, 6.0)
+    cases = [(degrees * factor, degrees) for degrees in (1, 2, 3, 10, 41, 2000) for factor in factors]
     found = evaluate(spark, [(0.0, 3), *cases], "s double, d bigint", chi_square_tail(F.col("s"), F.col("d")))
     assert [p for (p,) in found] == pytest.approx([1.0, *(closed_form(*case) for case in cases)], rel=1e-9, abs=1e-300)

@@ -21,7 +21,8 @@ def size(request):
 def test_lookup_keeps_every_fact(spark, size):
     facts = [(n, 1 if n % 3 else n % 7) for n in range(300)] + [(n, None) for n in range(100)]
     names = {1: "hot", 2: "cold"}
-    joined = lookup(frame(spark, facts, "id int, key int"), frame(spark, names.items(), "key int, name string"), ["key"])
+    table = frame(spark, list(names.items()), "key int, name string")
+    joined = lookup(frame(spark, facts, "id int, key int"), table, ["key"])
     assert ("BroadcastHashJoin" in physical_plan(joined)) == (size == "small")
     assert Counter(map(tuple, joined.collect())) == Counter((key, n, names.get(key)) for n, key in facts)
 

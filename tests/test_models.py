@@ -130,7 +130,7 @@ def test_a_failed_trial_scores_zero_and_the_search_goes_on(examples, monkeypatch
         tuning.best_trial([failed])
 
 
-def test_an_exported_bundle_scores_like_the_trained_model_and_without_refitting(spark, small_dir, cells, run, monkeypatch):
+def test_a_bundle_scores_like_its_model_without_refitting(spark, small_dir, cells, run, monkeypatch):
     test = between_quantiles(cells, 0.9, 1)
     figures = modelling.evaluate_and_export_model(spark, small_dir, run.root, run.run_date).first()
     assert (figures.test_rows, figures.positives, figures.changed_on_reload) == (len(test), test.label.sum(), 0)

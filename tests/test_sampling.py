@@ -78,7 +78,8 @@ def test_holdout_sets_are_stored_apart_shuffled_and_repeatable(spark, small_dir,
         panels.temporal_holdout(spark, small_dir, run.root, run.run_date)
         sets = Holdout.read(spark, run / runs.HOLDOUT)
         part = F.substring("_metadata.file_name", 1, 10).alias("part")
-        return [sorted(rows.select(part, "week", "customer_id", "row_no").collect(), key=lambda row: row.part) for rows in sets]
+        stored = (rows.select(part, "week", "customer_id", "row_no").collect() for rows in sets)
+        return [sorted(rows, key=lambda row: row.part) for rows in stored]
 
     train, val, test = first = written()
     assert max(row.week for row in train) < min(row.week for row in val) <= max(row.week for row in val)
@@ -113,7 +114,8 @@ def test_the_coin_flip_covers_the_validation_weeks_and_is_fair(spark, any_dir):
         assert found[size] == sum(week[size] for week in weeks)
         assert abs(guessed - found[size] / 2) <= 3 * math.sqrt(found[size])
     assert found.precision == pytest.approx(found.tp / (found.tp + found.fp))
-    assert found.accuracy == pytest.approx((found.tp + found.negatives - found.fp) / (found.positives + found.negatives))
+    correct = found.tp + found.negatives - found.fp
+    assert found.accuracy == pytest.approx(correct / (found.positives + found.negatives))
 
 
 def test_the_customer_sample_has_exact_sizes_and_counts(spark, medium_dir):

@@ -146,7 +146,8 @@ def test_only_accepted_uploads_are_stored_and_none_escapes_its_folder(spark, awk
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}):
+    changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, changeable | {"spark.checkpoint.dir": str(tmp_path)}):
         stored = materialize(spark.range(5))
     assert stored.count() == 5
     assert all(str(tmp_path) in path for path in stored.inputFiles())
