@@ -10,10 +10,12 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from cratecast.jobs import review
 from cratecast.jobs.weekly import WeeklyRun, catch_up
 from cratecast.models.tuning import DEFAULT_TRIALS
 from cratecast.monitoring import registry
 from cratecast.plans import catalog
+from cratecast.reports.backtest import quality_trend
 from cratecast.session import build_session
 from cratecast.sources import uploads
 from cratecast.sources.history import histories_under, merge_delivery
@@ -89,6 +91,20 @@ def show_metrics(args: argparse.Namespace) -> None:
     history.orderBy("run_date", ascending=False).show(SHOWN_ROWS)
 
 
+def show_status(args: argparse.Namespace) -> None:
+    """Show how far each run has come."""
+    review.run_status(_session(args), args.root).orderBy("run_date", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+
+def backtest(args: argparse.Namespace) -> None:
+    """Judge each run's recommendations by the delivery that followed it."""
+    lists, batches = review.lists_and_outcomes(_session(args), args.root)
+    if args.save_tables:
+        lists.write.parquet(f"{args.save_tables}/past_predictions.parquet")
+        batches.write.parquet(f"{args.save_tables}/purchase_batches.parquet")
+    quality_trend(lists, batches).orderBy("batch_date", ascending=False).show(SHOWN_ROWS)
+
+
 def compact(args: argparse.Namespace) -> None:
     """Rewrite the stored history as one increment, after many small merges."""
     for history in histories_under(_session(args), args.root):
@@ -135,7 +151,11 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--date", required=True, type=date.fromisoformat, help="the run's date, as YYYY-MM-DD")
     for sub in (weekly, command("catch-up", run_waiting)):
         sub.add_argument("--trials", type=int, default=DEFAULT_TRIALS, help="number of settings to try when retraining")
+    command("status", show_status)
     command("metrics", show_metrics)
+    command("backtest", backtest).add_argument(
+        "--save-tables", help="folder in which to put the lists and deliveries for the evaluation queries"
+    )
     command("compact", compact)
 
     streaming = command("stream", stream)

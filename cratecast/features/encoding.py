@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratecast.functions.literals import array_of
 from cratecast.functions.numeric import or_zero
+from cratecast.operators.dimensions import Dimensions
 from cratecast.operators.distributions import describe, has_value, most_frequent
 from cratecast.operators.joins import lookup
 from cratecast.operators.ordering import OrderedGroups
@@ -32,9 +36,17 @@ class Scale(NamedTuple):
     min: float | None
     max: float | None
 
+    def sql(self, name: str) -> str:
+        """The column with nulls at the median, mapped so that the training range is 0 to 1."""
+        if self.median is None:
+            return "double(NULL)"
+        return f"(coalesce(double(`{name}`), {self.median!r}D) - {self.min!r}D) / {(self.max - self.min) or 1.0!r}D"
 
-def _value_text() -> Column:
-    return F.coalesce("text", F.col("number").cast("long").cast("string"))
+
+def _category_values(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """The counts of the categories' non-null values, each with its text as `value`."""
+    text = F.coalesce("text", F.col("number").cast("long").cast("string"))
+    return counts.where(F.col("feature").isin(*categorical) & has_value()).withColumn("value", text)
 
 
 def scaling_parameters(counts: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -51,10 +63,11 @@ def scaling_parameters(counts: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 def vocabulary(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """The one-hot layout: each value's `slot`, by feature and value, and whether it stands in for nulls."""
-    values = counts.where(F.col("feature").isin(*categorical) & has_value()).withColumn("value", _value_text())
+    values = _category_values(counts, categorical)
     defaults = most_frequent(values).select("feature", F.col("value").alias("default"))
-    in_order = values.withColumn("place", F.array_position(F.lit(list(categorical)), F.col("feature")))
+    in_order = values.withColumn("place", F.array_position(array_of(categorical, "string"), F.col("feature")))
     numbered = OrderedGroups.of(in_order, [], ["place", "number", "text"]).with_position("position").rows
+    # There is one default per feature.
     return numbered.join(F.broadcast(defaults), "feature").select(
         "feature",
         "value",
@@ -78,16 +91,16 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, counts: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> FeatureEncoder:
         """Fit on the value counts of the training rows."""
-        values = counts.where(F.col("feature").isin(*categorical) & has_value()).withColumn("value", _value_text())
+        values = _category_values(counts, categorical)
         parameters, commonest = in_parallel(
             counts.sparkSession,
-            lambda: scaling_parameters(counts, numeric).collect(),
-            lambda: sorted(most_frequent(values, LISTED_VALUES).select("position", "feature", "value").collect()),
+            describe(counts.where(F.col("feature").isin(*numeric))).select("feature", *Scale._fields).collect,
+            most_frequent(values, LISTED_VALUES).select("position", "feature", "value").collect,
         )
-        scales = {row.feature: Scale(row.median, row.min, row.max) for row in parameters}
+        scales = {feature: Scale(*figures) for feature, *figures in parameters}
         return cls(
-            {name: scales[name] for name in numeric},
-            {name: [row.value for row in commonest if row.feature == name] for name in categorical},
+            {name: scales.get(name, Scale(None, None, None)) for name in numeric},
+            {name: [row.value for row in sorted(commonest) if row.feature == name] for name in categorical},
             values.select("feature", "value"),
         )
 
@@ -109,54 +122,100 @@ class FeatureEncoder:
         """The columns behind the slots of `with_vector`, in order."""
         return [*self.scales, *self.levels]
 
+    @property
+    def input_names(self) -> list[str]:
+        """The columns that `with_model_inputs` adds, in the order of `feature_names`."""
+        return [*(f"scaled_{name}" for name in self.scales), *(f"code_{name}" for name in self.levels)]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace those features that the rows have by their encoded form.
 
         A number becomes `scaled_NAME`. A category becomes `level_NAME`: the value whose one-hot slot is set,
         or null if training never saw it.
         """
-        columns = [F.col(name) for name in rows.columns if name not in self.feature_names]
-        columns += [self._scaled(name).alias(f"scaled_{name}") for name in self.scales if name in rows.columns]
-        for name in [name for name in self.levels if name in rows.columns]:
-            value, flag = f"_{name}_value", f"_{name}_known"
-            rows = rows.withColumn(value, self._category(name))
-            if len(self.levels[name]) < LISTED_VALUES:
-                is_known = F.col(value).isin(self.levels[name])
-            else:
-                known = self.known.where(F.col("feature") == name).select("value", F.lit(True)).toDF(value, flag)
-                rows, is_known = lookup(rows, known, [value]), F.col(flag)
-            columns.append(F.when(is_known, F.col(value)).alias(f"level_{name}"))
+        present = rows.columns
+        columns: list[Column | str] = [name for name in present if name not in self.feature_names]
+        columns += [
+            F.expr(f"{scale.sql(name)} AS `scaled_{name}`") for name, scale in self.scales.items() if name in present
+        ]
+        for name in [name for name in self.levels if name in present]:
+            if name in self._listed_levels:
+                columns.append(self._listed_levels[name])
+                continue
+            known = self.known.where(F.col("feature") == name).select("value", "value").toDF("_value", f"level_{name}")
+            rows = lookup(rows.withColumn("_value", self._category(name)), known, ["_value"])
+            columns.append(f"level_{name}")
         return rows.select(*columns)
 
-    def with_vector(self, rows: DataFrame, one_hot: bool = False) -> DataFrame:
-        """Add the model input `features`: the scaled numbers, then the categories.
+    def coded(self, dimensions: Dimensions) -> Dimensions:
+        """The tables with the codes of their categories, so that no fact has to look up a text."""
+
+        def with_codes(table: DataFrame) -> DataFrame:
+            categories = [name for name in table.columns if name in self.levels]
+            return table.withColumns({f"code_{name}": self._codes[name] for name in categories})
+
+        return Dimensions.of(*map(with_codes, dimensions.tables))
 
-        A category is one coded slot, which Spark's trees split by subsets, or with `one_hot` a 0/1 slot per
-        value. Rare and unseen values share the last code, which is all zeros when one-hot.
+    def with_model_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add `scaled_NAME` for each number and `code_NAME` for each category, none of them null.
+
+        Codes count from the commonest value, which also stands in for nulls. Rare and unseen values share
+        the last code. Codes that came with `coded` tables are kept.
+        """
+        inputs = {f"scaled_{name}": F.expr(f"coalesce({scale.sql(name)}, 0)") for name, scale in self.scales.items()}
+        for name, code in self._codes.items():
+            inputs[f"code_{name}"] = F.expr(f"coalesce(`code_{name}`, 0)") if f"code_{name}" in rows.columns else code
+        return rows.withColumns(inputs)
+
+    def assemble(self, inputs: DataFrame, one_hot: bool = False) -> DataFrame:
+        """Replace the columns of `with_model_inputs` by the vector `features`.
+
+        A category is one slot, which Spark's trees split by subsets, or with `one_hot` a 0/1 slot for each
+        code but the last.
         """
-        inputs = {f"scaled_{name}": or_zero(self._scaled(name)).alias(f"scaled_{name}") for name in self.scales}
-        codes = {f"{name}_code": self._code(name) for name in self.levels}
-        encoded = rows.select("*", *inputs.values(), *codes.values())
-        slots = list(codes)
+        names = self.input_names
+        numbers, codes = names[: len(self.scales)], names[len(self.scales) :]
+        sizes = {f"code_{name}": len(self._model_levels(name)) + 1 for name in self.levels}
+        kept = [name for name in inputs.columns if name not in names]
         if one_hot:
-            slots = [f"{name}_is" for name in self.levels]
-            encoded = OneHotEncoder(inputCols=list(codes), outputCols=slots).fit(encoded).transform(encoded)
-        assembler = VectorAssembler(inputCols=[*inputs, *slots], outputCol="features")
-        return assembler.transform(encoded).select(*rows.columns, "features")
-
-    def _scaled(self, name: str) -> Column:
-        """A number with nulls at the median, mapped so that the training range is 0 to 1."""
-        median, low, high = self.scales[name]
-        if median is None:
-            return F.lit(None).cast("double")
-        return (F.coalesce(F.col(name).cast("double"), F.lit(median)) - low) / ((high - low) or 1.0)
+            for name, size in sizes.items():
+                inputs = inputs.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
+            flags = [f"is_{name}" for name in self.levels]
+            flagged = OneHotEncoder(inputCols=codes, outputCols=flags).fit(inputs).transform(inputs)
+            assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
+            return assembler.transform(flagged).select(*kept, "features")
+        slots = {
+            "numeric": [{"idx": names.index(name), "name": name} for name in numbers],
+            "nominal": [{"idx": names.index(name), "name": name, "num_vals": sizes[name]} for name in codes],
+        }
+        metadata = {"ml_attr": {"attrs": slots, "num_attrs": len(names)}}
+        return inputs.select(*kept, array_to_vector(F.array(*names)).alias("features", metadata=metadata))
+
+    def with_vector(self, rows: DataFrame, one_hot: bool = False) -> DataFrame:
+        """Add the model input `features` to rows that have all the features."""
+        return self.assemble(self.with_model_inputs(rows), one_hot)
 
     def _category(self, name: str) -> Column:
         """A category as text, with nulls at the commonest training value."""
         return F.coalesce(F.col(name).cast("string"), *map(F.lit, self.levels[name][:1]))
 
-    def _code(self, name: str) -> Column:
-        levels = self.levels[name][:MODEL_LEVELS] or [""]
-        place = F.array_position(F.lit(levels), self._category(name))
-        code = F.pmod(or_zero(place) - 1, F.lit(len(levels) + 1)).cast("double")
-        return code.alias(f"{name}_code", metadata={"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}})
+    def _model_levels(self, name: str) -> list[str]:
+        return self.levels[name][:MODEL_LEVELS] or [""]
+
+    @cached_property
+    def _listed_levels(self) -> dict[str, Column]:
+        """`level_NAME` for the categories whose values are all listed."""
+        categories = {name: self._category(name) for name, values in self.levels.items() if len(values) < LISTED_VALUES}
+        return {
+            name: F.when(value.isin(self.levels[name]), value).alias(f"level_{name}")
+            for name, value in categories.items()
+        }
+
+    @cached_property
+    def _codes(self) -> dict[str, Column]:
+        def code(name: str) -> Column:
+            levels = self._model_levels(name)
+            place = F.array_position(array_of(levels, "string"), self._category(name))
+            return or_zero(F.pmod(place - 1, F.lit(len(levels) + 1))).cast("double")
+
+        return {name: code(name) for name in self.levels}

@@ -66,13 +66,13 @@ class ForecastData:
 
     def holdout(self) -> Holdout:
         """The cells of the three sets, without their own quantity; training negatives are thinned."""
-        return self.split.apply(self.panel.rows().drop("items"))
+        return self.split.thin(Holdout(*(cells.drop("items") for cells in self.panel.sets(self.split))))
 
     def statistics(self) -> Dimensions:
         """Customer and product statistics of the training weeks."""
         return training_statistics(self.lines.where(self.split.is_train))
 
-    def examples(self, one_hot: bool = False) -> Examples:
+    def examples(self) -> Examples:
         """The encoded sets. Thinning takes two passes, so the training cells are stored."""
         if not self.split.sizes:
             raise ValueError("there are no clean purchase lines to learn from")
@@ -82,23 +82,34 @@ class ForecastData:
             return cells._replace(train=materialize(cells.train))
 
         cells, statistics = in_parallel(self.lines.sparkSession, stored_cells, self.statistics)
-        return Examples.encode(cells, self.attributes, statistics, one_hot)
+        return Examples.encode(cells, self.attributes, statistics)
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Encoded sets (cell key, `label`, `features`), and what is needed to encode new cells the same way."""
+    """Encoded cells (key, `label` and one column per feature), and what encodes new cells the same way."""
 
-    sets: Holdout
+    inputs: Holdout
     encoder: FeatureEncoder
     statistics: Dimensions
 
     @classmethod
-    def encode(cls, cells: Holdout, attributes: Dimensions, statistics: Dimensions, one_hot: bool = False) -> Examples:
+    def encode(cls, cells: Holdout, attributes: Dimensions, statistics: Dimensions) -> Examples:
         """Fit the encoder on the training cells and apply it to all three sets."""
         cells = Holdout(*map(with_week_calendar, cells))
         dimensions = attributes + statistics
         counts = dimensions.value_counts(cells.train, [*MODEL_NUMBERS, *MODEL_CATEGORIES])
         encoder = FeatureEncoder.fit(counts, MODEL_NUMBERS, MODEL_CATEGORIES)
-        encoded = (encoder.with_vector(dimensions.attach(rows), one_hot) for rows in cells)
-        return cls(Holdout(*(rows.select(*CELL_KEY, "label", "features") for rows in encoded)), encoder, statistics)
+        coded = encoder.coded(dimensions).merged()
+        encoded = (encoder.with_model_inputs(coded.attach(rows)) for rows in cells)
+        inputs = Holdout(*(rows.select(*CELL_KEY, "label", *encoder.input_names) for rows in encoded))
+        return cls(inputs, encoder, statistics)
+
+    @cached_property
+    def sets(self) -> Holdout:
+        """The sets for tree models: cell key, `label` and the vector `features`."""
+        return Holdout(*map(self.encoder.assemble, self.inputs))
+
+    def one_hot_sets(self) -> Holdout:
+        """`sets` with a 0/1 slot per category value, which linear models need."""
+        return Holdout(*(self.encoder.assemble(rows, one_hot=True) for rows in self.inputs))

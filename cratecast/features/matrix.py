@@ -14,7 +14,7 @@ from cratecast.features.encoding import FeatureEncoder
 from cratecast.features.statistics import STATISTIC_COLUMNS, training_statistics
 from cratecast.functions.numeric import or_zero
 from cratecast.operators.dimensions import Dimensions
-from cratecast.operators.imputation import impute
+from cratecast.operators.imputation import impute_tables
 from cratecast.operators.joins import complete_grid
 from cratecast.prepare.attributes import attributes_of
 from cratecast.prepare.cleaning import with_purchase_date
@@ -91,16 +91,15 @@ class ProcessedData:
         """
 
         def described(key: str) -> DataFrame:
-            rows = self.attributes.attach(materialize(self.panel.pairs.select(key).distinct()))
-            medians = [name for name in rows.columns if name in MEASURED_ATTRIBUTES]
-            return impute(rows, medians, modes=[name for name in rows.columns if name not in (key, *medians)])
+            return materialize(self.attributes.attach(self.panel.pairs.select(key).distinct()))
 
-        customers, products, statistics = in_parallel(
+        *id_lists, statistics = in_parallel(
             self.panel.lines.sparkSession,
-            lambda: described("customer_id"),
-            lambda: described("product_id"),
+            *(partial(described, key) for key in PAIR),
             lambda: self.statistics if with_statistics else Dimensions(),
         )
+        others = [name for name in self.attributes.columns if name not in MEASURED_ATTRIBUTES]
+        customers, products = impute_tables(id_lists, medians=MEASURED_ATTRIBUTES, modes=others)
         latest = self.panel.last_features().select(*PAIR, "last_items_last_week", "recent_lag_mean")
         return complete_grid(statistics.attach(customers), statistics.attach(products), latest).select(
             *PAIR,

@@ -53,13 +53,13 @@ def learning_rows(sets: Holdout, seed: int = SEED) -> DataFrame:
     Those get the class balance of the training set; otherwise their loss would mostly reward trees for
     undoing the undersampling. Without both classes in validation there are none, and all trees are grown.
     """
-    train, val = (dict(rows.groupBy("label").count().collect()) for rows in (sets.train, sets.val))
-    if len(train) < 2 or len(val) < 2:
+    rows = sets.train.withColumn("is_val", F.lit(False)).unionByName(sets.val.withColumn("is_val", F.lit(True)))
+    sizes = {(is_val, label): size for is_val, label, size in rows.groupBy("is_val", "label").count().collect()}
+    if len(sizes) < 4:
         return in_learning_order(sets.train, seed)
-    kept_share = (train[0] / train[1]) / (val[0] / val[1])
-    watched = sets.val.where((F.col("label") == 1) | (uniform_draw("stopping", *CELL_KEY, seed=seed) < kept_share))
-    marked = sets.train.withColumn("is_val", F.lit(False)).unionByName(watched.withColumn("is_val", F.lit(True)))
-    return in_learning_order(marked, seed)
+    kept_share = (sizes[False, 0] / sizes[False, 1]) / (sizes[True, 0] / sizes[True, 1])
+    is_drawn = uniform_draw("stopping", *CELL_KEY, seed=seed) < kept_share
+    return in_learning_order(rows.where(~F.col("is_val") | (F.col("label") == 1) | is_drawn), seed)
 
 
 def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
@@ -80,8 +80,14 @@ def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, seed: int = S
     return learner.fit(rows)
 
 
+def with_probabilities(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
+    """Replace `features` by each classifier's probability of a purchase, in a column of the given name."""
+    for name, model in models.items():
+        columns = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: name}
+        examples = model.transform(examples, columns).withColumn(name, vector_to_array(name)[1])
+    return examples.drop("features")
+
+
 def with_probability(model: Model, examples: DataFrame) -> DataFrame:
     """Replace `features` by the classifier's `probability` of a purchase."""
-    only_probability = {model.predictionCol: "", model.rawPredictionCol: ""}
-    scored = model.transform(examples, only_probability)
-    return scored.withColumn("probability", vector_to_array("probability")[1]).drop("features")
+    return with_probabilities({"probability": model}, examples)

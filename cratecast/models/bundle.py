@@ -61,11 +61,14 @@ class ModelBundle:
 
     def score_coming_week(self, data: ForecastData) -> DataFrame:
         """Every customer with every product for the coming week, with inputs, probability and prediction."""
-        return self._score(data.panel.candidates(data.attributes + self.statistics))
+        return self._score(data.panel.candidates(self._dimensions(data)))
 
     def score_test_weeks(self, data: ForecastData) -> DataFrame:
         """The cells of the test weeks, with inputs, label, probability and prediction."""
-        return self._score(data.panel.rows(data.attributes + self.statistics).where(data.split.is_test))
+        return self._score(data.panel.rows(self._dimensions(data), data.split.weeks.test))
+
+    def _dimensions(self, data: ForecastData) -> Dimensions:
+        return self.encoder.coded(data.attributes + self.statistics)
 
     def _score(self, cells: DataFrame) -> DataFrame:
         encoded = self.encoder.with_vector(with_week_calendar(cells))

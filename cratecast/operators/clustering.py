@@ -42,18 +42,19 @@ def density_clusters(points: DataFrame, id_column: str, radius: float, min_rows:
     side = radius / CELLS_PER_RADIUS
     positions = points.groupBy("x", "y").agg(F.min(id_column).alias("site"), F.count("*").alias("weight"))
     sites = materialize(_with_core_flag(materialize(with_cell(positions, side)), radius, min_rows))
-    core, others = sites.where("is_core"), sites.where(~F.col("is_core"))
-
+    core = sites.where("is_core")
     cells = core.groupBy(*CELL).agg(F.min("site").alias("node"))
     clusters = _numbered(materialize(connected_components(cells, _cell_links(core, radius, side))))
-    clustered = lookup(core, clusters, CELL)
-    fringe = (
-        others.select("x", "y", "is_core", F.explode("neighbours").alias("site"))
-        .join(clustered.select("site", "cluster"), "site", "left")
+
+    # A core site takes its own cluster; any other looks at its neighbours, of which it has few.
+    core_clusters = lookup(core, clusters, CELL).select("site", "cluster")
+    consulted = F.when(F.col("is_core"), F.array("site")).otherwise(F.col("neighbours"))
+    return (
+        sites.select("x", "y", "is_core", F.explode(consulted).alias("site"))
+        .join(core_clusters, "site", "left")
         .groupBy("x", "y", "is_core")
         .agg(F.coalesce(F.min("cluster"), F.lit(NOISE)).alias("cluster"))
     )
-    return fringe.unionByName(clustered.select(*fringe.columns))
 
 
 def _with_core_flag(sites: DataFrame, radius: float, min_rows: int) -> DataFrame:

@@ -24,17 +24,21 @@ BATCHES_PER_MERGE = 100
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to `nodes` (column `node`): an id shared by all nodes that edges (`a`, `b`) link."""
     labelled = nodes.withColumn("component", F.col("node"))
-    seeds = count()
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, next(seeds)))
+    for seed in count():
+        leaders = materialize(_leaders(edges, seed))
         labelled = _follow(labelled, "component", leaders)
+        if leaders.where("disputed").isEmpty():
+            break
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         edges = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return labelled
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each linked node's leader, as the columns `node` and `leader`."""
+    """Each linked `node` with its `leader`, and whether tasks found different ones (`disputed`).
+
+    If none is disputed, both ends of every edge have the same leader, so the components are complete.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, BATCHES_PER_MERGE)):
@@ -53,10 +57,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     a, b = F.col("a").cast("long"), F.col("b").cast("long")
     prioritised = edges.select(a, b, F.xxhash64(a, F.lit(seed)), F.xxhash64(b, F.lit(seed)))
     candidates = prioritised.mapInArrow(merge, "node bigint, leader bigint")
-    return candidates.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+    return candidates.groupBy("node").agg(
+        F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"),
+        (F.min("leader") != F.max("leader")).alias("disputed"),
+    )
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders; nodes without edges stay."""
-    joined = lookup(rows, leaders.withColumnRenamed("node", column), [column])
+    joined = lookup(rows, leaders.select(F.col("node").alias(column), "leader"), [column])
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")

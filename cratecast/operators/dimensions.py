@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.operators.distributions import VALUE, stack_values
 from cratecast.operators.joins import lookup
+from cratecast.session import in_parallel
 from cratecast.sources.scratch import materialize
 
 
@@ -33,6 +34,16 @@ class Dimensions:
         """The describing columns of all tables."""
         return [name for table in self.tables for name in table.columns[1:]]
 
+    def merged(self) -> Dimensions:
+        """The same columns in one stored table per key, so that facts are joined once for each key."""
+
+        def of_key(key: str) -> DataFrame:
+            tables = [table for table in self.tables if table.columns[0] == key]
+            return materialize(reduce(lambda left, right: left.join(right, key, "full"), tables))
+
+        keys = dict.fromkeys(table.columns[0] for table in self.tables)
+        return Dimensions.of(*in_parallel(self.tables[0].sparkSession, *(partial(of_key, key) for key in keys)))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the columns of every table whose key the rows have; unknown keys get nulls."""
         for table in self.tables:

@@ -24,16 +24,12 @@ OUTLIER_RANGES = 1.5
 def stack_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column, as feature, number and text, beside the kept columns."""
 
-    def entry(name: str) -> Column:
+    def entry(name: str) -> str:
         is_numeric = isinstance(rows.schema[name].dataType, NumericType)
-        number, text = (F.col(name), F.lit(None)) if is_numeric else (F.lit(None), F.col(name))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            number.cast("double").alias("number"),
-            text.cast("string").alias("text"),
-        )
+        number, text = (f"`{name}`", "NULL") if is_numeric else ("NULL", f"`{name}`")
+        return f"struct('{name}' AS feature, double({number}) AS number, string({text}) AS text)"
 
-    return rows.select(*keep, F.inline(F.array(*map(entry, columns))))
+    return rows.select(*keep, F.expr(f"inline(array({', '.join(map(entry, columns))}))"))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,29 +49,25 @@ def most_frequent(counts: DataFrame, k: int = 1) -> DataFrame:
 
 def describe(counts: DataFrame) -> DataFrame:
     """Per numeric feature with values: n, mean, sample std, min, interpolated quartiles and max."""
-    value, weight, total = F.col("number"), F.col("n"), F.col("upto_total")
-    ranked = (
-        OrderedGroups.of(counts.where(value.isNotNull()), ["feature"], ["number"])
-        .with_running_sums(upto=weight, mass=value * weight)
-        .rows.withColumn("centre", F.col("mass_total") / total)
-    )
-
-    def quantile(share: float) -> Column:
-        rank = (total - 1) * share
-        below = F.min(F.when(F.col("upto") > F.floor(rank), value))
-        above = F.min(F.when(F.col("upto") > F.ceil(rank), value))
-        part = F.max(rank - F.floor(rank))
-        return F.when(below == above, below).otherwise(below * (1 - part) + above * part)
-
-    squares = F.sum(weight * F.pow(value - F.col("centre"), 2))
-    return ranked.groupBy("feature").agg(
-        F.max(total).alias("n"),
-        F.max("centre").alias("mean"),
-        F.sqrt(F.try_divide(squares, F.max(total) - 1)).alias("std"),
-        F.min(value).alias("min"),
-        *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-        F.max(value).alias("max"),
-    )
+    value, weight = F.col("number"), F.col("n")
+    ordered = OrderedGroups.of(counts.where(value.isNotNull()), ["feature"], ["number"])
+    ranked = ordered.with_running_sums(upto=weight, mass=value * weight).rows
+
+    def quantile(share: float) -> str:
+        rank = f"(upto_total - 1) * {share}D"
+        below, above = (f"min(if(upto > {rounded}({rank}), number, NULL))" for rounded in ("floor", "ceil"))
+        part = f"max({rank} - floor({rank}))"
+        return f"if({below} = {above}, {below}, {below} * (1 - {part}) + {above} * {part})"
+
+    figures = {
+        "n": "max(upto_total)",
+        "mean": "max(mass_total / upto_total)",
+        "std": "sqrt(try_divide(sum(n * pow(number - mass_total / upto_total, 2)), max(upto_total) - 1))",
+        "min": "min(number)",
+        **{name: quantile(share) for name, share in QUARTILES.items()},
+        "max": "max(number)",
+    }
+    return ranked.groupBy("feature").agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
 
 
 def is_outlier(value: Column) -> Column:

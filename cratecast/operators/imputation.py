@@ -1,6 +1,7 @@
 """Filling gaps with a column's exact median or commonest value."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +10,24 @@ from cratecast.operators.distributions import describe, most_frequent, value_cou
 from cratecast.sources.scratch import materialize
 
 
-def impute(rows: DataFrame, medians: Sequence[str], modes: Sequence[str] = ()) -> DataFrame:
-    """Replace the nulls of the named columns. A column without any value stays null."""
-    counts = materialize(value_counts(rows, [*medians, *modes]))
-    feature = F.col("feature")
-    defaults = describe(counts.where(feature.isin(*medians))).select(
-        "feature", F.col("median").alias("number"), F.lit(None).cast("string").alias("text")
-    )
+def impute_tables(tables: Sequence[DataFrame], medians: Sequence[str], modes: Sequence[str] = ()) -> list[DataFrame]:
+    """Replace the nulls of the named columns, each of which one table has. A column without values stays null."""
+    named = [*medians, *modes]
+    parts = (value_counts(table, [name for name in table.columns if name in named]) for table in tables)
+    counts = materialize(reduce(DataFrame.union, parts))
+    is_median = F.col("feature").isin(*medians)
+    defaults = describe(counts.where(is_median)).selectExpr("feature", "median AS number", "string(NULL) AS text")
     if modes:
-        commonest = most_frequent(counts.where(feature.isin(*modes)))
-        defaults = defaults.unionByName(commonest.select(*defaults.columns))
+        defaults = defaults.union(most_frequent(counts.where(~is_median)).select(*defaults.columns))
     fills = {name: text if number is None else number for name, number, text in defaults.collect()}
-    return rows.withColumns(
-        {name: F.coalesce(name, F.lit(fill).cast(rows.schema[name].dataType)) for name, fill in fills.items()}
-    )
+
+    def filled(table: DataFrame) -> DataFrame:
+        own = {name: fills[name] for name in table.columns if name in fills}
+        return table.fillna(own) if own else table
+
+    return [filled(table) for table in tables]
+
+
+def impute(rows: DataFrame, medians: Sequence[str], modes: Sequence[str] = ()) -> DataFrame:
+    """`impute_tables` for one table."""
+    return impute_tables([rows], medians, modes)[0]

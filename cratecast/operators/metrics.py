@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratecast.functions.literals import array_of
 from cratecast.functions.numeric import or_zero, ratio
 from cratecast.operators.ordering import OrderedGroups
 from cratecast.sources.scratch import materialize
@@ -112,33 +113,26 @@ def confusion_and_auc(
     )
 
 
-def sweep_thresholds(scored: DataFrame, percents: range = FINE_THRESHOLDS) -> DataFrame:
-    """tp, fp, fn and f1 at each `threshold_pct`; `is_best` marks the lowest one with the highest positive F1.
+def sweep_thresholds(scored: DataFrame, percents: range = FINE_THRESHOLDS, keys: Sequence[str] = ()) -> DataFrame:
+    """tp, fp, fn and f1 per key and `threshold_pct`; `is_best` marks the lowest with the highest positive F1.
 
-    Rows are counted once, by the highest whole percent that their probability exceeds. The windows then
-    run over at most 102 rows.
+    Rows are counted once, by the highest whole percent that their probability exceeds. Only those counts,
+    at most 101 per key, meet the thresholds.
     """
     nearest = F.rint(F.col("probability") * 100)
     exceeded = F.when(F.col("probability") > nearest / 100, nearest).otherwise(nearest - 1)
-    grid = scored.sparkSession.range(percents.start, percents.stop, percents.step, 1).select(
-        F.col("id").cast("int").alias("threshold_pct"), F.lit(True).alias("on_grid")
-    )
-    counts = _class_counts(scored, exceeded.cast("int").alias("threshold_pct"))
-    from_top = Window.orderBy(F.desc("threshold_pct"))
-    everything = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tp = or_zero(F.sum("positives").over(from_top))
-    best_first = Window.orderBy(F.desc("f1"), "threshold_pct")
+    counts = _class_counts(scored, *keys, exceeded.alias("exceeded"))
+    histograms = counts.groupBy(*keys).agg(F.collect_list(F.struct("exceeded", "positives", "negatives")).alias("bins"))
+
+    def rows_of(label: str, comparison: str) -> Column:
+        return F.expr(f"aggregate(bins, 0L, (n, b) -> n + if(b.exceeded {comparison} threshold_pct, b.{label}, 0))")
+
+    confusion = {"tp": rows_of("positives", ">="), "fp": rows_of("negatives", ">="), "fn": rows_of("positives", "<")}
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("f1"), "threshold_pct")
     return (
-        counts.join(grid, "threshold_pct", "full")
-        .select(
-            "threshold_pct",
-            "on_grid",
-            tp.alias("tp"),
-            or_zero(F.sum("negatives").over(from_top)).alias("fp"),
-            (or_zero(F.sum("positives").over(everything)) - tp).alias("fn"),
-        )
-        .where("on_grid")
+        histograms.withColumn("threshold_pct", F.explode(array_of(percents, "int")))
+        .withColumns(confusion)
+        .drop("bins")
         .withColumn("f1", ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")))
         .withColumn("is_best", (F.row_number().over(best_first) == 1) & (F.col("f1") > 0))
-        .drop("on_grid")
     )

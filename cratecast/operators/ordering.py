@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -139,12 +140,12 @@ class OrderedGroups:
     def _sliced_rows(self) -> DataFrame:
         return self.frame.where(F.col(SLICE).isNotNull())
 
-    @property
+    @cached_property
     def _window(self) -> WindowSpec:
         parts = [*self.keys, SLICE] if self._is_sliced else self.keys
         return Window.partitionBy(*parts).orderBy(*self.order)
 
-    @property
+    @cached_property
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 

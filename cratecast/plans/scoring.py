@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cratecast.features.examples import ForecastData
 from cratecast.features.matrix import ProcessedData
-from cratecast.models import training
 from cratecast.models.bundle import ModelBundle
 from cratecast.models.exported_trees import ExportedTrees, candidates_for_trees
+from cratecast.models.training import Retraining
 from cratecast.operators.ordering import top_k
 from cratecast.sources import runs
 from cratecast.sources.runs import RunFolder
@@ -37,7 +37,7 @@ def score_next_week(
     run = RunFolder.at(spark, output_dir, run_date)
     data = ForecastData.of(*read_inputs(spark, data_dir))
     if not runs.has_bundle(spark, run):
-        training.train_and_export(spark, run, data.examples())
+        Retraining(spark, run, data.examples()).train_and_export()
     stored = write_table(ModelBundle.load(spark, run).score_coming_week(data), run / runs.PREDICTIONS)
     return stored.select(*PAIR, "week", "probability", "threshold", "prediction")
 

@@ -6,6 +6,7 @@ from cratecast.operators.dimensions import Dimensions
 from cratecast.operators.joins import require_unique
 from cratecast.prepare.cleaning import clean_products
 from cratecast.prepare.outlets import complete_outlets, fill_coordinates, in_sales_area, zoned_outlets
+from cratecast.session import in_parallel
 from cratecast.sources.scratch import materialize
 
 OUTLET_COLUMNS = ["customer_type", "y", "x", "num_deliver_per_week", "custom_zone"]
@@ -25,12 +26,17 @@ def outlet_attributes(outlets: DataFrame, zones: bool = True, sales_area_only: b
 
 
 def product_attributes(products: DataFrame) -> DataFrame:
-    """One row per usable product; fails if an id repeats."""
-    return require_unique(clean_products(products), "product_id").select("product_id", *PRODUCT_COLUMNS)
+    """One stored row per usable product; fails if an id repeats."""
+    return require_unique(materialize(clean_products(products)), "product_id").select("product_id", *PRODUCT_COLUMNS)
 
 
 def attributes_of(
     outlets: DataFrame, products: DataFrame, zones: bool = True, sales_area_only: bool = False
 ) -> Dimensions:
     """Both attribute tables, from the raw outlets and products."""
-    return Dimensions.of(outlet_attributes(outlets, zones, sales_area_only), product_attributes(products))
+    tables = in_parallel(
+        outlets.sparkSession,
+        lambda: outlet_attributes(outlets, zones, sales_area_only),
+        lambda: product_attributes(products),
+    )
+    return Dimensions.of(*tables)

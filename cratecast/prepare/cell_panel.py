@@ -7,7 +7,7 @@ lines the pair has. Rows for any weeks, past or coming, are read off that map wi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from cratecast.functions.numeric import count_known, mean_of_known, or_zero
 from cratecast.functions.weeks import week_array
 from cratecast.operators.dimensions import NO_DIMENSIONS, Dimensions
 from cratecast.operators.joins import complete_grid
-from cratecast.prepare.holdout import MAX_WEEKS, WeekSize
+from cratecast.prepare.holdout import MAX_WEEKS, Holdout, TemporalSplit, WeekSize
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
 from cratecast.sources.tables import collect_at_most
@@ -56,11 +56,13 @@ def cell_values(sales: Column, week: Column) -> dict[str, Column]:
 
 def _rhythm_values(sales: Column, week: Column, first_week: int) -> dict[str, Column]:
     """How regularly and how lately a pair was bought before a week."""
-    earlier = F.filter(F.map_keys(sales), lambda bought: bought < week)
+    # Sorted in among the bought weeks, the week's place tells how many came before it.
+    timeline = F.sort_array(F.array_append(F.map_keys(sales), week))
+    earlier = F.array_position(timeline, week).cast("int") - 1
     return {
         "recent_weeks_bought": count_known(_recent_items(sales, week)),
-        "weeks_since_purchase": week - F.array_max(earlier),
-        "purchase_rate": F.try_divide(or_zero(F.array_size(earlier)), week - first_week),
+        "weeks_since_purchase": week - F.get(timeline, earlier - 1),
+        "purchase_rate": F.try_divide(or_zero(earlier), week - first_week),
     }
 
 
@@ -98,21 +100,33 @@ class CellPanel:
         pairs = self.histories.agg(grid_size if self.all_pairs else F.count("*")).first()[0]
         return [WeekSize(week, bought, pairs - bought) for week, bought in self._buyers_per_week.items()]
 
-    def rows(self, dimensions: Dimensions = NO_DIMENSIONS) -> DataFrame:
-        """Every cell with its values, buying rhythm and dimensions."""
-        return self._rows(self.weeks, dimensions)
+    def rows(self, dimensions: Dimensions = NO_DIMENSIONS, weeks: Sequence[int] | None = None) -> DataFrame:
+        """The cells of some `weeks`, by default all, with their values, buying rhythm and dimensions."""
+        return self._cells(self._pairs(dimensions, self.all_pairs), self.weeks if weeks is None else weeks)
+
+    def sets(self, split: TemporalSplit) -> Holdout:
+        """The cells of the training, validation and test weeks. None of them expands another's weeks."""
+        pairs = self._pairs(NO_DIMENSIONS, self.all_pairs)
+        return Holdout(*(self._cells(pairs, weeks) for weeks in split.weeks))
 
     def candidates(self, dimensions: Dimensions = NO_DIMENSIONS) -> DataFrame:
         """Every customer with every product for the coming week, with features defined as in training."""
-        return replace(self, all_pairs=True)._rows([self.coming_week], dimensions).drop("items", "label")
+        return self._cells(self._pairs(dimensions, all_pairs=True), [self.coming_week]).drop("items", "label")
 
-    def _rows(self, weeks: Sequence[int], dimensions: Dimensions) -> DataFrame:
-        if self.all_pairs:
+    def _pairs(self, dimensions: Dimensions, all_pairs: bool) -> DataFrame:
+        if all_pairs:
             customers, products = (dimensions.attach(self.histories.select(key).distinct()) for key in PAIR)
             pairs = complete_grid(customers, products, self.histories)
         else:
             pairs = dimensions.attach(self.histories)
+        return pairs.select(*PAIR, "sales", *dimensions.columns)
+
+    def _cells(self, pairs: DataFrame, weeks: Sequence[int]) -> DataFrame:
+        described = [name for name in pairs.columns if name not in (*PAIR, "sales")]
+        return pairs.withColumn("week", F.explode(week_array(weeks))).select(*CELL_KEY, *self._values, *described)
+
+    @cached_property
+    def _values(self) -> list[Column]:
         sales, week = F.col("sales"), F.col("week")
         values = cell_values(sales, week) | _rhythm_values(sales, week, min(self.weeks, default=0))
-        cells = pairs.withColumn("week", F.explode(week_array(weeks))).withColumns(values)
-        return cells.select(*CELL_KEY, *values, *dimensions.columns)
+        return [value.alias(name) for name, value in values.items()]

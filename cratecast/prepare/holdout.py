@@ -44,6 +44,14 @@ WEEKLY_POLICY = HoldoutPolicy(0.80, 0.90, 2)
 STUDY_POLICY = HoldoutPolicy(0.70, 0.85, 4)
 
 
+class SplitWeeks(NamedTuple):
+    """The training, validation and test weeks, each ascending."""
+
+    train: list[int]
+    val: list[int]
+    test: list[int]
+
+
 class Holdout(NamedTuple):
     """Training, validation and test rows."""
 
@@ -126,19 +134,27 @@ class TemporalSplit:
         """Whether a row's week is a validation week."""
         return ~self.is_train & ~self.is_test
 
+    @property
+    def weeks(self) -> SplitWeeks:
+        """The weeks of each set."""
+        cuts = pairwise([-math.inf, self.train_cut, self.val_cut, math.inf])
+        return SplitWeeks(*([size.week for size in self.sizes if after < size.week <= upto] for after, upto in cuts))
+
     def cut(self, rows: DataFrame) -> Holdout:
         """Divide panel rows into the three sets."""
-        cuts = pairwise([-math.inf, self.train_cut, self.val_cut, math.inf])
-        weeks = ([size.week for size in self.sizes if after < size.week <= upto] for after, upto in cuts)
         # Filters that differ only in an array let the three plans share their compiled code.
-        return Holdout(*(rows.where(F.array_contains(week_array(own), F.col("week"))) for own in weeks))
+        return Holdout(*(rows.where(F.array_contains(week_array(own), F.col("week"))) for own in self.weeks))
 
-    def apply(self, rows: DataFrame, seed: int = SEED) -> Holdout:
-        """`cut`, with the training set undersampled."""
-        sets, train_cut = self.cut(rows), self.train_cut
+    def thin(self, sets: Holdout, seed: int = SEED) -> Holdout:
+        """Undersample the training set to the policy's class balance."""
+        train_cut = self.train_cut
         train_sizes = [size for size in self.sizes if size.week <= train_cut]
         return sets._replace(train=undersample(sets.train, train_sizes, self.policy.negatives_per_positive, seed))
 
+    def apply(self, rows: DataFrame, seed: int = SEED) -> Holdout:
+        """`cut`, then `thin`."""
+        return self.thin(self.cut(rows), seed)
+
     def weekly_report(self, sets: Holdout) -> DataFrame:
         """Per week: its set, the panel's rows of each class, the negatives that `sets` hold, and both cuts."""
         kept = sets.combined().groupBy("week", "split").agg(F.count_if(F.col("label") == 0).alias("negatives_kept"))

@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from cratecast.sources import files
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("intermediate_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -33,12 +38,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a stored copy, which outlives any executor.
 
     Parquet rather than a checkpoint, because later steps then read only the columns they need and join
-    planning sees the true size.
+    planning sees the true size. The copy lasts until its `intermediate_scope`, or else the application, ends.
     """
     spark = rows.sparkSession
-    path = files.make_temporary_folder(spark, shared_folder(spark))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def intermediate_scope() -> Iterator[None]:
+    """Remove the copies that `materialize` makes within the block when it ends, so a long job does not pile them up."""
+    made: list[files.TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def test_final_model_beats_last_weeks_items_on_the_test_weeks(spark, small_dir,
 
 def test_training_obeys_the_settings_file(spark, examples, run):
     files.write_json(spark, run / runs.SETTINGS, {"max_depth": 2, "max_trees": 3, "note": "ignored"})
-    training.fit(spark, run, examples)
+    training.Retraining(spark, run, examples).fit()
     trees = GBTClassificationModel.load(run / training.TRAINED_MODEL).trees
     assert len(trees) <= 3 and max(tree.depth for tree in trees) == 2
 
@@ -102,7 +102,14 @@ def test_tuning_repeats_and_writes_its_best_trial(spark, small_dir, examples, ce
     saved = files.read_json(spark, run / runs.SETTINGS)
     assert saved["trials"] == 3
     assert all(saved[name] == best[name] for name in ("learning_rate", "max_depth", "threshold", "threshold_f1"))
-    assert_same_rows(records(training.tune(spark, run, examples, trials=3).select(*best)), trials)
+    assert_same_rows(records(training.Retraining(spark, run, examples).tune(trials=3).select(*best)), trials)
+
+
+def test_training_after_a_restart_gives_the_tuned_models_scores(spark, examples, run):
+    tuned = training.Retraining(spark, run, examples)
+    tuned.tune(trials=2)
+    kept = records(tuned.train())
+    assert_same_rows(records(training.Retraining(spark, run, examples).train()), kept)
 
 
 @pytest.mark.parametrize("space", [tuning.WEEKLY_SPACE, tuning.STUDY_SPACE])
@@ -123,7 +130,7 @@ def test_a_failed_trial_scores_zero_and_the_search_goes_on(examples, monkeypatch
         return fit_boosted_trees(rows, settings, seed)
 
     monkeypatch.setattr(tuning, "fit_boosted_trees", fit)
-    failed, finished = tuning.search(examples.sets, trials=2)
+    failed, finished = tuning.search(learning_rows(examples.sets), examples.sets.val, trials=2)
     assert (failed.model, failed.validation.f1) == (None, 0)
     assert tuning.best_trial([failed, finished]) is finished
     with pytest.raises(RuntimeError, match="every trial failed"):
@@ -139,7 +146,7 @@ def test_a_bundle_scores_like_its_model_without_refitting(spark, small_dir, cell
     exported = json.loads(files.read_text(spark, run / "model_export/metrics.json"))
     assert (exported["f1_score"], exported["roc_auc"]) == pytest.approx((figures.f1, figures.roc_auc))
 
-    monkeypatch.delattr(training, "train_and_export")
+    monkeypatch.delattr(training.Retraining, "fit")
     scored, again = (records(scoring.score_next_week(spark, small_dir, run.root, run.run_date)) for _ in range(2))
     assert_same_rows(again, scored)
     scores = pd.DataFrame(scored).set_index(CELL[:2])

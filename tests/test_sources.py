@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from cratecast.operators.joins import DuplicateKeyError
 from cratecast.plans import ingestion, panels, recommendations
 from cratecast.prepare.cell_store import CellStore
+from cratecast.session import in_parallel
+from cratecast.sources import files
 from cratecast.sources.history import PurchaseHistory, merge_delivery
 from cratecast.sources.ranked_lists import read_dated_lists, write_dated_lists
 from cratecast.sources.schemas import PAIRS, PURCHASES, RECOMMENDATIONS, TABLES
-from cratecast.sources.scratch import materialize, shared_folder
+from cratecast.sources.scratch import intermediate_scope, materialize, shared_folder
 from cratecast.sources.tables import SchemaError, collect_at_most, read_delivery, read_tables
 from tests.awkward_tables import BATCH_DATES, PRODUCTS
 from tests.support import assert_same_rows, frame, records, settings, stated, stopping_at, write_tables
@@ -153,6 +155,16 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_intermediate_tables_made_within_it(spark):
+    earlier = materialize(spark.range(5))
+    with intermediate_scope():
+        made = [materialize(earlier), *in_parallel(spark, lambda: materialize(earlier))]
+        paths = [table.inputFiles()[0] for table in made]
+        assert all(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert earlier.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
