@@ -13,13 +13,11 @@ from cratecast.features.matrix import NUMERIC_FEATURES, TEXT_FEATURES
 from cratecast.features.statistics import training_statistics
 from cratecast.functions.weeks import running_week
 from cratecast.operators.dimensions import Dimensions
-from cratecast.operators.skew import colocate
 from cratecast.prepare.attributes import attributes_of
 from cratecast.prepare.cell_panel import CELL_KEY, RHYTHM_COLUMNS, CellPanel
 from cratecast.prepare.cleaning import clean_lines, with_purchase_date
 from cratecast.prepare.holdout import WEEKLY_POLICY, Holdout, HoldoutPolicy, TemporalSplit
 from cratecast.session import in_parallel
-from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
 
 # The week itself is left out: a model is only ever asked about weeks that it has not seen.
@@ -50,7 +48,7 @@ class ForecastData:
 
         def lines_and_panel() -> tuple[DataFrame, CellPanel]:
             lines = materialize(with_purchase_date(clean_lines(purchases, running_week)).drop("order_id", "payment"))
-            return lines, CellPanel.of(colocate(lines, PAIR), all_pairs)
+            return lines, CellPanel.of(lines, all_pairs)
 
         (lines, panel), attributes = in_parallel(
             purchases.sparkSession,
@@ -66,23 +64,25 @@ class ForecastData:
 
     def holdout(self) -> Holdout:
         """The cells of the three sets, without their own quantity; training negatives are thinned."""
-        return self.split.thin(Holdout(*(cells.drop("items") for cells in self.panel.sets(self.split))))
+        return self.split.thin(self.panel.sets(self.split).map(lambda cells: cells.drop("items")))
 
     def statistics(self) -> Dimensions:
         """Customer and product statistics of the training weeks."""
         return training_statistics(self.lines.where(self.split.is_train))
 
     def examples(self) -> Examples:
-        """The encoded sets. Thinning takes two passes, so the training cells are stored."""
+        """The encoded sets.
+
+        Thinning takes two passes, so the training cells are stored. The far larger validation and test sets
+        get their attributes per pair, before they are expanded, and are never stored or shuffled.
+        """
         if not self.split.sizes:
             raise ValueError("there are no clean purchase lines to learn from")
-
-        def stored_cells() -> Holdout:
-            cells = self.holdout()
-            return cells._replace(train=materialize(cells.train))
-
-        cells, statistics = in_parallel(self.lines.sparkSession, stored_cells, self.statistics)
-        return Examples.encode(cells, self.attributes, statistics)
+        spark = self.lines.sparkSession
+        train, statistics = in_parallel(spark, lambda: materialize(self.holdout().train), self.statistics)
+        encoder, coded = _fit_encoder(train, self.attributes + statistics)
+        cells = self.panel.sets(self.split, coded)._replace(train=coded.attach(train))
+        return Examples(_model_inputs(cells, encoder), encoder, statistics)
 
 
 @dataclass(frozen=True)
@@ -96,20 +96,26 @@ class Examples:
     @classmethod
     def encode(cls, cells: Holdout, attributes: Dimensions, statistics: Dimensions) -> Examples:
         """Fit the encoder on the training cells and apply it to all three sets."""
-        cells = Holdout(*map(with_week_calendar, cells))
-        dimensions = attributes + statistics
-        counts = dimensions.value_counts(cells.train, [*MODEL_NUMBERS, *MODEL_CATEGORIES])
-        encoder = FeatureEncoder.fit(counts, MODEL_NUMBERS, MODEL_CATEGORIES)
-        coded = encoder.coded(dimensions).merged()
-        encoded = (encoder.with_model_inputs(coded.attach(rows)) for rows in cells)
-        inputs = Holdout(*(rows.select(*CELL_KEY, "label", *encoder.input_names) for rows in encoded))
-        return cls(inputs, encoder, statistics)
+        encoder, coded = _fit_encoder(cells.train, attributes + statistics)
+        return cls(_model_inputs(cells.map(coded.attach), encoder), encoder, statistics)
 
     @cached_property
     def sets(self) -> Holdout:
         """The sets for tree models: cell key, `label` and the vector `features`."""
-        return Holdout(*map(self.encoder.assemble, self.inputs))
+        return self.inputs.map(self.encoder.assemble)
 
     def one_hot_sets(self) -> Holdout:
         """`sets` with a 0/1 slot per category value, which linear models need."""
-        return Holdout(*(self.encoder.assemble(rows, one_hot=True) for rows in self.inputs))
+        return self.inputs.map(lambda rows: self.encoder.assemble(rows, one_hot=True))
+
+
+def _fit_encoder(train: DataFrame, dimensions: Dimensions) -> tuple[FeatureEncoder, Dimensions]:
+    """The encoder of the training cells, and the dimensions with its codes."""
+    counts = dimensions.value_counts(with_week_calendar(train), [*MODEL_NUMBERS, *MODEL_CATEGORIES])
+    encoder = FeatureEncoder.fit(counts, MODEL_NUMBERS, MODEL_CATEGORIES)
+    return encoder, encoder.coded(dimensions).merged()
+
+
+def _model_inputs(described: Holdout, encoder: FeatureEncoder) -> Holdout:
+    encoded = described.map(with_week_calendar).map(encoder.with_model_inputs)
+    return encoded.map(lambda rows: rows.select(*CELL_KEY, "label", *encoder.input_names))

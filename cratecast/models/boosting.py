@@ -39,12 +39,12 @@ class BoostingSettings:
         return cls(**{field.name: document[field.name] for field in fields(cls) if field.name in document})
 
 
-def in_learning_order(examples: DataFrame, seed: int = SEED) -> DataFrame:
-    """Examples in even partitions and an order that depends only on their keys.
+def in_learning_order(examples: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """About `size` examples in even partitions and an order that depends only on their keys.
 
     Tree learners sample rows by position, so this is what makes a fit repeat.
     """
-    return checkpoint(shuffled(examples, seed).drop(*CELL_KEY))
+    return checkpoint(shuffled(examples, size, seed).drop(*CELL_KEY))
 
 
 def learning_rows(sets: Holdout, seed: int = SEED) -> DataFrame:
@@ -55,11 +55,12 @@ def learning_rows(sets: Holdout, seed: int = SEED) -> DataFrame:
     """
     rows = sets.train.withColumn("is_val", F.lit(False)).unionByName(sets.val.withColumn("is_val", F.lit(True)))
     sizes = {(is_val, label): size for is_val, label, size in rows.groupBy("is_val", "label").count().collect()}
+    train_rows = sum(size for (is_val, _), size in sizes.items() if not is_val)
     if len(sizes) < 4:
-        return in_learning_order(sets.train, seed)
+        return in_learning_order(sets.train, train_rows, seed)
     kept_share = (sizes[False, 0] / sizes[False, 1]) / (sizes[True, 0] / sizes[True, 1])
     is_drawn = uniform_draw("stopping", *CELL_KEY, seed=seed) < kept_share
-    return in_learning_order(rows.where(~F.col("is_val") | (F.col("label") == 1) | is_drawn), seed)
+    return in_learning_order(rows.where(~F.col("is_val") | (F.col("label") == 1) | is_drawn), train_rows, seed)
 
 
 def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
@@ -80,14 +81,20 @@ def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, seed: int = S
     return learner.fit(rows)
 
 
-def with_probabilities(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
-    """Replace `features` by each classifier's probability of a purchase, in a column of the given name."""
-    for name, model in models.items():
-        columns = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: name}
-        examples = model.transform(examples, columns).withColumn(name, vector_to_array(name)[1])
-    return examples.drop("features")
+def _add_probability(model: Model, examples: DataFrame, name: str) -> DataFrame:
+    columns = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: name}
+    return model.transform(examples, columns).withColumn(name, vector_to_array(name)[1])
 
 
 def with_probability(model: Model, examples: DataFrame) -> DataFrame:
     """Replace `features` by the classifier's `probability` of a purchase."""
-    return with_probabilities({"probability": model}, examples)
+    return _add_probability(model, examples, "probability").drop("features")
+
+
+def scores_by_model(models: Mapping[str, Model], examples: DataFrame) -> DataFrame:
+    """`label`, `model` and `probability` for every example and named classifier, from one pass."""
+    columns = [f"probability_{index}" for index in range(len(models))]
+    for column, model in zip(columns, models.values(), strict=True):
+        examples = _add_probability(model, examples, column)
+    named = [F.col(column).alias(name) for column, name in zip(columns, models, strict=True)]
+    return examples.unpivot("label", named, "model", "probability")

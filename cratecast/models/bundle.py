@@ -33,8 +33,9 @@ class ModelBundle:
     model_date: date
 
     def save(self, spark: SparkSession, run: RunFolder, reason: str, copied_from: date | None = None) -> None:
-        """Write or replace a run's bundle. The provenance record comes last and marks it as whole."""
+        """Write or replace a run's bundle. Its provenance record is blank until all the rest is in place."""
         folder = run / runs.BUNDLE
+        files.write_text(spark, f"{folder}/{runs.PROVENANCE_FILE}", "")
         in_parallel(
             spark,
             lambda: self.model.write().overwrite().save(f"{folder}/{runs.MODEL_FILE}"),

@@ -11,12 +11,12 @@ from cratecast.functions.weeks import running_week, week_array
 from cratecast.monitoring.drift import RECENT_WEEKS
 from cratecast.operators.dimensions import Dimensions
 from cratecast.operators.distributions import stack_values
+from cratecast.operators.sizes import tasks_for
 from cratecast.operators.two_sample import kolmogorov_smirnov
 from cratecast.prepare.cell_panel import CELL_KEY, cell_values
 from cratecast.prepare.cleaning import as_lines, real_sales
 from cratecast.prepare.holdout import MAX_WEEKS
 from cratecast.prepare.line_panel import HISTORY_COLUMNS
-from cratecast.session import task_count
 from cratecast.sources.landing import batch_dates
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
@@ -88,7 +88,7 @@ def _sales_by_delivery(purchases: DataFrame, batches: DataFrame, dates: Sequence
 def _pair_states(arrivals: DataFrame, last_delivery: int) -> DataFrame:
     """Each pair's `sales` map for every stretch of deliveries, `since` to `until`, that left it unchanged."""
     in_cell = Window.partitionBy(*CELL_KEY).orderBy("delivery")
-    totals = arrivals.repartition(task_count(arrivals.sparkSession), *PAIR).select(
+    totals = arrivals.repartition(tasks_for(arrivals), *PAIR).select(
         *PAIR,
         F.col("delivery").alias("since"),
         (F.lead("delivery", default=last_delivery + 1).over(in_cell) - 1).alias("until"),

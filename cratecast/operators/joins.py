@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratecast.operators.skew import estimated_bytes, find_heavy_groups
+from cratecast.operators.sizes import estimated_bytes, tasks_for
+from cratecast.operators.skew import find_heavy_groups
 from cratecast.session import broadcast_bytes, task_count
 from cratecast.sources.scratch import materialize
 
@@ -75,9 +76,9 @@ def complete_grid(left: DataFrame, right: DataFrame, known: DataFrame | None = N
     its known values for that tile as a map, so the grid is produced last and is never shuffled.
     """
     left_key, right_key = left.columns[0], right.columns[0]
-    tasks = task_count(left.sparkSession)
     right = materialize(right)
     tiles = max(1, math.ceil(right.count() / TILE_ROWS))
+    tasks = min(task_count(left.sparkSession), tiles * tasks_for(left))
     tile = F.pmod(F.hash(right_key), F.lit(tiles)).alias("_tile")
 
     strips = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))

@@ -2,13 +2,13 @@
 
 A Spark window sorts each group in one task. Here an oversized group is first cut into ranges of its order,
 called slices. Windows run per slice, and a table with one row per slice carries sums and last values across
-the cuts. When no group is oversized the plan is one ordinary window.
+the cuts. All other groups go through one ordinary window.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cratecast.functions.draws import uniform_draw
 from cratecast.functions.numeric import or_zero
-from cratecast.operators.skew import HeavyGroups, find_heavy_groups
+from cratecast.operators.skew import KeyedRows
 from cratecast.session import heavy_group_rows, task_count
 from cratecast.sources.scratch import materialize
 
@@ -40,71 +40,63 @@ def top_k(
 class OrderedGroups:
     """Rows in ascending `order` within each group of `keys`; no keys means one group."""
 
-    frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Prepare rows for ordered calculations, slicing the groups that need it."""
         # A draw made from the row lets Spark take the sample before an upstream de-duplication.
-        return cls.slicing(rows, keys, order, find_heavy_groups(rows, keys, uniform_draw("slicing", *keys, *order)))
+        return cls.of_divided(KeyedRows.of(rows, keys, uniform_draw("slicing", *keys, *order)), order)
 
     @classmethod
-    def slicing(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyGroups | None
-    ) -> OrderedGroups:
-        """`of`, for a caller that has already looked for heavy groups."""
-        if heavy is None:
-            return cls(rows, keys, order)
-        spark = rows.sparkSession
-        tasks = min(task_count(spark), math.ceil(heavy.rows / heavy_group_rows(spark)))
+    def of_divided(cls, rows: KeyedRows, order: Sequence[str]) -> OrderedGroups:
+        """`of`, for rows whose heavy groups are already set apart."""
+        if rows.heavy is None:
+            return cls(rows.keys, order, rows.light)
+        spark = rows.heavy.sparkSession
+        tasks = min(task_count(spark), math.ceil(rows.heavy_rows / heavy_group_rows(spark)))
+        ranges = rows.heavy.repartitionByRange(SLICES_PER_TASK * tasks, *rows.keys, *order)
         # Range bounds come from a sample, so the slices are stored to be the same for every reader.
-        slices = materialize(
-            rows.where(heavy.contains)
-            .repartitionByRange(SLICES_PER_TASK * tasks, *keys, *order)
-            .withColumn(SLICE, F.spark_partition_id())
-        )
-        return cls(rows.where(~heavy.contains).unionByName(slices, allowMissingColumns=True), keys, order)
+        return cls(rows.keys, order, rows.light, materialize(ranges.withColumn(SLICE, F.spark_partition_id())))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop(SLICE)
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
     def with_column(self, name: str, value: Column) -> OrderedGroups:
         """Add a column that depends on its own row only."""
-        return replace(self, frame=self.frame.withColumn(name, value))
+        return self._with_columns(lambda _: {name: value})
 
     def with_position(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
-        numbered = self.with_running_sums(**{name: F.lit(1)})
-        return replace(self, frame=numbered.frame.drop(f"{name}_total"))
+        numbered = self._with_columns(lambda window: {name: F.row_number().over(window).cast("long")})
+        if self.sliced is None:
+            return numbered
+        sizes = self.sliced.groupBy(*self.keys, SLICE).count()
+        before = F.sum("count").over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1))
+        return numbered._carried(sizes, before, {name: F.col(name) + or_zero("_carry")})
 
     def with_running_sums(self, **terms: Column) -> OrderedGroups:
         """For each non-null term add NAME, its sum up to this row, and NAME_total, its sum over the group."""
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = self._window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        summed = self.frame.withColumns(
-            {name: F.sum(term).over(so_far) for name, term in terms.items()}
-            | {f"{name}_total": F.sum(term).over(whole) for name, term in terms.items()}
-        )
-        if not self._is_sliced:
-            return replace(self, frame=summed)
 
-        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        every = self._across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        slices = self._sliced_rows.groupBy(*self.keys, SLICE).agg(
-            *(F.sum(term).alias(name) for name, term in terms.items())
-        )
-        carry = F.struct(
-            *(F.sum(name).over(earlier).alias(name) for name in terms),
-            *(F.sum(name).over(every).alias(f"{name}_total") for name in terms),
-        )
-        corrected = {name: F.col(name) + or_zero(f"_carry.{name}") for name in terms} | {
-            f"{name}_total": F.coalesce(f"_carry.{name}_total", f"{name}_total") for name in terms
-        }
-        return replace(self, frame=self._carried(summed, slices, carry, corrected))
+        def sums(values: dict[str, Column], window: WindowSpec, end: int) -> dict[str, Column]:
+            so_far = window.rowsBetween(Window.unboundedPreceding, end)
+            every = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            running = {name: F.sum(value).over(so_far) for name, value in values.items()}
+            return running | {f"{name}_total": F.sum(value).over(every) for name, value in values.items()}
+
+        summed = self._with_columns(lambda window: sums(terms, window, Window.currentRow))
+        if self.sliced is None:
+            return summed
+        slices = self.sliced.groupBy(*self.keys, SLICE).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        across = sums({name: F.col(name) for name in terms}, self._across_slices, -1)
+        corrected = {name: F.col(name) + or_zero(f"_carry.{name}") for name in terms}
+        corrected |= {f"{name}_total": F.col(f"_carry.{name}_total") for name in terms}
+        return summed._carried(slices, F.struct(*(value.alias(name) for name, value in across.items())), corrected)
 
     def with_previous(self, name: str, value: Column, depth: int = 1) -> OrderedGroups:
         """Add NAME_1 to NAME_<depth>: `value` that many rows earlier, null before the group's start.
@@ -112,51 +104,40 @@ class OrderedGroups:
         The value must not be null, and must be equal in rows that tie in the order.
         """
         steps = {f"{name}_{step}": step for step in range(1, depth + 1)}
-        lagged = self.frame.withColumns(
-            {column: F.lag(value, step).over(self._window) for column, step in steps.items()}
-        )
-        if not self._is_sliced:
-            return replace(self, frame=lagged)
-
+        lagged = self._with_columns(lambda window: {lag: F.lag(value, steps[lag]).over(window) for lag in steps})
+        if self.sliced is None:
+            return lagged
         backwards = [F.desc(column) for column in self.order]
         tails = (
-            top_k(self._sliced_rows, [*self.keys, SLICE], backwards, depth, "_back")
+            top_k(self.sliced, [*self.keys, SLICE], backwards, depth, "_back")
             .groupBy(*self.keys, SLICE)
             .agg(F.sort_array(F.collect_list(F.struct("_back", value.alias("value"))), False).alias("_tail"))
         )
         earlier_tails = F.collect_list("_tail.value").over(self._across_slices.rowsBetween(-depth, -1))
-        corrected = {
-            column: F.coalesce(column, F.get("_carry", step - F.col("_row"))) for column, step in steps.items()
-        }
-        numbered = lagged.withColumn("_row", F.row_number().over(self._window))
-        carried = self._carried(numbered, tails, F.reverse(F.flatten(earlier_tails)), corrected)
-        return replace(self, frame=carried.drop("_row"))
-
-    @property
-    def _is_sliced(self) -> bool:
-        return SLICE in self.frame.columns
-
-    @property
-    def _sliced_rows(self) -> DataFrame:
-        return self.frame.where(F.col(SLICE).isNotNull())
+        corrected = {lag: F.coalesce(lag, F.get("_carry", step - F.col("_row"))) for lag, step in steps.items()}
+        numbered = replace(lagged, sliced=lagged.sliced.withColumn("_row", F.row_number().over(self._in_slice)))
+        return numbered._carried(tails, F.reverse(F.flatten(earlier_tails)), corrected)
 
     @cached_property
-    def _window(self) -> WindowSpec:
-        parts = [*self.keys, SLICE] if self._is_sliced else self.keys
-        return Window.partitionBy(*parts).orderBy(*self.order)
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     @cached_property
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
-    def _carried(
-        self, rows: DataFrame, slices: DataFrame, carry: Column, corrected: dict[str, Column]
-    ) -> DataFrame:
+    def _with_columns(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> OrderedGroups:
+        """Add columns that are computed within each whole group and within each slice."""
+        whole = self.whole.withColumns(columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        sliced = None if self.sliced is None else self.sliced.withColumns(columns(self._in_slice))
+        return replace(self, whole=whole, sliced=sliced)
+
+    def _carried(self, slices: DataFrame, carry: Column, corrected: dict[str, Column]) -> OrderedGroups:
         """Correct per-slice results with `carry`, which is evaluated on the table of slices.
 
         That table has at most one row per range and one more per heavy group, so it can be broadcast.
         """
         part = F.struct(*self.keys, SLICE)
         carries = F.broadcast(slices.select(part.alias("_part"), carry.alias("_carry")))
-        joined = rows.withColumn("_part", part).join(carries, "_part", "left")
-        return joined.withColumns(corrected).drop("_part", "_carry")
+        joined = self.sliced.withColumn("_part", part).join(carries, "_part", "left")
+        return replace(self, sliced=joined.withColumns(corrected).drop("_part", "_carry", "_row"))

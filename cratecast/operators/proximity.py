@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.operators.joins import lookup
-from cratecast.session import task_count
+from cratecast.operators.sizes import tasks_for
 
 CELL = ["cell_x", "cell_y"]
 SHARD_POINTS = 256
@@ -48,7 +48,7 @@ def within_radius(left: DataFrame, right: DataFrame, radius: float) -> DataFrame
     The right points of a crowded cell are dealt into shards, and the left points visit each shard, so
     even a single address with many points is compared across the cluster.
     """
-    side, tasks = radius * FLOAT_SLACK, task_count(left.sparkSession)
+    side, tasks = radius * FLOAT_SLACK, tasks_for(left, right)
     # Spark re-keys a join on doubles, which would undo the partitioning below, so cells go by a hash.
     cell = F.xxhash64(*CELL).alias("cell")
     visitors = to_nearby_cells(with_cell(left, side), reach=1).select(cell, F.struct(*left.columns).alias("a"))

@@ -1,12 +1,15 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and keeping their rows apart from the rest."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.functions.draws import SEED
+from cratecast.operators.sizes import source_bytes, tasks_for
 from cratecast.session import heavy_group_rows, task_count
 
 SAMPLED_ROWS_AT_LIMIT = 200
@@ -20,11 +23,6 @@ class HeavyGroups:
     rows: int
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a plan's size, which for a stored table is the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column | None = None) -> HeavyGroups | None:
     """The groups above both the configured size and half a task's fair share; None if there are none.
 
@@ -33,7 +31,7 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column | None
     """
     spark = rows.sparkSession
     floor, most_groups = heavy_group_rows(spark), 2 * task_count(spark)
-    if estimated_bytes(rows) <= floor:
+    if source_bytes(rows) <= floor:
         return None
     rate = min(1.0, SAMPLED_ROWS_AT_LIMIT / floor)
     fingerprint = F.xxhash64(F.lit(0), *keys)
@@ -51,12 +49,38 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column | None
     return HeavyGroups(fingerprint.isin(*heavy), int(sum(heavy.values()))) if heavy else None
 
 
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows by `keys` unless some key is heavy.
+@dataclass(frozen=True)
+class KeyedRows:
+    """Rows divided for work that goes key by key: those of ordinary keys, and those of heavy keys if any."""
+
+    keys: Sequence[str]
+    light: DataFrame
+    heavy: DataFrame | None = None
+    heavy_rows: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], draw: Column | None = None) -> KeyedRows:
+        """Divide rows by `find_heavy_groups`."""
+        found = find_heavy_groups(rows.select(*keys) if draw is None else rows, keys, draw)
+        if found is None:
+            return cls(keys, rows)
+        return cls(keys, rows.where(~found.contains), rows.where(found.contains), found.rows)
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> KeyedRows:
+        """Apply to both parts a step that never combines rows of different keys."""
+        return replace(self, light=step(self.light), heavy=None if self.heavy is None else step(self.heavy))
+
+    @property
+    def rows(self) -> DataFrame:
+        """Both parts together."""
+        return self.light if self.heavy is None else self.light.unionByName(self.heavy)
+
+
+def colocate(rows: DataFrame, keys: Sequence[str]) -> KeyedRows:
+    """Partition the rows of ordinary keys by `keys`, and leave those of heavy keys spread out.
 
-    All following aggregations and windows whose keys include these then share the one shuffle. With a heavy
-    key the rows stay as they are, and each of those steps pre-aggregates and shuffles by its own finer key.
+    For the former, all following aggregations and windows whose keys include these share the one shuffle.
+    For the latter, each of those steps pre-aggregates and shuffles by its own finer key.
     """
-    if find_heavy_groups(rows.select(*keys), keys):
-        return rows
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    divided = KeyedRows.of(rows, keys)
+    return replace(divided, light=divided.light.repartition(tasks_for(rows), *keys))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cratecast.features import statistics
 from cratecast.features.matrix import ProcessedData
 from cratecast.plans.preparation import clean_purchases
-from cratecast.prepare.cleaning import clean_lines
+from cratecast.prepare.cleaning import clean_lines, clean_lines_by
 from cratecast.reports import activity, profiles, quality
 from cratecast.sources.tables import read_inputs, read_table, read_tables
 
@@ -64,12 +64,13 @@ def product_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every customer its lines, and its items and lines per active week, over the whole history."""
-    return statistics.customer_activity(clean_purchases(spark, data_dir))
+    lines = clean_lines_by(read_table(spark, data_dir, "purchases"), ["customer_id"])
+    return lines.map(statistics.customer_activity).rows
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten customers with the most lines, and the ten with the most items per week."""
-    return profiles.busiest_customers(clean_purchases(spark, data_dir))
+    return profiles.busiest_customers(customer_activity(spark, data_dir))
 
 
 def favourite_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +90,4 @@ def undated_repurchase_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sale the seconds since its product was last sold to anyone."""
-    return profiles.gaps_between_sales(clean_purchases(spark, data_dir))
+    return profiles.gaps_between_sales(read_table(spark, data_dir, "purchases"))

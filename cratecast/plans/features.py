@@ -8,7 +8,7 @@ from cratecast.features import encoding, statistics
 from cratecast.features.calendar import CALENDAR_COLUMNS, with_drawn_dates
 from cratecast.features.encoding import FeatureEncoder
 from cratecast.features.matrix import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ProcessedData, with_indicator_lists
-from cratecast.prepare.cleaning import clean_lines
+from cratecast.prepare.cleaning import clean_lines, clean_lines_by
 from cratecast.prepare.holdout import TemporalSplit
 from cratecast.prepare.line_panel import LinePanel, count_panel_rows
 from cratecast.session import in_parallel
@@ -19,13 +19,16 @@ from cratecast.sources.tables import read_inputs, read_table
 
 
 def _in_training_weeks(purchases: DataFrame) -> Column:
-    return TemporalSplit(count_panel_rows(clean_lines(purchases, together=PAIR))).is_train
+    return TemporalSplit(count_panel_rows(purchases)).is_train
 
 
 def train_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each customer's activity in the training weeks."""
     purchases = read_table(spark, data_dir, "purchases")
-    return statistics.customer_activity(clean_lines(purchases).where(_in_training_weeks(purchases)))
+    is_train, lines = in_parallel(
+        spark, lambda: _in_training_weeks(purchases), lambda: clean_lines_by(purchases, ["customer_id"])
+    )
+    return lines.map(lambda rows: statistics.customer_activity(rows.where(is_train))).rows
 
 
 def train_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratecast.features.matrix import ProcessedData
-from cratecast.functions.weeks import running_week
 from cratecast.prepare.cell_panel import CELL_KEY, CELL_VALUES, CellPanel
 from cratecast.prepare.cell_store import CellStore
-from cratecast.prepare.cleaning import clean_lines
 from cratecast.prepare.holdout import STUDY_POLICY, TemporalSplit, shuffled, undersample
 from cratecast.prepare.line_panel import HISTORY_COLUMNS, LinePanel
 from cratecast.sources import runs
@@ -59,8 +57,7 @@ def last_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_free_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one example per bought pair and week, whose features come from earlier weeks only."""
-    lines = clean_lines(read_table(spark, data_dir, "purchases"), running_week, together=PAIR)
-    return CellPanel.of(lines).rows().select(*CELL_KEY, *CELL_VALUES)
+    return CellPanel.of_purchases(read_table(spark, data_dir, "purchases")).rows().select(*CELL_KEY, *CELL_VALUES)
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +82,7 @@ def temporal_holdout(
     split = TemporalSplit(panel.week_sizes)
     sets = split.apply(panel.rows())
     folder = RunFolder.at(spark, output_dir, run_date) / runs.HOLDOUT
-    return split.weekly_report(sets._replace(train=shuffled(sets.train)).write(folder))
+    return split.weekly_report(sets._replace(train=shuffled(sets.train, split.train_rows)).write(folder))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratecast.sources.landing import drop_batch_files
 from cratecast.sources.scratch import output_folder
 from cratecast.sources.tables import read_table
 from cratecast.streaming.base import StreamJob
@@ -11,10 +10,9 @@ from cratecast.streaming.ingest import HistoryIngest
 from cratecast.streaming.sales import DailyCategoryTotals, WeeklyPairTotals
 
 
-def _replay_batches(job: StreamJob, data_dir: str) -> None:
-    inbox = f"{job.folder}/inbox"
-    drop_batch_files(read_table(job.spark, data_dir, "purchase_batches"), inbox)
-    job.catch_up(inbox)
+def _stream_batches(job: StreamJob, data_dir: str) -> None:
+    # A stream wants a folder or a pattern; this pattern matches the table whether it is a file or a folder.
+    job.catch_up(f"{data_dir}/{{purchase_batches.parquet}}")
 
 
 def stream_history_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,26 +20,26 @@ def stream_history_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     job = HistoryIngest(spark, output_folder(spark, output_dir))
     if not job.history.version:
         job.history.merge(read_table(spark, data_dir, "purchases"))
-    _replay_batches(job, data_dir)
+    _stream_batches(job, data_dir)
     return job.history.added(after=job.history.table.commits()[0].version)
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the batches into a stored table of each pair's weekly totals."""
     job = WeeklyPairTotals(spark, output_folder(spark, output_dir))
-    _replay_batches(job, data_dir)
+    _stream_batches(job, data_dir)
     return job.result()
 
 
 def stream_daily_category_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the batches into a stored table of daily sales per product category."""
     job = DailyCategoryTotals(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "products"))
-    _replay_batches(job, data_dir)
+    _stream_batches(job, data_dir)
     return job.result()
 
 
 def stream_prediction_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the batches against the stored predictions, keeping each week's precision and recall current."""
     job = PredictionHits(spark, output_folder(spark, output_dir), read_table(spark, data_dir, "past_predictions"))
-    _replay_batches(job, data_dir)
+    _stream_batches(job, data_dir)
     return job.result()

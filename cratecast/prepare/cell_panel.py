@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.functions.numeric import count_known, mean_of_known, or_zero
-from cratecast.functions.weeks import week_array
+from cratecast.functions.weeks import running_week, week_array
 from cratecast.operators.dimensions import NO_DIMENSIONS, Dimensions
 from cratecast.operators.joins import complete_grid
+from cratecast.operators.skew import KeyedRows, colocate
+from cratecast.prepare.cleaning import clean_lines_by
 from cratecast.prepare.holdout import MAX_WEEKS, Holdout, TemporalSplit, WeekSize
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
@@ -33,10 +35,14 @@ def sales_map(items: str = "items") -> Column:
     return F.map_from_entries(F.collect_list(F.when(F.col(items).isNotNull(), F.struct("week", items))))
 
 
-def pair_histories(lines: DataFrame) -> DataFrame:
-    """Each pair's `sales`. Lines that are already partitioned by pair need no further shuffle."""
-    totals = lines.groupBy(*CELL_KEY).agg(F.sum("items").alias("items"))
-    return totals.groupBy(*PAIR).agg(sales_map().alias("sales"))
+def pair_histories(lines: KeyedRows) -> DataFrame:
+    """Each pair's `sales`, from lines that are colocated by pair."""
+
+    def condensed(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*CELL_KEY).agg(F.sum("items").alias("items"))
+        return totals.groupBy(*PAIR).agg(sales_map().alias("sales"))
+
+    return lines.map(condensed).rows
 
 
 def _recent_items(sales: Column, week: Column) -> list[Column]:
@@ -76,7 +82,12 @@ class CellPanel:
     @classmethod
     def of(cls, lines: DataFrame, all_pairs: bool = False) -> CellPanel:
         """Condense clean lines into stored pair histories."""
-        return cls(materialize(pair_histories(lines)), all_pairs)
+        return cls(materialize(pair_histories(colocate(lines, PAIR))), all_pairs)
+
+    @classmethod
+    def of_purchases(cls, purchases: DataFrame) -> CellPanel:
+        """The panel of raw purchases, cleaned in the same shuffle that condenses them."""
+        return cls(materialize(pair_histories(clean_lines_by(purchases, PAIR, running_week))))
 
     @cached_property
     def _buyers_per_week(self) -> dict[int, int]:
@@ -104,9 +115,9 @@ class CellPanel:
         """The cells of some `weeks`, by default all, with their values, buying rhythm and dimensions."""
         return self._cells(self._pairs(dimensions, self.all_pairs), self.weeks if weeks is None else weeks)
 
-    def sets(self, split: TemporalSplit) -> Holdout:
+    def sets(self, split: TemporalSplit, dimensions: Dimensions = NO_DIMENSIONS) -> Holdout:
         """The cells of the training, validation and test weeks. None of them expands another's weeks."""
-        pairs = self._pairs(NO_DIMENSIONS, self.all_pairs)
+        pairs = self._pairs(dimensions, self.all_pairs)
         return Holdout(*(self._cells(pairs, weeks) for weeks in split.weeks))
 
     def candidates(self, dimensions: Dimensions = NO_DIMENSIONS) -> DataFrame:

@@ -1,15 +1,18 @@
 """A stored training panel that follows the purchase history, rewriting only the cells that change."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratecast.functions.weeks import running_week, week_array
-from cratecast.operators.skew import colocate
+from cratecast.operators.joins import broadcast_if_small
+from cratecast.operators.sizes import tasks_for
 from cratecast.prepare.cell_panel import CELL_KEY, CELL_VALUES, ROLLING_WEEKS, CellPanel, cell_values, sales_map
 from cratecast.prepare.cleaning import as_lines, real_sales
 from cratecast.prepare.holdout import distinct_weeks
-from cratecast.session import task_count
+from cratecast.session import in_parallel
 from cratecast.sources.history import PurchaseHistory
 from cratecast.sources.increments import IncrementalTable
 from cratecast.sources.schemas import PAIR
@@ -42,7 +45,7 @@ class CellStore:
         if seen:
             cells = self._changed_cells(lines)
         else:
-            cells = CellPanel.of(colocate(lines, PAIR)).rows().withColumn("replaced", F.lit(None))
+            cells = CellPanel.of(lines).rows().withColumn("replaced", F.lit(None))
         self.table.append(cells, source_version=latest)
 
     def changes(self, after: int) -> DataFrame:
@@ -54,26 +57,27 @@ class CellStore:
         return current.where(_differs_from_replaced()).select(*CELL_KEY, *CELL_VALUES, change.alias("change"))
 
     def _changed_cells(self, lines: DataFrame) -> DataFrame:
-        # Lines only add up, so a cell's current total is the largest that was ever stored for it.
-        bought = self.table.stored().where(F.col("label") == 1).select(*CELL_KEY, F.col("items").alias("held"))
-        old_weeks, touched_weeks = set(distinct_weeks(bought)), set(distinct_weeks(lines))
-        all_weeks, new_weeks = week_array(old_weeks | touched_weeks), week_array(touched_weeks - old_weeks)
-        if touched_weeks <= old_weeks:
-            bought = bought.join(lines.select(*PAIR).distinct(), PAIR, "left_semi")
+        stored = self.table.stored()
+        old, touched = in_parallel(lines.sparkSession, *(partial(distinct_weeks, rows) for rows in (stored, lines)))
+        opened = sorted(set(touched) - set(old))
+        all_weeks, new_weeks = week_array(old + opened), week_array(opened)
 
         added = lines.groupBy(*CELL_KEY).agg(F.sum("items").alias("added"))
+        # Lines only add up, so a cell's current total is the largest that was ever stored for it.
+        totals = [F.max("held").alias("held"), F.sum("added").alias("added"), F.count("version").alias("versions")]
+        by_week = [sales_map(name).alias(f"{name}_by_week") for name in ("held", "added", "items")]
         pairs = (
-            bought.unionByName(added, allowMissingColumns=True)
-            .repartition(task_count(lines.sparkSession), *PAIR)
+            _cells_in_reach(stored, lines, old, opened)
+            .unionByName(added, allowMissingColumns=True)
+            .repartition(tasks_for(stored), *PAIR)
             .groupBy(*CELL_KEY)
-            .agg(F.max("held").alias("held"), F.sum("added").alias("added"))
+            .agg(*totals)
             .withColumn("items", F.coalesce(F.col("held") + F.col("added"), "held", "added"))
             .groupBy(*PAIR)
-            .agg(*(sales_map(name).alias(f"{name}_by_week") for name in ("held", "added", "items")))
+            .agg(*by_week, (F.sum("versions") == 0).alias("is_new_pair"))
         )
 
-        held, week = F.col("held_by_week"), F.col("week")
-        is_new_pair = F.size(held) == 0
+        held, week, is_new_pair = F.col("held_by_week"), F.col("week"), F.col("is_new_pair")
         reached = F.flatten(F.transform(F.map_keys("added_by_week"), lambda w: F.sequence(w, w + ROLLING_WEEKS)))
         affected = F.array_union(new_weeks, F.filter(reached, lambda w: F.array_contains(all_weeks, w)))
         old_values = F.struct(*(value.alias(name) for name, value in cell_values(held, week).items()))
@@ -85,5 +89,19 @@ class CellStore:
         )
 
 
+def _cells_in_reach(stored: DataFrame, lines: DataFrame, old_weeks: list[int], new_weeks: list[int]) -> DataFrame:
+    """The stored cells that a refresh needs, some of them twice.
+
+    These are one whole week, which names every known pair; the purchases around each new week; and the
+    purchases of the few pairs that have a late line.
+    """
+    week, is_bought = F.col("week"), F.col("label") == 1
+    near = [old for old in old_weeks if any(abs(old - new) <= ROLLING_WEEKS for new in new_weeks)]
+    around_new_weeks = stored.where(week.isin(old_weeks[-1:] if new_weeks else []) | (is_bought & week.isin(near)))
+    late_pairs = broadcast_if_small(lines.where(~week.isin(new_weeks)).select(*PAIR).distinct())
+    needed = around_new_weeks.unionByName(stored.where(is_bought).join(late_pairs, PAIR, "left_semi"))
+    return needed.select(*CELL_KEY, F.col("items").alias("held"), "version")
+
+
 def _differs_from_replaced() -> Column:
     return ~F.struct(*CELL_VALUES).eqNullSafe(F.col("replaced"))

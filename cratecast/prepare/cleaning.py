@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.functions.weeks import calendar_week
-from cratecast.operators.skew import colocate
+from cratecast.operators.skew import KeyedRows, colocate
 from cratecast.sources.tables import purchase_layout
 
 WeekRule = Callable[[Column], Column]
@@ -28,14 +28,17 @@ def as_lines(sales: DataFrame, week: WeekRule = calendar_week) -> DataFrame:
     return lines.withColumn("week", week(F.col("purchase_date")))
 
 
-def clean_lines(purchases: DataFrame, week: WeekRule = calendar_week, together: Sequence[str] = ()) -> DataFrame:
+def clean_lines(purchases: DataFrame, week: WeekRule = calendar_week) -> DataFrame:
     """The distinct real sales of either layout, with whole `items` and a `week`.
 
-    Repeats go before the truncation, so rows that differ only in a fraction stay apart. A caller that
-    goes on to group by some columns names them in `together`, so that one shuffle can serve both steps.
+    Repeats go before the truncation, so rows that differ only in a fraction stay apart.
     """
-    sales = real_sales(colocate(purchases, together) if together else purchases)
-    return as_lines(sales.distinct(), week)
+    return as_lines(real_sales(purchases).distinct(), week)
+
+
+def clean_lines_by(purchases: DataFrame, keys: Sequence[str], week: WeekRule = calendar_week) -> KeyedRows:
+    """`clean_lines` for a caller that goes on to work by `keys`, so that one shuffle serves both steps."""
+    return colocate(purchases, keys).map(lambda rows: clean_lines(rows, week))
 
 
 def with_purchase_date(lines: DataFrame) -> DataFrame:

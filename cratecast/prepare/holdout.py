@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate, pairwise
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from cratecast.functions.draws import SEED, uniform_draw
 from cratecast.functions.weeks import week_array
 from cratecast.operators.sampling import Quota, thin_strata
-from cratecast.session import in_parallel, task_count
+from cratecast.session import in_parallel, tasks_within
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.tables import collect_at_most, small_table, write_table
 
 # Per-week figures are held in Python. This bounds them at about four centuries.
 MAX_WEEKS = 20_000
 
+SHUFFLED_ROWS_PER_TASK = 250_000
+
 
 class WeekSize(NamedTuple):
     """A week's number of panel rows with label 1 and 0."""
@@ -31,6 +33,10 @@ class WeekSize(NamedTuple):
     positives: int
     negatives: int
 
+    def kept_negatives(self, per_positive: int) -> int:
+        """How many rows with label 0 undersampling leaves."""
+        return min(self.negatives, per_positive * self.positives)
+
 
 class HoldoutPolicy(NamedTuple):
     """The quantiles of week that end training and validation, and the training set's class balance."""
@@ -59,6 +65,10 @@ class Holdout(NamedTuple):
     val: DataFrame
     test: DataFrame
 
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Holdout:
+        """Apply a step to each set."""
+        return Holdout(*(step(rows) for rows in self))
+
     def combined(self) -> DataFrame:
         """The rows of all sets, with the name of theirs in `split`."""
         return reduce(DataFrame.union, (rows.withColumn("split", F.lit(name)) for name, rows in self._asdict().items()))
@@ -91,15 +101,16 @@ def week_quantile(sizes: Sequence[WeekSize], share: float) -> float:
 
 def undersample(rows: DataFrame, sizes: Sequence[WeekSize], per_positive: int, seed: int = SEED) -> DataFrame:
     """Keep every purchase and, in each week, at most `per_positive` random non-purchases for each."""
-    quotas = {week: Quota(min(negatives, per_positive * positives), negatives) for week, positives, negatives in sizes}
+    quotas = {size.week: Quota(size.kept_negatives(per_positive), size.negatives) for size in sizes}
     return thin_strata(rows, F.col("label") == 0, "week", PAIR, quotas, seed)
 
 
-def shuffled(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Panel rows in a random order that repeats for the same seed and number of tasks."""
+def shuffled(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """About `size` panel rows in even partitions and a random order that repeats for the same seed and session."""
     identity = [*PAIR, "row_no" if "row_no" in rows.columns else "week"]
     draw = uniform_draw("shuffling", *identity, seed=seed)
-    return rows.repartition(task_count(rows.sparkSession), draw).sortWithinPartitions(draw)
+    tasks = tasks_within(rows.sparkSession, size // SHUFFLED_ROWS_PER_TASK)
+    return rows.repartition(tasks, draw).sortWithinPartitions(draw)
 
 
 @dataclass(frozen=True)
@@ -145,11 +156,19 @@ class TemporalSplit:
         # Filters that differ only in an array let the three plans share their compiled code.
         return Holdout(*(rows.where(F.array_contains(week_array(own), F.col("week"))) for own in self.weeks))
 
+    @property
+    def train_rows(self) -> int:
+        """The size of the thinned training set."""
+        ratio = self.policy.negatives_per_positive
+        return sum(size.positives + size.kept_negatives(ratio) for size in self._train_sizes)
+
+    @property
+    def _train_sizes(self) -> Sequence[WeekSize]:
+        return self.sizes[: len(self.weeks.train)]
+
     def thin(self, sets: Holdout, seed: int = SEED) -> Holdout:
         """Undersample the training set to the policy's class balance."""
-        train_cut = self.train_cut
-        train_sizes = [size for size in self.sizes if size.week <= train_cut]
-        return sets._replace(train=undersample(sets.train, train_sizes, self.policy.negatives_per_positive, seed))
+        return sets._replace(train=undersample(sets.train, self._train_sizes, self.policy.negatives_per_positive, seed))
 
     def apply(self, rows: DataFrame, seed: int = SEED) -> Holdout:
         """`cut`, then `thin`."""

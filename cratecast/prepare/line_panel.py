@@ -18,10 +18,9 @@ from cratecast.functions.weeks import week_array
 from cratecast.operators.dimensions import NO_DIMENSIONS, Dimensions
 from cratecast.operators.joins import complete_grid
 from cratecast.operators.ordering import OrderedGroups
-from cratecast.operators.skew import find_heavy_groups
-from cratecast.prepare.cleaning import as_lines, clean_lines, real_sales
+from cratecast.prepare.cleaning import as_lines, clean_lines_by, real_sales
 from cratecast.prepare.holdout import MAX_WEEKS, WeekSize, distinct_weeks
-from cratecast.session import in_parallel, task_count
+from cratecast.session import in_parallel
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
 from cratecast.sources.tables import collect_at_most
@@ -33,11 +32,13 @@ HISTORY_COLUMNS = ["items_last_week", "items_roll4_mean"]
 LINE_COLUMNS = ("purchase_date", "order_id", "items")
 
 
-def count_panel_rows(lines: DataFrame) -> list[WeekSize]:
-    """The rows per week and label that the panel of these lines would have."""
+def count_panel_rows(purchases: DataFrame) -> list[WeekSize]:
+    """The rows per week and label that the panel of raw purchases would have."""
     opens_pair = F.col("week") == F.min("week").over(Window.partitionBy(*PAIR))
-    cells = lines.groupBy(*PAIR, "week").count().withColumn("opens_pair", opens_pair)
-    return _week_sizes(cells, lines=F.sum("count"), cells=F.count("*"))
+    cells = clean_lines_by(purchases, PAIR).map(
+        lambda lines: lines.groupBy(*PAIR, "week").count().withColumn("opens_pair", opens_pair)
+    )
+    return _week_sizes(cells.rows, lines=F.sum("count"), cells=F.count("*"))
 
 
 def _week_sizes(rows: DataFrame, lines: Column, cells: Column) -> list[WeekSize]:
@@ -64,18 +65,15 @@ class LinePanel:
     @classmethod
     def of(cls, purchases: DataFrame) -> LinePanel:
         """The panel of raw purchases of either layout."""
-        spark = purchases.sparkSession
-        weeks, heavy = in_parallel(
-            spark,
+        weeks, lines = in_parallel(
+            purchases.sparkSession,
             lambda: distinct_weeks(as_lines(real_sales(purchases))),
-            lambda: find_heavy_groups(purchases.select(*PAIR), PAIR),
+            lambda: clean_lines_by(purchases, PAIR),
         )
-        # Without a heavy pair, one shuffle by pair serves both the de-duplication and the windows.
-        lines = clean_lines(purchases if heavy else purchases.repartition(task_count(spark), *PAIR))
-        order = ["week", *(name for name in LINE_COLUMNS if name in lines.columns)]
+        order = ["week", *(name for name in LINE_COLUMNS if name in purchases.columns)]
         # Further columns do not change the result; they let a long run of tied lines be sliced.
-        tie_breakers = [name for name in lines.columns if name not in (*PAIR, *order)]
-        groups = OrderedGroups.slicing(lines, PAIR, [*order, *tie_breakers], heavy)
+        tie_breakers = [name for name in purchases.columns if name not in (*PAIR, *order)]
+        groups = OrderedGroups.of_divided(lines, [*order, *tie_breakers])
 
         earlier = range(1, ROLLING_ROWS + 1)
         slots = [F.col("slot"), *(or_zero(f"before_{k}.slot") for k in earlier)]

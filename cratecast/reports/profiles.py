@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratecast.features.statistics import customer_activity, repurchase_periods
+from cratecast.features.statistics import repurchase_periods
 from cratecast.functions.numeric import or_zero, round_half_even
 from cratecast.functions.weeks import iso_year_week, seconds_between
 from cratecast.operators.ordering import OrderedGroups, top_k
+from cratecast.prepare.cleaning import clean_lines_by
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
 
@@ -54,9 +55,8 @@ def product_profiles(purchases: DataFrame) -> DataFrame:
     )
 
 
-def busiest_customers(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The `k` customers with the most lines ('transactions') and the most items a week ('weekly_items')."""
-    activity = customer_activity(lines)
+def busiest_customers(activity: DataFrame, k: int = 10) -> DataFrame:
+    """Of `customer_activity`, the `k` with the most lines ('transactions') and items a week ('weekly_items')."""
     rankings = F.create_map(F.lit("transactions"), "total_transactions", F.lit("weekly_items"), "avg_items_per_week")
     scored = activity.select("*", F.explode(rankings).alias("ranking", "score"))
     ranked = top_k(scored, ["ranking"], [F.desc("score"), "customer_id"], k)
@@ -76,10 +76,10 @@ def products_by_repurchase_period(lines: DataFrame) -> DataFrame:
     return OrderedGroups.of(slowest_first, [], ["pace", "product_id"]).with_position("position").rows.drop("pace")
 
 
-def gaps_between_sales(lines: DataFrame) -> DataFrame:
-    """Number each product's sales in time order and give each the seconds since the one before."""
-    time = F.col("purchase_date")
-    sales = OrderedGroups.of(lines, ["product_id"], ["purchase_date", "order_id", "customer_id", "payment"])
+def gaps_between_sales(purchases: DataFrame) -> DataFrame:
+    """Number each product's clean lines in time order and give each the seconds since the one before."""
+    time, lines = F.col("purchase_date"), clean_lines_by(purchases, ["product_id"])
+    sales = OrderedGroups.of_divided(lines, ["purchase_date", "order_id", "customer_id", "payment"])
     return sales.with_position("sale_no").with_previous("before", time).rows.select(
         "product_id",
         "sale_no",

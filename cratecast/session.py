@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.cratecast.broadcastBytes"
 HEAVY_GROUP_ROWS = "spark.cratecast.heavyGroupRows"
 
-# Results never depend on these; they save time and space.
+# Results never depend on these. The last admits files with nanosecond times; the others save time and space.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 
@@ -40,10 +41,15 @@ def heavy_group_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for steps whose cost Spark cannot tell from their input size."""
+    """Number of tasks over which the session spreads a large step."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_within(spark: SparkSession, wanted: int) -> int:
+    """A number of tasks, raised to one per core and limited to `task_count`."""
+    return min(task_count(spark), max(spark.sparkContext.defaultParallelism, wanted))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any], workers: int | None = None) -> list[Any]:
     """Run independent steps side by side, so their Spark jobs share the cluster. Results keep their order."""
     with ThreadPoolExecutor(workers or len(steps) or 1) as pool:

@@ -80,5 +80,6 @@ def missing_inputs(spark: SparkSession, run: RunFolder) -> list[str]:
 
 
 def has_bundle(spark: SparkSession, run: RunFolder) -> bool:
-    """Whether the run holds a whole model bundle; its provenance record is written last."""
-    return files.exists(spark, run / f"{BUNDLE}/{PROVENANCE_FILE}")
+    """Whether the run holds a whole model bundle; its provenance record is filled in last."""
+    record = run / f"{BUNDLE}/{PROVENANCE_FILE}"
+    return files.exists(spark, record) and bool(files.read_text(spark, record))

@@ -1,13 +1,16 @@
 """Parquet tables in and out, and the hand-over of small results between Python and Spark."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
 
+from cratecast.session import in_parallel
 from cratecast.sources.schemas import PURCHASE_LAYOUTS, TABLES
 
 
@@ -38,18 +41,32 @@ def read_delivery(spark: SparkSession, path: str, schema: StructType | None = No
     """Read a file that a user sent; without `schema` it holds purchases of either layout.
 
     Spark fills a declared column that the file lacks with nulls, and cleaning would then drop every row
-    without a word, so the file's own columns are checked first.
+    without a word, so the file's own columns are checked first. Other tools choose other types, such as
+    wider integers or times in nanoseconds; those columns are converted.
     """
-    found = [name.lower() for name in spark.read.parquet(path).columns]
-    schema = schema or PURCHASE_LAYOUTS[purchase_layout(found)]
+    found = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    schema = schema or PURCHASE_LAYOUTS[purchase_layout(list(found))]
     if missing := [name for name in schema.names if name not in found]:
         raise SchemaError(f"{path} lacks the columns {missing}")
-    return spark.read.schema(schema).parquet(path)
+    departing = [field for field in schema if found[field.name] != field.dataType]
+    if not departing:
+        return spark.read.schema(schema).parquet(path)
+    as_sent = spark.read.schema(StructType([StructField(name, found[name]) for name in schema.names])).parquet(path)
+    return as_sent.withColumns({field.name: _converted(field, found[field.name]) for field in departing})
+
+
+def _converted(declared: StructField, found: DataType) -> Column:
+    """A column in its declared type. Spark has no nanosecond times and hands them over as whole numbers."""
+    if declared.dataType == TimestampNTZType() and found == LongType():
+        return F.expr(f"timestampadd(MICROSECOND, `{declared.name}` div 1000, TIMESTAMP_NTZ '1970-01-01')")
+    return F.col(declared.name).cast(declared.dataType)
 
 
 def read_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
     """Read what a forecast is made from: the purchases, in either layout, the outlets and the products."""
-    return [read_delivery(spark, f"{folder}/purchases.parquet"), *read_tables(spark, folder, "outlets", "products")]
+    schemas = {"purchases": None, "outlets": TABLES["outlets"], "products": TABLES["products"]}
+    reads = (partial(read_delivery, spark, f"{folder}/{name}.parquet", schema) for name, schema in schemas.items())
+    return in_parallel(spark, *reads)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,9 @@ from cratecast.sources.schemas import PURCHASE_BATCHES
 
 BYTES_PER_TRIGGER = 256 * 1024**3
 
+# Totals are rewritten as one increment once they consist of more than this many.
+MAX_INCREMENTS = 30
+
 
 class StreamJob(ABC):
     """A job that takes in batch files as they arrive and keeps its progress in `<root>/streams/<NAME>`."""
@@ -78,6 +81,8 @@ class RunningTotals(StreamJob):
             earlier = self.totals.stored().join(broadcast_if_small(changed.select(*keys)), keys, "left_semi")
             changed = self.totals.latest(earlier).unionByName(changed).groupBy(*keys).agg(*self.aggregates())
         self.totals.append(changed, source_version=latest)
+        if len(self.totals.live_commits()) > MAX_INCREMENTS:
+            self.totals.compact()
 
     def result(self) -> DataFrame:
         """The current totals."""

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cratecast.session import BROADCAST_BYTES, HEAVY_GROUP_ROWS, build_session
+from cratecast.session import build_session
 from tests import awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +19,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # On tables this small, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with clock changes, on which no result may depend.
@@ -54,6 +53,5 @@ def any_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths meant for huge ones: nothing is broadcast and groups are sliced."""
-    with settings(spark, {BROADCAST_BYTES: "-1", HEAVY_GROUP_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -10,15 +11,21 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cratecast.plans import catalog
+from cratecast.session import BROADCAST_BYTES, HEAVY_GROUP_ROWS
 from cratecast.sources import files
 from cratecast.sources.schemas import TABLES
 from cratecast.sources.tables import small_table
 
+# Makes small tables take the paths meant for huge ones: nothing is broadcast and groups are sliced.
+AS_IF_HUGE = {BROADCAST_BYTES: "-1", HEAVY_GROUP_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+QUERIES_AT_ONCE = 6
+
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame from tuples."""
@@ -51,6 +58,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start `work` for the `name` of every selected test that uses a fixture; one small query leaves cores idle."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    try:
+        yield {name: pool.submit(work, name) for name in dict.fromkeys(item.callspec.params["name"] for item in users)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def stopping_at(place: str) -> Iterator[None]:
     """Act as if the process were stopped just before it writes a marker whose path contains `place`."""

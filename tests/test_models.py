@@ -16,7 +16,7 @@ from cratecast.plans import explanation, modelling, scoring
 from cratecast.sources import files, runs
 from cratecast.sources.runs import RunFolder
 from cratecast.sources.tables import read_inputs
-from tests.support import assert_same_rows, records, stated
+from tests.support import assert_same_rows, records, stated, stopping_at
 
 CELL = ["customer_id", "product_id", "week"]
 
@@ -156,6 +156,18 @@ def test_a_bundle_scores_like_its_model_without_refitting(spark, small_dir, cell
     assert scores.probability[last_bought > cells.week.max() - 4].mean() > scores.probability[last_bought.isna()].mean()
 
 
+def test_a_second_export_counts_only_once_it_is_whole(spark, examples, run):
+    files.write_json(spark, run / runs.SETTINGS, {"max_depth": 2, "max_trees": 2})
+    retraining = training.Retraining(spark, run, examples)
+    retraining.train_and_export()
+    assert runs.has_bundle(spark, run)
+    with stopping_at(runs.THRESHOLD_FILE), pytest.raises(InterruptedError):
+        retraining.export("again")
+    assert not runs.has_bundle(spark, run)
+    retraining.export("again")
+    assert files.read_json(spark, run / "model_export/provenance.json")["reason"] == "again"
+
+
 def test_all_classifiers_beat_chance_and_are_timed(spark, small_dir, cells, run):
     val = between_quantiles(cells, 0.7, 0.85)
     results = modelling.compare_classifiers(spark, small_dir, run.root, run.run_date).collect()

@@ -47,18 +47,18 @@ def lopsided(spark):
 
 
 def test_only_the_heavy_group_is_sliced_and_its_slices_are_small(lopsided):
-    sliced = OrderedGroups.of(lopsided, ["key"], ["id"]).frame
-    sizes = sliced.where(F.col(SLICE).isNotNull()).groupBy("key", SLICE).count().collect()
+    sizes = OrderedGroups.of(lopsided, ["key"], ["id"]).sliced.groupBy("key", SLICE).count().collect()
     assert {size.key for size in sizes} == {0}
     assert max(size["count"] for size in sizes) < 50_000
 
 
-def test_rows_are_colocated_only_without_a_heavy_key(lopsided):
+def test_ordinary_keys_are_colocated_and_a_heavy_one_stays_spread(lopsided):
     even = lopsided.where(F.col("key") > 0)
     assert find_heavy_groups(even, ["key"]) is None
-    assert colocate(lopsided, ["key"]) is lopsided
-    placed = colocate(even, ["key"]).select("key", F.spark_partition_id()).distinct()
-    assert placed.count() == even.select("key").distinct().count()
+    divided = colocate(lopsided.repartition(4), ["key"])
+    places = dict(divided.rows.select("key", F.spark_partition_id()).distinct().groupBy("key").count().collect())
+    assert places == {0: 4} | dict.fromkeys(range(1, 5000), 1)
+    assert divided.rows.count() == lopsided.count()
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -77,6 +78,14 @@ def test_deliveries_must_exist_and_have_their_columns(spark, tmp_path):
         read_delivery(spark, f"{tmp_path}/partial")
 
 
+def test_files_written_by_pandas_are_converted_to_the_declared_types(spark, tmp_path):
+    sent = pd.DataFrame(LINES, columns=PURCHASES.names).astype({"purchase_date": "datetime64[ns]", "items": "Int32"})
+    sent.rename(columns={"items": "ITEMS"}).astype({"payment": "float32"}).to_parquet(tmp_path / "sent.parquet")
+    delivered = read_delivery(spark, f"{tmp_path}/sent.parquet")
+    assert delivered.dtypes == frame(spark, [], PURCHASES).dtypes
+    assert list(map(tuple, delivered.collect())) == LINES
+
+
 def test_the_schema_check_reports_absent_files_and_departing_columns(spark, tmp_path):
     changed = frame(spark, LINES, PURCHASES).drop("payment").withColumns({"items": F.lit("2"), "till": F.lit(1)})
     changed.write.parquet(f"{tmp_path}/purchases.parquet")
