@@ -37,7 +37,14 @@ STREAMS = {
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return build_session(args.master)
+    return build_session(args.master, dict(args.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, has_value, value = text.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, found {text!r}")
+    return key, value
 
 
 def list_queries(args: argparse.Namespace) -> None:
@@ -125,6 +132,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="cratecast", description="Weekly purchase forecasts on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, handler: Callable[[argparse.Namespace], None], root: bool = True) -> argparse.ArgumentParser:

@@ -40,7 +40,8 @@ class Scale(NamedTuple):
         """The column with nulls at the median, mapped so that the training range is 0 to 1."""
         if self.median is None:
             return "double(NULL)"
-        return f"(coalesce(double(`{name}`), {self.median!r}D) - {self.min!r}D) / {(self.max - self.min) or 1.0!r}D"
+        median, low, span = (f"double('{value!r}')" for value in (self.median, self.min, self.max - self.min or 1.0))
+        return f"(coalesce(double(`{name}`), {median}) - {low}) / {span}"
 
 
 def _category_values(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:

@@ -81,7 +81,7 @@ class ProcessedData:
         rows = with_drawn_dates(self.panel.rows(described)).select(
             *PAIR, "row_no", "label", *described.columns, *HISTORY_COLUMNS, "week", *CALENDAR_COLUMNS
         )
-        return Holdout(*map(encoder.encode, self.split.cut(rows)))
+        return self.split.cut(rows).map(encoder.encode)
 
     def candidates(self, with_statistics: bool = False) -> DataFrame:
         """Every customer with every product for the week after the latest, with its recent history.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cratecast.functions.literals import array_of
 from cratecast.operators.distributions import QUARTILES, describe, value_counts
 from cratecast.operators.joins import lookup
+from cratecast.operators.sizes import tasks_for
 from cratecast.sources.scratch import materialize
 from cratecast.sources.tables import collect_at_most
 
@@ -50,7 +51,8 @@ def find_anchors(
         raise ValueError(f"rules need a positive length and can choose from at most {MASK_BITS} conditions")
     bits = [1 << index for index in range(len(conditions))]
     met = F.expr(" + ".join(["0L", *(f"if({text}, {bit}L, 0L)" for bit, text in zip(bits, conditions, strict=True))]))
-    profiles = materialize(scored.groupBy(met.alias("met"), "prediction").agg(F.count("*").alias("n")))
+    counted = scored.groupBy(met.alias("met"), "prediction").agg(F.count("*").alias("n"))
+    profiles = materialize(counted.repartition(tasks_for(scored), "met"))
 
     growing, finished = profiles.withColumn("rule", F.lit(0).cast("long")), []
     for size in range(length):

@@ -63,14 +63,16 @@ def learning_rows(sets: Holdout, seed: int = SEED) -> DataFrame:
     return in_learning_order(rows.where(~F.col("is_val") | (F.col("label") == 1) | is_drawn), train_rows, seed)
 
 
-def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
-    """Learn from `learning_rows`."""
+def fit_boosted_trees(
+    rows: DataFrame, settings: BoostingSettings, seed: int = SEED, tree_limit: int | None = None
+) -> GBTClassificationModel:
+    """Learn from `learning_rows`. With `tree_limit`, only the model's first trees are grown."""
     learner = GBTClassifier(
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         subsamplingRate=settings.subsample,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxIter=settings.max_trees,
+        maxIter=min(settings.max_trees, tree_limit or settings.max_trees),
         minWeightFractionPerNode=settings.min_leaf_share,
         minInfoGain=settings.min_gain,
         validationTol=STOPPING_TOLERANCE,

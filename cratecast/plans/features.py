@@ -72,5 +72,5 @@ def build_feature_matrix(
         lambda: FeatureEncoder.fit(counts, NUMERIC_FEATURES, categories).save(run / runs.ENCODER),
         lambda: statistics.save_statistics(data.statistics, run / runs.STATISTICS),
     )
-    data.encoded_sets(FeatureEncoder.load(spark, run / runs.ENCODER)).write(run / runs.FEATURES)
-    return with_indicator_lists(spark.read.parquet(run / runs.FEATURES))
+    stored = data.encoded_sets(FeatureEncoder.load(spark, run / runs.ENCODER)).write(run / runs.FEATURES)
+    return with_indicator_lists(stored.combined())

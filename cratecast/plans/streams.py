@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratecast.sources import files
 from cratecast.sources.scratch import output_folder
 from cratecast.sources.tables import read_table
 from cratecast.streaming.base import StreamJob
@@ -11,6 +12,8 @@ from cratecast.streaming.sales import DailyCategoryTotals, WeeklyPairTotals
 
 
 def _stream_batches(job: StreamJob, data_dir: str) -> None:
+    if not files.exists(job.spark, f"{data_dir}/purchase_batches.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no purchase_batches.parquet")
     # A stream wants a folder or a pattern; this pattern matches the table whether it is a file or a folder.
     job.catch_up(f"{data_dir}/{{purchase_batches.parquet}}")
 

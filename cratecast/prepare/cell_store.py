@@ -1,8 +1,8 @@
-"""A stored training panel that follows the purchase history, rewriting only the cells that change."""
+"""A stored training panel that follows the purchase history, rewriting only the cells that new lines reach."""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,8 @@ class CellStore:
         oldest_first = Window.partitionBy(*CELL_KEY).orderBy("version")
         current = self.table.latest(versions.withColumn("replaced", F.first("replaced").over(oldest_first)))
         change = F.when(F.col("replaced").isNull(), "inserted").otherwise("updated")
-        return current.where(_differs_from_replaced()).select(*CELL_KEY, *CELL_VALUES, change.alias("change"))
+        differs = ~F.struct(*CELL_VALUES).eqNullSafe(F.col("replaced"))
+        return current.where(differs).select(*CELL_KEY, *CELL_VALUES, change.alias("change"))
 
     def _changed_cells(self, lines: DataFrame) -> DataFrame:
         stored = self.table.stored()
@@ -85,7 +86,6 @@ class CellStore:
             pairs.withColumn("week", F.explode(F.when(is_new_pair, all_weeks).otherwise(affected)))
             .withColumns(cell_values(F.col("items_by_week"), week))
             .withColumn("replaced", F.when(~is_new_pair & ~F.array_contains(new_weeks, week), old_values))
-            .where(_differs_from_replaced())
         )
 
 
@@ -101,7 +101,3 @@ def _cells_in_reach(stored: DataFrame, lines: DataFrame, old_weeks: list[int], n
     late_pairs = broadcast_if_small(lines.where(~week.isin(new_weeks)).select(*PAIR).distinct())
     needed = around_new_weeks.unionByName(stored.where(is_bought).join(late_pairs, PAIR, "left_semi"))
     return needed.select(*CELL_KEY, F.col("items").alias("held"), "version")
-
-
-def _differs_from_replaced() -> Column:
-    return ~F.struct(*CELL_VALUES).eqNullSafe(F.col("replaced"))

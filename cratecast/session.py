@@ -11,16 +11,21 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.cratecast.broadcastBytes"
 HEAVY_GROUP_ROWS = "spark.cratecast.heavyGroupRows"
 
-# Results never depend on these. The last admits files with nanosecond times; the others save time and space.
+# No result depends on these, so the library also works in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
+    # Re-plan joins and partitions from their measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run has hundreds of plans: build them quickly and compile each piece of code once.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Admit files with times in nanoseconds, as pandas writes them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Leave no checkpoints behind, and serve no web page unless asked to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
 }
 
 

@@ -2,7 +2,7 @@
 
 import json
 import random
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 import pandas as pd
@@ -124,10 +124,10 @@ def test_drawn_settings_stay_within_their_ranges(space):
 def test_a_failed_trial_scores_zero_and_the_search_goes_on(examples, monkeypatch):
     doomed = tuning.WEEKLY_SPACE.draw(random.Random(42))
 
-    def fit(rows, settings, seed):
+    def fit(rows, settings, seed, tree_limit):
         if settings == doomed:
             raise MemoryError
-        return fit_boosted_trees(rows, settings, seed)
+        return fit_boosted_trees(rows, settings, seed, tree_limit)
 
     monkeypatch.setattr(tuning, "fit_boosted_trees", fit)
     failed, finished = tuning.search(learning_rows(examples.sets), examples.sets.val, trials=2)
@@ -137,6 +137,18 @@ def test_a_failed_trial_scores_zero_and_the_search_goes_on(examples, monkeypatch
         tuning.best_trial([failed])
 
 
+def test_the_winning_trial_is_always_grown_in_full(examples, monkeypatch):
+    monkeypatch.setattr(tuning, "FIRST_TREES", 2)
+    space = replace(tuning.WEEKLY_SPACE, max_depth=(1, 2), max_trees=(4, 5))
+    never_stopping = learning_rows(examples.sets._replace(val=examples.sets.val.limit(0)))
+    tried = tuning.search(never_stopping, examples.sets.val, space, trials=3)
+    best = tuning.best_trial(tried)
+    assert best.model.getNumTrees == best.settings.max_trees
+    for trial in tried:
+        assert trial.model.getNumTrees in (2, trial.settings.max_trees)
+        assert trial.validation == tuning.validate(trial.model, examples.sets.val)
+
+
 def test_a_bundle_scores_like_its_model_without_refitting(spark, small_dir, cells, run, monkeypatch):
     test = between_quantiles(cells, 0.9, 1)
     figures = modelling.evaluate_and_export_model(spark, small_dir, run.root, run.run_date).first()

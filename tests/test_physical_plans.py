@@ -2,8 +2,20 @@
 
 import pytest
 
+from cratecast.features.examples import ForecastData
 from cratecast.plans import catalog
-from tests.support import physical_plan
+from cratecast.session import BROADCAST_BYTES
+from cratecast.sources.tables import read_inputs
+from tests.support import physical_plan, settings
+
+ONE_SHUFFLE = [
+    "clean_purchases",
+    "weekly_panel",
+    "last_pair_features",
+    "date_features",
+    "customer_activity",
+    "purchase_gaps",
+]
 
 
 @pytest.fixture
@@ -11,7 +23,7 @@ def plan_of(spark, small_dir):
     return lambda name: physical_plan(catalog.all_queries()[name](spark, small_dir))
 
 
-@pytest.mark.parametrize("name", ["clean_purchases", "weekly_panel", "last_pair_features", "date_features"])
+@pytest.mark.parametrize("name", ONE_SHUFFLE)
 def test_cleaning_and_the_panel_share_one_shuffle_of_filtered_lines(plan_of, name):
     plan = plan_of(name)
     assert plan.count("Exchange") == 1
@@ -22,6 +34,14 @@ def test_cells_are_expanded_without_a_shuffle(plan_of):
     assert "Exchange" not in plan_of("leak_free_cells")
 
 
+def test_test_cells_are_not_shuffled_even_if_no_table_can_be_broadcast(spark, small_dir):
+    data = ForecastData.of(*read_inputs(spark, small_dir), all_pairs=True)
+    with settings(spark, {BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(data.examples().inputs.test)
+    assert "Broadcast" not in plan
+    assert plan.index("Generate explode") < plan.index("Generate inline") < plan.index("Exchange")
+
+
 def test_the_grid_is_produced_after_its_last_shuffle_and_scored_in_the_jvm(plan_of):
     plan = plan_of("full_grid_panel") + plan_of("partial_dependence")
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "Python"))
