@@ -19,19 +19,26 @@ from cratecast.sources.scratch import materialize
 
 # Bounds a task's memory: about a million edges with Spark's default batch size.
 BATCHES_PER_MERGE = 100
+# The more edges a task sees together, the fewer passes are needed.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to `nodes` (column `node`): an id shared by all nodes that edges (`a`, `b`) link."""
-    labelled = nodes.withColumn("component", F.col("node"))
+    return _follow(nodes.withColumn("component", F.col("node")), "component", component_leaders(materialize(edges)))
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Each `node` of the stored edges (`a`, `b`) with the `leader` of its component."""
+    labelled = None
     for seed in count():
-        leaders = materialize(_leaders(edges, seed))
-        labelled = _follow(labelled, "component", leaders)
+        leaders = materialize(_leaders(edges.coalesce(edges.count() // EDGES_PER_TASK + 1), seed))
+        labelled = leaders if labelled is None else materialize(_follow(labelled, "leader", leaders))
         if leaders.where("disputed").isEmpty():
             break
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         edges = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return labelled
+    return labelled.select("node", "leader")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -65,5 +72,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders; nodes without edges stay."""
-    joined = lookup(rows, leaders.select(F.col("node").alias(column), "leader"), [column])
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    joined = lookup(rows, leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader")), [column])
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratecast.operators.sizes import estimated_bytes, tasks_for
+from cratecast.operators.sizes import estimated_bytes, is_plain_scan, tasks_for
 from cratecast.operators.skew import find_heavy_groups
 from cratecast.session import broadcast_bytes, task_count
 from cratecast.sources.scratch import materialize
@@ -34,12 +34,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, in which one key may dominate, to a table with few rows per key.
 
-    A small table is broadcast. Otherwise the facts of oversized keys are dealt over all tasks, and only
-    those keys' rows of the table are copied to meet them.
+    A small table is broadcast, and any other takes `balanced_join`.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    heavy = find_heavy_groups(facts.select(*keys), keys)
+    return balanced_join(facts, table, keys, how)
+
+
+def balanced_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffled join in which no task receives all the facts of an oversized key.
+
+    Where a scan can show those keys, their facts are dealt over all tasks, and only their rows of the table
+    are copied to meet them. Facts that come out of a join or shuffle would have to be computed twice for that,
+    so Spark's adaptive execution splits their large partitions instead.
+    """
+    heavy = find_heavy_groups(facts.select(*keys), keys) if is_plain_scan(facts) else None
     if heavy is None:
         return facts.join(table, list(keys), how)
     salts = F.when(heavy.contains, PIECES_PER_TASK * task_count(facts.sparkSession)).otherwise(1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from cratecast.session import tasks_within
 
 SOURCE_BYTES_PER_TASK = 2 * 1024 * 1024
+ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union", "SubqueryAlias"}
 
 
 def _bytes_of(plan: JavaObject) -> int:
@@ -23,6 +24,18 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(_bytes_of(sources.apply(index)) for index in range(sources.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether a result follows row by row from stored tables, so that sampling it repeats no costly step."""
+    pending = [rows._jdf.queryExecution().analyzed()]
+    while pending:
+        step = pending.pop()
+        inputs = step.children()
+        if inputs.size() and step.nodeName() not in ROW_BY_ROW_STEPS:
+            return False
+        pending += [inputs.apply(index) for index in range(inputs.size())]
+    return True
+
+
 def tasks_for(*inputs: DataFrame) -> int:
     """Tasks for a step that multiplies its input, and that Spark would therefore give too few."""
     return tasks_within(inputs[0].sparkSession, sum(map(source_bytes, inputs)) // SOURCE_BYTES_PER_TASK)

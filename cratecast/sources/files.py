@@ -43,16 +43,21 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a JSON document; dates become ISO text."""
     write_text(spark, path, json.dumps(document, indent=2, default=str))
