@@ -13,7 +13,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratecast.functions.draws import uniform_draw
@@ -21,10 +22,11 @@ from cratecast.llm.batches import MEGABYTE, Batches, list_offsets, lists, ranges
 from cratecast.llm.corpus import spread
 from cratecast.llm.stable_hashing import HashTables
 from cratecast.operators.joins import lookup
-from cratecast.operators.ordering import top_k
 from cratecast.sources.scratch import materialize
 
 CELL_BYTES = 32 * MEGABYTE
+# The low bits of a bucket's key are poorly mixed, so they take no part in choosing its cell.
+CELL_SHIFT = 16
 LANE_QUERIES = 2048
 BLOCK_ROWS = 256
 TUNING_QUERIES = 256
@@ -48,22 +50,17 @@ def nearest_neighbours(
     are ignored, and no rows give no rows.
     """
     # Of equal vectors only the first k + 1 can be in a result, however many there are.
-    rows = top_k(_usable(vectors).distinct(), ["vector"], ["vec_id"], k + 1).drop("position")
+    copy_number = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    rows = _usable(vectors).withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy").distinct()
     rows, queries = materialize(rows), materialize(_usable(queries))
     size, dimensions, radius = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(_length("vector"))).first()
     query_dimensions = queries.agg(F.max(F.size("vector"))).first()[0]
     index = _Index(rows, size, max(dimensions or 1, query_dimensions or 1), radius or 1.0, k)
-    exhaustive = HashTables.draw(1, 0, index.dimensions, index.radius)
 
-    sample = materialize(queries.orderBy(uniform_draw("tuning", "vec_id"), "vec_id").limit(TUNING_QUERIES))
-    truth = index.search(sample, exhaustive).select("query_id", F.explode("vec_ids").alias("vec_id"))
-    asked = sample.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    pairs = rows.join(F.broadcast(truth), "vec_id").join(F.broadcast(asked), "query_id").toArrow()
-    hashes = exhaustive
-    if len(pairs):
-        pairs = pairs.sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
-        sides = (_matrix(pairs[name].combine_chunks(), index.dimensions) for name in ("query", "vector"))
-        hashes = HashTables.tune(*sides, size, index.radius, tables, recall)
+    exhaustive = HashTables.draw(1, 0, index.dimensions, index.radius)
+    sample = queries.orderBy(uniform_draw("tuning", "vec_id"), "vec_id").limit(TUNING_QUERIES).toArrow()
+    asked, answers = index.true_pairs(sample)
+    hashes = HashTables.tune(asked, answers, size, index.radius, tables, recall) if len(asked) else exhaustive
 
     found = materialize(index.search(queries, hashes).where(F.size("vec_ids") == k))
     unserved = materialize(lookup(queries, found.select(F.col("query_id").alias("vec_id")), ["vec_id"], "anti"))
@@ -92,17 +89,26 @@ class _Index:
     radius: float
     k: int
 
+    def true_pairs(self, sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """A few queries, each repeated beside each of its exact neighbours. The vectors are scanned in place."""
+        settings = self.dimensions, self.radius, self.k
+        found = self._merged(self.rows.mapInArrow(partial(_scan, sample, *settings), FOUND))
+        ids = F.broadcast(found.select("query_id", F.explode("vec_ids").alias("vec_id")))
+        pairs = self.rows.join(ids, "vec_id").toArrow().sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
+        asked = sample["vector"].take(pc.index_in(pairs["query_id"], sample["vec_id"]))
+        return tuple(_matrix(side.combine_chunks(), self.dimensions) for side in (asked, pairs["vector"]))
+
     def search(self, queries: DataFrame, hashes: HashTables) -> DataFrame:
         """The best candidates of every query that finds any."""
         cell_rows = CELL_BYTES // (8 * self.dimensions) + 1
         cells = self.size // cell_rows + 1
-        hashed = self.rows.withColumn("buckets", F.lit(None).cast("array<long>")).schema
-        entries = materialize(self.rows.mapInArrow(partial(_hash_rows, hashes), hashed))
-        entries = entries.select("vec_id", "vector", F.posexplode("buckets").alias("table", "bucket"))
-        cell = F.col("table").cast("long") * cells + F.pmod(F.shiftright("bucket", 16), F.lit(cells))
+        hashed = "vec_id long, vector {}, buckets array<long>"
+        entries = self.rows.mapInArrow(partial(_hash_rows, hashes), hashed.format(dict(self.rows.dtypes)["vector"]))
+        entries = materialize(entries).select("vec_id", "vector", F.posexplode("buckets").alias("table", "bucket"))
+        cell = F.col("table").cast("long") * cells + F.pmod(F.shiftright("bucket", CELL_SHIFT), F.lit(cells))
         entries = entries.select("vec_id", "vector", F.array("bucket").alias("buckets"), cell.alias("cell"))
-        probing = queries.withColumns({"buckets": F.array(F.col("vec_id")), "cell": F.col("vec_id")}).schema
-        probes = materialize(spread(queries).mapInArrow(partial(_probe, hashes, cells), probing.toNullable()))
+        probing = hashed.format(dict(queries.dtypes)["vector"]) + ", cell long"
+        probes = materialize(spread(queries).mapInArrow(partial(_probe, hashes, cells), probing))
 
         is_query = F.col("is_query")
         both = entries.withColumn("is_query", F.lit(False)).unionByName(probes.withColumn("is_query", F.lit(True)))
@@ -119,13 +125,16 @@ class _Index:
                 "lane": F.when(is_query, own).otherwise(F.col("other")),
             }
         )
-        dimensions, radius, k = self.dimensions, self.radius, self.k
+        settings = self.dimensions, self.radius, self.k
 
         def rerank(tile: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_as_found(*_rerank(tile, dimensions, radius, k))])
+            asked, stored = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+            return pa.Table.from_batches([_rerank(asked, stored, *settings)])
 
-        by_tile = tiled.groupBy("cell", "shard", "lane").applyInArrow(rerank, FOUND)
-        return by_tile.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(partial(_merge, k), FOUND)
+        return self._merged(tiled.groupBy("cell", "shard", "lane").applyInArrow(rerank, FOUND))
+
+    def _merged(self, found: DataFrame) -> DataFrame:
+        return found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(partial(_merge, self.k), FOUND)
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
@@ -146,7 +155,8 @@ def _probe(hashes: HashTables, cells: int, batches: Batches) -> Batches:
     tables, _, lifted = hashes.directions.shape
     for block in (batch.slice(at, BLOCK_ROWS) for batch in batches for at in range(0, len(batch), BLOCK_ROWS)):
         buckets = hashes.probe_sequences(_matrix(block["vector"], lifted - 1))
-        visits = (np.arange(len(block) * tables).reshape(-1, tables, 1) * cells + (buckets >> 16) % cells).ravel()
+        first_cells = np.arange(len(block) * tables).reshape(-1, tables, 1) * cells
+        visits = (first_cells + (buckets >> CELL_SHIFT) % cells).ravel()
         order = np.argsort(visits, kind="stable")
         bounds = run_bounds(visits[order])
         row, cell = np.divmod(visits[order[bounds[:-1]]], tables * cells)
@@ -154,16 +164,29 @@ def _probe(hashes: HashTables, cells: int, batches: Batches) -> Batches:
         yield visiting.append_column("cell", pa.array(cell))
 
 
-def _rerank(tile: pa.Table, dimensions: int, radius: float, k: int) -> list[np.ndarray]:
-    """Each query's best vectors within the buckets that it probes in this tile."""
-    (batch,), is_query = tile.combine_chunks().to_batches(), tile["is_query"].to_numpy()
-    asked, stored = batch.filter(is_query), batch.filter(~is_query)
-    stored = stored.take(np.argsort(stored["buckets"].flatten()))
-    queries, query_ids = _matrix(asked["vector"], dimensions), asked["vec_id"].to_numpy()
-    vectors, vec_ids = _matrix(stored["vector"], dimensions), stored["vec_id"].to_numpy()
-    homes, visited = stored["buckets"].flatten().to_numpy(), asked["buckets"].flatten().to_numpy()
-    by_bucket = np.argsort(visited)
-    visited, visitors = visited[by_bucket], asked["buckets"].value_parent_indices().to_numpy()[by_bucket]
+def _scan(queries: pa.Table, dimensions: int, radius: float, k: int, batches: Batches) -> Batches:
+    """Each query's best vectors in each batch."""
+
+    def in_one_bucket(rows: pa.Table) -> pa.Table:
+        return rows.append_column("buckets", lists(np.zeros(len(rows), np.int64), np.arange(len(rows) + 1)))
+
+    for batch in batches:
+        yield _rerank(in_one_bucket(queries), in_one_bucket(pa.table(batch)), dimensions, radius, k)
+
+
+def _rerank(asked: pa.Table, stored: pa.Table, dimensions: int, radius: float, k: int) -> pa.RecordBatch:
+    """Each query's best vectors among those in the buckets that it probes."""
+
+    def opened(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        """Ids, vectors, and the buckets in order, each with its row."""
+        buckets = rows["buckets"].combine_chunks()
+        order = np.argsort(buckets.flatten())
+        postings = buckets.flatten().to_numpy()[order], buckets.value_parent_indices().to_numpy()[order]
+        return rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), dimensions), *postings
+
+    query_ids, queries, visited, visitors = opened(asked)
+    vec_ids, vectors, homes, residents = opened(stored)
+    vec_ids, vectors = vec_ids[residents], vectors[residents]
 
     # One more than k, since the query's own row may be among them.
     leading = np.full((len(queries), k + 1), -np.inf)
@@ -184,7 +207,7 @@ def _rerank(tile: pa.Table, dimensions: int, radius: float, k: int) -> list[np.n
     query, vector = query[contends], vector[contends]
     # Summed in one fixed order, so that equal vectors tie exactly in whichever task they are met.
     scores = sum(queries[query, axis] * vectors[vector, axis] for axis in range(dimensions))
-    return _best(query_ids[query], vec_ids[vector], scores, k)
+    return _as_found(*_best(query_ids[query], vec_ids[vector], scores, k))
 
 
 def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:

@@ -88,11 +88,12 @@ def choose_cutoffs(
     rungs = {name: or_zero(F.floor(F.percentile(grade, passing))) for name, grade in grades.items()}
     starts = materialize(labelled.groupBy("pool").agg(_by_rule(rungs).alias("start")))
     excess = F.array_max(F.array(*(F.col(rule.name) - F.col("start")[rule.name] for rule in rules)))
-    holdout = lookup(labelled.where(~designs), starts, ["pool"]).groupBy("pool", "start", "good", excess.alias("excess"))
+    holdout = lookup(labelled.where(~designs), starts, ["pool"])
 
     rejected = F.col("excess") > F.col("slack")
     candidates = (
-        holdout.count()
+        holdout.groupBy("pool", "start", "good", excess.alias("excess"))
+        .count()
         .withColumn("slack", F.explode(F.sequence(F.lit(0), F.lit(TOP_RUNG))))
         .repartition("pool")
         .groupBy("pool", "start", "slack")

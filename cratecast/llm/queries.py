@@ -24,7 +24,7 @@ PACKING_TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 
 
 def duckdb_sql(name: str) -> str:
-    """The DuckDB statement in `sql/<name>.sql`, against which the query of that name is tested."""
+    """The DuckDB statement in `sql/<name>.sql`, which states the exact columns of a query for its tests."""
     return (resources.files("cratecast.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -56,11 +56,11 @@ def shard_documents(
 
 
 def place(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """The shard of each load, given one row of capacity per shard. The largest loads choose first."""
+    """The shard of each load, given one row of capacity per shard. Loads choose by falling largest dimension."""
     unit = np.maximum(capacity.mean(axis=0), 1e-9)
     needs, residual = loads / unit, capacity / unit
     chosen = np.empty(len(loads), np.int32)
-    for index in np.argsort(-needs.sum(axis=1), kind="stable"):
+    for index in np.argsort(-needs.max(axis=1), kind="stable"):
         need = needs[index]
         fits = residual[:, 0] >= need[0]
         chosen[index] = np.argmax(np.where(fits, residual @ need, -np.inf) if fits.any() else residual[:, 0])

@@ -65,7 +65,8 @@ def site_templates(pages: DataFrame, around: Recurrence, within: Recurrence) ->
     Pages with the same article count as one, so that copies do not make it a template. A host's list is at most
     1 / `around.share` times as long as that of its average page.
     """
-    hashed = spread(pages.select("host", "html")).mapInArrow(_subtrees, "host string, article long, subtrees array<long>")
+    pages = spread(pages.select("host", "html"))
+    hashed = pages.mapInArrow(_subtrees, "host string, article long, subtrees array<long>")
     # The null subtree is on every page, and so counts the host's pages.
     subtree = F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree")
     counts = hashed.select("host", "article", subtree).distinct().groupBy("host", "subtree").count()

@@ -32,6 +32,12 @@ CAUTION = 2.0
 STRENGTH_TIERS = (0.3, 0.45, 0.6, 0.75)
 PROXIMITY_WORDS = 5
 
+LEXICON_FEATURES = ("strength", *(f"density_{tier}" for tier in STRENGTH_TIERS))
+FEATURES = (
+    *(f"{kind}_{name}" for kind in ("word", "stem") for name in LEXICON_FEATURES),
+    *("second_person", "aimed_insults", "capitals", "obfuscation", "punctuation", "log_words"),
+)
+
 
 def strength(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """Wilson's lower bound on the share of toxic texts among those with a term. Spark columns work as well."""
@@ -75,7 +81,7 @@ class Texts:
 
     @cached_property
     def _terms(self) -> list[pa.Array]:
-        """For each kind of term, that of every distinct word. Stems end in a space, which no word holds."""
+        """For each kind of term, that of every distinct word. A space and its length mark a stem."""
         stems = (pc.utf8_slice_codeunits(self._spellings, 0, length) for length in STEM_LENGTHS)
         marks = (f" {length}" for length in STEM_LENGTHS)
         return [self._spellings, *(pc.binary_join_element_wise(*parts, "") for parts in zip(stems, marks, strict=True))]
@@ -91,7 +97,7 @@ class Texts:
         return pa.concat_tables(tables)
 
     def features(self, lexicon: Lexicon, labels: np.ndarray | None = None) -> np.ndarray:
-        """One row of features per text. `labels` are given for the texts from which the lexicon was counted."""
+        """One row of FEATURES per text. `labels` are given for the texts from which the lexicon was counted."""
         word_strengths, *stem_strengths = map(lexicon.strengths, self._terms)
         word_strengths[:, self._flags(pc.is_in(self._spellings, pa.array(INSULTS)))] = 1
         stem_strengths = np.maximum.reduce([word_strengths, *stem_strengths])
