@@ -183,12 +183,20 @@ def _locate_article(page: Page, deleted: list[bool], repeated: list[bool]) -> tu
     return [body, *headline], [region]
 
 
+def _article_hash(page: Page) -> int:
+    """A hash of all the text that may be the article while the site's template is not yet known."""
+    marked = [element for element in page.elements if element.kind in (ARTICLE, MAIN)]
+    verdicts = zip(_covered(page, marked or page.elements), _covered(page, _furniture(page)), strict=True)
+    blocks = compress(page.blocks, (possible and not furniture for possible, furniture in verdicts))
+    return xxh3_64_intdigest(" ".join(blocks).encode()) >> 1
+
+
 def _subtrees(batches: Batches) -> Batches:
     for chunk in chunks(batches, MEGABYTE, "html"):
         articles, subtrees = [], []
         for page in map(parse_page, chunk["html"].to_pylist()):
             subtrees.append(list({element.digest for element in page.elements}))
-            articles.append(xxh3_64_intdigest(main_text(page)[0].encode()) >> 1)
+            articles.append(_article_hash(page))
         yield pa.record_batch(
             {"host": chunk["host"], "article": articles, "subtrees": pa.array(subtrees, pa.list_(pa.int64()))}
         )
