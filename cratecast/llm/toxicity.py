@@ -21,7 +21,7 @@ from cratecast.functions.draws import SEED, uniform_draw
 from cratecast.llm.batches import MEGABYTE, Batches, chunks, lists, numbers
 from cratecast.llm.corpus import spread, texts_of
 from cratecast.llm.hyperminhash import shingle_sets
-from cratecast.llm.toxicity_features import STRENGTH_TIERS, Lexicon, Texts, strength
+from cratecast.llm.toxicity_features import STEM_LENGTHS, STRENGTH_TIERS, WHOLE_WORD, Lexicon, Texts, strength
 from cratecast.sources.scratch import checkpoint, materialize
 
 MAX_EXAMPLES = 30_000
@@ -97,11 +97,14 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 def _count_lexicon(examples: DataFrame) -> Lexicon:
     """The terms that lean towards toxic texts, at most MAX_TERMS of the strongest."""
-    counted = examples.mapInArrow(_term_counts, "term string, toxic long, clean long")
-    counts = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counted = examples.mapInArrow(_word_counts, "word string, toxic long, clean long")
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    words = counted.groupBy("word").agg(*sums).withColumn("length", F.explode(F.lit([WHOLE_WORD, *STEM_LENGTHS])))
+    term = F.when(F.col("length") == WHOLE_WORD, F.col("word")).otherwise(F.left("word", "length"))
     at_best = strength(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)))
-    leaning = counts.where(at_best >= STRENGTH_TIERS[0]).orderBy(at_best.desc(), "term").limit(MAX_TERMS).toArrow()
-    return Lexicon(leaning["term"].combine_chunks(), *numbers(leaning, "toxic", "clean"))
+    leaning = words.groupBy(term.alias("term"), "length").agg(*sums).where(at_best >= STRENGTH_TIERS[0])
+    strongest = leaning.orderBy(at_best.desc(), "term", "length").limit(MAX_TERMS).toArrow()
+    return Lexicon(strongest["term"].combine_chunks(), *numbers(strongest, "length", "toxic", "clean"))
 
 
 def _with_features(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -117,9 +120,9 @@ def _families(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "family": smallest})
 
 
-def _term_counts(batches: Batches) -> Batches:
+def _word_counts(batches: Batches) -> Batches:
     for chunk in chunks(batches, CHUNK_BYTES):
-        yield from Texts(chunk["text"]).term_counts(chunk["label"].to_numpy()).to_batches()
+        yield Texts(chunk["text"]).word_counts(chunk["label"].to_numpy())
 
 
 def _describe(lexicon: Lexicon, batches: Batches) -> Batches:

@@ -3,7 +3,6 @@
 import re
 import string
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ PARTING_SIGNS = b',;:()[]{}"/?|'
 CLINGING_SIGNS = string.punctuation + "«»“”‘’¿¡…"
 
 # A word's terms are its spelling and its first letters, which stand for its inflections and compounds.
-STEM_LENGTHS = (4, 5, 6, 7)
+WHOLE_WORD, STEM_LENGTHS = 0, (4, 5, 6, 7)
 # A term's strength is this many standard errors below the share of toxic texts among those that hold it.
 CAUTION = 2.0
 STRENGTH_TIERS = (0.3, 0.45, 0.6, 0.75)
@@ -47,18 +46,21 @@ def strength(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms, and the number of toxic and of clean training texts that hold each."""
+    """Terms with their stem `lengths`, and how many toxic and clean training texts hold each.
+
+    A stem adds up the counts of its words, so a few texts that are full of its forms can establish it.
+    """
 
     terms: pa.Array
+    lengths: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
 
-    def strengths(self, terms: pa.Array) -> np.ndarray:
-        """The terms' strengths as a clean and a toxic training text see them without itself, and as others do."""
-        own = [(0, 1), (1, 0), (0, 0)]
-        known = np.array([strength((self.toxic - toxic).clip(0), (self.clean - clean).clip(0)) for toxic, clean in own])
-        known[known < STRENGTH_TIERS[0]] = 0
-        return np.pad(known, [(0, 0), (0, 1)])[:, pc.index_in(terms, self.terms).fill_null(-1).to_numpy()]
+    def entries(self, spellings: pa.Array, length: int) -> np.ndarray:
+        """Where each word's term of this length stands in the lexicon, or -1."""
+        terms = spellings if length == WHOLE_WORD else pc.utf8_slice_codeunits(spellings, 0, length)
+        places = np.flatnonzero(self.lengths == length)
+        return np.append(places, -1)[pc.index_in(terms, self.terms.take(places)).fill_null(-1).to_numpy()]
 
 
 class Texts:
@@ -76,47 +78,38 @@ class Texts:
         bare = pc.utf8_lower(pc.utf8_trim(self._written, CLINGING_SIGNS))
         unusual = pc.and_not(pc.greater(pc.binary_length(bare), 1), pc.utf8_is_alpha(bare))
         plain = pa.array(map(_undisguised, bare.filter(unusual).to_pylist()), pa.string())
-        self._spellings = pc.replace_with_mask(bare, unusual, plain)
-        self._obfuscated = pc.not_equal(self._spellings, bare)
-
-    @cached_property
-    def _terms(self) -> list[pa.Array]:
-        """For each kind of term, that of every distinct word. A space and its length mark a stem."""
-        stems = (pc.utf8_slice_codeunits(self._spellings, 0, length) for length in STEM_LENGTHS)
-        marks = (f" {length}" for length in STEM_LENGTHS)
-        return [self._spellings, *(pc.binary_join_element_wise(*parts, "") for parts in zip(stems, marks, strict=True))]
-
-    def term_counts(self, labels: np.ndarray) -> pa.Table:
-        """Each `term` with the number of `toxic` and of `clean` texts that hold it."""
-        tables = []
-        for terms in map(pc.dictionary_encode, self._terms):
-            pairs = np.sort(terms.indices.to_numpy().astype(np.int64)[self._codes] * self.size + self._rows)
-            term, row = np.divmod(pairs[run_bounds(pairs)[:-1]], self.size)
-            counts = np.bincount(2 * term + labels[row], minlength=2 * len(terms.dictionary))
-            tables.append(pa.table({"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]}))
-        return pa.concat_tables(tables)
+        spellings = pc.replace_with_mask(bare, unusual, plain)
+        self._obfuscated, coded = pc.not_equal(spellings, bare), spellings.dictionary_encode()
+        self._spellings, self._words = coded.dictionary, coded.indices.to_numpy().astype(np.int64)[self._codes]
+
+    def word_counts(self, labels: np.ndarray) -> pa.RecordBatch:
+        """Each `word` with the number of `toxic` and of `clean` texts that hold it."""
+        pairs = np.sort(self._words * self.size + self._rows)
+        word, row = np.divmod(pairs[run_bounds(pairs)[:-1]], self.size)
+        counts = np.bincount(2 * word + labels[row], minlength=2 * len(self._spellings))
+        return pa.record_batch({"word": self._spellings, "toxic": counts[1::2], "clean": counts[::2]})
 
     def features(self, lexicon: Lexicon, labels: np.ndarray | None = None) -> np.ndarray:
         """One row of FEATURES per text. `labels` are given for the texts from which the lexicon was counted."""
-        word_strengths, *stem_strengths = map(lexicon.strengths, self._terms)
-        word_strengths[:, self._flags(pc.is_in(self._spellings, pa.array(INSULTS)))] = 1
-        stem_strengths = np.maximum.reduce([word_strengths, *stem_strengths])
-        hits = np.flatnonzero(stem_strengths.any(axis=0)[self._codes])
-        rows, codes = self._rows[hits], self._codes[hits]
-        view = -1 if labels is None else labels[rows]
+        entries = np.array([lexicon.entries(self._spellings, length) for length in (WHOLE_WORD, *STEM_LENGTHS)])
+        is_insult = self._flags(pc.is_in(self._spellings, pa.array(INSULTS)))
+        hits = np.flatnonzero((is_insult | (entries >= 0).any(axis=0))[self._words])
+        rows, words = self._rows[hits], self._words[hits]
+        by_term = np.array([_strengths(lexicon, found, rows, words, labels) for found in entries[:, words]])
+        by_term[:, is_insult[words]] = 1
         n_words = np.maximum(self._count(self._rows), 1)
 
         columns = []
-        for strengths in (word_strengths[view, codes], stem_strengths[view, codes]):
+        for strengths in (by_term[0], by_term.max(axis=0)):
             strongest = np.zeros(self.size)
             np.maximum.at(strongest, rows, strengths)
             columns += [strongest, *(self._count(rows[strengths >= tier]) / n_words for tier in STRENGTH_TIERS)]
 
-        addressing = np.flatnonzero(self._flags(pc.is_in(self._spellings, pa.array(SECOND_PERSON)))[self._codes])
+        addressing = np.flatnonzero(self._flags(pc.is_in(self._spellings, pa.array(SECOND_PERSON)))[self._words])
         # Texts are set apart by more than the reach of a word.
         address_places, hit_places = (at + PROXIMITY_WORDS * self._rows[at] for at in (addressing, hits))
         nearby = np.searchsorted(address_places, [hit_places - PROXIMITY_WORDS, hit_places + PROXIMITY_WORDS + 1])
-        aimed = (nearby[0] < nearby[1]) & (word_strengths[view, codes] >= STRENGTH_TIERS[1])
+        aimed = (nearby[0] < nearby[1]) & (by_term[0] >= STRENGTH_TIERS[1])
         columns += [self._count(self._rows[addressing]) / n_words, self._count(rows[aimed]) / n_words]
         for marked in (pc.utf8_is_upper(self._written), self._obfuscated):
             columns.append(self._count(self._rows[self._flags(marked)[self._codes]]) / n_words)
@@ -130,6 +123,20 @@ class Texts:
         return condition.to_numpy(zero_copy_only=False)
 
 
+def _strengths(
+    lexicon: Lexicon, entries: np.ndarray, rows: np.ndarray, words: np.ndarray, labels: np.ndarray | None
+) -> np.ndarray:
+    """The strength of the entries found for some words. A training text leaves out what it added to their counts."""
+    toxic, clean = (np.append(counts, 0)[entries] for counts in (lexicon.toxic, lexicon.clean))
+    if labels is not None:
+        _, first_uses = np.unique(rows << 32 | words, return_index=True)
+        _, text_term = np.unique(rows << 32 | entries + 1, return_inverse=True)
+        own = np.bincount(text_term[first_uses])[text_term] * (entries >= 0)
+        toxic, clean = toxic - own * labels[rows], clean - own * (1 - labels[rows])
+    strengths = strength(toxic, clean)
+    return np.where(strengths >= STRENGTH_TIERS[0], strengths, 0)
+
+
 def _undisguised(word: str) -> str:
     """The letters that a word such as "1d.i0t" stands for; numbers and other words without letters stay."""
     return re.sub(r"[\W\d_]+", "", word.translate(LOOK_ALIKES)) if any(map(str.isalpha, word)) else word
