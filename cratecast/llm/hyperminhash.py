@@ -22,6 +22,8 @@ HASH_BITS = 53
 CHANCE_MATCH_RATE = 0.1699194871597391
 # An estimate falls this many standard deviations short about once in a million pairs.
 ESTIMATE_DEVIATIONS = 5
+# The fraction of the golden ratio in 64 bits, the usual odd multiplier.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -48,7 +50,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded[ranges(starts[:-1], n_words)] = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes]
     rolling = np.zeros(starts[-1], np.uint64)
     for step in range(width):
-        rolling *= 0x9E3779B97F4A7C15
+        rolling *= GOLDEN_RATIO
         rolling += padded[step : step + starts[-1]]
 
     n_runs = np.maximum(n_words - width + 1, n_words > 0)
@@ -73,7 +75,7 @@ def sketch(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for attempt in count():
         if not len(unfilled):
             break
-        seeds = scramble(np.arange(2**attempt, 2 ** (attempt + 1), dtype=np.uint64))
+        seeds = scramble(np.arange(2**attempt, 2 ** (attempt + 1), dtype=np.uint64) * GOLDEN_RATIO)
         drawn = scramble(hashes[ranges(offsets[unfilled], sizes[unfilled])] ^ seeds[:, None])
         cells = np.repeat(np.arange(len(unfilled)) * BUCKETS, sizes[unfilled]) + (drawn.view(np.int64) & (BUCKETS - 1))
         smallest = np.full((len(unfilled), BUCKETS), empty, np.uint64)
