@@ -58,14 +58,19 @@ def balanced_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def absent_from(arrivals: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The arrivals that equal no stored row in `columns`, with nulls equal to nulls.
+def sifted(stored: DataFrame, few: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that may equal one of a few others in `columns`, found without a shuffle.
 
-    The stored side is taken to be far larger, so small arrivals are used to sift it before any shuffle.
+    The fingerprints of those others are broadcast, so the caller must have counted them.
     """
-    row, fingerprint = F.struct(*columns).alias("_row"), F.xxhash64(*columns).alias("_fingerprint")
-    if fits_broadcast(arrivals):
-        stored = stored.select("*", fingerprint).join(F.broadcast(arrivals.select(fingerprint)), "_fingerprint", "semi")
+    fingerprint = F.xxhash64(*columns).alias("_fingerprint")
+    suspects = stored.select("*", fingerprint).join(F.broadcast(few.select(fingerprint)), "_fingerprint", "semi")
+    return suspects.drop("_fingerprint")
+
+
+def absent_from(arrivals: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The arrivals that equal no stored row in `columns`, with nulls equal to nulls."""
+    row = F.struct(*columns).alias("_row")
     return arrivals.select("*", row).join(stored.select(row), "_row", "left_anti").drop("_row")
 
 

@@ -1,8 +1,6 @@
 """A stored training panel that follows the purchase history, rewriting only the cells that new lines reach."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +10,6 @@ from cratecast.operators.sizes import tasks_for
 from cratecast.prepare.cell_panel import CELL_KEY, CELL_VALUES, ROLLING_WEEKS, CellPanel, cell_values, sales_map
 from cratecast.prepare.cleaning import as_lines, real_sales
 from cratecast.prepare.holdout import distinct_weeks
-from cratecast.session import in_parallel
 from cratecast.sources.history import PurchaseHistory
 from cratecast.sources.increments import IncrementalTable
 from cratecast.sources.schemas import PAIR
@@ -21,7 +18,7 @@ VALUES_SCHEMA = "items bigint, items_last_week bigint, items_roll4_mean double,
 
 
 class CellStore:
-    """The cells of `CellPanel` as an upserted table.
+    """The cells of `CellPanel` as an upserted table, partitioned by week.
 
     Every stored row keeps the values that it `replaced`, so changes can be listed without reading the rest.
     """
@@ -30,7 +27,7 @@ class CellStore:
         schema = StructType.fromDDL(
             f"customer_id bigint, product_id bigint, week int, {VALUES_SCHEMA}, replaced struct<{VALUES_SCHEMA}>"
         )
-        self.table = IncrementalTable(spark, f"{root}/cells", schema, keys=CELL_KEY)
+        self.table = IncrementalTable(spark, f"{root}/cells", schema, "week", keys=CELL_KEY)
 
     def rows(self) -> DataFrame:
         """The current cells."""
@@ -43,7 +40,7 @@ class CellStore:
             return
         lines = as_lines(real_sales(history.added(after=seen)), running_week)
         if seen:
-            cells = self._changed_cells(lines)
+            cells = self.changed_cells(lines)
         else:
             cells = CellPanel.of(lines).rows().withColumn("replaced", F.lit(None))
         self.table.append(cells, source_version=latest)
@@ -57,9 +54,10 @@ class CellStore:
         differs = ~F.struct(*CELL_VALUES).eqNullSafe(F.col("replaced"))
         return current.where(differs).select(*CELL_KEY, *CELL_VALUES, change.alias("change"))
 
-    def _changed_cells(self, lines: DataFrame) -> DataFrame:
+    def changed_cells(self, lines: DataFrame) -> DataFrame:
+        """The cells that new clean lines add or alter. Only the weeks within their reach are read."""
         stored = self.table.stored()
-        old, touched = in_parallel(lines.sparkSession, *(partial(distinct_weeks, rows) for rows in (stored, lines)))
+        old, touched = sorted(map(int, self.table.partitions())), distinct_weeks(lines)
         opened = sorted(set(touched) - set(old))
         all_weeks, new_weeks = week_array(old + opened), week_array(opened)
 
@@ -68,7 +66,7 @@ class CellStore:
         totals = [F.max("held").alias("held"), F.sum("added").alias("added"), F.count("version").alias("versions")]
         by_week = [sales_map(name).alias(f"{name}_by_week") for name in ("held", "added", "items")]
         pairs = (
-            _cells_in_reach(stored, lines, old, opened)
+            _cells_in_reach(stored, lines, old, touched)
             .unionByName(added, allowMissingColumns=True)
             .repartition(tasks_for(stored), *PAIR)
             .groupBy(*CELL_KEY)
@@ -89,15 +87,19 @@ class CellStore:
         )
 
 
-def _cells_in_reach(stored: DataFrame, lines: DataFrame, old_weeks: list[int], new_weeks: list[int]) -> DataFrame:
+def _cells_in_reach(stored: DataFrame, lines: DataFrame, old_weeks: list[int], touched: list[int]) -> DataFrame:
     """The stored cells that a refresh needs, some of them twice.
 
-    These are one whole week, which names every known pair; the purchases around each new week; and the
-    purchases of the few pairs that have a late line.
+    These are one whole week, which names every known pair; the purchases around each new week; and, around each
+    week with a late line, the purchases of the few pairs that have one.
     """
-    week, is_bought = F.col("week"), F.col("label") == 1
-    near = [old for old in old_weeks if any(abs(old - new) <= ROLLING_WEEKS for new in new_weeks)]
-    around_new_weeks = stored.where(week.isin(old_weeks[-1:] if new_weeks else []) | (is_bought & week.isin(near)))
-    late_pairs = broadcast_if_small(lines.where(~week.isin(new_weeks)).select(*PAIR).distinct())
-    needed = around_new_weeks.unionByName(stored.where(is_bought).join(late_pairs, PAIR, "left_semi"))
+    week, late_weeks = F.col("week"), set(touched) & set(old_weeks)
+
+    def bought_near(weeks: set[int]) -> Column:
+        near = [old for old in old_weeks if any(abs(old - other) <= ROLLING_WEEKS for other in weeks)]
+        return (F.col("label") == 1) & week.isin(near)
+
+    around_new_weeks = stored.where(week.isin(old_weeks[-1:]) | bought_near(set(touched) - late_weeks))
+    late_pairs = broadcast_if_small(lines.where(week.isin(sorted(late_weeks))).select(*PAIR).distinct())
+    needed = around_new_weeks.unionByName(stored.where(bought_near(late_weeks)).join(late_pairs, PAIR, "left_semi"))
     return needed.select(*CELL_KEY, F.col("items").alias("held"), "version")

@@ -16,7 +16,7 @@ from cratecast.sources.schemas import PURCHASE_BATCHES
 
 BYTES_PER_TRIGGER = 256 * 1024**3
 
-# Totals are rewritten as one increment once they consist of more than this many.
+# The increments of this many micro-batches may pile up before they are gathered into one.
 MAX_INCREMENTS = 30
 
 
@@ -75,14 +75,15 @@ class RunningTotals(StreamJob):
     def process(self, arrivals: DataFrame) -> None:
         self.remember(arrivals)
         keys, latest = list(self.totals.keys), self.seen.version
-        new_rows = self.seen.added(after=self.totals.source_version)
-        changed = self.contributions(new_rows).groupBy(*keys).agg(*self.aggregates())
+        contributions = self.contributions(self.seen.added(after=self.totals.source_version))
+        changed = contributions.groupBy(*keys).agg(*self.aggregates())
         if self.totals.version:
-            earlier = self.totals.stored().join(broadcast_if_small(changed.select(*keys)), keys, "left_semi")
+            in_reach = self.totals.stored_beside(contributions)
+            earlier = in_reach.join(broadcast_if_small(changed.select(*keys)), keys, "left_semi")
             changed = self.totals.latest(earlier).unionByName(changed).groupBy(*keys).agg(*self.aggregates())
         self.totals.append(changed, source_version=latest)
-        if len(self.totals.live_commits()) > MAX_INCREMENTS:
-            self.totals.compact()
+        for table in (self.seen, self.totals):
+            table.limit_increments(MAX_INCREMENTS)
 
     def result(self) -> DataFrame:
         """The current totals."""

@@ -22,8 +22,8 @@ class PredictionHits(RunningTotals):
         self._predictions = predictions
         pairs = StructType.fromDDL("batch_date date, customer_id bigint, product_id bigint")
         figures = StructType.fromDDL("batch_date date, bought_pairs bigint, predictions bigint, hits bigint")
-        self.seen = IncrementalTable(spark, f"{self.folder}/bought_pairs", pairs, partition_by=["batch_date"])
-        self.totals = IncrementalTable(spark, f"{self.folder}/totals", figures, keys=["batch_date"])
+        self.seen = IncrementalTable(spark, f"{self.folder}/bought_pairs", pairs, "batch_date")
+        self.totals = IncrementalTable(spark, f"{self.folder}/totals", figures, "batch_date", keys=["batch_date"])
 
     def remember(self, arrivals: DataFrame) -> None:
         self.seen.append_unseen(bought_pairs(arrivals))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cratecast.sources.history import PurchaseHistory
-from cratecast.streaming.base import StreamJob
+from cratecast.streaming.base import MAX_INCREMENTS, StreamJob
 
 
 class HistoryIngest(StreamJob):
@@ -17,3 +17,4 @@ class HistoryIngest(StreamJob):
 
     def process(self, arrivals: DataFrame) -> None:
         self.history.merge(arrivals)
+        self.history.table.limit_increments(MAX_INCREMENTS)

@@ -17,13 +17,13 @@ from cratecast.streaming.base import RunningTotals
 
 
 class SalesTotals(RunningTotals):
-    """Totals over the distinct clean lines, whichever batches they were sent in."""
+    """Totals over the distinct clean lines, whichever batches they were sent in, partitioned by their `period`."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str, period: str, keys: list[str]) -> None:
         super().__init__(spark, root)
         self._sales = PurchaseHistory(spark, self.folder)
         self.seen = self._sales.table
-        self.totals = IncrementalTable(spark, f"{self.folder}/totals", StructType.fromDDL(schema), keys)
+        self.totals = IncrementalTable(spark, f"{self.folder}/totals", StructType.fromDDL(schema), period, keys)
 
     @abstractmethod
     def keyed(self, lines: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class WeeklyPairTotals(SalesTotals):
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, self.SCHEMA, CELL_KEY)
+        super().__init__(spark, root, self.SCHEMA, "week", CELL_KEY)
 
     def keyed(self, lines: DataFrame) -> DataFrame:
         return lines.withColumnRenamed("purchase_date", "last_purchase")
@@ -64,7 +64,7 @@ class DailyCategoryTotals(SalesTotals):
     SCHEMA = "purchase_day date, category string, n_lines bigint, items bigint"
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame) -> None:
-        super().__init__(spark, root, self.SCHEMA, ["purchase_day", "category"])
+        super().__init__(spark, root, self.SCHEMA, "purchase_day", ["purchase_day", "category"])
         self._categories = products.select("product_id", "category").distinct()
 
     def keyed(self, lines: DataFrame) -> DataFrame:

@@ -1,12 +1,25 @@
 """The properties of Spark's plans on which speed at scale rests."""
 
+import re
+from datetime import datetime
+from unittest import mock
+
 import pytest
 
 from cratecast.features.examples import ForecastData
+from cratecast.operators import joins
+from cratecast.operators.dimensions import Dimensions
 from cratecast.plans import catalog
+from cratecast.prepare.cell_store import CellStore
 from cratecast.session import BROADCAST_BYTES
-from cratecast.sources.tables import read_inputs
-from tests.support import physical_plan, settings
+from cratecast.sources.history import PurchaseHistory
+from cratecast.sources.schemas import PURCHASES
+from cratecast.sources.tables import read_inputs, read_table
+from cratecast.streaming.sales import WeeklyPairTotals
+from tests.support import frame, physical_plan, settings
+
+# One purchase on the first of each month, which is in the weeks 1, 5, 9, 14, 18, 22, 27, 31, 35, 40, 44 and 48.
+MONTHLY_LINES = [(1, 1, month, datetime(2024, month, 1), 1.0, 1.0) for month in range(1, 13)]
 
 ONE_SHUFFLE = [
     "clean_purchases",
@@ -57,3 +70,41 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
 def test_scans_read_only_the_columns_in_use(plan_of):
     assert "ReadSchema: struct<customer_id:bigint,product_id:bigint>" in plan_of("favourite_products")
     assert "ReadSchema: struct<purchase_date:timestamp_ntz>" in plan_of("week_numbering")
+
+
+def partitions_read(plan):
+    """The numbers in the partition filter of each scan."""
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", re.sub(r"#\d+", "", plan))
+    return [set(map(int, re.findall(r"\d+", text))) for text in filters]
+
+
+def test_late_lines_sift_old_months_even_if_their_batch_cannot_be_broadcast(spark, tmp_path):
+    history = PurchaseHistory(spark, str(tmp_path))
+    history.merge(frame(spark, MONTHLY_LINES, PURCHASES))
+    new = [(2, 1, order, datetime(2024, 12 if order else 1, 2), 1.0, 1.0) for order in range(50)]
+    batch = frame(spark, new + MONTHLY_LINES[:2], PURCHASES).selectExpr("*", "202400 + month(purchase_date) AS period")
+    with settings(spark, {BROADCAST_BYTES: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unseen = history.table.unseen(batch)
+        plan = physical_plan(unseen)
+    sifting = plan[plan.index("BroadcastHashJoin") :]
+    assert partitions_read(sifting[: sifting.index("Exchange")]) == [{202401, 202402}]
+    assert partitions_read(plan) == [{202401, 202402}, {202412}]
+    assert sorted(row[:-1] for row in unseen.collect()) == new
+
+
+def test_stored_cells_and_totals_are_read_only_in_the_weeks_in_reach(spark, tmp_path):
+    totals, store = WeeklyPairTotals(spark, str(tmp_path)), CellStore(spark, str(tmp_path))
+    totals.process(frame(spark, MONTHLY_LINES, PURCHASES))
+    store.refresh(PurchaseHistory(spark, totals.folder))
+    lines = frame(spark, [(1, 1, 5, 2), (1, 1, 49, 2)], "customer_id long, product_id long, week int, items long")
+    assert partitions_read(physical_plan(totals.totals.stored_beside(lines))) == [{5, 49}]
+    assert partitions_read(physical_plan(store.changed_cells(lines))) == [{48}, {1, 5, 9}]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_no_join_is_run_a_second_time_to_sample_its_keys(spark, small_dir):
+    tables = (frame(spark, [(1, 1)], f"customer_id long, attribute_{number} int") for number in range(4))
+    with mock.patch.object(joins, "find_heavy_groups", wraps=joins.find_heavy_groups) as sampling:
+        Dimensions.of(*tables).attach(read_table(spark, small_dir, "purchases"))
+        catalog.all_queries()["missed_purchases"](spark, small_dir)
+    assert ["Join" in physical_plan(call.args[0]) for call in sampling.call_args_list] == [False]
