@@ -26,6 +26,7 @@ from cratecast.streaming.ingest import HistoryIngest
 from cratecast.streaming.sales import DailyCategoryTotals, WeeklyPairTotals
 
 SHOWN_ROWS = 100
+QUERY_OPTIONS = ("output_dir", "run_date", "trials", "trained_run", "recall_floor")
 
 # Each stream job with the stored tables that it joins.
 STREAMS = {
@@ -58,7 +59,7 @@ def list_queries(args: argparse.Namespace) -> None:
 def run_query(args: argparse.Namespace) -> None:
     """Run a named query, and show or save its result."""
     query = catalog.all_queries()[args.name]
-    given = {name: vars(args)[name] for name in ("output_dir", "run_date", "trials") if vars(args)[name] is not None}
+    given = {name: vars(args)[name] for name in QUERY_OPTIONS if vars(args)[name] is not None}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
     result = query(_session(args), args.data, **given)
@@ -70,9 +71,8 @@ def run_query(args: argparse.Namespace) -> None:
 
 def upload(args: argparse.Namespace) -> None:
     """Check the files of a folder and deliver the accepted ones to a run."""
-    sent = uploads.read_sent_files(_session(args), args.folder, args.date)
-    uploads.store_accepted(sent, args.root)
-    uploads.check_uploads(sent).show(SHOWN_ROWS, truncate=False)
+    judged = uploads.deliver_folder(_session(args), args.folder, RunFolder(args.root, args.date))
+    judged.show(SHOWN_ROWS, truncate=False)
 
 
 def seed(args: argparse.Namespace) -> None:
@@ -153,6 +153,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--output-dir", help="folder for the files that the query itself writes")
     query.add_argument("--run-date", type=date.fromisoformat, help="date under which those files go")
     query.add_argument("--trials", type=int, help="number of settings to try")
+    query.add_argument("--trained-run", help="folder of the run whose model to use instead of the table model_nodes")
+    query.add_argument("--recall-floor", type=float, help="share of the bought pairs that a list should hold")
 
     command("seed", seed).add_argument("purchases", help="Parquet file or folder of either layout")
     sending, weekly = command("upload", upload), command("run", run_week)

@@ -33,6 +33,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The length of each file in a folder, without the hidden ones that Spark would not read either."""
+    file_system, location = _locate(spark, folder)
+    found = {status.getPath().getName(): status for status in file_system.listStatus(location) if status.isFile()}
+    return {name: found[name].getLen() for name in sorted(found) if not name.startswith((".", "_"))}
+
+
+def copy_whole(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to a hidden name beside `target` and then rename it, so that a stop leaves no half of it."""
+    unfinished = f"{target.rpartition('/')[0]}/.unfinished-{uuid.uuid4().hex}"
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, unfinished), False, spark._jsc.hadoopConfiguration())
+    rename(spark, unfinished, target)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file. A file system that will not replace an existing `target` makes this an error."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a UTF-8 file, creating its folder if needed."""
     file_system, location = _locate(spark, path)
@@ -43,12 +65,12 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read a small file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """Read a small file, or the first `limit` bytes of any."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 

@@ -13,9 +13,11 @@ from cratecast.sources.scratch import output_folder
 
 # Places within a run's folder.
 INPUTS = "data"
+HISTORY_VERSIONS = "history_versions.json"
 LINES = "data_processed/lines.parquet"
 PAIR_HISTORIES = "data_processed/pair_histories.parquet"
 OUTLET_ATTRIBUTES = "data_processed/outlets.parquet"
+OUTLET_FINGERPRINT = "data_processed/outlets_fingerprint.txt"
 PRODUCT_ATTRIBUTES = "data_processed/products.parquet"
 PROCESSED_ROWS = "data_processed/rows.parquet"
 HOLDOUT = "holdout"
@@ -33,6 +35,7 @@ TEST_SCORES = "train/test_scores.parquet"
 CLASS_REPORT = "train/class_report.json"
 METRICS = "train/metrics.json"
 BUNDLE = "model_export"
+MODEL_NODES = "model_nodes.parquet"
 PREDICTIONS = "predictions/scores.parquet"
 RECOMMENDATIONS = "predictions/recommendations.csv"
 FINISHED_STAGES = "finished"
@@ -60,6 +63,12 @@ class RunFolder:
         """The folder of a run, by default today's under a new root in the shared folder."""
         return cls(output_folder(spark, root), run_date or date.today())
 
+    @classmethod
+    def of_path(cls, path: str) -> RunFolder:
+        """The run whose folder has this path."""
+        root, _, name = path.rstrip("/").rpartition("/")
+        return cls(root or ".", date.fromisoformat(name))
+
     def __truediv__(self, place: str) -> str:
         return f"{self.root}/{self.run_date.isoformat()}/{place}"
 

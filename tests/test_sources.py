@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -13,9 +14,10 @@ from cratecast.operators.joins import DuplicateKeyError
 from cratecast.plans import ingestion, panels, recommendations
 from cratecast.prepare.cell_store import CellStore
 from cratecast.session import in_parallel
-from cratecast.sources import files
+from cratecast.sources import files, runs, uploads
 from cratecast.sources.history import PurchaseHistory, merge_delivery
 from cratecast.sources.ranked_lists import read_dated_lists, write_dated_lists
+from cratecast.sources.runs import RunFolder
 from cratecast.sources.schemas import PAIRS, PURCHASES, RECOMMENDATIONS, TABLES
 from cratecast.sources.scratch import intermediate_scope, materialize, shared_folder
 from cratecast.sources.tables import SchemaError, collect_at_most, read_delivery, read_tables
@@ -50,6 +52,17 @@ def test_compaction_changes_neither_the_rows_nor_what_followers_see(spark, tmp_p
     assert sorted(map(tuple, history.added(after=2).collect()), key=str) == LINES[2:]
 
 
+def test_gathering_leaves_older_gatherings_alone_until_they_pile_up(spark, tmp_path):
+    history, kinds = PurchaseHistory(spark, str(tmp_path)), []
+    for count, line in enumerate(LINES, 1):
+        history.merge(frame(spark, [line], PURCHASES))
+        history.table.limit_increments(1)
+        kinds.append([commit.kind for commit in history.table.live_commits()])
+        assert sorted(map(tuple, history.rows().collect()), key=str) == LINES[:count]
+    assert kinds == [["rows"], ["gathered"], ["gathered", "rows"], ["gathered", "gathered"], ["snapshot"]]
+    assert sorted(map(tuple, history.rows(as_of=4).collect())) == LINES[:3]
+
+
 def test_stored_cells_do_not_depend_on_order_repeats_or_stops(spark, awkward_dir, tmp_path):
     purchases, batches = read_tables(spark, awkward_dir, "purchases", "purchase_batches")
     history, store = PurchaseHistory(spark, str(tmp_path)), CellStore(spark, str(tmp_path))
@@ -156,6 +169,23 @@ def test_only_accepted_uploads_are_stored_and_none_escapes_its_folder(spark, awk
     }
 
 
+def test_a_stop_during_an_upload_leaves_the_run_waiting(spark, tmp_path, monkeypatch):
+    # Made-up files that only begin like Parquet.
+    sent, run = tmp_path / "sent", RunFolder(f"{tmp_path}/runs", BATCH_DATES[0])
+    sent.mkdir()
+    for name in runs.REQUIRED_INPUTS:
+        (sent / name).write_bytes(b"PAR1" + name.encode())
+    (sent / "short").write_bytes(b"PAR")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "rename", mock.Mock(side_effect=InterruptedError))
+        uploads.deliver_folder(spark, str(sent), run)
+    assert runs.missing_inputs(spark, run) == list(runs.REQUIRED_INPUTS)
+    for _ in range(2):
+        judged = uploads.deliver_folder(spark, str(sent), run).collect()
+        assert [row.status for row in judged] == ["ok", "ok", "ok", "too_small"]
+    assert not runs.missing_inputs(spark, run) and Path(run.input("outlets")).read_bytes() == b"PAR1outlets.parquet"
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, changeable | {"spark.checkpoint.dir": str(tmp_path)}):
