@@ -7,13 +7,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratecast.functions.literals import array_of
-from cratecast.functions.numeric import or_zero
+from cratecast.functions.numeric import or_zero, ratio
 from cratecast.operators.dimensions import Dimensions
 from cratecast.operators.distributions import describe, has_value, most_frequent
 from cratecast.operators.joins import lookup
@@ -25,8 +24,8 @@ from cratecast.sources.tables import name_table, write_table
 # The commonest values of a category are held in Python; the rest stay in a table and are joined.
 LISTED_VALUES = 500
 
-# Models tell this many of a category's commonest values apart and treat the rare ones as one.
-MODEL_LEVELS = 31
+# A value's purchase rate is drawn towards the overall one as if it had this many more rows.
+SMOOTHING_ROWS = 20
 
 
 class Scale(NamedTuple):
@@ -43,6 +42,19 @@ class Scale(NamedTuple):
         median, low, span = (f"double('{value!r}')" for value in (self.median, self.min, self.max - self.min or 1.0))
         return f"(coalesce(double(`{name}`), {median}) - {low}) / {span}"
 
+    def first_above(self, scaled: float) -> float:
+        """The smallest number that `sql` maps above `scaled`, exact to the last bit."""
+        span = self.max - self.min or 1.0
+        below, above = (self.min + (scaled + step) * span + step * abs(self.min) for step in (-1, 1))
+        while below < (middle := (below + above) / 2) < above:
+            below, above = (below, middle) if (middle - self.min) / span > scaled else (middle, above)
+        return above
+
+
+def rate_name(category: str) -> str:
+    """The model feature that stands for a category."""
+    return f"{category}_rate"
+
 
 def _category_values(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """The counts of the categories' non-null values, each with its text as `value`."""
@@ -82,51 +94,66 @@ def vocabulary(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:
 class FeatureEncoder:
     """A fitted transformation.
 
-    `levels` lists each category's values, commonest first, up to LISTED_VALUES. `known` has all of them.
+    `levels` lists each category's values, commonest first, up to LISTED_VALUES. `known` has all of them, each with
+    the `rate` at which its training rows were purchases. Models take that rate, so every value has its own
+    effect however many there are. A value that training never saw has the `base_rate` of all rows.
     """
 
     scales: dict[str, Scale]
     levels: dict[str, list[str]]
     known: DataFrame
+    default_rates: dict[str, float]
+    base_rate: float
 
     @classmethod
     def fit(cls, counts: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> FeatureEncoder:
-        """Fit on the value counts of the training rows."""
-        values = _category_values(counts, categorical)
+        """Fit on the value counts of the training rows: `n`, and for the rates the `positives` among them."""
+        positives = F.col("positives") if "positives" in counts.columns else F.lit(0)
+        (base_rate,) = counts.agg(ratio(F.sum(positives), F.sum("n"))).first()
+        rate = (positives + SMOOTHING_ROWS * base_rate) / (F.col("n") + SMOOTHING_ROWS)
+        values = _category_values(counts, categorical).withColumn("rate", rate)
         parameters, commonest = in_parallel(
             counts.sparkSession,
             describe(counts.where(F.col("feature").isin(*numeric))).select("feature", *Scale._fields).collect,
-            most_frequent(values, LISTED_VALUES).select("position", "feature", "value").collect,
+            most_frequent(values, LISTED_VALUES).select("position", "feature", "value", "rate").collect,
         )
         scales = {feature: Scale(*figures) for feature, *figures in parameters}
         return cls(
             {name: scales.get(name, Scale(None, None, None)) for name in numeric},
             {name: [row.value for row in sorted(commonest) if row.feature == name] for name in categorical},
-            values.select("feature", "value"),
+            values.select("feature", "value", "rate"),
+            {row.feature: row.rate for row in commonest if row.position == 1},
+            base_rate,
         )
 
     def save(self, path: str) -> None:
         """Write the transformation to a folder."""
+        parameters = {"levels": self.levels, "default_rates": self.default_rates, "base_rate": self.base_rate}
         scales = {name: scale._asdict() for name, scale in self.scales.items()}
         write_table(self.known, f"{path}/values.parquet")
-        files.write_json(self.known.sparkSession, f"{path}/parameters.json", {"scales": scales, "levels": self.levels})
+        files.write_json(self.known.sparkSession, f"{path}/parameters.json", {"scales": scales, **parameters})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureEncoder:
         """Read a transformation written by `save`."""
         saved = files.read_json(spark, f"{path}/parameters.json")
-        known = spark.read.schema("feature string, value string").parquet(f"{path}/values.parquet")
-        return cls({name: Scale(**scale) for name, scale in saved["scales"].items()}, saved["levels"], known)
+        scales = {name: Scale(**scale) for name, scale in saved.pop("scales").items()}
+        known = spark.read.schema("feature string, value string, rate double").parquet(f"{path}/values.parquet")
+        return cls(scales=scales, known=known, **saved)
 
     @property
     def feature_names(self) -> list[str]:
-        """The columns behind the slots of `with_vector`, in order."""
-        return [*self.scales, *self.levels]
+        """The features behind the slots of `with_vector`, in order: the numbers, then each category's rate."""
+        return [*self.scales, *map(rate_name, self.levels)]
 
     @property
     def input_names(self) -> list[str]:
         """The columns that `with_model_inputs` adds, in the order of `feature_names`."""
-        return [*(f"scaled_{name}" for name in self.scales), *(f"code_{name}" for name in self.levels)]
+        return [*(f"scaled_{name}" for name in self.scales), *map(rate_name, self.levels)]
+
+    def scale_of(self, feature: str) -> Scale:
+        """How one of `feature_names` is filled and scaled. A rate is taken as it is."""
+        return self.scales.get(feature, Scale(self.base_rate, 0.0, 1.0))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace those features that the rows have by their encoded form.
@@ -135,7 +162,7 @@ class FeatureEncoder:
         or null if training never saw it.
         """
         present = rows.columns
-        columns: list[Column | str] = [name for name in present if name not in self.feature_names]
+        columns: list[Column | str] = [name for name in present if name not in (*self.scales, *self.levels)]
         columns += [
             F.expr(f"{scale.sql(name)} AS `scaled_{name}`") for name, scale in self.scales.items() if name in present
         ]
@@ -149,60 +176,42 @@ class FeatureEncoder:
         return rows.select(*columns)
 
     def coded(self, dimensions: Dimensions) -> Dimensions:
-        """The tables with the codes of their categories, so that no fact has to look up a text."""
-
-        def with_codes(table: DataFrame) -> DataFrame:
-            categories = [name for name in table.columns if name in self.levels]
-            return table.withColumns({f"code_{name}": self._codes[name] for name in categories})
-
-        return Dimensions.of(*map(with_codes, dimensions.tables))
+        """One stored table per key with the rates of its categories, so that no fact has to look up a text."""
+        return Dimensions.of(*map(self._with_rates, dimensions.tables)).merged()
 
     def with_model_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add `scaled_NAME` for each number and `code_NAME` for each category, none of them null.
+        """Add `scaled_NAME` for each number and `NAME_rate` for each category, none of them null.
 
-        Codes count from the commonest value, which also stands in for nulls. Rare and unseen values share
-        the last code. Codes that came with `coded` tables are kept.
+        The commonest value stands in for a null category. Rates that came with `coded` tables are kept.
         """
         inputs = {f"scaled_{name}": F.expr(f"coalesce({scale.sql(name)}, 0)") for name, scale in self.scales.items()}
-        for name, code in self._codes.items():
-            inputs[f"code_{name}"] = F.expr(f"coalesce(`code_{name}`, 0)") if f"code_{name}" in rows.columns else code
-        return rows.withColumns(inputs)
-
-    def assemble(self, inputs: DataFrame, one_hot: bool = False) -> DataFrame:
-        """Replace the columns of `with_model_inputs` by the vector `features`.
+        for name in self.levels:
+            inputs[rate_name(name)] = F.coalesce(rate_name(name), F.lit(self.default_rates.get(name, self.base_rate)))
+        return self._with_rates(rows).withColumns(inputs)
 
-        A category is one slot, which Spark's trees split by subsets, or with `one_hot` a 0/1 slot for each
-        code but the last.
-        """
-        names = self.input_names
-        numbers, codes = names[: len(self.scales)], names[len(self.scales) :]
-        sizes = {f"code_{name}": len(self._model_levels(name)) + 1 for name in self.levels}
-        kept = [name for name in inputs.columns if name not in names]
-        if one_hot:
-            for name, size in sizes.items():
-                inputs = inputs.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size}})
-            flags = [f"is_{name}" for name in self.levels]
-            flagged = OneHotEncoder(inputCols=codes, outputCols=flags).fit(inputs).transform(inputs)
-            assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
-            return assembler.transform(flagged).select(*kept, "features")
-        slots = {
-            "numeric": [{"idx": names.index(name), "name": name} for name in numbers],
-            "nominal": [{"idx": names.index(name), "name": name, "num_vals": sizes[name]} for name in codes],
-        }
-        metadata = {"ml_attr": {"attrs": slots, "num_attrs": len(names)}}
-        return inputs.select(*kept, array_to_vector(F.array(*names)).alias("features", metadata=metadata))
+    def assemble(self, inputs: DataFrame) -> DataFrame:
+        """Replace the scaled numbers of `with_model_inputs` by the vector `features` of all its columns."""
+        metadata = {"ml_attr": {"num_attrs": len(self.input_names)}}
+        features = array_to_vector(F.array(*self.input_names)).alias("features", metadata=metadata)
+        return inputs.select("*", features).drop(*self.input_names[: len(self.scales)])
 
-    def with_vector(self, rows: DataFrame, one_hot: bool = False) -> DataFrame:
+    def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the model input `features` to rows that have all the features."""
-        return self.assemble(self.with_model_inputs(rows), one_hot)
+        return self.assemble(self.with_model_inputs(rows))
+
+    def _with_rates(self, rows: DataFrame) -> DataFrame:
+        """Add the rate of each category that the rows have, unless it is there."""
+        for name in self.levels:
+            if name in rows.columns and rate_name(name) not in rows.columns:
+                rates = self.known.where(F.col("feature") == name).select("value", "rate").toDF("_value", "_rate")
+                rated = lookup(rows.withColumn("_value", self._category(name)), rates, ["_value"])
+                rows = rated.select(*rows.columns, F.coalesce("_rate", F.lit(self.base_rate)).alias(rate_name(name)))
+        return rows
 
     def _category(self, name: str) -> Column:
         """A category as text, with nulls at the commonest training value."""
         return F.coalesce(F.col(name).cast("string"), *map(F.lit, self.levels[name][:1]))
 
-    def _model_levels(self, name: str) -> list[str]:
-        return self.levels[name][:MODEL_LEVELS] or [""]
-
     @cached_property
     def _listed_levels(self) -> dict[str, Column]:
         """`level_NAME` for the categories whose values are all listed."""
@@ -211,12 +220,3 @@ class FeatureEncoder:
             name: F.when(value.isin(self.levels[name]), value).alias(f"level_{name}")
             for name, value in categories.items()
         }
-
-    @cached_property
-    def _codes(self) -> dict[str, Column]:
-        def code(name: str) -> Column:
-            levels = self._model_levels(name)
-            place = F.array_position(array_of(levels, "string"), self._category(name))
-            return or_zero(F.pmod(place - 1, F.lit(len(levels) + 1))).cast("double")
-
-        return {name: code(name) for name in self.levels}

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratecast.features.calendar import CALENDAR_COLUMNS, with_week_calendar
 from cratecast.features.encoding import FeatureEncoder
@@ -73,16 +74,16 @@ class ForecastData:
     def examples(self) -> Examples:
         """The encoded sets.
 
-        Thinning takes two passes, so the training cells are stored. The far larger validation and test sets
-        get their attributes per pair, before they are expanded, and are never stored or shuffled.
+        Thinning stores the training cells. The far larger validation and test sets get their attributes per
+        pair, before they are expanded, and are never stored or shuffled.
         """
         if not self.split.sizes:
             raise ValueError("there are no clean purchase lines to learn from")
         spark = self.lines.sparkSession
-        train, statistics = in_parallel(spark, lambda: materialize(self.holdout().train), self.statistics)
+        train, statistics = in_parallel(spark, lambda: self.holdout().train, self.statistics)
         encoder, coded = _fit_encoder(train, self.attributes + statistics)
         cells = self.panel.sets(self.split, coded)._replace(train=coded.attach(train))
-        return Examples(_model_inputs(cells, encoder), encoder, statistics)
+        return Examples(_model_inputs(cells, encoder), self.split, encoder, statistics)
 
 
 @dataclass(frozen=True)
@@ -90,30 +91,28 @@ class Examples:
     """Encoded cells (key, `label` and one column per feature), and what encodes new cells the same way."""
 
     inputs: Holdout
+    split: TemporalSplit
     encoder: FeatureEncoder
     statistics: Dimensions
 
     @classmethod
-    def encode(cls, cells: Holdout, attributes: Dimensions, statistics: Dimensions) -> Examples:
+    def encode(cls, cells: Holdout, data: ForecastData, statistics: Dimensions) -> Examples:
         """Fit the encoder on the training cells and apply it to all three sets."""
-        encoder, coded = _fit_encoder(cells.train, attributes + statistics)
-        return cls(_model_inputs(cells.map(coded.attach), encoder), encoder, statistics)
+        encoder, coded = _fit_encoder(cells.train, data.attributes + statistics)
+        return cls(_model_inputs(cells.map(coded.attach), encoder), data.split, encoder, statistics)
 
     @cached_property
     def sets(self) -> Holdout:
-        """The sets for tree models: cell key, `label` and the vector `features`."""
-        return self.inputs.map(self.encoder.assemble)
-
-    def one_hot_sets(self) -> Holdout:
-        """`sets` with a 0/1 slot per category value, which linear models need."""
-        return self.inputs.map(lambda rows: self.encoder.assemble(rows, one_hot=True))
+        """The sets for models: cell key, `label` and the vector `features`."""
+        return self.inputs.map(lambda rows: self.encoder.assemble(rows).select(*CELL_KEY, "label", "features"))
 
 
 def _fit_encoder(train: DataFrame, dimensions: Dimensions) -> tuple[FeatureEncoder, Dimensions]:
-    """The encoder of the training cells, and the dimensions with its codes."""
-    counts = dimensions.value_counts(with_week_calendar(train), [*MODEL_NUMBERS, *MODEL_CATEGORIES])
+    """The encoder of the training cells, and the dimensions with its rates."""
+    weights = {"n": F.count("*"), "positives": F.sum("label")}
+    counts = dimensions.value_counts(with_week_calendar(train), [*MODEL_NUMBERS, *MODEL_CATEGORIES], weights)
     encoder = FeatureEncoder.fit(counts, MODEL_NUMBERS, MODEL_CATEGORIES)
-    return encoder, encoder.coded(dimensions).merged()
+    return encoder, encoder.coded(dimensions)
 
 
 def _model_inputs(described: Holdout, encoder: FeatureEncoder) -> Holdout:

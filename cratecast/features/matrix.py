@@ -18,7 +18,7 @@ from cratecast.operators.imputation import impute_tables
 from cratecast.operators.joins import complete_grid
 from cratecast.prepare.attributes import attributes_of
 from cratecast.prepare.cleaning import with_purchase_date
-from cratecast.prepare.holdout import Holdout, TemporalSplit
+from cratecast.prepare.holdout import TemporalSplit
 from cratecast.prepare.line_panel import HISTORY_COLUMNS, LinePanel
 from cratecast.session import in_parallel
 from cratecast.sources.schemas import PAIR
@@ -69,8 +69,8 @@ class ProcessedData:
         dimensions = self.attributes + self.statistics if needs_statistics else self.attributes
         return dimensions.value_counts(with_drawn_dates(self.panel.rows()).where(self.split.is_train), features)
 
-    def encoded_sets(self, encoder: FeatureEncoder) -> Holdout:
-        """All rows of the three sets with their encoded features. Each customer and product is encoded once."""
+    def encoded_rows(self, encoder: FeatureEncoder) -> DataFrame:
+        """All rows with their `split` and encoded features. Each customer and product is encoded once."""
         dimensions = self.attributes + self.statistics
 
         def encoded(key: str) -> DataFrame:
@@ -81,7 +81,7 @@ class ProcessedData:
         rows = with_drawn_dates(self.panel.rows(described)).select(
             *PAIR, "row_no", "label", *described.columns, *HISTORY_COLUMNS, "week", *CALENDAR_COLUMNS
         )
-        return self.split.cut(rows).map(encoder.encode)
+        return encoder.encode(rows.withColumn("split", self.split.set_name))
 
     def candidates(self, with_statistics: bool = False) -> DataFrame:
         """Every customer with every product for the week after the latest, with its recent history.

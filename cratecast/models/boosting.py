@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
-from typing import Any
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratecast.functions.draws import SEED, uniform_draw
 from cratecast.prepare.cell_panel import CELL_KEY
-from cratecast.prepare.holdout import Holdout, shuffled
+from cratecast.prepare.holdout import Holdout, TemporalSplit, shuffled
+from cratecast.session import in_parallel
 from cratecast.sources.scratch import checkpoint
 
-# Boosting stops once a tree lowers the validation loss by less than this share.
-STOPPING_TOLERANCE = 0.001
+PATIENCE = 10
+# The first attempt grows this many times the patience, which is usually enough to see the loss turn.
+FIRST_PATIENCES = 3
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. `min_leaf_share` is the least share of the training rows that a leaf holds."""
+    """How trees are grown.
+
+    `min_leaf_share` is the least share of the training rows that a leaf holds. Growing ends at `max_trees`, or
+    when at least `patience` trees after the best one have not lowered the validation loss.
+    """
 
     learning_rate: float = 0.15
     max_depth: int = 8
@@ -32,6 +39,7 @@ class BoostingSettings:
     max_trees: int = 100
     min_leaf_share: float = 0.005
     min_gain: float = 0.0
+    patience: int = PATIENCE
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> BoostingSettings:
@@ -47,40 +55,68 @@ def in_learning_order(examples: DataFrame, size: int, seed: int = SEED) -> DataF
     return checkpoint(shuffled(examples, size, seed).drop(*CELL_KEY))
 
 
-def learning_rows(sets: Holdout, seed: int = SEED) -> DataFrame:
-    """The training rows, mixed with validation rows (`is_val`) whose loss decides when boosting stops.
+class LearningRows(NamedTuple):
+    """The training rows, and the validation rows whose loss decides how many trees are kept."""
+
+    train: DataFrame
+    stopping: DataFrame | None
+
+
+class Boosted(NamedTuple):
+    """A model with the trees up to its lowest validation loss, and how many were grown to find that."""
+
+    model: GBTClassificationModel
+    trees_grown: int
+
+
+def learning_rows(sets: Holdout, split: TemporalSplit, seed: int = SEED) -> LearningRows:
+    """Store what a fit reads again and again.
+
+    The stopping rows get the policy's `negatives_per_positive` too; otherwise their loss would mostly reward
+    trees for undoing the undersampling. Without a purchase in the validation weeks there are none.
+    """
+    positives, negatives = split.val_classes
+    kept = min(negatives, split.policy.negatives_per_positive * positives)
+    is_drawn = (F.col("label") == 1) | (uniform_draw("stopping", *CELL_KEY, seed=seed) * negatives < kept)
+    stored = in_parallel(
+        sets.train.sparkSession,
+        lambda: in_learning_order(sets.train, split.train_rows, seed),
+        lambda: in_learning_order(sets.val.where(is_drawn), positives + kept, seed) if positives else None,
+    )
+    return LearningRows(*stored)
+
+
+def fit_boosted_trees(rows: LearningRows, settings: BoostingSettings, seed: int = SEED) -> Boosted:
+    """Boost past every stall shorter than the patience. Without stopping rows, all `max_trees` are kept.
 
-    Those get the class balance of the training set; otherwise their loss would mostly reward trees for
-    undoing the undersampling. Without both classes in validation there are none, and all trees are grown.
+    Spark cannot add trees to a model. One that is still improving is therefore grown again at twice the length,
+    which the fixed seed makes a continuation.
     """
-    rows = sets.train.withColumn("is_val", F.lit(False)).unionByName(sets.val.withColumn("is_val", F.lit(True)))
-    sizes = {(is_val, label): size for is_val, label, size in rows.groupBy("is_val", "label").count().collect()}
-    train_rows = sum(size for (is_val, _), size in sizes.items() if not is_val)
-    if len(sizes) < 4:
-        return in_learning_order(sets.train, train_rows, seed)
-    kept_share = (sizes[False, 0] / sizes[False, 1]) / (sizes[True, 0] / sizes[True, 1])
-    is_drawn = uniform_draw("stopping", *CELL_KEY, seed=seed) < kept_share
-    return in_learning_order(rows.where(~F.col("is_val") | (F.col("label") == 1) | is_drawn), train_rows, seed)
-
-
-def fit_boosted_trees(
-    rows: DataFrame, settings: BoostingSettings, seed: int = SEED, tree_limit: int | None = None
-) -> GBTClassificationModel:
-    """Learn from `learning_rows`. With `tree_limit`, only the model's first trees are grown."""
     learner = GBTClassifier(
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         subsamplingRate=settings.subsample,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxIter=min(settings.max_trees, tree_limit or settings.max_trees),
+        maxIter=settings.max_trees,
         minWeightFractionPerNode=settings.min_leaf_share,
         minInfoGain=settings.min_gain,
-        validationTol=STOPPING_TOLERANCE,
         seed=seed,
     )
-    if "is_val" in rows.columns:
-        learner.setValidationIndicatorCol("is_val")
-    return learner.fit(rows)
+    if rows.stopping is None:
+        return Boosted(learner.fit(rows.train), settings.max_trees)
+    for doublings in count():
+        grown = min(FIRST_PATIENCES * max(settings.patience, 1) * 2**doublings, settings.max_trees)
+        model = learner.setMaxIter(grown).fit(rows.train)
+        losses = model.evaluateEachIteration(rows.stopping)
+        best = losses.index(min(losses)) + 1
+        if grown == settings.max_trees or grown - best >= settings.patience:
+            return Boosted(_first_trees(model, best, rows.train.sparkSession), grown)
+
+
+def _first_trees(model: GBTClassificationModel, trees: int, spark: SparkSession) -> GBTClassificationModel:
+    """The model of an ensemble's first trees. Only Spark's Java side has the constructor for that."""
+    grown, construct = model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(construct(model.uid, grown.trees()[:trees], grown.treeWeights()[:trees]))
 
 
 def _add_probability(model: Model, examples: DataFrame, name: str) -> DataFrame:

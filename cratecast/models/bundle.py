@@ -60,19 +60,25 @@ class ModelBundle:
             model_date_of(spark, run),
         )
 
+    def coming_week(self, data: ForecastData) -> DataFrame:
+        """Every customer with every product for the coming week, with the features that the model learned from."""
+        return self._with_features(data.panel.candidates(self._dimensions(data)))
+
     def score_coming_week(self, data: ForecastData) -> DataFrame:
-        """Every customer with every product for the coming week, with inputs, probability and prediction."""
-        return self._score(data.panel.candidates(self._dimensions(data)))
+        """`coming_week` with probability and prediction."""
+        return self._score(self.coming_week(data))
 
     def score_test_weeks(self, data: ForecastData) -> DataFrame:
         """The cells of the test weeks, with inputs, label, probability and prediction."""
-        return self._score(data.panel.rows(self._dimensions(data), data.split.weeks.test))
+        return self._score(self._with_features(data.panel.rows(self._dimensions(data), data.split.weeks.test)))
 
     def _dimensions(self, data: ForecastData) -> Dimensions:
         return self.encoder.coded(data.attributes + self.statistics)
 
-    def _score(self, cells: DataFrame) -> DataFrame:
-        encoded = self.encoder.with_vector(with_week_calendar(cells))
+    def _with_features(self, cells: DataFrame) -> DataFrame:
+        return self.encoder.with_vector(with_week_calendar(cells))
+
+    def _score(self, encoded: DataFrame) -> DataFrame:
         return with_prediction(with_probability(self.model, encoded), self.threshold)
 
 

@@ -95,7 +95,7 @@ def _cell_links(core: DataFrame, radius: float, side: float) -> DataFrame:
         found = compared.where("linked").select("a", "b")
         links = found if links is None else links.unionByName(found)
         if compared.where(~F.col("linked")).isEmpty():
-            break
+            return links
         undecided = materialize(compared.where(~F.col("linked")).join(found, ["a", "b"], "left_anti"))
         involved = undecided.select(F.inline(F.array("at_a", "at_b"))).distinct()
         side /= BOX_SPLIT
@@ -103,7 +103,7 @@ def _cell_links(core: DataFrame, radius: float, side: float) -> DataFrame:
         parent = F.struct(*(whole_part(F.col(axis) / BOX_SPLIT).alias(axis) for axis in CELL))
         parts = _boxes(core).select(parent, "box")
         pairs = undecided.join(parts.toDF("at_a", "box_a"), "at_a").join(parts.toDF("at_b", "box_b"), "at_b")
-    return links
+    raise RuntimeError(f"{MAX_SPLITS} splits did not show whether some cells are within the radius of each other")
 
 
 def _boxes(sites: DataFrame) -> DataFrame:

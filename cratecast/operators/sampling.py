@@ -2,17 +2,18 @@
 
 Every row gets a repeatable draw, and the k lowest are kept. The k-th lowest of n draws lies close to k / n,
 so only the few rows near that value are ranked (Meng, "Scalable Simple Random Sampling and Stratified
-Sampling", 2013). The sample is then a plain filter.
+Sampling", 2013). One pass stores the rows up to the end of that band, and the sample is a plain filter on those.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratecast.functions.draws import SEED, uniform_draw
+from cratecast.sources.scratch import materialize
 from cratecast.sources.tables import small_table
 
 BAND_DEVIATIONS = 6.0
@@ -40,44 +41,45 @@ def thin_strata(
     ticket = F.struct(uniform_draw("thinning", stratum, *identity, seed=seed).alias("draw"), *identity)
     emptied = [value for value, quota in quotas.items() if quota.keep == 0]
     thinned = {value: quota for value, quota in quotas.items() if 0 < quota.keep < quota.available}
-    tickets = rows.where(candidates).select(stratum, ticket.alias("ticket"))
-    last_kept = _last_kept_tickets(tickets, stratum, thinned, BAND_DEVIATIONS)
-    is_drawn = F.coalesce(ticket <= F.col("_last_kept"), ~F.col(stratum).isin(emptied))
-    return rows.join(F.broadcast(last_kept), stratum, "left").where(~candidates | is_drawn).select(*rows.columns)
+    deviations = BAND_DEVIATIONS
+    while True:
+        bands = F.broadcast(_bands(rows.sparkSession, stratum, thinned, deviations))
+        may_be_kept = F.coalesce(ticket["draw"] <= F.col("_high"), ~F.col(stratum).isin(emptied))
+        drawn = materialize(rows.join(bands, stratum, "left").where(~candidates | may_be_kept).select(*rows.columns))
+        last_kept = _last_kept_tickets(drawn.where(candidates).select(stratum, ticket.alias("ticket")), bands, stratum)
+        found = [row.asDict(recursive=True) for row in last_kept.collect()]
+        if len(found) == len(thinned):
+            break
+        if all(deviations**2 >= quota.available for quota in thinned.values()):
+            raise ValueError("a stratum has fewer distinct rows than its quota states")
+        # In the rare case that a band misses its ticket, all are widened.
+        deviations *= 4
+    limited = drawn.join(F.broadcast(small_table(rows.sparkSession, found, last_kept.schema)), stratum, "left")
+    return limited.where(~candidates | F.coalesce(ticket <= F.col("_last_kept"), F.lit(True))).select(*rows.columns)
 
 
-def _last_kept_tickets(
-    tickets: DataFrame, stratum: str, quotas: Mapping[int, Quota], deviations: float
-) -> DataFrame:
-    """Each stratum's k-th lowest ticket. The band is widened in the rare case that it misses one."""
-    spark = tickets.sparkSession
-    bands = small_table(
-        spark,
-        (
-            {
-                stratum: value,
-                "keep": keep,
-                "low": (keep - deviations * math.sqrt(keep)) / available,
-                "high": (keep + deviations * (math.sqrt(keep) + deviations)) / available,
-            }
-            for value, (keep, available) in quotas.items()
-        ),
-        f"{stratum} int, keep bigint, low double, high double",
+def _bands(spark: SparkSession, stratum: str, quotas: Mapping[int, Quota], deviations: float) -> DataFrame:
+    """The range of draws in which each stratum's k-th lowest is expected."""
+    records = (
+        {
+            stratum: value,
+            "_keep": keep,
+            "_low": (keep - deviations * math.sqrt(keep)) / available,
+            "_high": (keep + deviations * (math.sqrt(keep) + deviations)) / available,
+        }
+        for value, (keep, available) in quotas.items()
     )
-    draw = F.col("ticket.draw")
+    return small_table(spark, records, f"{stratum} int, _keep bigint, _low double, _high double")
+
+
+def _last_kept_tickets(tickets: DataFrame, bands: DataFrame, stratum: str) -> DataFrame:
+    """Each stratum's k-th lowest ticket, if it lies in the band. Tickets below the band are only counted."""
     lowest_first = Window.partitionBy(stratum).orderBy(F.asc_nulls_first("_last_kept"))
-    last_kept = (
-        tickets.join(F.broadcast(bands), stratum)
-        .where(draw <= F.col("high"))
-        .groupBy(stratum, "keep", F.when(draw >= F.col("low"), F.col("ticket")).alias("_last_kept"))
+    return (
+        tickets.join(bands, stratum)
+        .groupBy(stratum, "_keep", F.when(F.col("ticket.draw") >= F.col("_low"), F.col("ticket")).alias("_last_kept"))
         .count()
         .withColumn("rank", F.sum("count").over(lowest_first))
-        .where((F.col("rank") == F.col("keep")) & F.col("_last_kept").isNotNull())
+        .where((F.col("rank") == F.col("_keep")) & F.col("_last_kept").isNotNull())
         .select(stratum, "_last_kept")
     )
-    found = last_kept.collect()
-    if len(found) == len(quotas):
-        return small_table(spark, (row.asDict(recursive=True) for row in found), last_kept.schema)
-    if all(deviations**2 >= quota.available for quota in quotas.values()):
-        raise ValueError("a stratum has fewer distinct rows than its quota states")
-    return _last_kept_tickets(tickets, stratum, quotas, 4 * deviations)

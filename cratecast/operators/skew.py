@@ -13,6 +13,8 @@ from cratecast.operators.sizes import source_bytes, tasks_for
 from cratecast.session import heavy_group_rows, task_count
 
 SAMPLED_ROWS_AT_LIMIT = 200
+# A low guess at a stored row's size, by which a small source is seen to have too few rows to be worth a sample.
+STORED_BYTES_PER_ROW = 1
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str], draw: Column | None
     """
     spark = rows.sparkSession
     floor, most_groups = heavy_group_rows(spark), 2 * task_count(spark)
-    if source_bytes(rows) <= floor:
+    if source_bytes(rows) / STORED_BYTES_PER_ROW <= floor:
         return None
     rate = min(1.0, SAMPLED_ROWS_AT_LIMIT / floor)
     fingerprint = F.xxhash64(F.lit(0), *keys)

@@ -15,7 +15,7 @@ from cratecast.session import in_parallel
 from cratecast.sources import runs
 from cratecast.sources.runs import RunFolder
 from cratecast.sources.schemas import PAIR
-from cratecast.sources.tables import read_inputs, read_table
+from cratecast.sources.tables import read_inputs, read_table, write_table
 
 
 def _in_training_weeks(purchases: DataFrame) -> Column:
@@ -72,5 +72,5 @@ def build_feature_matrix(
         lambda: FeatureEncoder.fit(counts, NUMERIC_FEATURES, categories).save(run / runs.ENCODER),
         lambda: statistics.save_statistics(data.statistics, run / runs.STATISTICS),
     )
-    stored = data.encoded_sets(FeatureEncoder.load(spark, run / runs.ENCODER)).write(run / runs.FEATURES)
-    return with_indicator_lists(stored.combined())
+    encoded = data.encoded_rows(FeatureEncoder.load(spark, run / runs.ENCODER))
+    return with_indicator_lists(write_table(encoded, run / runs.FEATURES, partition_by=["split"]))

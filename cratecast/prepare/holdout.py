@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from cratecast.functions.draws import SEED, uniform_draw
 from cratecast.functions.weeks import week_array
 from cratecast.operators.sampling import Quota, thin_strata
-from cratecast.session import in_parallel, tasks_within
+from cratecast.session import in_parallel, task_count
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.tables import collect_at_most, small_table, write_table
 
 # Per-week figures are held in Python. This bounds them at about four centuries.
 MAX_WEEKS = 20_000
 
-SHUFFLED_ROWS_PER_TASK = 250_000
+SHUFFLED_ROWS_PER_TASK = 50_000
 
 
 class WeekSize(NamedTuple):
@@ -89,6 +89,12 @@ def distinct_weeks(rows: DataFrame) -> list[int]:
     return sorted(row.week for row in collect_at_most(rows.select("week").distinct(), MAX_WEEKS, "weeks"))
 
 
+def week_sizes(rows: DataFrame) -> list[WeekSize]:
+    """The labelled rows per week, ascending."""
+    counts = rows.groupBy("week").agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0))
+    return sorted(WeekSize(*row) for row in collect_at_most(counts, MAX_WEEKS, "weeks"))
+
+
 def week_quantile(sizes: Sequence[WeekSize], share: float) -> float:
     """The linearly interpolated quantile of week over all rows of the ascending `sizes`; 0 without rows."""
     if not sizes:
@@ -109,7 +115,7 @@ def shuffled(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """About `size` panel rows in even partitions and a random order that repeats for the same seed and session."""
     identity = [*PAIR, "row_no" if "row_no" in rows.columns else "week"]
     draw = uniform_draw("shuffling", *identity, seed=seed)
-    tasks = tasks_within(rows.sparkSession, size // SHUFFLED_ROWS_PER_TASK)
+    tasks = min(task_count(rows.sparkSession), size // SHUFFLED_ROWS_PER_TASK + 1)
     return rows.repartition(tasks, draw).sortWithinPartitions(draw)
 
 
@@ -151,6 +157,12 @@ class TemporalSplit:
         cuts = pairwise([-math.inf, self.train_cut, self.val_cut, math.inf])
         return SplitWeeks(*([size.week for size in self.sizes if after < size.week <= upto] for after, upto in cuts))
 
+    @property
+    def set_name(self) -> Column:
+        """The set of a row's week."""
+        train, val, test = SplitWeeks._fields
+        return F.when(self.is_train, train).when(self.is_test, test).otherwise(val)
+
     def cut(self, rows: DataFrame) -> Holdout:
         """Divide panel rows into the three sets."""
         # Filters that differ only in an array let the three plans share their compiled code.
@@ -162,6 +174,13 @@ class TemporalSplit:
         ratio = self.policy.negatives_per_positive
         return sum(size.positives + size.kept_negatives(ratio) for size in self._train_sizes)
 
+    @property
+    def val_classes(self) -> tuple[int, int]:
+        """The validation set's rows with label 1 and 0."""
+        weeks = set(self.weeks.val)
+        sizes = [size for size in self.sizes if size.week in weeks]
+        return sum(size.positives for size in sizes), sum(size.negatives for size in sizes)
+
     @property
     def _train_sizes(self) -> Sequence[WeekSize]:
         return self.sizes[: len(self.weeks.train)]

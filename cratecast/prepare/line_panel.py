@@ -18,6 +18,7 @@ from cratecast.functions.weeks import week_array
 from cratecast.operators.dimensions import NO_DIMENSIONS, Dimensions
 from cratecast.operators.joins import complete_grid
 from cratecast.operators.ordering import OrderedGroups
+from cratecast.operators.skew import KeyedRows
 from cratecast.prepare.cleaning import as_lines, clean_lines_by, real_sales
 from cratecast.prepare.holdout import MAX_WEEKS, WeekSize, distinct_weeks
 from cratecast.session import in_parallel
@@ -65,14 +66,19 @@ class LinePanel:
     @classmethod
     def of(cls, purchases: DataFrame) -> LinePanel:
         """The panel of raw purchases of either layout."""
-        weeks, lines = in_parallel(
+        lines, weeks = in_parallel(
             purchases.sparkSession,
-            lambda: distinct_weeks(as_lines(real_sales(purchases))),
             lambda: clean_lines_by(purchases, PAIR),
+            lambda: distinct_weeks(as_lines(real_sales(purchases))),
         )
-        order = ["week", *(name for name in LINE_COLUMNS if name in purchases.columns)]
+        return cls.of_lines(lines, weeks)
+
+    @classmethod
+    def of_lines(cls, lines: KeyedRows, weeks: list[int]) -> LinePanel:
+        """The panel of clean lines that are colocated by pair, in whichever way their `weeks` are numbered."""
+        order = ["week", *(name for name in LINE_COLUMNS if name in lines.light.columns)]
         # Further columns do not change the result; they let a long run of tied lines be sliced.
-        tie_breakers = [name for name in purchases.columns if name not in (*PAIR, *order)]
+        tie_breakers = [name for name in lines.light.columns if name not in (*PAIR, *order)]
         groups = OrderedGroups.of_divided(lines, [*order, *tie_breakers])
 
         earlier = range(1, ROLLING_ROWS + 1)

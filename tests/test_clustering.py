@@ -76,7 +76,8 @@ def test_zones_of_the_larger_sample(spark, medium_dir, name):
     assert_matches_sql(spark, medium_dir, name)
 
 
-def test_components_of_long_paths_that_no_task_sees_whole(spark):
+def test_components_of_long_paths_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr("cratecast.operators.components.EDGES_PER_TASK", 10)
     nodes = spark.range(3000).toDF("node")
     edges = nodes.where(F.col("node") % 1000 < 998).select(F.col("node").alias("a"), (F.col("node") + 1).alias("b"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

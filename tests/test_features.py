@@ -4,11 +4,15 @@ import math
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cratecast.features.encoding import LISTED_VALUES, MODEL_LEVELS, FeatureEncoder
+from cratecast.features.encoding import LISTED_VALUES, SMOOTHING_ROWS, FeatureEncoder, Scale
 from cratecast.features.matrix import CATEGORICAL_FEATURES
 from cratecast.functions.weeks import running_week
+from cratecast.models.boosting import BoostingSettings, LearningRows, fit_boosted_trees, with_probability
+from cratecast.operators.dimensions import NO_DIMENSIONS
 from cratecast.operators.distributions import value_counts
 from cratecast.plans import features
 from cratecast.prepare.cell_panel import CellPanel
@@ -69,13 +73,37 @@ def test_encoder_edge_cases_survive_saving(spark, encoder, later_rows, tmp_path)
         assert list(map(tuple, fitted.encode(later_rows).collect())) == expected
 
 
-def test_vectors_give_unseen_values_the_last_code_or_all_zeros(encoder, later_rows):
-    def kind_slots(one_hot, width):
-        encoded = encoder.with_vector(later_rows, one_hot).collect()
-        return [list(row.features.toArray()[3 : 3 + width]) for row in encoded]
+def fitted_on_zones(rows):
+    counts = NO_DIMENSIONS.value_counts(rows, ["zone"], {"n": F.count("*"), "positives": F.sum("label")})
+    return FeatureEncoder.fit(counts, [], ["zone"])
 
-    assert kind_slots(one_hot=False, width=1) == [[2], [0], [1]]
-    assert kind_slots(one_hot=True, width=2) == [[0, 0], [1, 0], [0, 1]]
+
+def test_models_get_each_values_purchase_rate_and_unseen_values_the_overall_one(spark, tmp_path):
+    train = frame(spark, [("a", 0)] * 5 + [("a", 1), ("b", 1), (None, 0)], "zone string, label int")
+    fitted_on_zones(train).save(str(tmp_path))
+    later = frame(spark, [("a",), ("b",), (None,), ("new",)], "zone string")
+    encoded = FeatureEncoder.load(spark, str(tmp_path)).with_vector(later)
+    found = {row.zone: row.features[0] for row in encoded.collect()}
+    a, b = ((1 + SMOOTHING_ROWS / 4) / (rows + SMOOTHING_ROWS) for rows in (6, 1))
+    assert found == pytest.approx({"a": a, "b": b, None: a, "new": 1 / 4})
+
+
+def test_a_model_learns_from_the_rarest_of_many_zones(spark):
+    # Zones from 700 on have half the rows of the others, and only every second one of them buys.
+    zone = F.col("id") % 800
+    rows = spark.range(16_000).where((zone < 700) | (F.col("id") < 8000))
+    rows = rows.select(zone.alias("zone"), ((zone >= 700) & (zone % 2 == 0)).cast("int").alias("label"))
+    encoder = fitted_on_zones(rows)
+    model, _ = fit_boosted_trees(LearningRows(encoder.with_vector(rows), None), BoostingSettings(max_trees=2))
+    scored = with_probability(model, encoder.with_vector(spark.range(810).toDF("zone"))).collect()
+    assert sorted(row.zone for row in scored if row.probability > 0.5) == list(range(700, 800, 2))
+
+
+@given(st.floats(-1e9, 1e9), st.floats(0, 1e9), st.floats(0, 1))
+def test_a_scaled_cut_is_carried_back_to_the_last_bit(low, width, cut):
+    span = (low + width) - low or 1.0
+    first = Scale(low, low, low + width).first_above(cut)
+    assert (math.nextafter(first, -math.inf) - low) / span <= cut < (first - low) / span
 
 
 def test_a_category_too_large_to_list_is_still_encoded_exactly(spark):
@@ -83,7 +111,6 @@ def test_a_category_too_large_to_list_is_still_encoded_exactly(spark):
     encoder = FeatureEncoder.fit(value_counts(spark.range(size).toDF("zone"), ["zone"]), [], ["zone"])
     rows = spark.range(size + 10).withColumn("zone", F.col("id"))
     assert dict(encoder.encode(rows).collect()) == {n: str(n) if n < size else None for n in range(size + 10)}
-    assert encoder.with_vector(rows, one_hot=True).first().features.size == MODEL_LEVELS
 
 
 def test_cell_features_ignore_their_own_and_later_weeks(spark, awkward_dir):

@@ -4,14 +4,17 @@ import json
 import random
 from dataclasses import asdict, replace
 from datetime import date
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from cratecast.features.examples import MODEL_CATEGORIES, MODEL_NUMBERS, ForecastData
+from cratecast.features.examples import ForecastData
 from cratecast.models import training, tuning
-from cratecast.models.boosting import BoostingSettings, fit_boosted_trees, learning_rows, with_probability
+from cratecast.models.boosting import BoostingSettings, LearningRows, fit_boosted_trees, learning_rows, with_probability
 from cratecast.plans import explanation, modelling, scoring
 from cratecast.sources import files, runs
 from cratecast.sources.runs import RunFolder
@@ -40,6 +43,11 @@ def examples(spark, small_dir):
     return ForecastData.of(*read_inputs(spark, small_dir)).examples()
 
 
+@pytest.fixture(scope="module")
+def rows(examples):
+    return learning_rows(examples.sets, examples.split)
+
+
 @pytest.fixture
 def run(tmp_path):
     return RunFolder(str(tmp_path), date(2025, 1, 6))
@@ -73,15 +81,24 @@ def test_training_obeys_the_settings_file(spark, examples, run):
     assert len(trees) <= 3 and max(tree.depth for tree in trees) == 2
 
 
-def test_all_trees_are_grown_without_validation_rows(examples):
-    sets = examples.sets._replace(val=examples.sets.val.limit(0))
-    model = fit_boosted_trees(learning_rows(sets), BoostingSettings(max_depth=2, max_trees=4))
-    assert model.getNumTrees == 4
-    assert tuning.validate(model, sets.val) == (0, 0, 0)
+def test_all_trees_are_kept_without_validation_rows(examples):
+    split = replace(examples.split, policy=examples.split.policy._replace(val_share=0.8))
+    model, grown = fit_boosted_trees(learning_rows(examples.sets, split), BoostingSettings(max_depth=2, max_trees=4))
+    assert model.getNumTrees == grown == 4
+    assert tuning.validate(model, examples.sets.val.limit(0)) == (0, 0, 0)
+
 
+def test_boosting_outlasts_its_patience_and_keeps_the_trees_of_the_lowest_loss(rows):
+    settings = BoostingSettings(learning_rate=0.5, max_depth=4, patience=3)
+    model, grown = fit_boosted_trees(rows, settings)
+    whole, _ = fit_boosted_trees(rows._replace(stopping=None), replace(settings, max_trees=grown))
+    losses = whole.evaluateEachIteration(rows.stopping)
+    assert model.getNumTrees + settings.patience <= grown < settings.max_trees
+    assert model.evaluateEachIteration(rows.stopping) == pytest.approx(losses[: losses.index(min(losses)) + 1])
 
-def test_the_threshold_is_the_lowest_with_the_best_validation_f1(examples):
-    model = fit_boosted_trees(learning_rows(examples.sets), BoostingSettings())
+
+def test_the_threshold_is_the_lowest_with_the_best_validation_f1(examples, rows):
+    model, _ = fit_boosted_trees(rows, BoostingSettings(max_trees=5))
     val = with_probability(model, examples.sets.val).toPandas()
 
     def f1(threshold):
@@ -121,32 +138,39 @@ def test_drawn_settings_stay_within_their_ranges(space):
             assert low <= value <= high
 
 
-def test_a_failed_trial_scores_zero_and_the_search_goes_on(examples, monkeypatch):
-    doomed = tuning.WEEKLY_SPACE.draw(random.Random(42))
+def test_a_failed_trial_scores_zero_and_the_search_goes_on(examples, rows, monkeypatch):
+    space = replace(tuning.WEEKLY_SPACE, max_trees=(3, 4))
+    doomed = space.draw(random.Random(42))
 
-    def fit(rows, settings, seed, tree_limit):
+    def fit(rows, settings, seed):
         if settings == doomed:
             raise MemoryError
-        return fit_boosted_trees(rows, settings, seed, tree_limit)
+        return fit_boosted_trees(rows, settings, seed)
 
     monkeypatch.setattr(tuning, "fit_boosted_trees", fit)
-    failed, finished = tuning.search(learning_rows(examples.sets), examples.sets.val, trials=2)
+    failed, finished = tuning.search(rows, examples.sets.val, space, trials=2)
     assert (failed.model, failed.validation.f1) == (None, 0)
     assert tuning.best_trial([failed, finished]) is finished
     with pytest.raises(RuntimeError, match="every trial failed"):
         tuning.best_trial([failed])
 
 
-def test_the_winning_trial_is_always_grown_in_full(examples, monkeypatch):
-    monkeypatch.setattr(tuning, "FIRST_TREES", 2)
-    space = replace(tuning.WEEKLY_SPACE, max_depth=(1, 2), max_trees=(4, 5))
-    never_stopping = learning_rows(examples.sets._replace(val=examples.sets.val.limit(0)))
-    tried = tuning.search(never_stopping, examples.sets.val, space, trials=3)
-    best = tuning.best_trial(tried)
-    assert best.model.getNumTrees == best.settings.max_trees
-    for trial in tried:
-        assert trial.model.getNumTrees in (2, trial.settings.max_trees)
-        assert trial.validation == tuning.validate(trial.model, examples.sets.val)
+def test_a_slow_starter_wins_because_every_trial_is_grown_in_full(spark):
+    # The label is a majority of five coins: one tree of depth three gets close, and only many stumps get it right.
+    coins = [F.bit_get("id", F.lit(bit)).cast("double") for bit in range(5)]
+    label, features = (sum(coins) > 2).cast("int").alias("label"), array_to_vector(F.array(*coins)).alias("features")
+    tosses = spark.range(32, numPartitions=1).select(label, features)
+    exact = {"subsample": 1.0, "feature_share": 1.0}
+    quick, slow = BoostingSettings(0.001, 3, max_trees=8, **exact), BoostingSettings(0.05, 1, max_trees=40, **exact)
+
+    def searched(*settings):
+        drawn = iter(settings)
+        space = SimpleNamespace(draw=lambda _: next(drawn), thresholds=tuning.WEEKLY_SPACE.thresholds)
+        return tuning.search(LearningRows(tosses, tosses), tosses, space, len(settings))
+
+    assert tuning.best_trial(searched(replace(quick, max_trees=6), replace(slow, max_trees=6))).number == 0
+    stored = tuning.trials_table(spark, searched(quick, slow), 32).collect()
+    assert [(row.trees_grown, row.trees_kept, row.is_best) for row in stored] == [(8, 8, False), (40, 40, True)]
 
 
 def test_a_bundle_scores_like_its_model_without_refitting(spark, small_dir, cells, run, monkeypatch):
@@ -201,9 +225,9 @@ def test_the_full_grid_study_reports_on_every_test_cell(spark, small_dir, cells)
     assert positive.precision > 5 * positives / test_rows
 
 
-def test_importance_names_the_saved_models_own_splits(spark, small_dir, run):
+def test_importance_names_the_saved_models_own_splits(spark, small_dir, examples, run):
     ranked = explanation.trained_feature_importance(spark, small_dir, run.root, run.run_date).toPandas()
-    names = [*MODEL_NUMBERS, *MODEL_CATEGORIES]
+    names = examples.encoder.feature_names
     assert set(ranked.measure) == {"weight", "cover", "gain"} and set(ranked.feature) <= set(names)
     for _, measure in ranked.sort_values("position").groupby("measure"):
         assert list(measure.position) == list(range(1, 11))
