@@ -1,111 +1,149 @@
-"""Short if-then rules that explain a model's predictions, found for all predictions at once.
+"""If-then rules that explain a model's predictions, found for all predictions at once.
 
 An anchor of a prediction is a set of conditions that its row meets and under which the model nearly always
-predicts the same class (Ribeiro, Singh and Guestrin, "Anchors", 2018). Here a rule's precision is counted
-over all scored rows rather than estimated from perturbed samples.
+predicts the same class (Ribeiro, Singh and Guestrin, "Anchors", 2018). Here the conditions are the model's own
+splits, and a rule's precision is counted over all scored rows rather than estimated from perturbed samples.
 
-A set of conditions is a bit mask. Rows that meet the same conditions and have the same prediction get the
-same rule, so the search runs on their counts.
+The splits cut each feature into bins, and a rule allows a range of bins per feature. The rows that share a rule
+are divided by the split that best separates their predictions, again and again, until every row has met a rule
+that is precise enough. Rows in the same bins go the same way, so the search runs on their counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratecast.functions.literals import array_of
-from cratecast.operators.distributions import QUARTILES, describe, value_counts
+from cratecast.functions.numeric import or_zero
+from cratecast.models.exported_trees import feature_value
 from cratecast.operators.joins import lookup
-from cratecast.operators.sizes import tasks_for
 from cratecast.sources.scratch import materialize
-from cratecast.sources.tables import collect_at_most
 
 TARGET_PRECISION = 0.95
-RULE_LENGTH = 4
-MASK_BITS = 63
-
-
-def quartile_conditions(rows: DataFrame, features: Sequence[str]) -> list[str]:
-    """Both sides of each feature's quartiles, such as 'size <= 0.50'. A missing value meets neither."""
-    summaries = {row.feature: row for row in describe(materialize(value_counts(rows, features))).collect()}
-    return [
-        f"{name} {operator} {cut:.2f}"
-        for name in features
-        if name in summaries
-        for cut in sorted({round(summaries[name][quartile], 2) for quartile in QUARTILES})
-        for operator in ("<=", ">")
-    ]
+MISSING_BIN = -1
 
 
 def find_anchors(
-    scored: DataFrame, conditions: Sequence[str], target: float = TARGET_PRECISION, length: int = RULE_LENGTH
+    scored: DataFrame, keys: Sequence[str], cuts: Mapping[str, Sequence[float]], target: float = TARGET_PRECISION
 ) -> DataFrame:
-    """The rules of all rows' `prediction`, each with the rows that it `explained`, `covered` and found `agreeing`.
+    """Per row: its `keys`, its `prediction`, and the `conditions` of its rule with the rows `covered` and `agreeing`.
 
-    A row's rule grows by one of its conditions at a time: the widest that reaches the `target` precision,
-    else the most precise. It ends at the target, at `length` conditions, or when none improves it.
+    A rule grows, without a limit on its length, until it reaches the `target` precision and also halves the error
+    of the empty rule, which a common class would otherwise get. `meets_target` is false where no further cut can
+    tell a row from those that disagree; that cannot happen with the cuts of the model that made the predictions.
     """
-    if len(conditions) > MASK_BITS or length < 1:
-        raise ValueError(f"rules need a positive length and can choose from at most {MASK_BITS} conditions")
-    bits = [1 << index for index in range(len(conditions))]
-    met = F.expr(" + ".join(["0L", *(f"if({text}, {bit}L, 0L)" for bit, text in zip(bits, conditions, strict=True))]))
-    counted = scored.groupBy(met.alias("met"), "prediction").agg(F.count("*").alias("n"))
-    profiles = materialize(counted.repartition(tasks_for(scored), "met"))
-
-    growing, finished = profiles.withColumn("rule", F.lit(0).cast("long")), []
-    for size in range(length):
-        rules = collect_at_most(growing.select("rule").distinct(), comb(len(bits), size), "rules")
-        options = _options(profiles, [row.rule for row in rules], bits)
-        grown = materialize(_take_best_step(lookup(growing, options, ["rule"]), target))
-        finished.append(grown.where("is_final"))
-        growing = grown.where("NOT is_final")
-
-    texts = F.filter(array_of(conditions, "string"), lambda _, index: F.bit_get("rule", index) == 1)
-    return (
-        reduce(DataFrame.union, finished, growing)
-        .groupBy(F.col("prediction").alias("predicted_class"), "rule", "covered", "agreeing")
-        .agg(F.sum("n").alias("explained"))
-        .select("predicted_class", texts.alias("conditions"), "explained", "covered", "agreeing")
-        .withColumn("precision", F.col("agreeing") / F.col("covered"))
+    bins = F.array(*(_bin(feature_value(name, scored), values) for name, values in cuts.items())).cast("array<int>")
+    rows = materialize(scored.select(*keys, "prediction", bins.alias("bins")))
+    total, positives = rows.agg(F.count("*"), or_zero(F.sum("prediction"))).first()
+    widest = F.transform(array_of(map(len, cuts.values()), "int"), lambda last: _range(F.lit(MISSING_BIN), last))
+    empty_rule = _rule(widest, F.lit(total).cast("long"), F.lit(positives).cast("long"))
+    needed = F.greatest(F.lit(target), (1 + _precision(empty_rule)) / 2)
+    is_open = _precision(F.col("rule")) < needed
+
+    growing = rows.groupBy("bins", "prediction").count().withColumns({"ranges": widest, "rule": empty_rule})
+    growing, finished = materialize(growing), []
+    while not (splits := materialize(_best_splits(growing, is_open))).isEmpty():
+        divided = lookup(growing.withColumn("group", F.xxhash64("ranges")), splits, ["group"])
+        divided = materialize(_follow_splits(divided, is_open))
+        finished.append(divided.where("is_final"))
+        growing = divided.where("NOT is_final")
+
+    rules = reduce(DataFrame.union, (part.select("bins", "prediction", "rule") for part in (*finished, growing)))
+    described = rules.select(
+        *("bins", "prediction", _conditions(F.col("rule.ranges"), cuts).alias("conditions")),
+        *("rule.covered", "rule.agreeing", _precision(F.col("rule")).alias("precision")),
+    )
+    return lookup(rows, materialize(described), ["bins", "prediction"]).select(
+        *keys, *described.columns[1:], (F.col("precision") >= target).alias("meets_target")
     )
 
 
-def _met_among(masks: Sequence[int]) -> Column:
-    return F.filter(array_of(masks, "bigint"), lambda mask: mask.bitwiseAND(F.col("met")) == mask)
+def _bin(value: Column, cuts: Sequence[float]) -> Column:
+    passed = F.filter(array_of(cuts, "double"), lambda cut: cut <= value)
+    return F.when(value.isNull(), MISSING_BIN).otherwise(F.size(passed))
 
 
-def _options(profiles: DataFrame, rules: Sequence[int], bits: Sequence[int]) -> DataFrame:
-    """Per rule, the rows and positive predictions that it covers after each possible step; step 0 adds nothing."""
-    steps = profiles.withColumn("steps", _met_among([0, *bits]))
-    return materialize(
-        steps.withColumn("rule", F.explode(_met_among(rules)))
-        .withColumn("step", F.explode("steps"))
-        .groupBy("rule", "step")
-        .agg(F.sum("n").alias("covered"), F.sum(F.col("n") * F.col("prediction")).alias("positives"))
-        .groupBy("rule")
-        .agg(F.collect_list(F.struct("step", "covered", "positives")).alias("options"))
-    )
+def _range(low: Column, high: Column) -> Column:
+    return F.struct(low.alias("low"), high.alias("high"))
+
 
+def _rule(ranges: Column, covered: Column, positives: Column) -> Column:
+    agreeing = F.when(F.col("prediction") == 1, positives).otherwise(covered - positives)
+    return F.struct(ranges.alias("ranges"), covered.alias("covered"), agreeing.alias("agreeing"))
 
-def _take_best_step(profiles: DataFrame, target: float) -> DataFrame:
-    """Extend each profile's rule by the best of its `options`. Ties go to no step, then the first condition."""
 
-    def merit(option: Column) -> Column:
-        covered, positives = option["covered"], option["positives"]
-        agreeing = F.when(F.col("prediction") == 1, positives).otherwise(covered - positives)
-        return F.struct(
-            F.least(agreeing / covered, F.lit(target)).alias("precision"),
-            covered.alias("covered"),
-            (-option["step"]).alias("earliness"),
-            agreeing.alias("agreeing"),
+def _precision(rule: Column) -> Column:
+    return F.try_divide(rule["agreeing"], rule["covered"])
+
+
+def _best_splits(profiles: DataFrame, is_open: Column) -> DataFrame:
+    """For each `group` of equal ranges with an unexplained row: the feature and last lower `bin` of its best split.
+
+    `sides` counts the rows and positive predictions that are missing the feature, lie below and lie above.
+    """
+    counted = (
+        profiles.select("*", F.xxhash64("ranges").alias("group"), is_open.alias("is_open"))
+        .select("group", "is_open", "count", "prediction", F.posexplode("bins").alias("feature", "bin"))
+        .groupBy("group", "feature", "bin")
+        .agg(
+            F.sum("count").alias("covered"),
+            F.sum(F.col("count") * F.col("prediction")).alias("positives"),
+            F.max("is_open").alias("is_open"),
         )
+        .repartition("group")
+    )
+    feature, is_missing = Window.partitionBy("group", "feature"), F.col("bin") == MISSING_BIN
 
-    possible = F.filter("options", lambda option: option["step"].bitwiseAND(F.col("met")) == option["step"])
-    step = -F.col("best.earliness")
-    return profiles.withColumn("best", F.array_max(F.transform(possible, merit))).select(
-        *("met", "prediction", "n", "best.covered", "best.agreeing"),
-        F.col("rule").bitwiseOR(step).alias("rule"),
-        ((step == 0) | (F.col("best.precision") == target)).alias("is_final"),
+    def by_side(name: str) -> Column:
+        missing = F.sum(F.when(is_missing, F.col(name)).otherwise(0)).over(feature)
+        up_to_here = F.sum(name).over(feature.orderBy("bin"))
+        return F.array(missing, up_to_here - missing, F.sum(name).over(feature) - up_to_here)
+
+    def add_impurity(total: Column, side: Column) -> Column:
+        return total + F.sqrt(side.positives.cast("double") * (side.covered - side.positives))
+
+    parts = F.size(F.array_remove("covered", 0))
+    merit = F.struct(F.aggregate("sides", F.lit(0.0), add_impurity), parts, "feature", "bin")
+    sides = {name: by_side(name) for name in ("covered", "positives")}
+    return (
+        counted.withColumns(sides | {"is_open": F.max("is_open").over(feature)})
+        .withColumn("sides", F.arrays_zip("covered", "positives"))
+        .where(F.col("is_open") & ~is_missing & (parts > 1))
+        .groupBy("group")
+        .agg(F.min_by(F.struct("feature", "bin", "sides"), merit).alias("split"))
+    )
+
+
+def _follow_splits(profiles: DataFrame, is_open: Column) -> DataFrame:
+    """Narrow each profile's ranges to its side of the `split`, and its rule too unless that is good enough."""
+    split = F.col("split")
+    own_bin = F.get("bins", split.feature)
+    side = F.when(own_bin == MISSING_BIN, 0).when(own_bin <= split.bin, 1).otherwise(2)
+
+    def narrowed(allowed: Column, feature: Column) -> Column:
+        missing, below = _range(allowed.low, allowed.low), _range(F.greatest(allowed.low, F.lit(0)), split.bin)
+        by_side = F.array(missing, below, _range(split.bin + 1, allowed.high))
+        return F.when(feature == split.feature, by_side[side]).otherwise(allowed)
+
+    rule = _rule(F.col("ranges"), split.sides[side].covered, split.sides[side].positives)
+    return profiles.withColumn("ranges", F.transform("ranges", narrowed)).select(
+        *("bins", "prediction", "count", "ranges"),
+        F.when(is_open & split.isNotNull(), rule).otherwise(F.col("rule")).alias("rule"),
+        split.isNull().alias("is_final"),
     )
+
+
+def _conditions(ranges: Column, cuts: Mapping[str, Sequence[float]]) -> Column:
+    """Ranges in words, such as 'size < 0.5', 'brand=Fizz >= 0.5' or 'x is missing'."""
+    texts = []
+    for place, (name, values) in enumerate(cuts.items()):
+        low, high = ranges[place].low, ranges[place].high
+        texts += [
+            F.when(high == MISSING_BIN, f"{name} is missing"),
+            F.when((low == 0) & (high == len(values)), f"{name} is known"),
+            F.get(array_of((f"{name} >= {value!r}" for value in values), "string"), low - 1),
+            F.get(array_of((f"{name} < {value!r}" for value in values), "string"), high),
+        ]
+    return F.array_compact(F.array(*texts).cast("array<string>"))

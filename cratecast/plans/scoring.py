@@ -1,4 +1,7 @@
-"""Scoring every customer with every product for the coming week."""
+"""Scoring every customer with every product for the coming week.
+
+The saved model is the latest in the table `model_nodes`, or that of the run whose folder is given as `trained_run`.
+"""
 
 from datetime import date
 
@@ -8,18 +11,18 @@ from pyspark.sql import functions as F
 from cratecast.features.examples import ForecastData
 from cratecast.features.matrix import ProcessedData
 from cratecast.models.bundle import ModelBundle
-from cratecast.models.exported_trees import ExportedTrees, candidates_for_trees
 from cratecast.models.training import Retraining
+from cratecast.models.tree_export import model_and_candidates
 from cratecast.operators.ordering import top_k
 from cratecast.sources import runs
 from cratecast.sources.runs import RunFolder
 from cratecast.sources.schemas import PAIR
-from cratecast.sources.tables import read_inputs, read_table, write_table
+from cratecast.sources.tables import read_inputs, write_table
 
 
-def _saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = ExportedTrees.latest(read_table(spark, data_dir, "model_nodes"))
-    return model.score(candidates_for_trees(*read_inputs(spark, data_dir)))
+def _saved_model_scores(spark: SparkSession, data_dir: str, trained_run: str | None) -> DataFrame:
+    model, candidates = model_and_candidates(spark, data_dir, trained_run)
+    return model.score(candidates).select(*PAIR, "week", "margin", "probability", "prediction")
 
 
 def build_scoring_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +46,18 @@ def score_next_week(
 
 
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    trained_run: str | None = None,
 ) -> DataFrame:
     """Score the coming week with the latest model exported node by node, and store the predictions."""
-    scored = _saved_model_scores(spark, data_dir).select(*PAIR, "week", "margin", "probability", "prediction")
+    scored = _saved_model_scores(spark, data_dir, trained_run)
     return write_table(scored, RunFolder.at(spark, output_dir, run_date) / runs.PREDICTIONS)
 
 
-def next_week_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_week_call_list(spark: SparkSession, data_dir: str, trained_run: str | None = None) -> DataFrame:
     """Give each customer the five products that the latest saved model most expects it to buy next week."""
-    scored = _saved_model_scores(spark, data_dir).select(*PAIR, "week", "probability")
+    scored = _saved_model_scores(spark, data_dir, trained_run).select(*PAIR, "week", "probability")
     return top_k(scored, ["customer_id"], [F.desc("probability"), "product_id"], 5)

@@ -1,63 +1,68 @@
-"""The rule search against growing each row's rule on its own."""
+"""Every rule is recounted on the scored rows."""
 
 import random
-from collections import Counter
 
 import pandas as pd
 import pytest
 
-from cratecast.models.anchors import find_anchors, quartile_conditions
+from cratecast.models.anchors import find_anchors
+from cratecast.models.tree_export import model_and_candidates
 from cratecast.plans import explanation
-from tests.support import frame, stated
+from tests.support import frame
 
-FEATURES = ["a", "b", "flat", "blank"]
-SCHEMA = "a double, b int, flat double, blank double, prediction int"
+SCHEMA = "id int, x double, size double, brand string, prediction int"
 
 
-def scored_rows():
-    dice = random.Random(5)
-    points = [(dice.choice([None, *range(-5, 9)]), dice.randrange(4)) for _ in range(150)] + [(1, 1)] * 75
-    rows = [(a if a is None else a / 2, b, 7.0, None) for a, b in points]
-    return [(*row, int((row[0] or 0) > 1 and row[1] > 1 or dice.random() < 0.03)) for row in rows]
-
-
-def rule_of(row, meets, predictions, target, length):
-    same = predictions == predictions[row]
-
-    def figures(rule):
-        covered = meets[list(rule)].all(axis=1)
-        return int(covered.sum()), int((covered & same).sum())
+def meeting(table, condition):
+    name, operator, operand = condition.rsplit(" ", 2)
+    column, is_test, text = name.partition("=")
+    values = table.get(column, pd.Series(None, table.index, float))
+    if (values.dtype == object) != bool(is_test):
+        values = pd.Series(None, table.index, float)
+    elif is_test:
+        values = (values == text).astype(float).where(values.notna())
+    if operator == "is":
+        return values.isna() == (operand == "missing")
+    return values < float(operand) if operator == "<" else values >= float(operand)
 
-    def merit(rule):
-        covered, agreeing = figures(rule)
-        return min(agreeing / covered, target), covered
 
-    rule = ()
-    for _ in range(length):
-        rule = max([rule, *((*rule, text) for text in meets if meets[text][row])], key=merit)
-    return predictions[row], frozenset(rule), *figures(rule)
+def assert_recounted(rules, scored, keys):
+    table = scored.merge(rules, on=[*keys, "prediction"], validate="1:1")
+    assert len(table) == len(scored)
+    for (conditions, prediction), own in table.groupby([table.conditions.map(tuple), "prediction"]):
+        covered = pd.DataFrame({text: meeting(table, text) for text in conditions}, table.index).all(axis=1)
+        assert covered[own.index].all()
+        assert set(own.covered) == {covered.sum()}
+        assert list(own.precision) == pytest.approx([(table.prediction[covered] == prediction).mean()] * len(own))
 
 
-def test_conditions_cut_at_the_distinct_quartiles(spark):
-    rows = frame(spark, [(a, 0, 7.0, None, 0) for a in (-1.0, 0.0, 0.0, 0.0, 3.0, None)], SCHEMA)
-    expected = ["a <= 0.00", "a > 0.00", "flat <= 7.00", "flat > 7.00"]
-    assert quartile_conditions(rows, ["a", "flat", "blank"]) == expected
+def test_the_saved_models_rules_all_reach_the_target(spark, small_dir):
+    rules = explanation.prediction_anchors(spark, small_dir).toPandas()
+    model, candidates = model_and_candidates(spark, small_dir)
+    assert set(rules.prediction) == {0, 1} and rules.meets_target.all() and rules.precision.min() >= 0.95
+    assert_recounted(rules, model.score(candidates).toPandas(), ["customer_id", "product_id"])
 
 
-@pytest.mark.parametrize(("target", "length"), [(0.95, 3), (0.6, 1)])
-def test_every_row_gets_the_rule_that_it_would_grow_alone(spark, target, length):
-    scored = frame(spark, scored_rows(), SCHEMA)
-    conditions, table = quartile_conditions(scored, FEATURES), scored.toPandas()
-    meets = pd.DataFrame({text: table.eval(text) for text in conditions})
-    expected = Counter(rule_of(row, meets, table.prediction, target, length) for row in table.index)
-    found = find_anchors(scored, conditions, target, length).collect()
-    assert len(found) == len(expected) > 2
-    for rule in found:
-        assert rule.explained == expected[rule.predicted_class, frozenset(rule.conditions), rule.covered, rule.agreeing]
-
-
-def test_the_saved_models_rules_explain_each_prediction_once(spark, awkward_dir):
-    rules = explanation.prediction_anchors(spark, awkward_dir).toPandas()
-    classes = Counter(row["prediction"] for row in stated(awkward_dir, "score_with_saved_model"))
-    assert rules.groupby("predicted_class").explained.sum().to_dict() == classes
-    assert (rules.explained <= rules.agreeing).all() and (rules.agreeing <= rules.covered).all()
+def test_rules_use_texts_and_gaps_and_a_common_class_gets_conditions_too(spark):
+    dice = random.Random(5)
+    points = [(dice.choice([None, *range(30)]), dice.random(), dice.choice(["Fizz", "Pop", None])) for _ in range(900)]
+    rows = [(n, x, size, brand, int(x is None and brand == "Fizz")) for n, (x, size, brand) in enumerate(points)]
+    scored = frame(spark, rows, SCHEMA)
+    rules = find_anchors(scored, ["id"], {"brand=Fizz": [0.5], "size": [0.5], "x": [3.0, 9.0]}).toPandas()
+    assert_recounted(rules, scored.toPandas(), ["id"])
+    assert set(zip(rules.prediction, rules.conditions.map(", ".join), strict=True)) == {
+        (1, "brand=Fizz >= 0.5, x is missing"),
+        (0, "brand=Fizz < 0.5, x is missing"),
+        (0, "brand=Fizz is missing, x is missing"),
+        (0, "x is known"),
+    }
+
+
+def test_a_rule_that_no_cut_can_improve_is_marked(spark):
+    rows = [(0, 0.0, None, None, 0), (1, 2.0, None, None, 0), (2, 3.0, None, None, 1)]
+    rules = find_anchors(frame(spark, rows, SCHEMA), ["id"], {"x": [1.005]})
+    assert sorted(rules.select("id", "conditions", "precision", "meets_target").collect()) == [
+        (0, ["x < 1.005"], 1, True),
+        (1, ["x >= 1.005"], 0.5, False),
+        (2, ["x >= 1.005"], 0.5, False),
+    ]
