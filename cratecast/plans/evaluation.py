@@ -1,13 +1,15 @@
 """Judging stored predictions by the batches that arrived afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratecast.operators import metrics
+from cratecast.operators.joins import lookup
 from cratecast.reports import backtest, breakdowns
 from cratecast.sources.landing import batch_dates
 from cratecast.sources.ranked_lists import read_dated_lists, write_dated_lists
-from cratecast.sources.schemas import PAIRS
-from cratecast.sources.scratch import output_folder
+from cratecast.sources.schemas import PAIRS, RECOMMENDATIONS
+from cratecast.sources.scratch import materialize, output_folder
 from cratecast.sources.tables import read_tables
 
 
@@ -21,7 +23,7 @@ def batch_backtest(spark: SparkSession, data_dir: str, output_dir: str | None =
     predictions, batches = _read(spark, data_dir)
     dates, folder = batch_dates(predictions), f"{output_folder(spark, output_dir)}/ranked_pairs"
     write_dated_lists(predictions, dates, folder, PAIRS, header=False)
-    return backtest.backtest_lists(read_dated_lists(spark, dates, folder, PAIRS, header=False), batches)
+    return backtest.backtest_lists(read_dated_lists(spark, dates, folder, PAIRS, header=False), dates, batches)
 
 
 def backtest_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,19 @@ def approx_percentile_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.percentile_cutoffs(*_read(spark, data_dir))
 
 
+def adaptive_threshold_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recall_floor: float = backtest.RECALL_FLOOR
+) -> DataFrame:
+    """Write each week's list at the threshold that would have met a recall floor the week before, and judge it."""
+    predictions, batches = _read(spark, data_dir)
+    report = materialize(backtest.adaptive_thresholds(predictions, batches, recall_floor))
+    with_threshold = lookup(predictions, report.select("batch_date", "threshold_pct"), ["batch_date"])
+    listed = with_threshold.where(F.col("probability") > F.col("threshold_pct") / 100)
+    folder = f"{output_folder(spark, output_dir)}/adaptive_lists"
+    write_dated_lists(listed, batch_dates(report), folder, RECOMMENDATIONS)
+    return report
+
+
 def missed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs that were bought without having been on that week's list."""
     return backtest.missed_pairs(*_read(spark, data_dir))

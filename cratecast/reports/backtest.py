@@ -1,14 +1,19 @@
 """Looking back: each week's predictions against what its batch shows to have been bought."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratecast.functions.numeric import or_zero, ratio
 from cratecast.operators.joins import lookup
+from cratecast.operators.metrics import FINE_THRESHOLDS, sweep_thresholds
 from cratecast.reports.quality import SKETCH_ACCURACY
 from cratecast.reports.recommendations import best_per_customer
 from cratecast.sources.schemas import PAIR
 from cratecast.sources.scratch import materialize
+from cratecast.sources.tables import small_table
 
 DATED_PAIR = ["batch_date", *PAIR]
 DATED_CUSTOMER = ["batch_date", "customer_id"]
@@ -16,6 +21,10 @@ DATED_CUSTOMER = ["batch_date", "customer_id"]
 # The length of the shortened list, about one week's bought pairs when the policy was chosen.
 SHORT_LIST = 3200
 
+# The share of the bought pairs that a list should hold, and the threshold of the first list, in percent.
+RECALL_FLOOR = 0.5
+FIRST_THRESHOLD = 50
+
 
 def bought_pairs(batches: DataFrame) -> DataFrame:
     """The distinct pairs named in each batch, whatever else their rows hold."""
@@ -45,18 +54,23 @@ def _with_list_quality(counts: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def backtest_lists(lists: DataFrame, batches: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
-    """Judge ranked lists (with `position`) whole and cut to their first `short_list` pairs.
+def backtest_lists(
+    lists: DataFrame, dates: Sequence[date], batches: DataFrame, short_list: int = SHORT_LIST
+) -> DataFrame:
+    """Judge the ranked list (with `position`) of each date, empty or not, whole and cut to `short_list` pairs.
 
     `internal_f1` ignores the purchases that were never listed, so it flatters; `f1` does not.
     """
-    whole, short = F.lit("all"), F.lit(f"top_{short_list}")
-    policies = F.when(F.col("position") <= short_list, F.array(whole, short)).otherwise(F.array(whole))
+    is_short, is_hit = F.col("position") <= short_list, F.col("label") == 1
+    tallies = {"all": F.lit(True), "hits": is_hit, "short": is_short, "short_hits": is_short & is_hit}
+    listed = with_outcome(lists, batches).groupBy("batch_date")
+    tallied = listed.agg(*(F.count_if(counted).alias(name) for name, counted in tallies.items()))
+    policies = F.stack(F.lit(2), F.lit("all"), "all", "hits", F.lit(f"top_{short_list}"), "short", "short_hits")
     counts = (
-        with_outcome(lists, batches)
-        .withColumn("policy", F.explode(policies))
-        .groupBy("batch_date", "policy")
-        .agg(F.count("*").alias("predictions"), F.sum("label").alias("tp"))
+        small_table(lists.sparkSession, ({"batch_date": day} for day in dates), "batch_date date")
+        .join(tallied, "batch_date", "left")
+        .fillna(0)
+        .select("batch_date", policies.alias("policy", "predictions", "tp"))
     )
     return _with_list_quality(counts, batches).select(
         *("batch_date", "policy", "predictions", "bought_pairs", "tp", "fp", "fn"),
@@ -92,6 +106,23 @@ def quality_trend(predictions: DataFrame, batches: DataFrame) -> DataFrame:
     return _with_list_quality(counts, batches).select("batch_date", "predictions", "bought_pairs", *measures, *changes)
 
 
+def adaptive_thresholds(predictions: DataFrame, batches: DataFrame, recall_floor: float = RECALL_FLOOR) -> DataFrame:
+    """Per date: the highest `threshold_pct` at which the list before it met the recall floor, and what that gave.
+
+    If no threshold did, it is 0. One pass counts the hits at every threshold, and the rest works on those counts.
+    """
+    sweep = sweep_thresholds(with_outcome(predictions, batches), range(FINE_THRESHOLDS.stop), ["batch_date"])
+    meets_floor = (F.col("bought_pairs") > 0) & (F.col("recall") >= recall_floor)
+    judged = _with_list_quality(sweep.withColumn("predictions", F.col("tp") + F.col("fp")), batches)
+    judged = materialize(judged.withColumn("floor_met", meets_floor))
+    would_do = F.when(F.col("floor_met") & (F.col("threshold_pct") >= FINE_THRESHOLDS.start), F.col("threshold_pct"))
+    in_hindsight = judged.groupBy("batch_date").agg(or_zero(F.max(would_do)).alias("best"))
+    chosen = F.lag("best", default=FIRST_THRESHOLD).over(Window.orderBy("batch_date")).alias("threshold_pct")
+    return judged.join(in_hindsight.select("batch_date", chosen), ["batch_date", "threshold_pct"]).select(
+        "batch_date", "threshold_pct", "predictions", "bought_pairs", "tp", "precision", "recall", "floor_met"
+    )
+
+
 def missed_pairs(predictions: DataFrame, batches: DataFrame) -> DataFrame:
     """The bought pairs that were on no list, and whether their customer had a list at all."""
     missed = bought_pairs(batches).join(predictions, DATED_PAIR, "left_anti")
