@@ -49,10 +49,11 @@ def copy_whole(spark: SparkSession, source: str, target: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file. A file system that will not replace an existing `target` makes this an error."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+    """Rename a file, in place of an earlier `target` if there is one."""
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, source)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, location, _locate(spark, target)[1], options)
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
