@@ -37,7 +37,7 @@ FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97, tables: int = 6
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97, tables: int = 3
 ) -> DataFrame:
     """Each query's `k` vectors with the largest inner product: `query_id`, `rank` from 1, `vec_id` and `score`.
 
