@@ -19,7 +19,7 @@ from cratecast.prepare.holdout import Holdout, TemporalSplit, shuffled
 from cratecast.session import in_parallel
 from cratecast.sources.scratch import checkpoint
 
-PATIENCE = 10
+PATIENCE, TOLERANCE = 10, 0.001
 # The first attempt grows this many times the patience, which is usually enough to see the loss turn.
 FIRST_PATIENCES = 3
 
@@ -29,7 +29,8 @@ class BoostingSettings:
     """How trees are grown.
 
     `min_leaf_share` is the least share of the training rows that a leaf holds. Growing ends at `max_trees`, or
-    when at least `patience` trees after the best one have not lowered the validation loss.
+    when the last `patience` trees have together lowered the best validation loss by no more than the share
+    `tolerance`. The trees up to the lowest loss are kept.
     """
 
     learning_rate: float = 0.15
@@ -40,6 +41,7 @@ class BoostingSettings:
     min_leaf_share: float = 0.005
     min_gain: float = 0.0
     patience: int = PATIENCE
+    tolerance: float = TOLERANCE
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> BoostingSettings:
@@ -108,9 +110,9 @@ def fit_boosted_trees(rows: LearningRows, settings: BoostingSettings, seed: int
         grown = min(FIRST_PATIENCES * max(settings.patience, 1) * 2**doublings, settings.max_trees)
         model = learner.setMaxIter(grown).fit(rows.train)
         losses = model.evaluateEachIteration(rows.stopping)
-        best = losses.index(min(losses)) + 1
-        if grown == settings.max_trees or grown - best >= settings.patience:
-            return Boosted(_first_trees(model, best, rows.train.sparkSession), grown)
+        lowest = min(losses)
+        if grown == settings.max_trees or lowest >= (1 - settings.tolerance) * min(losses[: grown - settings.patience]):
+            return Boosted(_first_trees(model, losses.index(lowest) + 1, rows.train.sparkSession), grown)
 
 
 def _first_trees(model: GBTClassificationModel, trees: int, spark: SparkSession) -> GBTClassificationModel:

@@ -89,7 +89,7 @@ def test_all_trees_are_kept_without_validation_rows(examples):
 
 
 def test_boosting_outlasts_its_patience_and_keeps_the_trees_of_the_lowest_loss(rows):
-    settings = BoostingSettings(learning_rate=0.5, max_depth=4, patience=3)
+    settings = BoostingSettings(learning_rate=0.5, max_depth=4, patience=3, tolerance=0)
     model, grown = fit_boosted_trees(rows, settings)
     whole, _ = fit_boosted_trees(rows._replace(stopping=None), replace(settings, max_trees=grown))
     losses = whole.evaluateEachIteration(rows.stopping)
