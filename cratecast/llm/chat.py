@@ -27,11 +27,13 @@ from cratecast.llm.batches import (
 )
 from cratecast.llm.corpus import or_empty
 from cratecast.operators.ordering import SLICE, OrderedGroups
+from cratecast.sources.scratch import materialize
 
 TURNS_PER_PART = 4096
 AUDITS_PER_BATCH = 10_000
 PART_KEYS = ("anonymous", "number", "part")
-FORMATTED = "conv_id long, part long, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
+CONTENT = "text string, loss_spans array<struct<start: long, end: long>>"
+FORMATTED = f"conv_id long, part long, n_turns long, {CONTENT}"
 AUDITS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -81,6 +83,7 @@ def format_chats(
 
     The spans are the code point ranges of what the template's loss roles say. A conversation of more than
     `turns_per_part` turns comes as several rows, numbered by `part` from 0, and a huge one is built by many tasks.
+    `is_short` marks those that do not fill their first part, and so have no other.
 
     Turns go by `turn`, nulls last, and ties by role and text; repeated rows all stay. A null role or text is empty,
     and rows without `conv_id` form one conversation. Texts of any length are used whole, other columns are
@@ -103,7 +106,8 @@ def format_chats(
         template.escape(F.col("role")).alias("role"),
         template.escape(F.col("text")).alias("text"),
     )
-    return prepared.mapInArrow(partial(_assemble, template), FORMATTED)
+    is_short = (F.col("part") == 0) & (F.col("n_turns") < turns_per_part)
+    return prepared.mapInArrow(partial(_assemble, template), FORMATTED).withColumn("is_short", is_short)
 
 
 def _assemble(template: ChatTemplate, batches: Batches) -> Batches:
@@ -139,17 +143,28 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     """Read `format_chats`' output back, and give each conversation digests to compare with its source.
 
     `turns_sha256` covers role, newline, text and newline of each turn; `loss_sha256` and `loss_chars` cover the
-    unescaped text under the mask. SHA-256 is sequential, so a conversation's parts stream through one task.
+    unescaped text under the mask. Short conversations are read where they lie. SHA-256 is sequential, so the parts
+    of a longer one are brought together and stream through one task.
     """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(partial(_audit, template), AUDITS)
+    read = materialize(formatted.mapInArrow(partial(_audit_short, template), f"{AUDITS}, part long, {CONTENT}"))
+    audited = read.where(F.isnull("part")).drop("part", "text", "loss_spans")
+    in_order = read.where(F.isnotnull("part")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return audited.union(in_order.mapInArrow(partial(_audit, template), AUDITS))
+
+
+def _audit_short(template: ChatTemplate, batches: Batches) -> Batches:
+    """The audits of short conversations, and the parts of the others as they came."""
+    for chunk in chunks(batches, MEGABYTE):
+        audits = pa.Table.from_batches(_audit(template, iter([chunk.filter(chunk["is_short"])])))
+        parts = chunk.filter(pc.invert(chunk["is_short"])).select(["conv_id", "part", "text", "loss_spans"])
+        yield from pa.concat_tables([audits, pa.table(parts)], promote_options="default").to_batches()
 
 
 def _audit(template: ChatTemplate, batches: Batches) -> Batches:
     def as_batch(audits: list[tuple]) -> pa.RecordBatch:
-        ids, *others = zip(*audits, strict=True)
-        names = [field.split()[0] for field in AUDITS.split(",")]
-        return pa.record_batch([pa.array(ids, pa.int64()), *map(pa.array, others)], names=names)
+        types = {"long": pa.int64(), "string": pa.string()}
+        fields = [(name, types[kind]) for name, kind in map(str.split, AUDITS.split(","))]
+        return pa.RecordBatch.from_struct_array(pa.array(audits, pa.struct(fields)))
 
     parts = (part for chunk in chunks(batches, MEGABYTE) for part in chunk.to_pylist())
     audits = []
@@ -168,5 +183,4 @@ def _audit(template: ChatTemplate, batches: Batches) -> Batches:
             yield as_batch(audits)
             audits = []
         audits.append((conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), n_chars))
-    if audits:
-        yield as_batch(audits)
+    yield as_batch(audits)

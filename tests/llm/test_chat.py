@@ -39,6 +39,7 @@ def test_a_conversation_worked_out_by_hand(spark):
             "n_turns": 2,
             "text": "<r>user</r>😀?<end><r>assistant</r>é<\\end>[\\X]\\\\<end>",
             "loss_spans": [{"start": 34, "end": 47}],
+            "is_short": True,
         }
     ]
 
@@ -62,6 +63,13 @@ def test_the_output_reads_back_as_the_input(spark, turns_per_part, values):
     assert not any(control in part.text for part in parts for control in ChatTemplate().reserved)
 
 
+def test_audits_do_not_depend_on_where_parts_end_or_lie(spark):
+    turns = frame(spark, [(size, turn, "assistant", f"{turn}") for size in range(1, 8) for turn in range(size)], SCHEMA)
+    parted = format_chats(turns, turns_per_part=3).repartition(5)
+    assert sorted(row.conv_id for row in parted.where("is_short").collect()) == [1, 2]
+    assert sorted(audit_chats(parted).collect()) == sorted(audit_chats(format_chats(turns)).collect())
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_chats(format_chats(frame(spark, [], SCHEMA))).isEmpty()
 
