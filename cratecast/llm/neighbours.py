@@ -2,7 +2,8 @@
 
 Each table's buckets are hashed into cells that fit a task. A query travels once to every cell in which it probes
 buckets, and only the vectors of those buckets are scored. The cells' best candidates are merged per query. An
-overfull cell is tiled: its vectors are dealt into shards and its queries into lanes.
+overfull cell is tiled: its vectors are dealt into shards and its queries into lanes, both of equal bytes, which
+copies either side least.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ from cratecast.sources.scratch import materialize
 CELL_BYTES = 32 * MEGABYTE
 # The low bits of a bucket's key are poorly mixed, so they take no part in choosing its cell.
 CELL_SHIFT = 16
-LANE_QUERIES = 2048
-BLOCK_ROWS = 256
+BLOCK_QUERIES, BLOCK_ROWS = 2048, 256
 TUNING_QUERIES = 256
 # Scores of a matrix product may be off by this share of the vectors' lengths, so closer calls are rescored.
 ROUNDING = 1e-12
@@ -112,9 +112,10 @@ class _Index:
 
         is_query = F.col("is_query")
         both = entries.withColumn("is_query", F.lit(False)).unionByName(probes.withColumn("is_query", F.lit(True)))
+        query_bytes = F.when(is_query, 8 * (self.dimensions + F.size("buckets"))).otherwise(0)
         layout = both.groupBy("cell").agg(
             F.ceil(F.count_if(~is_query) / cell_rows).alias("shards"),
-            F.ceil(F.count_if(is_query) / LANE_QUERIES).alias("lanes"),
+            F.ceil(F.sum(query_bytes) / CELL_BYTES).alias("lanes"),
         )
         own = F.pmod(F.xxhash64("vec_id"), F.when(is_query, F.col("lanes")).otherwise(F.col("shards")))
         met = F.sequence(F.lit(0), F.when(is_query, F.col("shards")).otherwise(F.col("lanes")) - 1)
@@ -129,7 +130,8 @@ class _Index:
 
         def rerank(tile: pa.Table) -> pa.Table:
             asked, stored = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-            return pa.Table.from_batches([_rerank(asked, stored, *settings)])
+            blocks = (asked.slice(at, BLOCK_QUERIES) for at in range(0, max(len(asked), 1), BLOCK_QUERIES))
+            return pa.Table.from_batches([_rerank(block, stored, *settings) for block in blocks])
 
         return self._merged(tiled.groupBy("cell", "shard", "lane").applyInArrow(rerank, FOUND))
 

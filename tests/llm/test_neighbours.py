@@ -44,7 +44,7 @@ def test_recall_on_the_sample(spark, medium_dir):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_recall_with_unequal_lengths_a_hot_vector_and_tiled_cells(spark, monkeypatch):
-    for name, value in {"CELL_BYTES": 8 * 16 * 300, "LANE_QUERIES": 50, "TUNING_QUERIES": 100}.items():
+    for name, value in {"CELL_BYTES": 8 * 16 * 300, "BLOCK_QUERIES": 50, "TUNING_QUERIES": 100}.items():
         monkeypatch.setattr(neighbours, name, value)
     random = np.random.default_rng(1)
     vectors = random.normal(size=(30, 16))[random.integers(30, size=3000)] + 0.3 * random.normal(size=(3000, 16))
