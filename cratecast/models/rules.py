@@ -62,7 +62,7 @@ def coverage(rules: DataFrame, profiles: DataFrame) -> DataFrame:
     claimed = F.col("predicted_class")
     agreeing = F.when(claimed == 1, F.col("positive")).when(claimed == 0, F.col("negative"))
     totals = (
-        complete_grid(profiles, readable)
+        complete_grid(profiles, readable, deal=False)
         .where(F.forall("tests", passes))
         .groupBy("rule_id")
         .agg(F.sum(F.col("negative") + F.col("positive")).alias("covered"), F.sum(agreeing).alias("agreeing"))

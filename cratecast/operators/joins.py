@@ -81,13 +81,16 @@ def require_unique(table: DataFrame, key: str) -> DataFrame:
     return table
 
 
-def complete_grid(left: DataFrame, right: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def complete_grid(left: DataFrame, right: DataFrame, known: DataFrame | None = None, deal: bool = True) -> DataFrame:
     """One row for each left row with each right row, for results that are such a grid by definition.
 
     Each side's first column is its key. `known` has both keys, and gives its other columns to its pairs.
 
     The right side is cut into tiles of about TILE_ROWS rows. Each left row meets each tile once, bringing
     its known values for that tile as a map, so the grid is produced last and is never shuffled.
+
+    The left rows are first dealt over enough tasks for the grid. Without `deal`, as suits a grid that is summed
+    up at once, they meet a single small tile where they lie.
     """
     left_key, right_key = left.columns[0], right.columns[0]
     right = materialize(right)
@@ -96,14 +99,16 @@ def complete_grid(left: DataFrame, right: DataFrame, known: DataFrame | None = N
     tile = F.pmod(F.hash(right_key), F.lit(tiles)).alias("_tile")
 
     strips = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    strips = strips.repartition(tasks, left_key, "_tile")
+    is_small = fits_broadcast(right)
+    if known is not None or (is_small and (deal or tiles > 1)):
+        strips = strips.repartition(tasks, left_key, "_tile")
     if known is not None:
         values = F.struct(*known.drop(left_key, right_key).columns)
         by_right_key = F.map_from_entries(F.collect_list(F.struct(right_key, values))).alias("_known")
         strips = strips.join(known.groupBy(left_key, tile).agg(by_right_key), [left_key, "_tile"], "left")
 
     packed = right.groupBy(tile).agg(F.collect_list(F.struct(*right.columns)).alias("_members"))
-    if fits_broadcast(right):
+    if is_small:
         met = strips.join(F.broadcast(packed), "_tile")
     else:
         lanes = math.ceil(PIECES_PER_TASK * tasks / tiles)

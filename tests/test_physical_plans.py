@@ -67,6 +67,10 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(name).splitlines())
 
 
+def test_profiles_meet_their_rules_where_they_lie(plan_of):
+    assert not re.search(r"Exchange hashpartitioning\(customer_id#\w+, _tile", plan_of("rule_coverage"))
+
+
 def test_scans_read_only_the_columns_in_use(plan_of):
     assert "ReadSchema: struct<customer_id:bigint,product_id:bigint>" in plan_of("favourite_products")
     assert "ReadSchema: struct<purchase_date:timestamp_ntz>" in plan_of("week_numbering")
