@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratecast.functions.numeric import or_zero
@@ -12,7 +12,7 @@ from cratecast.monitoring.drift import RECENT_WEEKS
 from cratecast.operators.dimensions import Dimensions
 from cratecast.operators.distributions import stack_values
 from cratecast.operators.sizes import tasks_for
-from cratecast.operators.two_sample import kolmogorov_smirnov
+from cratecast.operators.two_sample import distances_to_baseline, kolmogorov_smirnov
 from cratecast.prepare.cell_panel import CELL_KEY, cell_values
 from cratecast.prepare.cleaning import as_lines, real_sales
 from cratecast.prepare.holdout import MAX_WEEKS
@@ -40,8 +40,15 @@ def screen_batches(purchases: DataFrame, batches: DataFrame, outlets: DataFrame,
     sales = _sales_by_delivery(purchases, batches, dates).distinct()
     counts = dimensions.value_counts(sales, SCREENED_FEATURES, by=["delivery"])
     is_history = F.col("delivery") == 0
-    runs = F.when(is_history, F.sequence(F.lit(0), F.lit(len(dates)))).otherwise(F.array("delivery"))
-    return _test_runs(counts.withColumn("run", F.explode(runs)), is_history, ~is_history, dates, SCREENED_FEATURES)
+    sizes = counts.where(is_history & F.isnotnull("number")).groupBy("feature").agg(F.sum("n").alias("n_baseline"))
+    distances = distances_to_baseline(counts, ["feature"], "delivery", is_history).withColumnRenamed("delivery", "run")
+    return (
+        _runs_by_feature(counts.sparkSession, dates, SCREENED_FEATURES)
+        .join(sizes, "feature", "left")
+        .join(distances, ["run", "feature"], "left")
+        .fillna(0, ["n_baseline", "n_recent"])
+        .select("batch_date", "feature", "n_baseline", "n_recent", "statistic")
+    )
 
 
 def drift_between_runs(purchases: DataFrame, batches: DataFrame) -> DataFrame:
@@ -104,6 +111,12 @@ def _pair_states(arrivals: DataFrame, last_delivery: int) -> DataFrame:
     )
 
 
+def _runs_by_feature(spark: SparkSession, dates: Sequence[date], features: Sequence[str]) -> DataFrame:
+    """Every `run`, from 1, with its `batch_date` and every `feature`."""
+    runs = ({"run": run, "batch_date": day} for run, day in enumerate(dates, 1))
+    return small_table(spark, runs, "run int, batch_date date").withColumn("feature", F.explode(F.lit(list(features))))
+
+
 def _test_runs(
     counts: DataFrame, in_baseline: Column, is_recent: Column, dates: Sequence[date], features: Sequence[str]
 ) -> DataFrame:
@@ -113,10 +126,8 @@ def _test_runs(
         or_zero(F.sum(F.when(is_recent, F.col("n")))).alias("recent"),
     )
     tests = kolmogorov_smirnov(materialize(sides), ["run", "feature"])
-    runs = ({"run": run, "batch_date": day} for run, day in enumerate(dates, 1))
     return (
-        small_table(counts.sparkSession, runs, "run int, batch_date date")
-        .withColumn("feature", F.explode(F.lit(list(features))))
+        _runs_by_feature(counts.sparkSession, dates, features)
         .join(tests, ["run", "feature"], "left")
         .fillna(0, ["n_baseline", "n_recent"])
         .select("batch_date", "feature", "n_baseline", "n_recent", "statistic", "drift")

@@ -68,7 +68,7 @@ def run_to_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen each batch's raw sales against the history, before any panel is built."""
     tables = read_tables(spark, data_dir, "purchases", "purchase_batches", "outlets", "products")
-    return batch_drift.screen_batches(*tables).drop("drift").withColumnRenamed("n_recent", "n_batch")
+    return batch_drift.screen_batches(*tables).withColumnRenamed("n_recent", "n_batch")
 
 
 def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
