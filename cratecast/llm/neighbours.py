@@ -117,7 +117,7 @@ class _Index:
             F.ceil(F.count_if(~is_query) / cell_rows).alias("shards"),
             F.ceil(F.sum(query_bytes) / CELL_BYTES).alias("lanes"),
         )
-        own = F.pmod(F.xxhash64("vec_id"), F.when(is_query, F.col("lanes")).otherwise(F.col("shards")))
+        own = F.pmod(F.xxhash64("vec_id", "vector"), F.when(is_query, F.col("lanes")).otherwise(F.col("shards")))
         met = F.sequence(F.lit(0), F.when(is_query, F.col("shards")).otherwise(F.col("lanes")) - 1)
         tiled = lookup(both, materialize(layout.where("shards > 0 AND lanes > 0")), ["cell"], "inner")
         tiled = tiled.withColumn("other", F.explode(met)).withColumns(
@@ -192,6 +192,9 @@ def _rerank(asked: pa.Table, stored: pa.Table, dimensions: int, radius: float, k
 
     # One more than k, since the query's own row may be among them.
     leading = np.full((len(queries), k + 1), -np.inf)
+    # Only one row of an id counts towards the leaders, which could otherwise all be the same neighbour.
+    handicap = np.full(len(vec_ids), -np.inf)
+    handicap[np.unique(vec_ids, return_index=True)[1]] = 0
     slack = ROUNDING * radius * np.linalg.norm(queries, axis=1)
     candidates = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     bounds = run_bounds(visited)
@@ -199,8 +202,9 @@ def _rerank(asked: pa.Table, stored: pa.Table, dimensions: int, radius: float, k
     for (start, end), first, last in zip(pairwise(bounds), *members, strict=True):
         who = visitors[start:end]
         for at in range(first, last, BLOCK_ROWS):
-            scores = queries[who] @ vectors[at : min(last, at + BLOCK_ROWS)].T
-            leading[who] = np.partition(np.hstack([leading[who], scores]), -k - 1)[:, -k - 1 :]
+            block = slice(at, min(last, at + BLOCK_ROWS))
+            scores = queries[who] @ vectors[block].T
+            leading[who] = np.partition(np.hstack([leading[who], scores + handicap[block]]), -k - 1)[:, -k - 1 :]
             row, column = np.nonzero(scores >= (leading[who, 0] - slack[who])[:, None])
             candidates.append((who[row], at + column, scores[row, column]))
 

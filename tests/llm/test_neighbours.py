@@ -64,6 +64,11 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert ranked(neighbours.nearest_neighbours(rows, rows, k=4)) == expected
 
 
+def test_an_id_with_many_vectors_takes_one_place(spark):
+    rows = frame(spark, [*((1, [float(length)]) for length in range(5, 10)), (2, [2.0]), (3, [1.0])], SCHEMA)
+    assert ranked(neighbours.nearest_neighbours(rows, frame(spark, [(0, [1.0])], SCHEMA), k=2)) == {0: [(1, 9), (2, 2)]}
+
+
 @pytest.mark.parametrize("queries", [[], [(1, [1.0])]])
 def test_no_vectors_give_no_rows(spark, queries):
     assert neighbours.nearest_neighbours(frame(spark, [], SCHEMA), frame(spark, queries, SCHEMA), k=3).isEmpty()
