@@ -19,6 +19,8 @@ MARKUP = re.compile(
 NAMING_ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|aria-hidden=["']?true|display:\s*none""")
 NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Python refuses to read very long numbers. Eight significant digits already lie beyond Unicode.
+LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML's elements that stay within a line, and those that have no content.
 INLINE_TAGS = frozenset(
@@ -96,7 +98,7 @@ def parse_page(html: str) -> Page:
                     page.elements.append(element)
 
     first_text, *parts = MARKUP.split(html)
-    run.append(unescape(first_text.removeprefix("\ufeff")))
+    run.append(_decoded(first_text.removeprefix("\ufeff")))
     for _, closing, tag, attributes, text in zip(*[iter(parts)] * 5, strict=True):
         tag = tag and tag.lower()
         if closing:
@@ -118,13 +120,17 @@ def parse_page(html: str) -> Page:
                 opened[tag] += 1
                 current = element or current
         if text:
-            run.append(unescape(text))
+            run.append(_decoded(text))
             if opened["a"]:
                 linked.append(len(run[-1]))
     close("")
     return page
 
 
+def _decoded(text: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _seal(element: Element) -> None:
     """Hash a finished subtree. Attributes are left out, since templates vary them from page to page."""
     element.digest = xxh3_64_intdigest("\n".join([element.tag, *element.content]).encode()) >> 1

@@ -93,14 +93,14 @@ def main_text(page: Page, recurring: Set[int] = frozenset(), site_wide: Set[int]
     furniture = _furniture(page)
     body, region = _locate_article(page, _covered(page, template + furniture), _covered(page, repeated))
 
-    in_body = list(accumulate(_covered(page, body), initial=0))
+    in_body, chars = _Totals(_covered(page, body)), _Totals(map(len, page.blocks))
+    headlines = _Totals(owner.tag == "h1" for owner in page.owners)
     body_chars = sum(map(len, compress(page.blocks, _covered(page, body))))
     own_markup = {(element.tag, element.attributes) for element in page.elements if element.digest not in recurring}
     for element in repeated:
-        is_outside = in_body[element.first] == in_body[element.end]
         is_box = element.tag == "div" and (element.tag, element.attributes) not in own_markup
-        is_inset = is_box and not any(owner.tag == "h1" for owner in page.owners[element.first : element.end])
-        if is_outside or (is_inset and 2 * sum(map(len, page.blocks[element.first : element.end])) < body_chars):
+        is_inset = is_box and not headlines(element) and 2 * chars(element) < body_chars
+        if is_inset or not in_body(element):
             template.append(element)
 
     verdicts = zip(_covered(page, region), _covered(page, template + furniture), strict=True)

@@ -30,6 +30,7 @@ SINGLE_PAGES = {
     f"<form><div class='with-sidebar'><h1>Title</h1><p>{STORY}<aside>Aside</aside></div></form>": f"Title {STORY}",
     f"<div><a>Home</a> <a>News</a></div><div><h1>Title</h1><div><p>{STORY}</div></div><div>Teaser": f"Title {STORY}",
     "<div>" * 20_000 + "deep": "deep",
+    f"&#{'1' * 5000}; <p>&#{'0' * 5000}233; &#{'0' * 5000} &#x{'F' * 5000};": "\ufffd é \ufffd \ufffd",
 }
 
 
@@ -47,6 +48,11 @@ def test_any_markup_can_be_read(parts):
     assert main_text(page, everything, everything)[0] == ""
 
 
+def test_a_template_nested_very_deeply_goes():
+    page = parse_page("<article>Body</article>" + "<div>x" * 50_000)
+    assert main_text(page, {element.digest for element in page.elements if element.tag == "div"}) == ("Body", 50_000)
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_recurring_subtrees_go_although_no_markup_names_them(spark, request, huge):
     if huge:
