@@ -18,8 +18,8 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
 
 
 def or_empty(column: str) -> Column:
-    """A text column under its own name, empty where it is null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
+    """A text column under its own name, empty where it is null. Bytes that are not UTF-8 read as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
 def texts_of(documents: DataFrame, *others: Column) -> DataFrame:
