@@ -50,9 +50,7 @@ def nearest_neighbours(
     are ignored, and no rows give no rows.
     """
     # Of equal vectors only the first k + 1 can be in a result, however many there are.
-    copy_number = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    rows = _usable(vectors).withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy").distinct()
-    rows, queries = materialize(rows), materialize(_usable(queries))
+    rows, queries = _first_copies(materialize(_usable(vectors)), k + 1), materialize(_usable(queries))
     size, dimensions, radius = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(_length("vector"))).first()
     query_dimensions = queries.agg(F.max(F.size("vector"))).first()[0]
     index = _Index(rows, size, max(dimensions or 1, query_dimensions or 1), radius or 1.0, k)
@@ -79,6 +77,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return named.where(F.col("vec_id").isNotNull() & _length("vector").between(5e-324, np.finfo(float).max.item()))
 
 
+def _first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Distinct rows, and of each vector only the `most` smallest ids. Vectors that occur once are not shuffled."""
+    marked = rows.withColumn("fingerprint", F.xxhash64("vector"))
+    repeated = materialize(marked.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    copies = lookup(marked, repeated, ["fingerprint"], "semi").distinct()
+    numbered = copies.withColumn("copy", F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id")))
+    firsts = materialize(numbered.where(F.col("copy") <= most).select(*rows.columns))
+    return lookup(marked, repeated, ["fingerprint"], "anti").select(*rows.columns).union(firsts)
+
+
 @dataclass(frozen=True)
 class _Index:
     """The stored vectors, with their number, their widest shape and their greatest length."""
