@@ -1,5 +1,6 @@
 """Counts that describe how much a text looks like prose, and the rules that judge them. All are built-in functions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from cratecast.llm.corpus import WHITE_SPACE, split_at, with_once
 
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
+# A window is screened as one number: its hash, followed by this many bits for its start.
+START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -53,16 +56,12 @@ def measure(texts: DataFrame) -> DataFrame:
         # Most of a text is small letters and spaces; the counts of other characters need only look at the rest.
         marks=F.regexp_replace(text, r"[a-z\x20.,]+", ""),
     )
-    window_starts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    rows = with_once(
-        rows, windows=F.transform(window_starts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
-    )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count("marks", F.lit(SYMBOLS)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.col("windows")),
+        "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_capitals": F.regexp_count("marks", F.lit(r"\p{Lu}")),
@@ -73,23 +72,59 @@ def measure(texts: DataFrame) -> DataFrame:
     return counted.select(*texts.drop("text").columns, *counts)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words the windows that occur more than once cover. Sorting brings equal windows together."""
+def _repeated_words(words: Column) -> Column:
+    """How many words the windows that occur more than once cover. Only those that share a hash are spelled out."""
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1).window == entry.window) | (F.get(ordered, at + 1).window == entry.window)
-
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def cover(so_far: Column, start: Column) -> Column:
         added = F.least(start - so_far.start, F.lit(REPEAT_WINDOW))
         return F.struct(start.alias("start"), (so_far.words + added).alias("words"))
 
-    entries = F.transform(
-        windows, lambda window, at: F.struct(F.hash(window).alias("key"), window.alias("window"), at.alias("start"))
-    )
-    starts = F.transform(F.array(F.sort_array(entries)), starts_of_repeats)[0]
+    repeats = _twins(F.transform(_let(_window_hashes(words), _suspect_starts), spelled), lambda entry: entry.window)
     nothing = F.struct(F.lit(-REPEAT_WINDOW).alias("start"), F.lit(0).alias("words"))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, F.aggregate(starts, nothing, cover).words).otherwise(0)
+    return F.aggregate(F.sort_array(repeats.start), nothing, cover).words
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window. Hashes of runs are joined in pairs, so three passes get from one word to eight."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        def joined(runs: Column) -> Column:
+            n = F.greatest(F.size(runs) - step, F.lit(0))
+            earlier, later = F.slice(runs, 1, n), F.slice(runs, step + 1, n)
+            return F.zip_with(earlier, later, lambda a, b: F.shiftleft(a, step).bitwiseXOR(b))
+
+        return _let(hashes, joined)
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = widened(hashes, step), width + step
+    return hashes
+
+
+def _suspect_starts(hashes: Column) -> Column:
+    """The places of the hashes that occur more than once."""
+    numbered = F.transform(hashes, lambda value, at: value.bitwiseAND(-(2**START_BITS)).bitwiseOR(at))
+    twins = _twins(numbered, lambda entry: F.shiftright(entry, START_BITS))
+    starts = F.transform(twins, lambda entry: entry.bitwiseAND(2**START_BITS - 1).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. The key must lead their sort order."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(F.get(ordered, at - 1)) == key(entry)) | (key(F.get(ordered, at + 1)) == key(entry))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(entries), beside_a_twin)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]

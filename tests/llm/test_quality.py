@@ -7,6 +7,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
+from cratecast.llm import quality_signals
 from cratecast.llm.quality import RiskLimit, binomial_p_value, choose_cutoffs, judge_quality
 from cratecast.llm.quality_signals import Rule
 from cratecast.llm.queries import quality_verdicts
@@ -27,6 +28,14 @@ def test_counts_equal_their_sql(spark, small_dir, tmp_path):
     assert all(row["kept"] != row["base_failed"] for row in verdicts)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    hashes, run = quality_signals._window_hashes, "a b c d e f g h"
+    monkeypatch.setattr(quality_signals, "_window_hashes", lambda words: F.transform(hashes(words), lambda h: h % 2))
+    texts = [(f"{run} i j k l m",), (f"x {run} y {run} z",), ("a " * 9,), (run,)]
+    measured = quality_signals.measure(frame(spark, texts, "text string"))
+    assert {row.n_words: row.n_repeat_words for row in measured.collect()} == {13: 0, 19: 16, 9: 9, 8: 0}
+
+
 def test_junk_goes_and_clean_documents_stay(spark, medium_dir):
     quality = {row["doc_id"]: row["quality"] for row in table(medium_dir, "labels")}
     judged = [row for row in quality_verdicts(spark, medium_dir).collect() if not row.base_failed]
