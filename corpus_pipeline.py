@@ -18,8 +18,7 @@ from cratecast.sources.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the labelled ones finds toxic. Without labels, all stay."""
-    scores = ToxicityModel.fit(docs, read_corpus(spark, sf_dir, "labels")).score(docs)
-    return without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
+    return ToxicityModel.fit(docs, read_corpus(spark, sf_dir, "labels")).keep_below(docs, TOXIC_SCORE)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +47,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder and read back.
 
-    The filters decide by `doc_id`: rows that share one stay or go together, and rows without one stay.
+    Toxicity is decided row by row. The other filters decide by `doc_id`: rows that share one stay or go together,
+    and rows without one stay.
     """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:

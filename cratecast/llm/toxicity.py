@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratecast.functions.draws import SEED, uniform_draw
 from cratecast.llm.batches import MEGABYTE, Batches, chunks, lists, numbers
-from cratecast.llm.corpus import spread, texts_of
+from cratecast.llm.corpus import or_empty, spread, texts_of, with_once
 from cratecast.llm.hyperminhash import shingle_sets
 from cratecast.llm.toxicity_features import STEM_LENGTHS, STRENGTH_TIERS, WHOLE_WORD, Lexicon, Texts, strength
 from cratecast.sources.scratch import checkpoint, materialize
@@ -78,8 +78,22 @@ class ToxicityModel:
         texts = texts_of(documents)
         if self.trees is None:
             return texts.select("doc_id", F.lit(float(self.prior)).alias("score"))
-        described = _with_features(spread(texts), self.lexicon).withColumn("features", array_to_vector("features"))
-        return self.calibration.transform(self.trees.transform(described)).select("doc_id", "score")
+        return self._with_score(_with_features(spread(texts), self.lexicon)).select("doc_id", "score")
+
+    def keep_below(self, documents: DataFrame, limit: float) -> DataFrame:
+        """The rows, with all their columns, whose `score` is under `limit`.
+
+        Each row is judged by its own text in the pass that reads it, so nothing is joined and ids play no part.
+        """
+        if self.trees is None:
+            return documents.where(F.lit(self.prior < limit))
+        rows = spread(documents).select(F.struct("*").alias("row"), or_empty("text"))
+        described = with_once(rows, features=_features_of("text", self.lexicon))
+        return self._with_score(described).where(F.col("score") < limit).select("row.*")
+
+    def _with_score(self, described: DataFrame) -> DataFrame:
+        vectors = described.withColumn("features", array_to_vector("features"))
+        return self.calibration.transform(self.trees.transform(vectors))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -113,6 +127,15 @@ def _with_features(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return texts.mapInArrow(partial(_describe, lexicon), schema)
 
 
+def _features_of(text: str, lexicon: Lexicon) -> Column:
+    """The features of a text column. The rest of each row stays in the JVM, whatever its types."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.concat_batches(_describe(lexicon, [pa.record_batch({"text": texts})]))["features"]
+
+    return F.arrow_udf(describe, "array<double>")(text)
+
+
 def _families(batches: Batches) -> Batches:
     for chunk in chunks(batches, MEGABYTE):
         hashes, offsets = shingle_sets(chunk["text"], FAMILY_WORDS)

@@ -1,6 +1,7 @@
 """Toxicity scores on held-out labels. The insults in these texts are made up for the test."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from cratecast.llm.queries import toxicity_scores
 from cratecast.llm.toxicity import ToxicityModel
 from cratecast.llm.toxicity_features import FEATURES, Lexicon, Texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 LABELS = "doc_id long, toxic int"
 LEXICON = Lexicon(pa.array(["grob", "once"]), lengths=np.array([4, 0]), toxic=np.array([6, 2]), clean=np.array([0, 0]))
@@ -48,12 +49,20 @@ def test_unlisted_insults_are_learned_and_odd_rows_are_scored(spark):
     assert [(row.doc_id, round(row.score)) for row in scores] == [(doc_id, doc_id in (None, 7)) for doc_id in ids]
     assert model.score(documents(spark, [])).isEmpty()
 
+    # Clean rows stay even if they share an id, or the lack of one, with a toxic row.
+    mixed = documents(spark, toxic + ODD_TEXTS, [None, 7, 7, None, 7, *range(10, 8 + len(ODD_TEXTS))])
+    clean = model.keep_below(mixed, 0.5)
+    assert clean.dtypes == mixed.dtypes and "Join" not in physical_plan(clean)
+    assert Counter(clean.collect()) == Counter(row for row in mixed.collect() if row.text not in toxic)
+    assert model.keep_below(documents(spark, []), 0.5).isEmpty()
+
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(0, 1)], 1)])
 def test_without_both_classes_every_text_gets_the_prior(spark, labels, score):
     rows = documents(spark, [None, "word"])
     model = ToxicityModel.fit(rows, frame(spark, labels, LABELS))
     assert sorted(model.score(rows).collect()) == [(0, score), (1, score)]
+    assert model.keep_below(rows, 0.5).count() == 2 * (1 - score)
 
 
 def test_features_worked_out_by_hand():
