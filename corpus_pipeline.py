@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratecast.llm.corpus import read_corpus, without
-from cratecast.llm.near_duplicates import near_duplicates
+from cratecast.llm.near_duplicates import without_near_duplicates
 from cratecast.llm.packing import pack_documents
 from cratecast.llm.quality import judge_quality
 from cratecast.llm.queries import END_ID, PACKING_TOKENIZER, TOXIC_SCORE
@@ -27,8 +27,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Blank texts are in no group."""
-    return without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """Keep, once, the document with the smallest id of each group of near duplicates. Blank texts are in no group."""
+    return without_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder and read back.
 
     Toxicity is decided row by row. The other filters decide by `doc_id`: rows that share one stay or go together,
-    and rows without one stay.
+    except for repeats of one id and text, and rows without one stay.
     """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:

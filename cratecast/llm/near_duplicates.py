@@ -32,7 +32,7 @@ from cratecast.llm.batches import (
     to_buffers,
     whole_groups,
 )
-from cratecast.llm.corpus import spread, texts_of
+from cratecast.llm.corpus import spread, texts_of, without
 from cratecast.llm.hyperminhash import BUCKETS, estimate_jaccard, lowest_estimate, shingle_sets, sketch
 from cratecast.operators.components import component_leaders
 from cratecast.operators.joins import balanced_join, lookup
@@ -109,6 +109,20 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     )
 
 
+def without_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows, with all their columns, that `near_duplicates` keeps. Of those with equal id and text, one stays.
+
+    Null and blank texts, and rows without id, are in no group and stay.
+    """
+    judged = materialize(near_duplicates(documents, similarity).where("doc_id IS NOT NULL AND n_shingles > 0"))
+    repeated = materialize(judged.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = without(documents, judged.where("NOT kept").select("doc_id").union(repeated))
+    if repeated.isEmpty():
+        return single
+    rows = lookup(documents.select("doc_id", "text", F.struct("*").alias("row")), repeated, ["doc_id"], "semi")
+    return single.union(rows.dropDuplicates(["doc_id", "text"]).select("row.*"))
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """A link from the first document with a set (`a`) to each later one (`b`)."""
     firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("a"), F.count("*").alias("size")).where("size > 1")

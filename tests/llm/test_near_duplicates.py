@@ -83,3 +83,12 @@ def test_the_correction_removes_the_chance_matches_of_disjoint_sets():
 
 def test_lower_thresholds_get_narrower_bands():
     assert [grouping.Similarity(percent=percent).band_width for percent in (50, 80, 100)] == [2, 5, 16]
+
+
+def test_a_repeated_row_stays_once_and_rows_in_no_group_all_stay(spark):
+    first, second = prose(1, 80), prose(2, 80)
+    rows = documents(spark, [first, first, first, first, second, second, "", ""], [1, 1, 2, 2, 3, None, 4, 4])
+    kept = grouping.without_near_duplicates(rows)
+    assert kept.dtypes == rows.dtypes
+    expected = [(None, second), (1, first), (3, second), (4, ""), (4, "")]
+    assert kept.select("doc_id", "text").orderBy("doc_id").collect() == expected
