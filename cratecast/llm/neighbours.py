@@ -112,7 +112,8 @@ class _Index:
         cells = self.size // cell_rows + 1
         hashed = "vec_id long, vector {}, buckets array<long>"
         entries = self.rows.mapInArrow(partial(_hash_rows, hashes), hashed.format(dict(self.rows.dtypes)["vector"]))
-        entries = materialize(entries).select("vec_id", "vector", F.posexplode("buckets").alias("table", "bucket"))
+        # Hashed once to size the cells and once to fill them, which costs less than another copy of the vectors.
+        entries = entries.select("vec_id", "vector", F.posexplode("buckets").alias("table", "bucket"))
         cell = F.col("table").cast("long") * cells + F.pmod(F.shiftright("bucket", CELL_SHIFT), F.lit(cells))
         entries = entries.select("vec_id", "vector", F.array("bucket").alias("buckets"), cell.alias("cell"))
         probing = hashed.format(dict(queries.dtypes)["vector"]) + ", cell long"
