@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -12,13 +13,15 @@ from xxhash import xxh3_64_intdigest
 MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe|template)(?=[\s/>]) (?:[^>]*/>|.*?(?:</\1\s*>|\Z))
-           | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
+           | (/?[a-z][^\s/>]*+ (?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
            | [!?][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+TAG_PARTS = re.compile(r"(/?)([^\s/>]+)(.*)", re.DOTALL)
 NAMING_ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|aria-hidden=["']?true|display:\s*none""")
 NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)")
 # Python refuses to read very long numbers. Eight significant digits already lie beyond Unicode.
 LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -40,6 +43,11 @@ FURNITURE_WORDS = frozenset(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 PLAIN, FURNITURE, HEADER, MAIN, ARTICLE = range(5)
+# What a tag does to the elements that are open.
+CLOSES, OPENS_ELEMENT, OPENS_INLINE, BREAKS, PASSES = range(5)
+
+# How many tags or character references a process remembers, and up to which length.
+REMEMBERED_PIECES, REMEMBERED_CHARS = 20_000, 200
 
 
 @dataclass(slots=True, eq=False)
@@ -51,10 +59,10 @@ class Element:
     kind: int
     parent: Element | None
     first: int
+    content: list[str]
     end: int = 0
     links: int = 0
     digest: int = 0
-    content: list[str] = field(default_factory=list)
 
 
 @dataclass(slots=True)
@@ -67,21 +75,41 @@ class Page:
     elements: list[Element] = field(default_factory=list)
 
 
+class _Remembered(dict):
+    """What `read` makes of a piece of markup. Sites use the same pieces over and over, so each is read once."""
+
+    def __init__(self, read: Callable[[str], object]) -> None:
+        self.read = read
+
+    def __missing__(self, source: str) -> object:
+        meaning = self.read(source)
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        if len(source) <= REMEMBERED_CHARS:
+            self[source] = meaning
+        return meaning
+
+
 def parse_page(html: str) -> Page:
     """Read any string in linear time. Scripts, styles and comments vanish, and missing end tags are implied."""
-    page, current = Page(), Element("", "", PLAIN, None, 0)
+    page, current = Page(), Element("", "", PLAIN, None, 0, [""])
+    blocks, owners, link_chars, elements = page.blocks, page.owners, page.link_chars, page.elements
     # Inline tags are on the stack without an element, only so that their end tags find them.
     stack: list[tuple[str, Element | None]] = [("", current)]
-    opened, run, linked = Counter({"": 1}), [], []
+    opened, run, linked = defaultdict(int, {"": 1}), [], []
 
     def end_block() -> None:
-        if run and (text := " ".join("".join(run).split())):
-            page.blocks.append(text)
-            page.owners.append(current)
-            page.link_chars.append(min(sum(linked), len(text)))
+        text = "".join(run).strip()
+        run.clear()
+        # The plain space is the only white space that is printable.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
+            blocks.append(text)
+            owners.append(current)
+            link_chars.append(min(sum(linked), len(text)) if linked else 0)
             current.content.append(text)
             current.links += len(linked)
-        run.clear()
         linked.clear()
 
     def close(tag: str) -> None:
@@ -90,37 +118,44 @@ def parse_page(html: str) -> Page:
         while closed != tag:
             closed, element = stack.pop()
             opened[closed] -= 1
-            if element:
+            if element is None:
+                continue
+            if run:
                 end_block()
-                element.end, current = len(page.blocks), element.parent
-                if element.content:
-                    _seal(element)
-                    page.elements.append(element)
-
-    first_text, *parts = MARKUP.split(html)
-    run.append(_decoded(first_text.removeprefix("\ufeff")))
-    for _, closing, tag, attributes, text in zip(*[iter(parts)] * 5, strict=True):
-        tag = tag and tag.lower()
-        if closing:
-            if opened[tag]:
-                close(tag)
-            elif tag not in INLINE_TAGS:
-                end_block()
-        elif tag:
-            kind, has_content = _kind(tag, attributes), tag not in VOID_TAGS and not attributes.endswith((' /', '"/'))
-            if tag in INLINE_TAGS and (kind == PLAIN or not has_content):
-                element = None
-            else:
-                end_block()
-                if has_content and tag not in INLINE_TAGS and current.tag in ("p", *ENDED_BY.get(tag, ())):
+            element.end, current = len(blocks), element.parent
+            if element.end > element.first:
+                # Attributes are left out of the hash, since templates vary them from page to page.
+                element.digest = xxh3_64_intdigest("\n".join(element.content).encode()) >> 1
+                elements.append(element)
+                if current is not None:
+                    current.content.append(f"\t{element.digest}")
+                    current.links += element.links
+
+    parts = MARKUP.split(html)
+    run.append(_decoded(parts[0].removeprefix("\ufeff")))
+    for source, text in zip(parts[2::3], parts[3::3], strict=True):
+        if source:
+            effect, tag, attributes, kind, ended = _tags[source]
+            if effect == CLOSES:
+                if opened[tag]:
+                    close(tag)
+                elif tag not in INLINE_TAGS:
+                    end_block()
+            elif effect == OPENS_ELEMENT:
+                if run:
+                    end_block()
+                if current.tag in ended:
                     close(current.tag)
-                element = Element(tag, attributes, kind, current, len(page.blocks))
-            if has_content:
-                stack.append((tag, element))
+                current = Element(tag, attributes, kind, current, len(blocks), [tag])
+                stack.append((tag, current))
                 opened[tag] += 1
-                current = element or current
+            elif effect == OPENS_INLINE:
+                stack.append((tag, None))
+                opened[tag] += 1
+            elif effect == BREAKS:
+                end_block()
         if text:
-            run.append(_decoded(text))
+            run.append(_decoded(text) if "&" in text else text)
             if opened["a"]:
                 linked.append(len(run[-1]))
     close("")
@@ -128,25 +163,41 @@ def parse_page(html: str) -> Page:
 
 
 def _decoded(text: str) -> str:
-    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+    parts = REFERENCE.split(text)
+    parts[1::2] = [_references[source] for source in parts[1::2]]
+    return "".join(parts)
 
 
-def _seal(element: Element) -> None:
-    """Hash a finished subtree. Attributes are left out, since templates vary them from page to page."""
-    element.digest = xxh3_64_intdigest("\n".join([element.tag, *element.content]).encode()) >> 1
-    if element.parent:
-        element.parent.content.append(f"\t{element.digest}")
-        element.parent.links += element.links
+def _read_reference(source: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", f"&{source}"))
+
+
+def _read_tag(source: str) -> tuple[int, str, str, int, tuple[str, ...]]:
+    """A tag's effect, name, attributes and kind, and the elements that it ends by starting."""
+    closing, tag, attributes = TAG_PARTS.match(source).groups()
+    tag = tag.lower()
+    kind, has_content = _kind(tag, attributes), tag not in VOID_TAGS and not attributes.endswith((" /", '"/'))
+    if closing:
+        effect = CLOSES
+    elif has_content:
+        effect = OPENS_INLINE if tag in INLINE_TAGS and kind == PLAIN else OPENS_ELEMENT
+    else:
+        effect = PASSES if tag in INLINE_TAGS else BREAKS
+    return effect, tag, attributes, kind, () if tag in INLINE_TAGS else ("p", *ENDED_BY.get(tag, ()))
 
 
 def _kind(tag: str, attributes: str) -> int:
     """What an element's own markup says that it is."""
     names = " ".join(NAMING_ATTRIBUTE.findall(attributes)) if attributes and tag not in ("html", "body", "main") else ""
     words = set(map(str.lower, NAME_WORD.findall(names))) if names else set()
-    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or (attributes and HIDDEN.search(attributes)):
+    is_hidden = ("hidden" in attributes or "display:" in attributes) and HIDDEN.search(attributes)
+    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_hidden:
         return FURNITURE
     if tag == "header" or "header" in words:
         return HEADER
     if tag == "article":
         return ARTICLE
     return MAIN if tag == "main" or "articleBody" in names else PLAIN
+
+
+_tags, _references = _Remembered(_read_tag), _Remembered(_read_reference)

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Set
 from dataclasses import dataclass
 from itertools import accumulate, compress
+from operator import gt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from cratecast.llm.batches import MEGABYTE, Batches, chunks
 from cratecast.llm.corpus import or_empty, spread
-from cratecast.llm.html_tree import ARTICLE, FURNITURE, HEADER, MAIN, Element, Page, parse_page
+from cratecast.llm.html_tree import ARTICLE, FURNITURE, HEADER, MAIN, PLAIN, Element, Page, parse_page
 from cratecast.operators.joins import lookup
 from cratecast.sources.scratch import materialize
 
@@ -93,35 +94,50 @@ def main_text(page: Page, recurring: Set[int] = frozenset(), site_wide: Set[int]
     furniture = _furniture(page)
     body, region = _locate_article(page, _covered(page, template + furniture), _covered(page, repeated))
 
-    in_body, chars = _Totals(_covered(page, body)), _Totals(map(len, page.blocks))
-    headlines = _Totals(owner.tag == "h1" for owner in page.owners)
-    body_chars = sum(map(len, compress(page.blocks, _covered(page, body))))
-    own_markup = {(element.tag, element.attributes) for element in page.elements if element.digest not in recurring}
+    in_body = _covered(page, body)
+    body_blocks = _running(in_body)
+    boxes = []
     for element in repeated:
-        is_box = element.tag == "div" and (element.tag, element.attributes) not in own_markup
-        is_inset = is_box and not headlines(element) and 2 * chars(element) < body_chars
-        if is_inset or not in_body(element):
+        if body_blocks[element.end] == body_blocks[element.first]:
             template.append(element)
-
-    verdicts = zip(_covered(page, region), _covered(page, template + furniture), strict=True)
-    text = " ".join(compress(page.blocks, (wanted and not deleted for wanted, deleted in verdicts)))
+        elif element.tag == "div":
+            boxes.append(element)
+    if boxes:
+        chars, headlines = _Totals(map(len, page.blocks)), _Totals([owner.tag == "h1" for owner in page.owners])
+        body_chars = sum(map(len, compress(page.blocks, in_body)))
+        own_markup = {(element.tag, element.attributes) for element in page.elements if element.digest not in recurring}
+        insets = (box for box in boxes if not headlines(box) and 2 * chars(box) < body_chars)
+        template += [box for box in insets if (box.tag, box.attributes) not in own_markup]
+
+    text = _text_within(page, region, template + furniture)
     return text, sum(map(len, compress(page.blocks, _covered(page, template))))
 
 
-def _covered(page: Page, elements: Iterable[Element]) -> list[bool]:
-    """For each block, whether one of the elements holds it."""
-    steps = [0] * (len(page.blocks) + 1)
-    for element in elements:
-        steps[element.first] += 1
-        steps[element.end] -= 1
-    return list(map(bool, accumulate(steps[:-1])))
+def _covered(page: Page, elements: Iterable[Element]) -> bytearray:
+    """For each block, 1 if one of the elements holds it. No block is marked twice, however deep they nest."""
+    covered, reached = bytearray(len(page.blocks)), 0
+    for first, end in sorted([(element.first, element.end) for element in elements]):
+        if end > reached:
+            start = first if first > reached else reached
+            covered[start:end], reached = b"\1" * (end - start), end
+    return covered
+
+
+def _text_within(page: Page, wanted: Iterable[Element], deleted: Iterable[Element]) -> str:
+    """The blocks that a wanted element holds and no deleted one does."""
+    return " ".join(compress(page.blocks, map(gt, _covered(page, wanted), _covered(page, deleted))))
+
+
+def _running(values: Iterable[float]) -> list[float]:
+    """Of one value per block, the sum before each block and after the last."""
+    return list(accumulate(values, initial=0))
 
 
 class _Totals:
     """Sums of one value per block over the blocks of any element."""
 
     def __init__(self, values: Iterable[float]) -> None:
-        self._before = list(accumulate(values, initial=0))
+        self._before = _running(values)
         self.all = self._before[-1]
 
     def __call__(self, element: Element) -> float:
@@ -130,30 +146,33 @@ class _Totals:
 
 def _furniture(page: Page) -> list[Element]:
     """The elements that their markup or their links give away, unless they wrap the headline and most prose."""
-    chars, link_chars = _Totals(map(len, page.blocks)), _Totals(page.link_chars)
-    headlines = _Totals(owner.tag == "h1" for owner in page.owners)
-    in_article = _Totals(_covered(page, (element for element in page.elements if element.kind == ARTICLE)))
-    in_main = _Totals(_covered(page, (element for element in page.elements if element.kind == MAIN)))
-
-    def is_furniture(element: Element) -> bool:
-        if element.kind == FURNITURE or (element.kind == HEADER and not in_article(element) + in_main(element)):
-            return not (headlines(element) and 2 * (chars(element) - link_chars(element)) > chars.all - link_chars.all)
-        could_be_menu = element.links > 1 and element.tag not in PROSE_TAGS
-        return could_be_menu and not in_article(element) and link_chars(element) > MENU_LINK_SHARE * chars(element)
+    suspects = [element for element in page.elements if element.kind != PLAIN or element.links > 1]
+    chars, link_chars = _running(map(len, page.blocks)), _running(page.link_chars)
+    headlines = _running([owner.tag == "h1" for owner in page.owners])
+    in_article = _running(_covered(page, [element for element in suspects if element.kind == ARTICLE]))
+    in_main = _running(_covered(page, [element for element in suspects if element.kind == MAIN]))
 
     found: list[Element] = []
-    holds_furniture = set()
-    for element in page.elements:
-        # Links that are already accounted for do not make their ancestors menus.
-        if is_furniture(element) and (element.kind in (FURNITURE, HEADER) or element not in holds_furniture):
-            found.append(element)
-            holds_furniture.add(element)
-        if element in holds_furniture:
-            holds_furniture.add(element.parent)
+    holds_furniture = {None}
+    for element in suspects:
+        first, end, kind = element.first, element.end, element.kind
+        size, linked = chars[end] - chars[first], link_chars[end] - link_chars[first]
+        is_outside = in_article[end] == in_article[first]
+        if kind == FURNITURE or (kind == HEADER and is_outside and in_main[end] == in_main[first]):
+            is_furniture = headlines[end] == headlines[first] or 2 * (size - linked) <= chars[-1] - link_chars[-1]
+        else:
+            is_menu = element.links > 1 and element.tag not in PROSE_TAGS and linked > MENU_LINK_SHARE * size
+            # Links that are already accounted for do not make their ancestors menus.
+            is_furniture = is_menu and is_outside and (kind == HEADER or element not in holds_furniture)
+        if is_furniture:
+            found.append(holder := element)
+            while holder not in holds_furniture:
+                holds_furniture.add(holder)
+                holder = holder.parent
     return found
 
 
-def _locate_article(page: Page, deleted: list[bool], repeated: list[bool]) -> tuple[list[Element], list[Element]]:
+def _locate_article(page: Page, deleted: bytearray, repeated: bytearray) -> tuple[list[Element], list[Element]]:
     """The elements that surely belong to the article, and those beyond which nothing does.
 
     Without `<article>` or `<main>`, the body is the element with the most prose of its own, and the region is its
@@ -186,9 +205,7 @@ def _locate_article(page: Page, deleted: list[bool], repeated: list[bool]) -> tu
 def _article_hash(page: Page) -> int:
     """A hash of all the text that may be the article while the site's template is not yet known."""
     marked = [element for element in page.elements if element.kind in (ARTICLE, MAIN)]
-    verdicts = zip(_covered(page, marked or page.elements), _covered(page, _furniture(page)), strict=True)
-    blocks = compress(page.blocks, (possible and not furniture for possible, furniture in verdicts))
-    return xxh3_64_intdigest(" ".join(blocks).encode()) >> 1
+    return xxh3_64_intdigest(_text_within(page, marked or page.elements, _furniture(page)).encode()) >> 1
 
 
 def _subtrees(batches: Batches) -> Batches:

@@ -2,11 +2,13 @@
 
 import html
 import re
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cratecast.llm import html_tree
 from cratecast.llm.html_tree import parse_page
 from cratecast.llm.queries import page_texts
 from cratecast.llm.site_templates import extract_main_text, main_text
@@ -48,6 +50,16 @@ def test_any_markup_can_be_read(parts):
     assert main_text(page, everything, everything)[0] == ""
 
 
+def test_a_tag_or_character_reference_that_repeats_is_read_once():
+    with (
+        mock.patch.object(html_tree, "_kind", wraps=html_tree._kind) as tags,
+        mock.patch.object(html_tree, "unescape", wraps=html.unescape) as references,
+    ):
+        page = parse_page("<p class=story>caf&eacute;&nbsp; noir</p>" * 500)
+    assert page.blocks == ["café noir"] * 500
+    assert tags.call_count <= 3 and references.call_count <= 3
+
+
 def test_a_template_nested_very_deeply_goes():
     page = parse_page("<article>Body</article>" + "<div>x" * 50_000)
     assert main_text(page, {element.digest for element in page.elements if element.tag == "div"}) == ("Body", 50_000)
