@@ -9,13 +9,13 @@ from cratecast.features.calendar import CALENDAR_COLUMNS, with_drawn_dates
 from cratecast.features.encoding import FeatureEncoder
 from cratecast.features.matrix import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ProcessedData, with_indicator_lists
 from cratecast.prepare.cleaning import clean_lines, clean_lines_by
-from cratecast.prepare.holdout import TemporalSplit
+from cratecast.prepare.holdout import Holdout, TemporalSplit
 from cratecast.prepare.line_panel import LinePanel, count_panel_rows
 from cratecast.session import in_parallel
 from cratecast.sources import runs
 from cratecast.sources.runs import RunFolder
 from cratecast.sources.schemas import PAIR
-from cratecast.sources.tables import read_inputs, read_table, write_table
+from cratecast.sources.tables import read_inputs, read_table
 
 
 def _in_training_weeks(purchases: DataFrame) -> Column:
@@ -73,4 +73,6 @@ def build_feature_matrix(
         lambda: statistics.save_statistics(data.statistics, run / runs.STATISTICS),
     )
     encoded = data.encoded_rows(FeatureEncoder.load(spark, run / runs.ENCODER))
-    return with_indicator_lists(write_table(encoded, run / runs.FEATURES, partition_by=["split"]))
+    # One write per set, since a write that is partitioned by `split` would sort all of a task's rows.
+    sets = Holdout(*(encoded.where(encoded["split"] == name).drop("split") for name in Holdout._fields))
+    return with_indicator_lists(sets.write(run / runs.FEATURES).combined())

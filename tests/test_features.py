@@ -2,10 +2,12 @@
 
 import math
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cratecast.features.encoding import LISTED_VALUES, SMOOTHING_ROWS, FeatureEncoder, Scale
@@ -53,6 +55,16 @@ def test_feature_matrix_follows_from_the_fitted_tables(spark, any_dir, tmp_path)
         assert (tmp_path / "2025-01-06" / stored).exists()
 
 
+def test_the_sets_are_stored_without_a_partitioned_write_which_would_sort_them(spark, awkward_dir, tmp_path):
+    partition_by = DataFrameWriter.partitionBy
+    with mock.patch.object(DataFrameWriter, "partitionBy", autospec=True, side_effect=partition_by) as writes:
+        matrix = features.build_feature_matrix(spark, awkward_dir, str(tmp_path), date(2025, 1, 6))
+    assert not any(call.args[1:] for call in writes.call_args_list)
+    stored = spark.read.parquet(str(tmp_path / "2025-01-06" / "features/sets"))
+    sizes, stored_sizes = (dict(rows.groupBy("split").count().collect()) for rows in (matrix, stored))
+    assert sizes == stored_sizes and set(sizes) == {"train", "val", "test"}
+
+
 @pytest.fixture
 def encoder(spark):
     schema = "spread double, constant int, blank double, kind string, unknown string"
