@@ -6,23 +6,35 @@ splits, and a rule's precision is counted over all scored rows rather than estim
 
 The splits cut each feature into bins, and a rule allows a range of bins per feature. The rows that share a rule
 are divided by the split that best separates their predictions, again and again, until every row has met a rule
-that is precise enough. Rows in the same bins go the same way, so the search runs on their counts.
+that is precise enough. Rows in the same bins go the same way, so the search runs on their counts. Such a profile
+carries only its bins, packed into whole numbers, and the number of its group; ranges and rules are kept per group.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratecast.functions.literals import array_of
 from cratecast.functions.numeric import or_zero
-from cratecast.models.exported_trees import feature_value
+from cratecast.models.exported_trees import UNFUSED_ZERO, feature_value
 from cratecast.operators.joins import lookup
+from cratecast.session import in_parallel
 from cratecast.sources.scratch import materialize
 
 TARGET_PRECISION = 0.95
 MISSING_BIN = -1
+WORD_BITS = 63
+
+
+class _Field(NamedTuple):
+    """Where a feature's bin is packed: in which word, from which bit on, and the mask of its bits."""
+
+    word: int
+    shift: int
+    mask: int
 
 
 def find_anchors(
@@ -34,35 +46,70 @@ def find_anchors(
     of the empty rule, which a common class would otherwise get. `meets_target` is false where no further cut can
     tell a row from those that disagree; that cannot happen with the cuts of the model that made the predictions.
     """
-    bins = F.array(*(_bin(feature_value(name, scored), values) for name, values in cuts.items())).cast("array<int>")
-    rows = materialize(scored.select(*keys, "prediction", bins.alias("bins")))
-    total, positives = rows.agg(F.count("*"), or_zero(F.sum("prediction"))).first()
+    words, fields = _packing(cuts)
+    values = (feature_value(name, scored).alias(f"_value_{place}") for place, name in enumerate(cuts))
+    packed = (F.expr(word).alias(name) for name, word in words.items())
+    rows = materialize(scored.select(*keys, "prediction", *values).select(*keys, "prediction", *packed))
+    profile, member = [*words, "prediction"], ["group", "prediction"]
+    growing = materialize(rows.groupBy(*profile).count().withColumn("group", F.lit(0).cast("long")))
+
+    total, positives = growing.agg(or_zero(F.sum("count")), or_zero(F.sum(F.expr("count * prediction")))).first()
     widest = F.transform(array_of(map(len, cuts.values()), "int"), lambda last: _range(F.lit(MISSING_BIN), last))
     empty_rule = _rule(widest, F.lit(total).cast("long"), F.lit(positives).cast("long"))
     needed = F.greatest(F.lit(target), (1 + _precision(empty_rule)) / 2)
     is_open = _precision(F.col("rule")) < needed
 
-    growing = rows.groupBy("bins", "prediction").count().withColumns({"ranges": widest, "rule": empty_rule})
-    growing, finished = materialize(growing), []
-    while not (splits := materialize(_best_splits(growing, is_open))).isEmpty():
-        divided = lookup(growing.withColumn("group", F.xxhash64("ranges")), splits, ["group"])
-        divided = materialize(_follow_splits(divided, is_open))
-        finished.append(divided.where("is_final"))
-        growing = divided.where("NOT is_final")
-
-    rules = reduce(DataFrame.union, (part.select("bins", "prediction", "rule") for part in (*finished, growing)))
-    described = rules.select(
-        *("bins", "prediction", _conditions(F.col("rule.ranges"), cuts).alias("conditions")),
+    levels = [materialize(growing.select(*member).distinct().withColumns({"ranges": widest, "rule": empty_rule}))]
+    finished = []
+    while True:
+        unexplained = lookup(growing, levels[-1].where(is_open).select("group"), ["group"], "semi")
+        if (splits := materialize(_best_splits(unexplained, fields))).isEmpty():
+            break
+        divided, groups = in_parallel(
+            scored.sparkSession,
+            partial(materialize, _follow_splits(growing, splits, list(words), fields)),
+            partial(materialize, _subgroups(lookup(levels[-1], splits, ["group"], "inner"), is_open)),
+        )
+        levels.append(groups)
+        finished.append(divided.where("is_final").drop("is_final"))
+        growing = divided.where("NOT is_final").drop("is_final")
+
+    described = reduce(DataFrame.unionByName, levels).select(
+        *(*member, _conditions(F.col("rule.ranges"), cuts).alias("conditions")),
         *("rule.covered", "rule.agreeing", _precision(F.col("rule")).alias("precision")),
     )
-    return lookup(rows, materialize(described), ["bins", "prediction"]).select(
+    placed = materialize(reduce(DataFrame.unionByName, finished, growing).select(*profile, "group"))
+    return lookup(lookup(rows, placed, profile), materialize(described), member).select(
         *keys, *described.columns[1:], (F.col("precision") >= target).alias("meets_target")
     )
 
 
-def _bin(value: Column, cuts: Sequence[float]) -> Column:
-    passed = F.filter(array_of(cuts, "double"), lambda cut: cut <= value)
-    return F.when(value.isNull(), MISSING_BIN).otherwise(F.size(passed))
+def _packing(cuts: Mapping[str, Sequence[float]]) -> tuple[dict[str, str], list[_Field]]:
+    """The SQL of the named words that hold the bins of the columns `_value_N`, and the field of each in them."""
+    terms: list[list[str]] = []
+    fields, used = [], WORD_BITS
+    for place, values in enumerate(cuts.values()):
+        value, bits = f"_value_{place}", (len(values) - MISSING_BIN).bit_length()
+        if used + bits > WORD_BITS:
+            terms.append([f"bigint({UNFUSED_ZERO})"])
+            used = 0
+        terms[-1].append(f"shiftleft(if({value} IS NULL, 0L, {_bin(value, values, -MISSING_BIN)}), {used})")
+        fields.append(_Field(len(terms) - 1, used, 2**bits - 1))
+        used += bits
+    return {f"_word_{index}": " | ".join(own) for index, own in enumerate(terms)}, fields
+
+
+def _unpacked(word: Column, shift: Column, mask: Column) -> Column:
+    return F.call_function("shiftright", word, shift).bitwiseAND(mask)
+
+
+def _bin(value: str, cuts: Sequence[float], first: int) -> str:
+    """SQL for `first` plus the number of ascending cuts that a value reaches, found by halving."""
+    if not cuts:
+        return f"{first}L"
+    middle = len(cuts) // 2
+    below, above = _bin(value, cuts[:middle], first), _bin(value, cuts[middle + 1 :], first + middle + 1)
+    return f"if({value} < double('{cuts[middle]}'), {below}, {above})"
 
 
 def _range(low: Column, high: Column) -> Column:
@@ -78,20 +125,18 @@ def _precision(rule: Column) -> Column:
     return F.try_divide(rule["agreeing"], rule["covered"])
 
 
-def _best_splits(profiles: DataFrame, is_open: Column) -> DataFrame:
-    """For each `group` of equal ranges with an unexplained row: the feature and last lower `bin` of its best split.
+def _best_splits(profiles: DataFrame, fields: Sequence[_Field]) -> DataFrame:
+    """For each `group` of profiles that can be divided: the feature and last lower `bin` of its best split.
 
     `sides` counts the rows and positive predictions that are missing the feature, lie below and lie above.
     """
+    stored = (_unpacked(F.col(f"_word_{word}"), F.lit(shift), F.lit(mask)) for word, shift, mask in fields)
+    bins = F.array(*stored).cast("array<bigint>")
     counted = (
-        profiles.select("*", F.xxhash64("ranges").alias("group"), is_open.alias("is_open"))
-        .select("group", "is_open", "count", "prediction", F.posexplode("bins").alias("feature", "bin"))
+        profiles.select("group", "count", "prediction", F.posexplode(bins).alias("feature", "bin"))
         .groupBy("group", "feature", "bin")
-        .agg(
-            F.sum("count").alias("covered"),
-            F.sum(F.col("count") * F.col("prediction")).alias("positives"),
-            F.max("is_open").alias("is_open"),
-        )
+        .agg(F.sum("count").alias("covered"), F.sum(F.col("count") * F.col("prediction")).alias("positives"))
+        .withColumn("bin", F.col("bin").cast("int") + MISSING_BIN)
         .repartition("group")
     )
     feature, is_missing = Window.partitionBy("group", "feature"), F.col("bin") == MISSING_BIN
@@ -108,19 +153,31 @@ def _best_splits(profiles: DataFrame, is_open: Column) -> DataFrame:
     merit = F.struct(F.aggregate("sides", F.lit(0.0), add_impurity), parts, "feature", "bin")
     sides = {name: by_side(name) for name in ("covered", "positives")}
     return (
-        counted.withColumns(sides | {"is_open": F.max("is_open").over(feature)})
+        counted.withColumns(sides)
         .withColumn("sides", F.arrays_zip("covered", "positives"))
-        .where(F.col("is_open") & ~is_missing & (parts > 1))
+        .where(~is_missing & (parts > 1))
         .groupBy("group")
         .agg(F.min_by(F.struct("feature", "bin", "sides"), merit).alias("split"))
     )
 
 
-def _follow_splits(profiles: DataFrame, is_open: Column) -> DataFrame:
-    """Narrow each profile's ranges to its side of the `split`, and its rule too unless that is good enough."""
-    split = F.col("split")
-    own_bin = F.get("bins", split.feature)
-    side = F.when(own_bin == MISSING_BIN, 0).when(own_bin <= split.bin, 1).otherwise(2)
+def _follow_splits(profiles: DataFrame, splits: DataFrame, words: Sequence[str], fields: Sequence[_Field]) -> DataFrame:
+    """Move each profile to the subgroup on its side of its group's split. Without a split it `is_final`."""
+    places = [
+        F.get(array_of((getattr(field, name) for field in fields), "int"), "split.feature").alias(name)
+        for name in _Field._fields
+    ]
+    own_bin = _unpacked(F.get(F.array(*words), "word"), F.col("shift"), F.col("mask")) + MISSING_BIN
+    side = F.when(own_bin == MISSING_BIN, 0).when(own_bin <= F.col("bin"), 1).otherwise(2)
+    is_final = F.isnull("bin")
+    group = F.when(is_final, F.col("group")).otherwise(F.xxhash64("group", side))
+    met = lookup(profiles, splits.select("group", "split.bin", *places), ["group"])
+    return met.withColumns({"group": group, "is_final": is_final}).drop("bin", *_Field._fields)
+
+
+def _subgroups(groups: DataFrame, is_open: Column) -> DataFrame:
+    """Per side of a `split` and prediction there: the narrowed ranges, which become the rule unless it was good."""
+    split, side = F.col("split"), F.col("side")
 
     def narrowed(allowed: Column, feature: Column) -> Column:
         missing, below = _range(allowed.low, allowed.low), _range(F.greatest(allowed.low, F.lit(0)), split.bin)
@@ -128,10 +185,11 @@ def _follow_splits(profiles: DataFrame, is_open: Column) -> DataFrame:
         return F.when(feature == split.feature, by_side[side]).otherwise(allowed)
 
     rule = _rule(F.col("ranges"), split.sides[side].covered, split.sides[side].positives)
-    return profiles.withColumn("ranges", F.transform("ranges", narrowed)).select(
-        *("bins", "prediction", "count", "ranges"),
-        F.when(is_open & split.isNotNull(), rule).otherwise(F.col("rule")).alias("rule"),
-        split.isNull().alias("is_final"),
+    sided = groups.withColumn("side", F.explode(array_of(range(3), "int"))).where(rule["agreeing"] > 0)
+    return sided.withColumn("ranges", F.transform("ranges", narrowed)).select(
+        F.xxhash64("group", side).alias("group"),
+        *("prediction", "ranges"),
+        F.when(is_open, rule).otherwise(F.col("rule")).alias("rule"),
     )
 
 

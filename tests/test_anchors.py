@@ -5,9 +5,11 @@ import random
 import pandas as pd
 import pytest
 
+from cratecast.models import anchors
 from cratecast.models.anchors import find_anchors
 from cratecast.models.tree_export import model_and_candidates
 from cratecast.plans import explanation
+from cratecast.sources.scratch import materialize
 from tests.support import frame
 
 SCHEMA = "id int, x double, size double, brand string, prediction int"
@@ -66,3 +68,16 @@ def test_a_rule_that_no_cut_can_improve_is_marked(spark):
         (1, ["x >= 1.005"], 0.5, False),
         (2, ["x >= 1.005"], 0.5, False),
     ]
+
+
+def test_rows_and_profiles_are_stored_as_a_few_numbers_however_many_features_there_are(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(anchors, "materialize", lambda rows: stored.append(rows.dtypes) or materialize(rows))
+    rows = [(n, float(n % 7), None, f"b{n % 40}", int(n % 40 == 39 and n % 7 > 3)) for n in range(560)]
+    scored = frame(spark, rows, SCHEMA)
+    cuts = {f"brand=b{n}": [0.5] for n in range(40)} | {"x": [1.0, 2.0, 4.0, 6.0]}
+    rules = find_anchors(scored, ["id"], cuts).toPandas()
+    assert_recounted(rules, scored.toPandas(), ["id"])
+    assert set(rules.conditions[rules.prediction == 1].map(", ".join)) == {"brand=b39 >= 0.5, x >= 4.0"}
+    large = [dict(columns) for columns in stored if {"id", "count"} & dict(columns).keys()]
+    assert large and all(len(table) <= 6 and set(table.values()) <= {"int", "bigint", "boolean"} for table in large)
