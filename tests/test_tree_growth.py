@@ -1,5 +1,7 @@
 """Trees grown from binned rows, against Spark's own learners. The rows are made up for the test."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -49,3 +51,20 @@ def test_many_tasks_grow_the_same_trees_as_one(spark, monkeypatch):
     assert binned.blocks.rdd.getNumPartitions() == 3 and binned.size == ROWS
     assert min(tree.numNodes for tree in alone.trees) > 4 * binned_rows.BOXES_PER_WORD
     assert np.array_equal(probabilities(together, rows), probabilities(alone, rows))
+
+
+def test_a_block_finds_the_rows_on_either_side_of_every_cut():
+    bins = np.random.default_rng(0).integers(0, [[1], [2], [5], [32]], (4, 1001)).astype(np.uint8)
+    block = binned_rows._block([[0, 1], [2, 3]], [(bins[1], np.zeros(1001, np.uint16), bins)])
+    finder = block.finder()
+    for feature, cut in np.ndindex(len(bins), binned_rows.BINS):
+        left, right = finder.members([((3, 20, True), (feature, cut, side)) for side in (True, False)])
+        assert np.array_equal(finder.rows(left), np.flatnonzero((bins[3] <= 20) & (bins[feature] <= cut)))
+        assert np.array_equal(finder.rows(right), np.flatnonzero((bins[3] <= 20) & (bins[feature] > cut)))
+
+
+def test_a_continued_fit_builds_only_the_model_that_it_keeps(spark, monkeypatch):
+    rows, building = made_up_examples(spark), mock.Mock(wraps=boosting.boosted_model)
+    monkeypatch.setattr(boosting, "boosted_model", building)
+    _, grown = fit_boosted_trees(LearningRows(rows, rows), BoostingSettings(max_depth=2, max_trees=9, patience=1))
+    assert grown > boosting.FIRST_PATIENCES and building.call_count == 1
