@@ -68,3 +68,24 @@ def test_a_continued_fit_builds_only_the_model_that_it_keeps(spark, monkeypatch)
     monkeypatch.setattr(boosting, "boosted_model", building)
     _, grown = fit_boosted_trees(LearningRows(rows, rows), BoostingSettings(max_depth=2, max_trees=9, patience=1))
     assert grown > boosting.FIRST_PATIENCES and building.call_count == 1
+
+
+def test_fits_that_share_their_passes_get_the_trees_that_each_gets_alone(spark, monkeypatch):
+    monkeypatch.setattr(binned_rows, "ROWS_PER_TASK", ROWS // 2)
+    monkeypatch.setattr(binned_rows, "MOST_ROWS_PER_TASK", ROWS // 2)
+    examples = made_up_examples(spark)
+    rows = LearningRows(examples, examples.where("draw < 0.3")).in_bins()
+    settings = [
+        BoostingSettings(0.3, 2, subsample=0.7, max_trees=5, patience=1, tolerance=0),
+        BoostingSettings(0.1, 3, feature_share=0.5, max_trees=4),
+        BoostingSettings(0.2, 2, patience=1, tolerance=0.5),
+    ]
+    total = binned_rows.CachedBlocks.total
+    with mock.patch.object(binned_rows.CachedBlocks, "total", autospec=True, side_effect=total) as passes:
+        shared = boosting.grown_together(rows, [*settings, BoostingSettings(max_trees=0)])
+        together, shared_passes = [fit_boosted_trees(shared, own) for own in settings], passes.call_count
+        alone = [fit_boosted_trees(rows, own) for own in settings]
+    assert shared_passes < 0.6 * (passes.call_count - shared_passes)
+    for one, other in zip(together, alone, strict=True):
+        assert one.trees_grown == other.trees_grown
+        assert np.array_equal(probabilities(one.model, examples), probabilities(other.model, examples))
