@@ -19,7 +19,7 @@ from cratecast.plans import explanation, modelling, scoring
 from cratecast.sources import files, runs
 from cratecast.sources.runs import RunFolder
 from cratecast.sources.tables import read_inputs
-from tests.support import assert_same_rows, records, stated, stopping_at
+from tests.support import assert_same_rows, physical_plan, records, stated, stopping_at
 
 CELL = ["customer_id", "product_id", "week"]
 
@@ -81,6 +81,13 @@ def test_training_obeys_the_settings_file(spark, examples, run):
     assert len(trees) <= 3 and max(tree.depth for tree in trees) == 2
 
 
+def test_learning_from_lists_builds_no_vectors_and_gives_the_same_trees(examples, rows):
+    listed, settings = learning_rows(examples.listed, examples.split), BoostingSettings(max_trees=3)
+    assert "UDF" in physical_plan(rows.train) and "UDF" not in physical_plan(listed.train)
+    one, other = (fit_boosted_trees(own, settings).model.toDebugString for own in (listed, rows))
+    assert one == other
+
+
 def test_all_trees_are_kept_without_validation_rows(examples):
     split = replace(examples.split, policy=examples.split.policy._replace(val_share=0.8))
     model, grown = fit_boosted_trees(learning_rows(examples.sets, split), BoostingSettings(max_depth=2, max_trees=4))
