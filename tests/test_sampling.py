@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from cratecast.plans import evaluation, features, modelling, panels
 from cratecast.prepare.holdout import Holdout, WeekSize, week_quantile
 from cratecast.sources import runs
 from cratecast.sources.runs import RunFolder
-from tests.support import records, settings, stated
+from tests.support import physical_plan, records, settings, stated
 
 QUOTAS = {0: Quota(0, 5000), 1: Quota(1, 5000), 2: Quota(1234, 5000), 3: Quota(4999, 5000), 4: Quota(5000, 5000)}
 
@@ -130,3 +131,12 @@ def test_the_customer_sample_has_exact_sizes_and_counts(spark, medium_dir):
         assert (row.recommended, row.bought) == (expected["recommended"], expected["bought"])
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert sorted(evaluation.customer_review_sample(spark, medium_dir).collect()) == sample
+
+
+def test_rows_far_beyond_the_quota_are_dropped_before_their_columns_are_computed(spark):
+    rows = spark.range(5000).select("id", (F.col("id") % 2).cast("int").alias("week"))
+    costly, quotas = rows.withColumn("feature", F.cbrt("id")), {0: Quota(20, 2500), 1: Quota(0, 2500)}
+    with mock.patch.object(sampling, "materialize", wraps=sampling.materialize) as storing:
+        assert thin_strata(costly, F.col("id") >= 0, "week", ["id"], quotas).count() == 20
+    plan = physical_plan(storing.call_args.args[0])
+    assert "xxhash64" in plan[plan.index("CBRT") :]
