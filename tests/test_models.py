@@ -88,6 +88,15 @@ def test_learning_from_lists_builds_no_vectors_and_gives_the_same_trees(examples
     assert one == other
 
 
+def test_a_finished_fit_leaves_no_rows_on_the_executors(spark, examples, run):
+    files.write_json(spark, run / runs.SETTINGS, {"max_depth": 2, "max_trees": 2})
+    retraining = training.Retraining(spark, run, examples)
+    held = retraining._learning_rows.binned.blocks.rdd, retraining._learning_rows.binned_stopping.rdd
+    assert all(blocks.is_cached for blocks in held)
+    retraining.fit()
+    assert not any(blocks.is_cached for blocks in held)
+
+
 def test_all_trees_are_kept_without_validation_rows(examples):
     split = replace(examples.split, policy=examples.split.policy._replace(val_share=0.8))
     model, grown = fit_boosted_trees(learning_rows(examples.sets, split), BoostingSettings(max_depth=2, max_trees=4))
