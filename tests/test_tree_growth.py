@@ -1,5 +1,6 @@
 """Trees grown from binned rows, against Spark's own learners. The rows are made up for the test."""
 
+import gc
 from unittest import mock
 
 import numpy as np
@@ -89,3 +90,20 @@ def test_fits_that_share_their_passes_get_the_trees_that_each_gets_alone(spark,
     for one, other in zip(together, alone, strict=True):
         assert one.trees_grown == other.trees_grown
         assert np.array_equal(probabilities(one.model, examples), probabilities(other.model, examples))
+
+
+def test_a_block_keeps_every_row_and_those_of_a_telling_split_lie_together():
+    generator = np.random.default_rng(0)
+    bins, tickets = generator.integers(0, 32, (5, 1001)).astype(np.uint8), np.arange(1001, dtype=np.uint16)
+    labels = (bins[4] > 27).astype(np.uint8)
+    (block,) = binned_rows._blocks([[0, 1], [2, 3, 4]], [(labels, tickets, bins)])
+    finder, origins = block.finder(), block.records[:, binned_rows.TICKET]
+    assert sorted(origins) == list(tickets) and np.array_equal(block.records[:, binned_rows.LABEL], labels[origins])
+    telling, scattered = map(finder.rows, finder.members([((4, 27, False),), ((0, 30, False),)]))
+    assert np.array_equal(telling, np.arange(1001 - int(labels.sum()), 1001))
+    assert np.array_equal(np.sort(origins[scattered]), np.flatnonzero(bins[0] > 30))
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark):
+    blocks = BinnedRows.of(made_up_examples(spark)).blocks
+    assert blocks.total(lambda _: gc.get_freeze_count()) > 0
