@@ -13,6 +13,7 @@ from cratecast.functions.draws import uniform_draw
 from cratecast.models import binned_rows, boosting
 from cratecast.models.binned_rows import BinnedRows
 from cratecast.models.boosting import BoostingSettings, LearningRows, fit_boosted_trees, with_probability
+from cratecast.models.tuning import DEFAULT_TRIALS
 
 ROWS = 6000
 
@@ -107,3 +108,15 @@ def test_a_block_keeps_every_row_and_those_of_a_telling_split_lie_together():
 def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark):
     blocks = BinnedRows.of(made_up_examples(spark)).blocks
     assert blocks.total(lambda _: gc.get_freeze_count()) > 0
+
+
+def test_a_whole_search_takes_one_pass_per_level(spark, monkeypatch):
+    monkeypatch.setattr(binned_rows, "ROWS_PER_TASK", ROWS // 2)
+    monkeypatch.setattr(binned_rows, "MOST_ROWS_PER_TASK", ROWS // 2)
+    rows = LearningRows(made_up_examples(spark), None).in_bins()
+    settings = [BoostingSettings(0.1 + trial / 100, max_depth=2, max_trees=3) for trial in range(DEFAULT_TRIALS)]
+    total = binned_rows.CachedBlocks.total
+    with mock.patch.object(binned_rows.CachedBlocks, "total", autospec=True, side_effect=total) as passes:
+        grown = boosting.grown_together(rows, settings).grown
+    assert [len(growth.trees) for growth in grown.values()] == [3] * DEFAULT_TRIALS
+    assert passes.call_count == 3 * 2
